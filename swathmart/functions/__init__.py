@@ -1 +1,5 @@
-"""Column expressions shared by the operators. All of them are Spark built-ins."""
+"""Column expressions shared by the operators. All of them are Spark built-ins.
+
+An argument of type `str` is a column's name or a SQL expression. Values that come from users or
+from the data are never put into SQL text; they enter as literal columns.
+"""

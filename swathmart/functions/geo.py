@@ -1,8 +1,6 @@
 """Footprints and grid cells in the longitude-latitude plane."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_, ne, or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -10,55 +8,44 @@ from pyspark.sql import functions as F
 
 DEGREES = "decimal(10,6)"
 
-# The order in which a scene's outline visits its numbered corners.
-OUTLINE_ORDER = (1, 3, 4, 2)
-
 
 class Point(NamedTuple):
-    """A position given by two columns."""
-
-    lon: Column
-    lat: Column
+    """A position, given by the columns that hold it."""
 
-    def on_globe(self) -> Column:
-        """Whether both coordinates are in range; null if that is unknown."""
-        return self.lat.between(-90, 90) & self.lon.between(-180, 180)
+    lon: str
+    lat: str
 
 
-def scene_centre() -> Point:
-    """The centre of a scene row."""
-    return Point(F.col("scene_center_lon"), F.col("scene_center_lat"))
+SCENE_CENTRE = Point("scene_center_lon", "scene_center_lat")
 
-
-def scene_corners() -> list[Point]:
-    """The corners of a scene row, in outline order."""
-    return [Point(F.col(f"corner{n}_lon"), F.col(f"corner{n}_lat")) for n in OUTLINE_ORDER]
+# A scene's corners, in the order in which its outline visits them.
+SCENE_OUTLINE = tuple(Point(f"corner{n}_lon", f"corner{n}_lat") for n in (1, 3, 4, 2))
+CORNER_COLUMNS = tuple(name for corner in SCENE_OUTLINE for name in corner)
 
 
 def all_known(points: Sequence[Point]) -> Column:
     """Whether no coordinate is null."""
-    return reduce(and_, (coordinate.isNotNull() for point in points for coordinate in point))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for point in points for name in point))
 
 
 def all_on_globe(points: Sequence[Point]) -> Column:
     """False if any coordinate is out of range, else null if any is null, else true."""
-    return reduce(and_, (point.on_globe() for point in points))
+    tests = (
+        f"{lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180" for lon, lat in points
+    )
+    return F.expr(" AND ".join(tests))
 
 
 def polygon_text(points: Sequence[Point]) -> Column:
-    """The closed WKT polygon through the points, with six decimals; null if any is unknown."""
-    pairs = [
-        F.concat_ws(" ", *(coordinate.cast(DEGREES).cast("string") for coordinate in point))
-        for point in points
-    ]
-    ring = F.concat_ws(",", *pairs, pairs[0])
-    return F.when(all_known(points), F.concat(F.lit("POLYGON(("), ring, F.lit("))")))
+    """The closed WKT polygon through the points; null if any coordinate is."""
+    pairs = (f"string({lon}), ' ', string({lat})" for lon, lat in (*points, points[0]))
+    ring = ", ',', ".join(pairs)
+    return F.expr(f"concat('POLYGON((', {ring}, '))')")
 
 
-def polygon_numbers(wkt: Column, number_type: str) -> Column:
+def polygon_numbers(wkt: str, number_type: str) -> Column:
     """The numbers of a well-formed WKT polygon as one array: lon, lat, lon, lat and so on."""
-    body = F.btrim(wkt, F.lit("POLYGON() "))
-    return F.split(body, "[ ,]+").cast(f"array<{number_type}>")
+    return F.expr(f"CAST(split(btrim({wkt}, 'POLYGON() '), '[ ,]+') AS ARRAY<{number_type}>)")
 
 
 def date_line_shift(step: Column) -> Column:
@@ -66,44 +53,37 @@ def date_line_shift(step: Column) -> Column:
     return F.when(step > 180, -360).when(step < -180, 360).otherwise(0)
 
 
-def moved_toward(point: Point, anchor: Point) -> Point:
-    """`point`, moved by 360 degrees if the date line lies between it and `anchor`."""
-    return Point(point.lon + date_line_shift(point.lon - anchor.lon), point.lat)
+def moved_toward(lon: str, anchor: str) -> Column:
+    """A longitude, moved by 360 degrees if the date line lies between it and `anchor`."""
+    return F.expr(
+        f"CASE WHEN abs({lon} - {anchor}) <= 180 THEN {lon}"
+        f" WHEN {lon} > {anchor} THEN {lon} - 360 ELSE {lon} + 360 END"
+    )
+
+
+def wrap_longitude(lon: Column) -> Column:
+    """The same meridian, named from -180 up to but not including 180."""
+    return F.pmod(lon + 180, F.lit(360)) - 180
 
 
-def grid_cell(point: Point, degrees: int) -> list[Column]:
+def grid_cell(point: Point, degrees: int) -> dict[str, Column]:
     """`cell_lat` and `cell_lon`, the south-west corner of the point's cell.
 
     The north pole belongs to the top row of cells, and longitude 180 is longitude -180.
     """
     if degrees <= 0 or 90 % degrees:
         raise ValueError(f"the cell size must divide 90 degrees, not be {degrees}")
-
-    def floored(coordinate: Column) -> Column:
-        whole = F.floor(coordinate).cast("int")
-        return whole - F.pmod(whole, F.lit(degrees))
-
-    return [
-        F.least(floored(point.lat), F.lit(90 - degrees)).alias("cell_lat"),
-        wrap_longitude(floored(point.lon)).alias("cell_lon"),
-    ]
-
-
-def wrap_longitude(lon: Column) -> Column:
-    """The same meridian, named from -180 up to but not including 180."""
-    return F.pmod(lon + 180, F.lit(360)) - 180
+    lon, lat = (F.expr(f"int(floor(double({name}) / {degrees})) * {degrees}") for name in point)
+    return {"cell_lat": F.least(lat, F.lit(90 - degrees)), "cell_lon": wrap_longitude(lon)}
 
 
 def ring_covers(ring: Sequence[Point], point: Point) -> Column:
     """Whether the point lies on the ring, or inside it by the even-odd rule."""
-    touches, crosses = [], []
-    for a, b in zip(ring, [*ring[1:], ring[0]], strict=True):
-        side = (b.lon - a.lon) * (point.lat - a.lat) - (b.lat - a.lat) * (point.lon - a.lon)
-        touches.append(
-            (side == 0)
-            & point.lon.between(F.least(a.lon, b.lon), F.greatest(a.lon, b.lon))
-            & point.lat.between(F.least(a.lat, b.lat), F.greatest(a.lat, b.lat))
-        )
-        spans_latitude = (a.lat > point.lat) != (b.lat > point.lat)
-        crosses.append(spans_latitude & ((side > 0) == (b.lat > a.lat)))
-    return reduce(or_, touches) | reduce(ne, crosses)
+    x, y = point
+    touches, crossings = [], []
+    for (ax, ay), (bx, by) in zip(ring, (*ring[1:], ring[0]), strict=True):
+        side = f"({bx} - {ax}) * ({y} - {ay}) - ({by} - {ay}) * ({x} - {ax})"
+        in_box = f"({x} - {ax}) * ({x} - {bx}) <= 0 AND ({y} - {ay}) * ({y} - {by}) <= 0"
+        touches.append(f"{side} = 0 AND {in_box}")
+        crossings.append(f"int(({ay} > {y}) != ({by} > {y}) AND ({side} > 0) = ({by} > {ay}))")
+    return F.expr(f"({' + '.join(crossings)}) % 2 = 1 OR {' OR '.join(touches)}")

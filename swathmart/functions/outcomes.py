@@ -5,8 +5,6 @@ the greatest of strings would make Spark sort every row. The same answer follows
 one per product for "some row says completed", and one for "some row says something greater".
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +16,12 @@ _ALL_COMPLETED = _OUTRANKED - 1
 
 def outcome_mask() -> Column:
     """The mask of one row that has the core products' statuses side by side."""
-    bits = []
-    for position, product in enumerate(CORE_PRODUCTS):
-        status = F.lower(status_column(product))
-        completed = F.when(status == COMPLETED, 1 << position)
-        bits.append(completed.when(status > COMPLETED, _OUTRANKED).otherwise(0))
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+    bits = (
+        f"CASE WHEN lower({status}) = '{COMPLETED}' THEN {1 << position}"
+        f" WHEN lower({status}) > '{COMPLETED}' THEN {_OUTRANKED} ELSE 0 END"
+        for position, status in enumerate(map(status_column, CORE_PRODUCTS))
+    )
+    return F.expr(" | ".join(bits))
 
 
 def succeeded(mask: Column) -> Column:

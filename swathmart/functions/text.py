@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
-
-# The look-behind starts the second branch once per run of white space, which keeps it linear.
-_OUTER_WHITE_SPACE = rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def quoted(name: str) -> str:
@@ -14,27 +15,35 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def observation_id(refobs_id: Column | str = "refobs_id") -> Column:
+def observation_id(refobs_id: str = "refobs_id") -> Column:
     """The id that scenes know an observation by: its catalogue id without any `oid_`."""
-    return F.replace(refobs_id, F.lit("oid_"), F.lit(""))
+    return F.expr(f"replace({refobs_id}, 'oid_', '') AS observation_id")
 
 
-def has_status(status: Column | str, expected: str) -> Column:
+def has_status(status: str, expected: str) -> Column:
     """Whether a status equals `expected` whatever its case. Padding makes it another status."""
     return F.lower(status) == expected
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """`text` without leading and trailing Unicode white space."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def cast_if_matches(text: str, pattern: str, to: str) -> Column:
+    """`text` cast to a type if all of it matches `pattern` and the cast works; otherwise null.
+
+    A plain cast is lenient: it trims text, cuts it and fills in missing parts.
+    """
+    return F.expr(rf"IF({text} RLIKE r'\A(?:{pattern})\z', try_cast({text} AS {to}), NULL)")
 
 
-def parse_integer(text: Column, integer_type: str) -> Column:
+def parse_integer(text: str, integer_type: str) -> Column:
     """An optional sign and ASCII digits as `integer_type`; null if otherwise or out of range."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(integer_type))
+    return cast_if_matches(text, "[+-]?[0-9]+", integer_type)
 
 
-def message_pattern(message: Column | str) -> Column:
+def message_pattern(message: str) -> Column:
     """An error message without its particulars: lower case, `#` for numbers, single spaces."""
     without_numbers = F.regexp_replace(F.lower(message), "[0-9]+", "#")
-    return F.trim(F.regexp_replace(without_numbers, r"\s+", " "))
+    return F.trim(F.regexp_replace(without_numbers, r"\s{2,}|[\s&&[^ ]]", " "))

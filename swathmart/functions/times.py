@@ -10,13 +10,22 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PERIODS = ("till_now", "daily", "weekly", "monthly", "yearly")
+from swathmart.functions.text import cast_if_matches
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 MINUTE_PATTERN = "[ T]([01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME_TEXT = rf"\A{DATE_PATTERN}{MINUTE_PATTERN}:[0-5][0-9](\.[0-9]{{1,6}})?\z"
+_TIME_PATTERN = rf"{DATE_PATTERN}{MINUTE_PATTERN}:[0-5][0-9](\.[0-9]{{1,6}})?"
+
+# The label of a day in each type of period. Weeks are ISO weeks: 2024-12-30 is `2025-01`.
+_LABELS = {
+    "till_now": "nvl2({day}, 'All Time', NULL)",
+    "daily": "string({day})",
+    "weekly": "concat(extract(YEAROFWEEK FROM {day}), '-', lpad(weekofyear({day}), 2, '0'))",
+    "monthly": "left(string({day}), 7)",
+    "yearly": "left(string({day}), 4)",
+}
+PERIODS = tuple(_LABELS)
 
-_LABEL_LENGTHS = {"daily": len("YYYY-MM-DD"), "monthly": len("YYYY-MM"), "yearly": len("YYYY")}
 _WHOLE_SECONDS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 
@@ -35,19 +44,29 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> Column:
     """A real `YYYY-MM-DD HH:MM:SS[.ffffff]`, with a space or `T`; null for any other text."""
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+    return cast_if_matches(text, _TIME_PATTERN, "timestamp_ntz")
 
 
 def day_of(time: str) -> Column:
-    """The calendar day of a time column."""
-    return F.col(time).cast("date")
+    """The calendar day of a time."""
+    return F.expr(f"date({time})")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
+def month_number(time: str) -> Column:
+    """A time's month as the number `YYYYMM`."""
+    return F.expr(f"year({time}) * 100 + month({time})")
+
+
+def month_label(time: str) -> Column:
+    """A time's month as the text `YYYY-MM`."""
+    return F.expr(_LABELS["monthly"].format(day=f"date({time})"))
+
+
+def seconds_between(start: str, end: str) -> Column:
     """`end` minus `start` in seconds, exact to the microsecond."""
-    return (end - start).cast("decimal(18,6)")
+    return F.expr(f"CAST({end} - {start} AS DECIMAL(18, 6))")
 
 
 def whole_seconds_text(time: Column) -> Column:
@@ -57,32 +76,20 @@ def whole_seconds_text(time: Column) -> Column:
 
 def iso_text(time: Column) -> Column:
     """`YYYY-MM-DDTHH:MM:SS`, followed by six fraction digits only if the fraction isn't zero."""
-    text = F.translate(time.cast("string"), " ", "T")
+    text = F.replace(time.cast("string"), F.lit(" "), F.lit("T"))
     has_fraction = F.length(text) > _WHOLE_SECONDS_LENGTH
     padded = F.rpad(text, _WHOLE_SECONDS_LENGTH + len(".ffffff"), "0")
     return F.when(has_fraction, padded).otherwise(text)
 
 
-def period_label(day: Column, period: str) -> Column:
-    """The label of the period that a day falls in. Weeks are ISO: 2024-12-30 is `2025-01`."""
-    if period == "till_now":
-        return F.lit("All Time")
-    if period == "weekly":
-        year = F.extract(F.lit("YEAROFWEEK"), day).cast("string")
-        week = F.weekofyear(day).cast("string")
-        return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(week, 2, "0"))
-    return F.substring(day.cast("string"), 1, _LABEL_LENGTHS[period])
-
+def explode_periods(periods: Iterable[str], **days: str) -> Column:
+    """One row per `period_type`, so that one pass serves them all.
 
-def month_label(time: str) -> Column:
-    """`YYYY-MM` of a time column."""
-    return period_label(day_of(time), "monthly")
+    Each keyword names a further column: the label of the period that the given day falls in.
+    """
 
+    def row(period: str) -> str:
+        labels = (f"{_LABELS[period].format(day=day)} AS {name}" for name, day in days.items())
+        return f"struct('{period}' AS period_type, {', '.join(labels)})"
 
-def explode_periods(day: Column, periods: Iterable[str]) -> Column:
-    """One (`period_type`, `label`) row per period type, so that one pass serves them all."""
-    pairs = [
-        F.struct(F.lit(period).alias("period_type"), period_label(day, period).alias("label"))
-        for period in periods
-    ]
-    return F.inline(F.array(*pairs))
+    return F.expr(f"inline(array({', '.join(map(row, periods))}))")

@@ -24,7 +24,10 @@ PAGE_SIZE = 50
 
 START = "cmd_ssar_start_datetime"
 END = "cmd_ssar_end_datetime"
+
+# The stored fact is split into folders by these two; the month is the number `YYYYMM`.
 START_YEAR = "start_year"
+START_MONTH = "start_month"
 
 FACT_COLUMNS = (
     "observation_id",
@@ -61,3 +64,8 @@ def product_column(product: str, field: str) -> str:
 def status_column(product: str) -> str:
     """The column for a product's status where the products stand side by side."""
     return f"{product.lower()}_status"
+
+
+def presence_column(product: str) -> str:
+    """The column that tells whether such a side-by-side row includes the product."""
+    return f"has_{product.lower()}"

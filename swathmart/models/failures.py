@@ -71,7 +71,8 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     ).first()
     area = None
     if figures.failure_rate not in (None, 0, 1):
-        area = BinaryClassificationEvaluator(rawPredictionCol="failure_probability").evaluate(scored)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability")
+        area = evaluator.evaluate(scored)
     return {**figures.asDict(), "area_under_roc": area}
 
 
@@ -80,6 +81,6 @@ def backtest(scenes: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     known = examples(scenes)
     is_earlier = F.col("scene_start_time") < timestamp(cutoff)
     train(known.where(is_earlier), folder)
-    scored = score(known.where(~is_earlier), folder)
+    scored = linear.store_scores(score(known.where(~is_earlier), folder), folder)
     linear.report_quality(scenes.sparkSession, folder, quality(scored))
     return scored

@@ -34,6 +34,12 @@ def apply_stored(rows: DataFrame, folder: str) -> DataFrame:
     return PipelineModel.load(f"{folder}/model").transform(rows)
 
 
+def store_scores(scored: DataFrame, folder: str) -> DataFrame:
+    """Keep a model's predictions beside it, and return them as stored."""
+    scored.write.parquet(f"{folder}/scores")
+    return scored.sparkSession.read.schema(scored.schema).parquet(f"{folder}/scores")
+
+
 def report_quality(spark: SparkSession, folder: str, figures: Mapping[str, float | None]) -> None:
     """Log a model's figures on held-out data and keep them beside it, in `quality.json`."""
     log.info("quality of the model in %s: %s", folder, figures)

@@ -25,9 +25,7 @@ _LONGEST_SPAN_SECONDS = 600
 
 
 def _features() -> dict[str, Column]:
-    start, end = (parse_time(F.col(name)) for name in ("prod_start_time", "prod_end_time"))
-    seconds = F.floor(seconds_between(start, end))
-    span = F.when(seconds.between(0, _LONGEST_SPAN_SECONDS), seconds)
+    span = F.when(F.col("imaged").between(0, _LONGEST_SPAN_SECONDS), F.floor("imaged"))
     return {
         "prod_name": F.col("prod_name"),
         "nodename": F.col("nodename"),
@@ -40,6 +38,8 @@ def _features() -> dict[str, Column]:
 def examples(runs: DataFrame) -> DataFrame:
     """Each work order's latest successful run: `started`, `actual_seconds` and the features."""
     done = timed_runs(runs.where((F.col("status") == 0) & F.col("workorder_id").isNotNull()))
+    imaged = {name: parse_time(name) for name in ("prod_start_time", "prod_end_time")}
+    done = done.withColumns(imaged).withColumn("imaged", seconds_between(*imaged))
     run = F.struct(
         "started",
         F.col("seconds").cast("double").alias("actual_seconds"),
@@ -85,6 +85,6 @@ def backtest(runs: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
     orders = materialize(examples(runs), "run-time-examples")
     is_earlier = F.col("started") < timestamp(cutoff)
     train(orders.where(is_earlier), folder)
-    scored = score(orders.where(~is_earlier), folder)
+    scored = linear.store_scores(score(orders.where(~is_earlier), folder), folder)
     linear.report_quality(runs.sparkSession, folder, quality(scored))
     return scored

@@ -5,11 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.text import observation_id
-from swathmart.functions.times import timestamp
+from swathmart.functions.expressions import named
+from swathmart.functions.text import observation_id, quoted
+from swathmart.functions.times import day_of, timestamp
 from swathmart.model import START
-from swathmart.operators.fact import Fact, SourceFact, catalogue_side, scene_side
+from swathmart.operators.fact import catalogue_side, rows_per_observation, scene_side
+from swathmart.operators.joins import lookup_join
 from swathmart.operators.rollups import cache_cells
+from swathmart.sources.scratch import materialize
+
+_STALE_COUNTS = {
+    "merged_rows": "sum(merged)",
+    "rebuilt_rows": "sum(rebuilt)",
+    "only_merged": "sum(greatest(merged - rebuilt, 0))",
+    "only_rebuilt": "sum(greatest(rebuilt - merged, 0))",
+}
 
 
 def dump_changes(old: DataFrame, new: DataFrame, key: str = "refobs_id") -> DataFrame:
@@ -18,17 +28,16 @@ def dump_changes(old: DataFrame, new: DataFrame, key: str = "refobs_id") -> Data
     `change` is `insert`, `update` or `delete`, and `changed_columns` names an update's differing
     columns. The structs `old` and `new` hold the whole row of each side, if it has one.
     """
-    sides = (
-        dump.select(key, F.struct(*new.columns).alias(side))
-        for side, dump in (("old", old), ("new", new))
+    whole_row = F.struct(*map(quoted, new.columns))
+    differing = (
+        F.when(F.expr(f"old.{quoted(name)} IS DISTINCT FROM new.{quoted(name)}"), name)
+        for name in sorted(new.columns)
     )
-    before, after = F.col("old"), F.col("new")
-    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(new.columns))
-    change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        next(sides)
-        .join(next(sides), key, "full")
-        .where(~before.eqNullSafe(after))
+        old.select(key, whole_row.alias("old"))
+        .join(new.select(key, whole_row.alias("new")), key, "full")
+        .where("old IS DISTINCT FROM new")
         .select(
             key,
             change.alias("change"),
@@ -41,7 +50,7 @@ def dump_changes(old: DataFrame, new: DataFrame, key: str = "refobs_id") -> Data
 
 def apply_dump_changes(old: DataFrame, changes: DataFrame, key: str = "refobs_id") -> DataFrame:
     """The new dump, rebuilt from the old one and `dump_changes`."""
-    arrivals = changes.where(F.col("change") != "delete").select("new.*")
+    arrivals = changes.where("change != 'delete'").select("new.*")
     return arrivals.unionByName(old.join(changes, key, "left_anti"))
 
 
@@ -55,60 +64,54 @@ def touched_ids(observations: DataFrame, scenes: DataFrame, mark: datetime) -> D
 def cache_changes(old: DataFrame, new: DataFrame, scenes: DataFrame) -> DataFrame:
     """What to add to each cell of the chart cache when the catalogue goes from `old` to `new`.
 
-    Catalogue rows that agree in id, start and configuration cancel out before scenes are counted.
+    Catalogue rows that agree in id, start day and configuration cancel out. Only the scenes of
+    the others are counted.
     """
     signed = catalogue_side(new).withColumn("sign", F.lit(1))
     signed = signed.unionByName(catalogue_side(old).withColumn("sign", F.lit(-1)))
-    moved = (
-        signed.groupBy("observation_id", START, "ssar_config_id")
-        .agg(F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
+    moved = signed.groupBy("observation_id", day_of(START).alias("start_day"), "ssar_config_id")
+    moved = materialize(moved.agg(*named(sign="sum(sign)")).where("sign != 0"), "moved")
+    their_scenes = lookup_join(
+        scene_side(scenes),
+        moved.select("observation_id"),
+        "observation_id",
+        "left_semi",
+        spread_by=["scene_id"],
     )
-    tally = SourceFact(moved, scene_side(scenes)).narrowed().tally(START, "ssar_config_id", "sign")
-    return cache_cells(tally.withColumn("fact_rows", F.col("fact_rows") * F.col("sign")))
-
-
-def preview_merge(live: SourceFact, current: SourceFact, mark: datetime) -> SourceFact:
-    """What a merge by start at `mark` makes of `live`, if both facts have the same scenes."""
-    fresh = current.starting(since=mark).catalogue
-    kept = live.starting(before=mark).catalogue.join(fresh, "observation_id", "left_anti")
-    return SourceFact(kept.unionByName(fresh), current.scenes)
+    weighted = moved.join(rows_per_observation(their_scenes), "observation_id", "left")
+    return cache_cells(weighted.withColumn("fact_rows", F.expr("nvl(fact_rows, 1) * sign")))
 
 
-def stale_observations(merged: Fact, rebuilt: Fact) -> DataFrame:
-    """The observations whose rows differ between two facts, compared as multisets of whole rows.
+def stale_observations(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The observations whose rows differ between two tables, compared as multisets of whole rows.
 
     `kind` is `missing` if `merged` lacks the id, `left_over` if `rebuilt` does, else `changed`.
-    Two facts over the very same scenes can differ only in their catalogue rows, so then those are
-    compared, each standing for all of its fact rows.
     """
-    if (
-        isinstance(merged, SourceFact)
-        and isinstance(rebuilt, SourceFact)
-        and merged.scenes is rebuilt.scenes
-    ):
-        columns = [name for name in rebuilt.catalogue.columns if name != "observation_id"]
-        left, right = (fact.tally(*columns) for fact in (merged, rebuilt))
-    else:
-        left, right = (fact.rows().withColumn("fact_rows", F.lit(1)) for fact in (merged, rebuilt))
-
-    both = left.withColumnRenamed("fact_rows", "merged").unionByName(
-        right.withColumnRenamed("fact_rows", "rebuilt"), allowMissingColumns=True
-    )
-    copies = both.groupBy(*left.drop("fact_rows").columns).agg(
-        *(F.zeroifnull(F.sum(side)).alias(side) for side in ("merged", "rebuilt"))
-    )
-    surplus = F.col("merged") - F.col("rebuilt")
-    kind = (
-        F.when(F.sum("merged") == 0, "missing")
-        .when(F.sum("rebuilt") == 0, "left_over")
-        .otherwise("changed")
-    )
-    by_id = copies.groupBy("observation_id").agg(
-        kind.alias("kind"),
-        F.sum("merged").alias("merged_rows"),
-        F.sum("rebuilt").alias("rebuilt_rows"),
-        F.sum(F.greatest(surplus, F.lit(0))).alias("only_merged"),
-        F.sum(F.greatest(-surplus, F.lit(0))).alias("only_rebuilt"),
+    both = merged.withColumn("is_merged", F.lit(True))
+    both = both.unionByName(rebuilt.withColumn("is_merged", F.lit(False)))
+    kind = "CASE 0 WHEN sum(merged) THEN 'missing' WHEN sum(rebuilt) THEN 'left_over'"
+    return (
+        both.groupBy(*merged.columns)
+        .agg(*named(merged="count_if(is_merged)", rebuilt="count_if(NOT is_merged)"))
+        .groupBy("observation_id")
+        .agg(*named(kind=f"{kind} ELSE 'changed' END", **_STALE_COUNTS))
+        .where("only_merged + only_rebuilt > 0")
     )
-    return by_id.where(F.col("only_merged") + F.col("only_rebuilt") > 0)
+
+
+def stale_after_merge(
+    previous: DataFrame, current: DataFrame, scenes: DataFrame, mark: datetime
+) -> DataFrame:
+    """The `stale_observations` that a merge by start at `mark` leaves, against a full rebuild.
+
+    Both facts have the same scenes, so they can differ only in their catalogue rows. Those are
+    compared, and the counts multiplied by the fact rows that each stands for.
+    """
+    is_fresh = F.col(START) >= timestamp(mark)
+    rebuilt = catalogue_side(current)
+    fresh = rebuilt.where(is_fresh)
+    kept = catalogue_side(previous).where(~is_fresh).join(fresh, "observation_id", "left_anti")
+    stale = stale_observations(kept.unionByName(fresh), rebuilt)
+    weighted = stale.join(rows_per_observation(scene_side(scenes)), "observation_id", "left")
+    scaled = {name: f"{name} * nvl(fact_rows, 1)" for name in _STALE_COUNTS}
+    return weighted.select("observation_id", "kind", *named(**scaled))

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swathmart.operators.joins import salted_join
 from swathmart.sources.scratch import materialize
 
 # Once no more edges than this are left, another pass costs more than finishing them in one task.
-FINISH_EDGES = 200_000
+FINISH_EDGES = 100_000
 MAX_PASSES = 100
 
 
@@ -34,20 +35,24 @@ def connected_components(
             raise RuntimeError(f"the components are not finished after {max_passes} passes")
         names = materialize(_lowest_neighbours(edges, seed=len(renamings)), "component-names")
         renamings.append(names)
-        edges = _simple_edges(
-            edges.join(names.toDF("a", "new_a"), "a")
-            .join(names.toDF("b", "new_b"), "b")
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        )
+        edges = _simple_edges(_renamed(edges, names))
 
     components = _finish(edges)
     for names in reversed(renamings):
-        components = names.join(components.toDF("name", "component"), "name", "left").select(
-            "node", F.coalesce("component", "name").alias("component")
-        )
+        later = components.toDF("name", "component")
+        joined = salted_join(names, later, ["name"], "left", spread_by=["node"])
+        components = joined.select("node", F.coalesce("component", "name").alias("component"))
     return components
 
 
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    renamed = edges
+    for end, other in (("a", "b"), ("b", "a")):
+        new_names = names.toDF(end, f"new_{end}")
+        renamed = salted_join(renamed, new_names, [end], spread_by=[other], sample_from=edges)
+    return renamed.selectExpr("new_a AS a", "new_b AS b")
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swathmart.functions.text import observation_id
 from swathmart.operators.components import FINISH_EDGES, connected_components
 from swathmart.operators.fact import session_links
+from swathmart.operators.joins import salted_join
 from swathmart.sources.scratch import materialize
 
 
@@ -28,15 +29,17 @@ def downlink_groups(
         "observation_id", home.alias("node")
     )
     anchors = homes.groupBy("observation_id").agg(F.min("node").alias("anchor"))
+    anchors = materialize(anchors, "anchors")
     sessions = session_links(links).select("observation_id", _node("s", "sess_id").alias("node"))
-    edges = homes.unionByName(sessions).join(anchors, "observation_id").select("anchor", "node")
+    edges = salted_join(homes.unionByName(sessions), anchors, ["observation_id"], spread_by=["node"])
+    components = connected_components(edges.select("anchor", "node"), finish_edges)
 
-    components = connected_components(edges, finish_edges).toDF("anchor", "component")
-    members = anchors.join(components, "anchor", "left").select(
-        "observation_id", F.coalesce("component", "anchor").alias("component")
-    )
+    by_id = ["observation_id"]
+    members = salted_join(
+        anchors, components.toDF("anchor", "component"), ["anchor"], "left", spread_by=by_id
+    ).selectExpr("observation_id", "nvl(component, anchor) AS component")
     members = materialize(members, "group-members")
     groups = members.groupBy("component").agg(
         F.min("observation_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups, "groups"), "component").drop("component")
+    return salted_join(members, groups, ["component"], spread_by=by_id).drop("component")

@@ -12,13 +12,14 @@ published table. An operator is written once and gives the same result on both.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathmart.functions import geo
+from swathmart.functions.expressions import named
 from swathmart.functions.outcomes import outcome_mask, succeeded
 from swathmart.functions.text import observation_id
 from swathmart.functions.times import day_of, timestamp
@@ -28,18 +29,21 @@ from swathmart.model import (
     FACT_COLUMNS,
     PRODUCTS,
     START,
+    START_MONTH,
     START_YEAR,
+    presence_column,
     product_column,
     status_column,
 )
+from swathmart.operators.joins import lookup_join, salted_join
 from swathmart.sources import schemas
 
-# A catalogue of at most this many rows, some tens of megabytes, may be sent to every executor.
-BROADCAST_OBSERVATIONS = 250_000
-
 # An observation without scenes is one audit row, which is one unit that has not succeeded.
 SCENELESS_TOTALS = {"fact_rows": 1, "units": 1, "succeeded_units": 0}
 
+_ORDER_COLUMNS = [product_column(product, "workorder_id") for product in PRODUCTS]
+_STATUS_COLUMNS = [status_column(product) for product in PRODUCTS]
+
 
 class Fact(ABC):
     """The fact, or a filtered part of it.
@@ -66,11 +70,12 @@ class Fact(ABC):
         """
 
     @abstractmethod
-    def tally(self, *columns: str, **aggregates: Column) -> DataFrame:
+    def tally(self, *columns: str, **aggregates: str) -> DataFrame:
         """Partial totals by `observation_id` and `columns`, to be aggregated further.
 
-        Each row has `fact_rows` and the named aggregates over the scene columns of `scene_rows`.
-        A combination may occur more than once, and an audit row's aggregates may be null.
+        Each row has `fact_rows` and the named SQL aggregates over the scene columns of
+        `scene_rows`. A combination may occur more than once, and an audit row's aggregates may be
+        null.
         """
 
     @abstractmethod
@@ -81,127 +86,124 @@ class Fact(ABC):
         """
 
     @abstractmethod
-    def where(self, column: str, test: Callable[[Column], Column]) -> Self:
-        """The rows whose observation or scene column passes `test`, which null must fail."""
+    def daily_rows(self, *columns: str) -> DataFrame:
+        """`fact_rows` per `start_day` and the given observation columns."""
 
     @abstractmethod
-    def on_days(self, days: DataFrame) -> Self:
-        """The rows that start on any `start_day` of `days`."""
+    def where(self, column: str, test: Callable[[Column], Column]) -> Self:
+        """The rows whose observation or scene column passes `test`, which null must fail."""
 
     def starting(self, since: date | None = None, before: date | None = None) -> Self:
         """The rows that start at or after `since` and before `before`."""
         return self.where(START, lambda start: starts_within(start, since, before))
 
-    def narrowed(self) -> Self:
-        """The same rows, read in a way that pays off when they belong to few observations."""
-        return self
+    def on_days(self, days: Sequence[date]) -> Self:
+        """The rows that start on any of the days."""
+        return self.where(START, lambda start: start.cast("date").isin(list(days)))
 
 
 def starts_within(start: Column, since: date | None, before: date | None) -> Column:
     """Whether a start is at or after `since` and before `before`; either may be left open."""
-    within = start.isNotNull()
-    if since:
-        within &= start >= timestamp(since)
-    if before:
-        within &= start < timestamp(before)
-    return within
-
-
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return rows.join(days, day_of(START) == F.col("start_day"), "left_semi")
-
-
-def presence_column(product: str) -> str:
-    """The column of `Fact.scene_rows` that tells whether a row includes the product."""
-    return f"has_{product.lower()}"
+    within = start >= timestamp(since) if since else start.isNotNull()
+    return within & (start < timestamp(before)) if before else within
 
 
 def count_units(scene_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`fact_rows`, `units` and `succeeded_units` by `keys`, which include the observation id."""
     units = scene_rows.groupBy(*keys, "track", "frame").agg(
-        F.sum("fact_rows").alias("fact_rows"), F.bit_or(outcome_mask()).alias("outcome")
+        *named(fact_rows="sum(fact_rows)"), F.bit_or(outcome_mask()).alias("outcome")
     )
     return units.groupBy(*keys).agg(
-        F.sum("fact_rows").alias("fact_rows"),
-        F.count("*").alias("units"),
+        *named(fact_rows="sum(fact_rows)", units="count(*)"),
         F.count_if(succeeded(F.col("outcome"))).alias("succeeded_units"),
     )
 
 
-def _totals(scene_rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+def _totals(scene_rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
     grouped = scene_rows.groupBy("observation_id", *keys)
-    return grouped.agg(F.sum("fact_rows").alias("fact_rows"), *named)
+    return grouped.agg(*named(fact_rows="sum(fact_rows)", **aggregates))
 
 
-def catalogue_side(observations: DataFrame) -> DataFrame:
-    """The observation columns of the fact, for the catalogue rows with a plausible start."""
+def catalogue_side(observations: DataFrame, since: datetime = EARLIEST_START) -> DataFrame:
+    """The observation columns of the fact, for the catalogue rows that start at or after `since`."""
     typed = schemas.conform(observations, schemas.OBSERVATION)
-    return typed.where(F.col(START) >= timestamp(EARLIEST_START)).select(
-        observation_id().alias("observation_id"),
-        F.lit(None).cast("string").alias("sess_id"),
+    return typed.where(F.col(START) >= timestamp(since)).select(
+        observation_id(),
         START,
-        F.col(END).cast("string").alias(END),
         "ssar_config_id",
         "datatake_id",
-        F.col("lob_status").alias("l0_status"),
-        F.col("dumping_orbit").alias("dump_orbit"),
+        *named(
+            sess_id="string(NULL)",
+            cmd_ssar_end_datetime=f"string({END})",
+            l0_status="lob_status",
+            dump_orbit="dumping_orbit",
+        ),
     )
 
 
-def scene_side(scenes: DataFrame, *carried: Column) -> DataFrame:
-    """The scene columns of the fact, one row per scene, plus any `carried` columns.
+def scene_side(scenes: DataFrame) -> DataFrame:
+    """What the fact takes from each scene, in the compact form in which it is shuffled.
 
     A scene without a track shows nothing but its frame, and that only in `obs_key`.
     """
-    tracked = F.col("track").isNotNull()
-    corners = geo.scene_corners()
     if_tracked = {
-        "frame": F.col("frame"),
-        "masterwork_order_id": F.col("master_wid"),
-        "cycle_no": F.col("cycle_number"),
-        "scene_no": F.col("scene_no"),
-        "crid_id": F.col("crid_id"),
-        "wkt_polygon": geo.polygon_text(corners),
-        **{status_column(p): F.col(product_column(p, "gen_status")) for p in PRODUCTS},
+        "masterwork_order_id": "master_wid",
+        "cycle_no": "cycle_number",
+        **{name: name for name in ("frame", "scene_no", "crid_id", *geo.CORNER_COLUMNS)},
+        **{status_column(p): product_column(p, "gen_status") for p in PRODUCTS},
     }
-    numbers = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("frame", "track"))
-    return schemas.conform(scenes, schemas.SCENE).select(
-        *carried,
+    return schemas.conform(scenes, schemas.SCENE).selectExpr(
+        "id AS scene_id",
         "observation_id",
-        F.concat_ws("_", "observation_id", *numbers).alias("obs_key"),
         "track",
-        *(F.when(tracked, value).alias(name) for name, value in if_tracked.items()),
-        *(product_column(product, "workorder_id") for product in PRODUCTS),
-        *(tracked.alias(presence_column(product)) for product in PRODUCTS),
-        (tracked & geo.all_known(corners)).alias("has_polygon"),
-        F.when(tracked, len(PRODUCTS)).otherwise(1).alias("fact_rows"),
+        "frame AS key_frame",
+        f"IF(track IS NULL, 1, {len(PRODUCTS)}) AS fact_rows",
+        *(f"IF(track IS NULL, NULL, {source}) AS {name}" for name, source in if_tracked.items()),
+        *_ORDER_COLUMNS,
     )
 
 
-def unpivot_products(joined: DataFrame, *carried: str) -> DataFrame:
-    """Turn rows of `catalogue_side` joined to `scene_side` into fact rows, in one pass.
+def _spelled_out(scenes: DataFrame) -> DataFrame:
+    """Add the columns that follow from those of `scene_side`, which are null without a scene."""
+    numbers = "nvl(string(key_frame), ''), nvl(string(track), '')"
+    return scenes.withColumns(
+        {
+            "obs_key": F.expr(f"concat_ws('_', observation_id, {numbers})"),
+            "wkt_polygon": geo.polygon_text(geo.SCENE_OUTLINE),
+            "has_polygon": geo.all_known(geo.SCENE_OUTLINE),
+            "fact_rows": F.expr("nvl(fact_rows, 1)"),
+            **dict.fromkeys(map(presence_column, PRODUCTS), F.isnotnull("track")),
+        }
+    )
+
+
+def unpivot_products(scene_rows: DataFrame, *carried: str) -> DataFrame:
+    """Turn `SourceFact.scene_rows` into fact rows, in one pass, keeping any `carried` columns.
 
     Only the product names are exploded. Picking each product's values by position afterwards lets
     Spark skip the work order or status columns when a query doesn't use them.
     """
-    names = F.when(F.col("track").isNotNull(), F.lit(list(PRODUCTS)))
-    exploded = joined.select("*", F.posexplode_outer(names).alias("position", "product_name"))
-    position = F.col("position") + 1
-    derived = {
-        "product_workorder_id": F.elt(
-            position, *(product_column(product, "workorder_id") for product in PRODUCTS)
-        ),
-        "product_status": F.elt(position, *map(status_column, PRODUCTS)),
+    names = ", ".join(f"'{product}'" for product in PRODUCTS)
+    exploded = scene_rows.selectExpr(
+        "*", f"posexplode_outer(IF(track IS NULL, NULL, array({names}))) AS (at, product_name)"
+    )
+    picked = {
+        "product_workorder_id": f"elt(at + 1, {', '.join(_ORDER_COLUMNS)})",
+        "product_status": f"elt(at + 1, {', '.join(_STATUS_COLUMNS)})",
     }
-    return exploded.select(
-        *carried, *(derived[name].alias(name) if name in derived else name for name in FACT_COLUMNS)
+    return exploded.selectExpr(
+        *carried, *(f"{picked[name]} AS {name}" if name in picked else name for name in FACT_COLUMNS)
     )
 
 
+def rows_per_observation(scenes: DataFrame) -> DataFrame:
+    """From `scene_side`: the `fact_rows` that one catalogue row of each imaged id stands for."""
+    return _totals(scenes, [], {})
+
+
 def session_links(links: DataFrame) -> DataFrame:
-    """The distinct (`sess_id`, `observation_id`) pairs of the session link table."""
-    return links.select("sess_id", observation_id().alias("observation_id")).dropna().distinct()
+    """The (`sess_id`, `observation_id`) pairs of the session link table, repeats included."""
+    return links.select("sess_id", observation_id()).dropna()
 
 
 @dataclass(frozen=True)
@@ -211,18 +213,32 @@ class SourceFact(Fact):
     catalogue: DataFrame
     scenes: DataFrame
     keeps_sceneless: bool = True
-    few_observations: bool = False
 
     @classmethod
-    def of(cls, observations: DataFrame, scenes: DataFrame) -> Self:
-        """The fact of an observation catalogue and a scene table."""
-        return cls(catalogue_side(observations), scene_side(scenes))
+    def of(cls, observations: DataFrame, scenes: DataFrame, since: datetime = EARLIEST_START) -> Self:
+        """The fact of an observation catalogue and a scene table. Earlier starts are left out."""
+        return cls(catalogue_side(observations, since), scene_side(scenes))
 
     def with_sessions(self, links: DataFrame) -> Self:
         """Fill `sess_id`: each row appears once per session of its observation, or once without."""
-        unlinked = self.catalogue.drop("sess_id")
-        linked = unlinked.join(session_links(links), "observation_id", "left")
-        return replace(self, catalogue=linked, few_observations=False)
+        pairs = session_links(links)
+        linked = salted_join(
+            pairs.distinct(),
+            self.catalogue.drop("sess_id"),
+            ["observation_id"],
+            "right",
+            spread_by=["sess_id"],
+            sample_from=pairs,
+        )
+        return replace(self, catalogue=linked)
+
+    def of_observations(self, ids: DataFrame) -> Self:
+        """The rows of any `observation_id` of `ids`."""
+        return replace(self, catalogue=self.catalogue.join(ids, "observation_id", "left_semi"))
+
+    def without_sceneless(self) -> Self:
+        """The rows that come from a scene."""
+        return replace(self, keeps_sceneless=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -231,67 +247,62 @@ class SourceFact(Fact):
     def rows(self) -> DataFrame:
         return unpivot_products(self.scene_rows())
 
+    def clustered_rows(self, *carried: str) -> DataFrame:
+        """`rows` in order of start and id, in tasks of equal size however large an observation is.
+
+        They are shuffled and sorted while a scene is still one compact row.
+        """
+        order = [START, "observation_id"]
+        ranged = self._join_many(self.scenes, ["scene_id"]).repartitionByRange(*order, "scene_id")
+        return unpivot_products(_spelled_out(ranged.sortWithinPartitions(*order)), *carried)
+
     def scene_rows(self) -> DataFrame:
-        return self._join_many(self.scenes, obs_key=F.concat("observation_id", F.lit("__")))
+        return _spelled_out(self._join_many(self.scenes, ["scene_id"]))
 
-    def tally(self, *columns: str, **aggregates: Column) -> DataFrame:
+    def tally(self, *columns: str, **aggregates: str) -> DataFrame:
         scene_columns = [name for name in columns if name not in self.catalogue.columns]
-        totals = _totals(self._own_scenes(), scene_columns, aggregates)
-        joined = self._join_many(totals) if scene_columns else self._join_one(totals)
+        totals = _totals(_spelled_out(self.scenes), scene_columns, aggregates)
+        if scene_columns:
+            joined = self._join_many(totals, scene_columns).fillna({"fact_rows": 1})
+        else:
+            joined = self._join_one(totals)
         return joined.select("observation_id", *columns, "fact_rows", *aggregates)
 
     def unit_totals(self, *columns: str) -> DataFrame:
-        joined = self._join_one(count_units(self._own_scenes(), ["observation_id"]))
+        joined = self._join_one(count_units(self.scenes, ["observation_id"]))
         return joined.select("observation_id", *columns, *SCENELESS_TOTALS)
 
+    def daily_rows(self, *columns: str) -> DataFrame:
+        days = self.tally(START, *columns).groupBy(day_of(START).alias("start_day"), *columns)
+        return days.agg(*named(fact_rows="sum(fact_rows)"))
+
     def where(self, column: str, test: Callable[[Column], Column]) -> Self:
         passes = test(F.col(column))
         if column in self.catalogue.columns:
             return replace(self, catalogue=self.catalogue.where(passes))
         return replace(self, scenes=self.scenes.where(passes), keeps_sceneless=False)
 
-    def on_days(self, days: DataFrame) -> Self:
-        return replace(self, catalogue=_on_days(self.catalogue, days))
-
-    def of_observations(self, ids: DataFrame) -> Self:
-        """The rows of any `observation_id` of `ids`."""
-        return replace(self, catalogue=self.catalogue.join(ids, "observation_id", "left_semi"))
-
-    def narrowed(self) -> Self:
-        """Count the observations; if they are few, pick out their scenes without a shuffle."""
-        return replace(self, few_observations=self.catalogue.count() <= BROADCAST_OBSERVATIONS)
-
-    def _own_scenes(self) -> DataFrame:
-        if not self.few_observations:
-            return self.scenes
-        ids = F.broadcast(self.catalogue.select("observation_id"))
-        return self.scenes.join(ids, "observation_id", "left_semi")
-
     def _join_one(self, totals: DataFrame) -> DataFrame:
         """The catalogue joined to scene totals that have one row per observation."""
         how = "left" if self.keeps_sceneless else "inner"
         defaults = {name: n for name, n in SCENELESS_TOTALS.items() if name in totals.columns}
         return self.catalogue.join(totals, "observation_id", how).fillna(defaults)
 
-    def _join_many(self, scenes: DataFrame, **if_sceneless: Column) -> DataFrame:
-        """The catalogue joined to scene rows, of which one observation may have a huge share.
-
-        Spark can split a hot key on either side of an inner join, but not on the right of a left
-        join. So the left join is put together from an inner join and the observations it misses.
-        """
-        catalogue = F.broadcast(self.catalogue) if self.few_observations else self.catalogue
-        matched = catalogue.join(scenes, "observation_id")
-        if not self.keeps_sceneless:
-            return matched
-        imaged = self._own_scenes().select("observation_id").distinct()
-        sceneless = self.catalogue.join(imaged, "observation_id", "left_anti")
-        audit_rows = sceneless.withColumns({"fact_rows": F.lit(1), **if_sceneless})
-        return matched.unionByName(audit_rows, allowMissingColumns=True)
+    def _join_many(self, scenes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The catalogue joined to scene rows, of which one observation may have a huge share."""
+        return lookup_join(
+            scenes,
+            self.catalogue,
+            "observation_id",
+            "right" if self.keeps_sceneless else "inner",
+            spread_by=spread_by,
+            sample_from=self.scenes,
+        )
 
 
 @dataclass(frozen=True)
 class StoredFact(Fact):
-    """A table of fact rows. If it is split by `start_year`, start filters skip whole years."""
+    """A table of fact rows. If it is split by year and month, start filters skip whole folders."""
 
     table: DataFrame
 
@@ -303,30 +314,51 @@ class StoredFact(Fact):
         return self.table.select(*FACT_COLUMNS)
 
     def scene_rows(self) -> DataFrame:
-        columns = {"fact_rows": F.lit(1), "has_polygon": F.col("wkt_polygon").isNotNull()}
-        for product in PRODUCTS:
-            is_product = F.col("product_name") == product
-            columns[presence_column(product)] = is_product
-            columns[status_column(product)] = F.when(is_product, F.col("product_status"))
-        return self.table.withColumns(columns)
-
-    def tally(self, *columns: str, **aggregates: Column) -> DataFrame:
+        return self.table.selectExpr(
+            "*",
+            "1 AS fact_rows",
+            "wkt_polygon IS NOT NULL AS has_polygon",
+            *(f"product_name = '{p}' AS {presence_column(p)}" for p in PRODUCTS),
+            *(
+                f"IF(product_name = '{p}', product_status, NULL) AS {status_column(p)}"
+                for p in PRODUCTS
+            ),
+        )
+
+    def tally(self, *columns: str, **aggregates: str) -> DataFrame:
         return _totals(self.scene_rows(), columns, aggregates)
 
     def unit_totals(self, *columns: str) -> DataFrame:
         return count_units(self.scene_rows(), ["observation_id", *columns])
 
+    def daily_rows(self, *columns: str) -> DataFrame:
+        days = self.table.groupBy(day_of(START).alias("start_day"), *columns)
+        return days.agg(*named(fact_rows="count(*)"))
+
     def where(self, column: str, test: Callable[[Column], Column]) -> Self:
         return replace(self, table=self.table.where(test(F.col(column))))
 
-    def on_days(self, days: DataFrame) -> Self:
-        return replace(self, table=_on_days(self.table, days))
-
     def starting(self, since: date | None = None, before: date | None = None) -> Self:
-        fact = super().starting(since, before)
-        if since and START_YEAR in self.table.columns:
-            fact = fact.where(START_YEAR, lambda year: year >= since.year)
-        if before and START_YEAR in self.table.columns:
-            last_instant = timestamp(before) - F.expr("INTERVAL 1 MICROSECOND")
-            fact = fact.where(START_YEAR, lambda year: year <= F.year(last_instant))
-        return fact
+        first = since or date.min
+        last = _last_instant_before(before) if before else date.max
+        return super().starting(since, before)._in_folders(
+            f"{START_YEAR} BETWEEN {first.year} AND {last.year}"
+            f" AND {START_MONTH} BETWEEN {_month_number(first)} AND {_month_number(last)}"
+        )
+
+    def on_days(self, days: Sequence[date]) -> Self:
+        months = sorted({_month_number(day) for day in days})
+        return super().on_days(days)._in_folders(F.col(START_MONTH).isin(months))
+
+    def _in_folders(self, condition: Column | str) -> Self:
+        """Spark doesn't know that the folders follow from the start, so it has to be told."""
+        is_split = START_MONTH in self.table.columns
+        return replace(self, table=self.table.where(condition)) if is_split else self
+
+
+def _month_number(day: date) -> int:
+    return day.year * 100 + day.month
+
+
+def _last_instant_before(time: date) -> datetime:
+    return datetime.fromisoformat(time.isoformat()) - timedelta(microseconds=1)

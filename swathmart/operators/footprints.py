@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.functions import geo
-from swathmart.functions.geo import Point
+from swathmart.functions.expressions import named, with_costly_columns
+from swathmart.functions.geo import SCENE_OUTLINE, Point
 from swathmart.functions.text import has_status
 from swathmart.model import COMPLETED, product_column
 from swathmart.operators.fact import Fact
+from swathmart.operators.joins import lookup_join
 from swathmart.sources.scratch import materialize
 
 # Side of the grid cells on which footprints meet sites. Most footprints touch one or two.
@@ -37,10 +39,10 @@ class Box(NamedTuple):
 
 def map_polygons(fact: Fact) -> DataFrame:
     """One polygon per observation: that of its smallest track, then frame, then polygon text."""
-    outline = F.when(F.col("has_polygon"), F.struct("track", "frame", "wkt_polygon"))
-    tally = fact.where("track", F.isnotnull).tally(outline=F.min(outline))
-    drawable = tally.where(F.col("outline").isNotNull()).groupBy("observation_id")
-    return drawable.agg(F.min("outline")["wkt_polygon"].alias("wkt_polygon"))
+    outline = "min(struct(track, frame, wkt_polygon)) FILTER (WHERE has_polygon)"
+    tally = fact.where("track", F.isnotnull).tally(outline=outline)
+    drawable = tally.where("outline IS NOT NULL").groupBy("observation_id")
+    return drawable.agg(*named(wkt_polygon="min(outline).wkt_polygon"))
 
 
 def ring_points(polygons: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def ring_points(polygons: DataFrame) -> DataFrame:
     vertex's own shift only; `unwrapped_lon` applies all shifts so far, giving an unbroken outline.
     """
     numbers = F.col("numbers")
-    parsed = polygons.withColumn("numbers", geo.polygon_numbers(F.col("wkt_polygon"), geo.DEGREES))
+    parsed = polygons.withColumn("numbers", geo.polygon_numbers("wkt_polygon", geo.DEGREES))
     shifts = F.transform(
         F.sequence(F.lit(0), F.size(numbers) - 2, F.lit(2)),
         lambda at: geo.date_line_shift(F.get(numbers, at) - F.get(numbers, at - 2)),
@@ -73,19 +75,15 @@ def ring_points(polygons: DataFrame) -> DataFrame:
 
 def _boxed(scenes: DataFrame) -> DataFrame:
     """The scenes with valid corners, moved to corner 1's side of the date line, and their box."""
-    first, *others = corners = geo.scene_corners()
-    moved = {
-        f"corner{number}_lon": geo.moved_toward(corner, first).lon.cast(geo.DEGREES)
-        for number, corner in zip(geo.OUTLINE_ORDER[1:], others, strict=True)
-    }
-    lons, lats = zip(*corners, strict=True)
-    box = {
-        "south": F.least(*lats),
-        "north": F.greatest(*lats),
-        "west": F.least(*lons),
-        "east": F.greatest(*lons),
-    }
-    return scenes.where(geo.all_on_globe(corners)).withColumns(moved).withColumns(box)
+    lons, lats = zip(*SCENE_OUTLINE, strict=True)
+    moved = {lon: geo.moved_toward(lon, lons[0]).cast(geo.DEGREES) for lon in lons[1:]}
+    return with_costly_columns(
+        scenes.where(geo.all_on_globe(SCENE_OUTLINE)).withColumns(moved),
+        south=F.least(*lats),
+        north=F.greatest(*lats),
+        west=F.least(*lons),
+        east=F.greatest(*lons),
+    )
 
 
 def scenes_in_window(scenes: DataFrame, window: Box) -> DataFrame:
@@ -103,12 +101,23 @@ def scenes_in_window(scenes: DataFrame, window: Box) -> DataFrame:
 
 
 def _join_cell(degrees: str) -> Column:
-    return F.floor(F.col(degrees).cast("double") / _JOIN_CELL_DEGREES)
+    return F.expr(f"floor(double({degrees}) / {_JOIN_CELL_DEGREES})")
+
 
+def _covering(pairs: DataFrame) -> DataFrame:
+    """The pairs of a `_boxed` scene and a site in which the footprint contains the site.
 
-def _microdegrees(point: Point) -> Point:
-    """Corners become whole numbers and sites stay exact, so a site on an edge is found on it."""
-    return Point(*((coordinate * 1_000_000).cast("double") for coordinate in point))
+    In millionths of a degree corners are whole numbers, so a site on an edge is found on it.
+    """
+    site_lon = geo.moved_toward("site_lon", SCENE_OUTLINE[0].lon)
+    scaled = with_costly_columns(
+        pairs.where("site_lat BETWEEN south AND north"),
+        x=site_lon * 1e6,
+        y=F.col("site_lat") * 1e6,
+        **{f"micro_{name}": F.expr(f"rint(double({name}) * 1e6)") for name in geo.CORNER_COLUMNS},
+    )
+    ring = [Point(f"micro_{lon}", f"micro_{lat}") for lon, lat in SCENE_OUTLINE]
+    return scaled.where(geo.ring_covers(ring, Point("x", "y")))
 
 
 def reflector_coverage(passes: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -123,24 +132,20 @@ def reflector_coverage(passes: DataFrame, scenes: DataFrame) -> DataFrame:
     sites = materialize(newest, "reflector-sites")
 
     columns = 360 // _JOIN_CELL_DEGREES
-    site_cells = sites.withColumns(
-        {"row": _join_cell("site_lat"), "column": F.pmod(_join_cell("site_lon"), columns)}
+    cell = F.expr(f"row * {columns} + pmod(column, {columns})")
+    site_cells = (
+        sites.where("abs(site_lat) <= 90")
+        .withColumns({"row": _join_cell("site_lat"), "column": _join_cell("site_lon")})
+        .select(*sites.columns, cell.alias("cell"))
     )
     last_column = F.least(_join_cell("east"), _join_cell("west") + columns - 1)
     scene_cells = (
         _boxed(scenes)
         .withColumn("row", F.explode(F.sequence(_join_cell("south"), _join_cell("north"))))
         .withColumn("column", F.explode(F.sequence(_join_cell("west"), last_column)))
-        .withColumn("column", F.pmod("column", columns))
-    )
-
-    corners = geo.scene_corners()
-    site = geo.moved_toward(Point(F.col("site_lon"), F.col("site_lat")), corners[0])
-    covering = (
-        scene_cells.join(site_cells, ["row", "column"])
-        .where(site.lat.between(F.col("south"), F.col("north")))
-        .where(geo.ring_covers([_microdegrees(corner) for corner in corners], _microdegrees(site)))
+        .withColumn("cell", cell)
     )
+    covering = _covering(lookup_join(scene_cells, site_cells, "cell", spread_by=["id"]))
     is_ready = has_status(product_column("RSLC", "gen_status"), COMPLETED)
     counts = covering.groupBy("cr_name").agg(
         F.count("*").alias("scenes"),
@@ -169,9 +174,10 @@ def check_planned_outlines(details: DataFrame) -> DataFrame:
     or for a ring that is ok `contains` or `misses`. No value makes the job fail.
     """
     wkt, numbers, box = F.col("geometry_wkt"), F.col("numbers"), F.col("box")
+    well_formed = wkt.rlike(_WELL_FORMED_POLYGON)
     parsed = details.withColumns(
         {
-            "numbers": F.when(wkt.rlike(_WELL_FORMED_POLYGON), geo.polygon_numbers(wkt, "double")),
+            "numbers": F.when(well_formed, geo.polygon_numbers("geometry_wkt", "double")),
             "box": _planned_box(F.col("bounds_json")),
         }
     ).withColumns(

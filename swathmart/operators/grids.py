@@ -16,8 +16,8 @@ CELL = ["cell_lat", "cell_lon"]
 
 
 def _on_grid(scenes: DataFrame, degrees: int) -> DataFrame:
-    centre = geo.scene_centre()
-    return scenes.where(centre.on_globe()).select("*", *geo.grid_cell(centre, degrees))
+    located = scenes.where(geo.all_on_globe([geo.SCENE_CENTRE]))
+    return located.withColumns(geo.grid_cell(geo.SCENE_CENTRE, degrees))
 
 
 def coverage_grid(scenes: DataFrame, degrees: int = 1) -> DataFrame:

@@ -4,14 +4,16 @@ A plain window sends all rows of a key to one task. These operators cut the orde
 work inside each block in parallel, and pass only one summary row per block through a window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from swathmart.session import default_settings
 from swathmart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Values = Mapping[str, Column]
 
 
 def up_to_here(keys: Order, order: Order) -> WindowSpec:
@@ -34,38 +36,59 @@ def split_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def running_sum(
-    rows: DataFrame, name: str, value: Column, *, order: Order, block: str, keys: Sequence[str] = ()
+    rows: DataFrame, values: Values, *, order: Order, block: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `name`: `value` summed in `order` through each row, within each non-null key.
+    """Add each of `values`, summed in `order` through each row within each non-null key.
 
     `block` names a non-null column that never falls along `order`.
     """
-    parts = _running_parts(rows, F.sum, value, order, block, keys)
-    total = F.col("within_block") + F.coalesce("earlier_blocks", F.lit(0))
-    return parts.select(*rows.columns, total.alias(name))
+
+    def add(within: Column, earlier: Column) -> Column:
+        return within + F.zeroifnull(earlier)
+
+    return _running(rows, values, F.sum, add, order, block, keys)
 
 
 def running_max(
-    rows: DataFrame, name: str, value: Column, *, order: Order, block: str, keys: Sequence[str] = ()
+    rows: DataFrame, values: Values, *, order: Order, block: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Like `running_sum`, for the greatest non-null value so far."""
-    parts = _running_parts(rows, F.max, value, order, block, keys)
-    return parts.select(*rows.columns, F.greatest("within_block", "earlier_blocks").alias(name))
+    return _running(rows, values, F.max, F.greatest, order, block, keys)
 
 
-def _running_parts(
+def _running(
     rows: DataFrame,
+    values: Values,
     aggregate: Callable[[Column | str], Column],
-    value: Column,
+    combine: Callable[[Column, Column], Column],
     order: Order,
     block: str,
     keys: Sequence[str],
 ) -> DataFrame:
     block_key = [*keys, block]
-    blocks = rows.groupBy(*block_key).agg(aggregate(value).alias("whole_block"))
-    earlier = aggregate("whole_block").over(before_here(keys, [block]))
-    within = rows.withColumn("within_block", aggregate(value).over(up_to_here(block_key, order)))
-    return within.join(blocks.select(*block_key, earlier.alias("earlier_blocks")), block_key)
+    totals = (aggregate(value).alias(name) for name, value in values.items())
+    earlier = {f"{name}_before": aggregate(name).over(before_here(keys, [block])) for name in values}
+    blocks = rows.groupBy(*block_key).agg(*totals).withColumns(earlier).drop(*values)
+    in_block = up_to_here(block_key, order)
+    return (
+        rows.withColumns({name: aggregate(value).over(in_block) for name, value in values.items()})
+        .join(blocks, block_key)
+        .withColumns({name: combine(F.col(name), F.col(f"{name}_before")) for name in values})
+        .select(*rows.columns, *values)
+    )
+
+
+def first_rows(rows: DataFrame, order: Order, count: int, keys: Sequence[str]) -> DataFrame:
+    """The first `count` rows of each key's `order`, numbered in `position` from 1.
+
+    Each task passes on only its own first rows. Spark does that by itself for counts up to a
+    threshold, which is raised while the result is stored.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    first = rows.withColumn("position", position).where(F.col("position") <= int(count))
+    threshold = {"spark.sql.optimizer.windowGroupLimitThreshold": str(count)}
+    with default_settings(rows.sparkSession, threshold):
+        return materialize(first, "first-rows")
 
 
 def rows_at(
@@ -78,7 +101,7 @@ def rows_at(
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     ranged = split_into_ranges(distinct, [*keys, *order])
     copies = F.col("copies")
-    counted = running_sum(ranged, "through", copies, order=order, block="range_no", keys=keys)
+    counted = running_sum(ranged, {"through": copies}, order=order, block="range_no", keys=keys)
     low = F.greatest(F.col("through") - copies + 1, first)
     high = F.least("through", last)
     positions = F.explode(F.sequence(low, high)).alias("position")

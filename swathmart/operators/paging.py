@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swathmart.functions.times import day_of, timestamp
-from swathmart.model import END, PAGE_SIZE, PRODUCTS, START
-from swathmart.operators.fact import Fact, presence_column
+from swathmart.functions.times import timestamp
+from swathmart.model import END, PAGE_SIZE, PRODUCTS, START, presence_column
+from swathmart.operators.fact import Fact
 from swathmart.operators.ordered import rows_at, running_sum, split_into_ranges, up_to_here
 
 CURSOR_COLUMNS = (START, "observation_id", "product_name", "track", "frame")
@@ -72,34 +72,30 @@ def search_order(columns: Sequence[str]) -> list[Column]:
     return [F.desc(name) if name == START else F.asc_nulls_last(name) for name in columns]
 
 
-def rows_by_day(tally: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per key and `start_day`, the positions that the day's rows take: `after` to `through`."""
-    days = tally.groupBy(*keys, day_of(START).alias("start_day")).agg(
-        F.sum("fact_rows").alias("day_rows")
-    )
-    through = F.sum("day_rows").over(up_to_here(keys, [F.desc("start_day")]))
-    return days.withColumns({"through": through, "after": through - F.col("day_rows")})
+def place_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add `after` to `Fact.daily_rows`: the number of rows that come before the day's own."""
+    through = F.sum("fact_rows").over(up_to_here(keys, [F.desc("start_day")]))
+    return days.withColumn("after", through - F.col("fact_rows"))
 
 
 def numbered_page(fact: Fact, page: int = 1, size: int = PAGE_SIZE) -> Page:
     """The page with the given number, counted from 1; lower numbers mean the first."""
     page = max(page, 1)
     offset = (page - 1) * size
-    on_page = (F.col("through") > offset) & (F.col("after") < offset + size)
-    span = rows_by_day(fact.tally(START)).agg(
-        F.max("through"),
-        F.min(F.when(on_page, F.col("after"))),
-        F.min(F.when(on_page, F.col("start_day"))),
-        F.max(F.when(on_page, F.col("start_day"))),
+    on_page = f"FILTER (WHERE after + fact_rows > {offset} AND after < {offset + size})"
+    span = place_days(fact.daily_rows()).selectExpr(
+        "zeroifnull(sum(fact_rows))",
+        f"min(after) {on_page}",
+        f"min(start_day) {on_page}",
+        f"max(start_day) {on_page}",
     )
     total_rows, rows_before_span, first_day, last_day = span.first()
 
     if first_day is None:
         rows = _slice(fact.rows().limit(0), 0, size)
     else:
-        in_span = fact.starting(first_day, last_day + timedelta(days=1)).narrowed()
+        in_span = fact.starting(first_day, last_day + timedelta(days=1))
         rows = _slice(in_span.rows(), offset - rows_before_span, size)
-    total_rows = total_rows or 0
     return Page(_shown(rows, offset), page, total_rows, max(1, -(-total_rows // size)))
 
 
@@ -108,7 +104,7 @@ def page_after(fact: Fact, cursor: Cursor, size: int = PAGE_SIZE) -> DataFrame:
     # Each observation has at least one row, so the page ends within `size` older observations.
     older = fact.starting(before=cursor.start).tally(START).select(START)
     earliest = older.orderBy(F.desc(START)).limit(size).agg(F.min(START)).first()[0]
-    in_span = fact.starting(earliest or cursor.start, cursor.start + _INSTANT).narrowed()
+    in_span = fact.starting(earliest or cursor.start, cursor.start + _INSTANT)
     return _shown(_slice(in_span.rows().where(_follows(cursor)), 0, size), 0)
 
 
@@ -144,8 +140,10 @@ def newest_product_rows(fact: Fact, product: str, limit: int) -> DataFrame:
 
     An observation's rows agree in these columns, so they are counted and then repeated.
     """
+    if product not in PRODUCTS:
+        raise ValueError(f"{product!r} is not a product")
     order = search_order((START, "observation_id", "l0_status"))
-    counted = fact.tally(START, "l0_status", copies=F.count_if(presence_column(product)))
+    counted = fact.tally(START, "l0_status", copies=f"count_if({presence_column(product)})")
     newest = counted.where(F.col("copies") > 0).orderBy(*order).limit(limit)
     names = F.array_repeat(F.lit(product), F.least("copies", F.lit(limit)).cast("int"))
     rows = newest.select(
@@ -201,7 +199,7 @@ def _placed_units(fact: Fact) -> tuple[DataFrame, Column]:
         F.sum(F.when(F.col("track").isNotNull(), F.col("fact_rows"))).alias("product_rows"),
     )
     pieces = running_sum(
-        pieces, "through", F.col("rows"), order=search_order(observation), block="range_no"
+        pieces, {"through": F.col("rows")}, order=search_order(observation), block="range_no"
     )
     piece_after = F.col("through") - F.col("rows")
     whole_observation = Window.partitionBy(*observation)

@@ -24,7 +24,7 @@ def reconcile_plans(plans: DataFrame, observations: DataFrame) -> DataFrame:
         .agg(latest)
         .select(
             "refobs_id",
-            _entry(parse_time(F.col("plan")[START]), F.col("plan.ssar_config_id")).alias("plan"),
+            _entry(parse_time(f"plan.{START}"), F.col("plan.ssar_config_id")).alias("plan"),
         )
     )
     catalogued = observations.select(
@@ -115,5 +115,5 @@ def _numbered_cuts(spans: DataFrame) -> DataFrame:
     """The distinct ends `at` of all spans, numbered in time order by `cut`."""
     ends = spans.select(F.explode(F.array("since", "until")).alias("at")).distinct()
     blocked = ends.withColumn("block", _day_block("at"))
-    numbered = running_sum(blocked, "cut", F.lit(1), order=["at"], block="block")
+    numbered = running_sum(blocked, {"cut": F.lit(1)}, order=["at"], block="block")
     return materialize(numbered.select("at", "cut"), "time-cuts")

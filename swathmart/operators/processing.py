@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named, with_costly_columns
 from swathmart.functions.times import day_of, parse_time, seconds_between
 from swathmart.model import COMPLETED
 from swathmart.operators.ordered import before_here, up_to_here
@@ -36,14 +37,8 @@ def run_state(greatest_progress: Column) -> Column:
 
 def timed_runs(runs: DataFrame) -> DataFrame:
     """The log rows with valid times that end after they start; adds `started`, `ended`, `seconds`."""
-    times = F.struct(
-        parse_time(F.col("start_time")).alias("started"),
-        parse_time(F.col("end_time")).alias("ended"),
-    )
-    # Behind a generator the texts are parsed once, and not again for each filter on the result.
-    parsed = runs.select("*", F.inline(F.array(times)))
-    started, ended = F.col("started"), F.col("ended")
-    return parsed.where(ended > started).withColumn("seconds", seconds_between(started, ended))
+    parsed = with_costly_columns(runs, started=parse_time("start_time"), ended=parse_time("end_time"))
+    return parsed.where("ended > started").withColumn("seconds", seconds_between("started", "ended"))
 
 
 def reconcile_work_orders(runs: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -99,32 +94,33 @@ def node_peak_load(runs: DataFrame) -> DataFrame:
     task. Each hour is swept on its own, from level zero, and reduced to one row. A second sweep
     over those rows adds the level at which each hour began.
     """
-    node = ["nodename"]
-    hours = _hour_summaries(_load_changes(runs))
-    earlier = before_here(node, ["first_at"])
-    opening = F.coalesce(F.sum("net").over(earlier), F.lit(0))
-    # The true level is never negative, so a machine can be idle only at an hour's lowest level.
-    idle_within = F.when(opening + F.col("lowest.level") == 0, F.col("lowest.seconds"))
-    since_last = seconds_between(F.max("last_at").over(earlier), F.col("first_at"))
-    swept = hours.withColumns(
+    earlier = before_here(["nodename"], ["first_at"])
+    hours = _hour_summaries(_load_changes(runs)).withColumns(
         {
-            "peak": opening + F.col("highest.level"),
-            "idle": F.zeroifnull(idle_within) + F.zeroifnull(F.when(opening == 0, since_last)),
+            "opening": F.zeroifnull(F.sum("net").over(earlier)),
+            "previous_at": F.max("last_at").over(earlier),
         }
     )
-    highest_first = F.struct((-F.col("peak")).alias("depth"), "highest.first_at")
-    span = seconds_between(F.min("first_at"), F.max("last_at"))
-    return swept.groupBy(*node).agg(
-        F.sum("attempts").alias("attempts"),
-        F.max("peak").alias("peak_running"),
-        F.min(highest_first)["first_at"].alias("peak_at"),
-        F.sum("work").cast("double").alias("work_seconds"),
-        (span - F.sum("idle")).cast("double").alias("busy_seconds"),
+    # The true level is never negative, so a machine can be idle only at an hour's lowest level.
+    idle = "IF(opening + lowest.level = 0, zeroifnull(lowest.seconds), 0)"
+    busy_since = "IF(opening = 0, first_at, previous_at)"
+    return (
+        hours.withColumn("busy", seconds_between(busy_since, "last_at") - F.expr(idle))
+        .groupBy("nodename")
+        .agg(
+            *named(
+                attempts="sum(attempts)",
+                peak_running="max(opening + highest.level)",
+                peak_at="min(struct(-(opening + highest.level), highest.first_at)).first_at",
+                work_seconds="double(sum(work))",
+                busy_seconds="double(sum(busy))",
+            )
+        )
     )
 
 
 def _additive() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("net", "attempts", "work")]
+    return named(net="sum(net)", attempts="sum(attempts)", work="sum(work)")
 
 
 def _load_changes(runs: DataFrame) -> DataFrame:
@@ -135,7 +131,8 @@ def _load_changes(runs: DataFrame) -> DataFrame:
         .distinct()
     )
     events = attempts.selectExpr(
-        "nodename", "stack(2, started, 1, 1, seconds, ended, -1, 0, NULL) AS (at, net, attempts, work)"
+        "nodename",
+        "stack(2, started, 1, 1, seconds, ended, -1, 0, NULL) AS (at, net, attempts, work)",
     )
     return events.groupBy("nodename", "at").agg(*_additive())
 
@@ -144,20 +141,20 @@ def _hour_summaries(changes: DataFrame) -> DataFrame:
     """Per machine and hour: its sums, its span, and its `lowest` and `highest` relative level."""
     hour = ["nodename", "day", "hour"]
     sweep = up_to_here(hour, ["at"])
-    next_at = F.first("at").over(sweep.rowsBetween(1, 1))
-    steps = changes.withColumns({"day": day_of("at"), "hour": F.hour("at")}).withColumns(
-        {"level": F.sum("net").over(sweep), "seconds": seconds_between(F.col("at"), next_at)}
-    )
-    levels = steps.groupBy(*hour, "level").agg(
-        *_additive(),
-        F.sum("seconds").alias("seconds"),
-        F.min("at").alias("first_at"),
-        F.max("at").alias("last_at"),
+    levels = (
+        changes.withColumns({"day": day_of("at"), "hour": F.hour("at")})
+        .withColumn("level", F.sum("net").over(sweep))
+        .withColumn("next_at", F.first("at").over(sweep.rowsBetween(1, 1)))
+        .withColumn("seconds", seconds_between("at", "next_at"))
+        .groupBy(*hour, "level")
+        .agg(*_additive(), *named(seconds="sum(seconds)", first_at="min(at)", last_at="max(at)"))
     )
     return levels.groupBy(*hour).agg(
         *_additive(),
-        F.min(F.struct("level", "seconds")).alias("lowest"),
-        F.max(F.struct("level", "first_at")).alias("highest"),
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
+        *named(
+            lowest="min(struct(level, seconds))",
+            highest="max(struct(level, first_at))",
+            first_at="min(first_at)",
+            last_at="max(last_at)",
+        ),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swathmart.functions.text import has_status, message_pattern
 from swathmart.functions.times import month_label, seconds_between, timestamp
 from swathmart.model import COMPLETED, FAILED, PRODUCTS, product_column
+from swathmart.operators.joins import salted_join
 from swathmart.operators.ordered import before_here, exact_percentiles
 
 # The field that holds each radar band's error message.
@@ -115,7 +116,7 @@ def latency(scenes: DataFrame) -> DataFrame:
     seconds = F.col("seconds")
     timed = scenes.dropna(subset=["scene_end_time", "gen_time"]).select(
         F.struct(month_label("scene_end_time").alias("month"), "crid_id").alias("group"),
-        seconds_between(F.col("scene_end_time"), F.col("gen_time")).alias("seconds"),
+        seconds_between("scene_end_time", "gen_time").alias("seconds"),
     )
     counts = timed.groupBy("group").agg(
         F.count_if(seconds >= 0).alias("scenes"),
@@ -151,5 +152,5 @@ def repeat_pass_pairs(scenes: DataFrame) -> DataFrame:
         F.col("partner.id").alias("reference_id"),
         (F.col("cycle_number").cast("long") - F.col("partner.cycle_number")).alias("cycle_gap"),
     )
-    paired = placed.select("id", *one_pass).join(partners, one_pass, "left")
+    paired = salted_join(placed, partners, one_pass, "left", spread_by=["id"])
     return paired.select("id", *one_pass, "reference_id", "cycle_gap")

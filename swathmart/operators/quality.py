@@ -3,11 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathmart.functions import geo
+from swathmart.functions.expressions import named
 from swathmart.functions.text import observation_id
+from swathmart.operators.joins import lookup_join, salted_join
 from swathmart.sources.scratch import materialize
 
 # A strip's frames are examined in blocks of 2^12 numbers, which bounds the size of any group.
@@ -15,38 +17,38 @@ _FRAME_BLOCK_BITS = 12
 
 
 def _catalogue_ids(observations: DataFrame) -> DataFrame:
-    return observations.select(observation_id().alias("observation_id"))
+    return observations.select(observation_id())
 
 
 def flag_scenes(scenes: DataFrame, observations: DataFrame) -> DataFrame:
     """Add `problems`: what would drop a scene from the fact or distort it. Empty if nothing would.
 
-    Unknown ids and repeated units are found on a few narrow columns and stored. They are usually
-    few, and then the wide scene rows are flagged without a shuffle.
+    The units that are repeated or of an unknown observation are found on a few narrow columns and
+    stored. They are usually few, and then the wide scene rows are flagged without a shuffle.
     """
-    ids = scenes.select("observation_id").distinct()
-    unknown = ids.join(_catalogue_ids(observations), "observation_id", "left_anti")
-    keyed = scenes.withColumn("unit", F.struct("observation_id", "track", "frame"))
-    repeated = (
-        keyed.groupBy("unit")
-        .agg(F.max("id").alias("newest_id"), F.min("id").alias("oldest_id"))
-        .where(F.col("newest_id") > F.col("oldest_id"))
-    )
-    marked = keyed.join(
-        materialize(unknown.withColumn("unknown", F.lit(True)), "unknown-observations"),
-        "observation_id",
+    unit = ["observation_id", "track", "frame"]
+    units = salted_join(
+        scenes.groupBy(*unit).agg(*named(newest_id="max(id)", copies="count(*)")),
+        _catalogue_ids(observations).distinct().withColumn("known", F.lit(True)),
+        ["observation_id"],
         "left",
-    ).join(materialize(repeated, "repeated-units"), "unit", "left")
+        spread_by=["track", "frame"],
+        sample_from=scenes,
+    )
+    suspects = units.where("copies > 1 OR known IS NULL").select(
+        F.struct(*unit).alias("unit"), "newest_id", F.isnull("known").alias("uncatalogued")
+    )
+    keyed = scenes.withColumn("unit", F.struct(*unit))
+    marked = lookup_join(keyed, materialize(suspects, "suspects"), "unit", "left", spread_by=["id"])
 
-    corners = geo.scene_corners()
     problems = {
-        "unknown_observation": F.col("unknown"),
-        "no_track": F.col("track").isNull(),
-        "no_frame": F.col("frame").isNull(),
-        "missing_corner": ~geo.all_known(corners),
-        "corner_range": ~geo.all_on_globe(corners),
-        "time_order": F.col("scene_end_time") < F.col("scene_start_time"),
-        "repeated_unit": F.col("id") < F.col("newest_id"),
+        "unknown_observation": F.col("uncatalogued"),
+        "no_track": F.isnull("track"),
+        "no_frame": F.isnull("frame"),
+        "missing_corner": ~geo.all_known(geo.SCENE_OUTLINE),
+        "corner_range": ~geo.all_on_globe(geo.SCENE_OUTLINE),
+        "time_order": F.expr("scene_end_time < scene_start_time"),
+        "repeated_unit": F.expr("id < newest_id"),
     }
     found = (F.when(applies, name) for name, applies in problems.items())
     return marked.select(*scenes.columns, F.concat_ws(",", *found).alias("problems"))
@@ -69,27 +71,26 @@ def check_links(observations: DataFrame, ids_by_table: Mapping[str, DataFrame])
     per_id = (
         reduce(DataFrame.unionByName, tagged)
         .groupBy("id")
-        .agg(*(F.count_if(F.col("table_no") == n).alias(f"rows_{n}") for n in range(len(tables))))
+        .agg(*named(**{f"rows_{no}": f"count_if(table_no = {no})" for no in range(len(tables))}))
+        .selectExpr("*", "nvl2(id, rows_0, NULL) AS catalogued")
+    )
+    reports = ", ".join(
+        f"""struct(
+            zeroifnull(sum(rows_{no})) AS total_rows,
+            zeroifnull(sum(IF(id IS NULL, rows_{no}, 0))) AS null_rows,
+            zeroifnull(sum(IF(catalogued = 0, rows_{no}, 0))) AS orphan_rows,
+            count_if(catalogued = 0 AND rows_{no} > 0) AS orphan_ids,
+            zeroifnull(sum(IF(catalogued > 1, rows_{no}, 0))) AS ambiguous_rows,
+            count_if(catalogued > 0 AND rows_{no} = 0) AS unreferenced_ids
+        )"""
+        for no in range(1, len(tables))
+    )
+    by_table = F.explode(F.map_from_arrays(F.lit(list(ids_by_table)), "reports"))
+    return (
+        per_id.agg(*named(reports=f"array({reports})"))
+        .select(by_table.alias("table_name", "report"))
+        .select("table_name", "report.*")
     )
-    catalogued, known = F.col("rows_0"), F.col("id").isNotNull()
-    orphan = known & (catalogued == 0)
-
-    def report(name: str, rows: Column) -> Column:
-        def rows_where(condition: Column) -> Column:
-            return F.zeroifnull(F.sum(F.when(condition, rows)))
-
-        return F.struct(
-            F.lit(name).alias("table_name"),
-            F.zeroifnull(F.sum(rows)).alias("total_rows"),
-            rows_where(~known).alias("null_rows"),
-            rows_where(orphan).alias("orphan_rows"),
-            F.count_if(orphan & (rows > 0)).alias("orphan_ids"),
-            rows_where(known & (catalogued > 1)).alias("ambiguous_rows"),
-            F.count_if(known & (catalogued > 0) & (rows == 0)).alias("unreferenced_ids"),
-        )
-
-    reports = [report(name, F.col(f"rows_{no}")) for no, name in enumerate(ids_by_table, 1)]
-    return per_id.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def reconcile_scene_counts(observations: DataFrame, scenes: DataFrame) -> DataFrame:

@@ -2,79 +2,83 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import add
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.text import has_status
-from swathmart.functions.times import day_of, explode_periods, timestamp, utc_now
-from swathmart.model import COMPLETED, PRODUCTS, START, START_YEAR, status_column
-from swathmart.operators.fact import Fact, presence_column
+from swathmart.functions.expressions import named
+from swathmart.functions.times import explode_periods, timestamp, utc_now
+from swathmart.model import COMPLETED, PRODUCTS, START, START_YEAR, presence_column, status_column
+from swathmart.operators.fact import Fact
+from swathmart.operators.summaries import with_earlier_days
 
 CACHE_PERIODS = ("monthly", "weekly", "yearly")
 CACHE_KEY = ["period_type", "period_label", "rc_id"]
 
 # The summary views compare statuses exactly as stored; the dashboard's counts ignore case.
-STORED_COMPLETED = "Completed"
+_IS_COMPLETED = "= 'Completed'"
+_IS_OTHER = "!= 'Completed'"
 
 
-def cache_cells(tally: DataFrame, periods: Sequence[str] = CACHE_PERIODS) -> DataFrame:
-    """`fact_rows` added up into `count` per period and radar configuration."""
-    days = tally.groupBy(day_of(START).alias("day"), F.col("ssar_config_id").alias("rc_id")).agg(
-        F.sum("fact_rows").alias("count")
-    )
-    cells = days.select(explode_periods(F.col("day"), periods), "rc_id", "count")
-    cells = cells.withColumnRenamed("label", "period_label")
-    return cells.groupBy(*CACHE_KEY).agg(F.sum("count").alias("count"))
+def cache_cells(days: DataFrame, periods: Sequence[str] = CACHE_PERIODS) -> DataFrame:
+    """`Fact.daily_rows` by radar configuration, added up into `count` per period."""
+    labels = explode_periods(periods, period_label="start_day")
+    cells = days.withColumnRenamed("ssar_config_id", "rc_id").select("*", labels)
+    return cells.groupBy(*CACHE_KEY).agg(*named(count="sum(fact_rows)"))
 
 
 def rc_cache(
     fact: Fact, periods: Sequence[str] = CACHE_PERIODS, now: datetime | None = None
 ) -> DataFrame:
     """The volume chart's cache: fact rows per period and radar configuration ("RC id")."""
-    cells = cache_cells(fact.tally(START, "ssar_config_id"), periods)
+    cells = cache_cells(fact.daily_rows("ssar_config_id"), periods)
     return cells.withColumn("updated_at", timestamp(now or utc_now()))
 
 
-def volume_chart(cache: DataFrame | None, fact: Fact, requested: Sequence[str]) -> DataFrame:
-    """Fact rows per label for each requested period type; an unknown type means monthly.
-
-    The fact is read only for a type that the cache has no rows of. `answered_from` tells which.
-    """
-    cached = set()
-    if cache is not None:
-        types = cache.where(F.col("period_type").isin(*CACHE_PERIODS))
-        cached = set(types.agg(F.collect_set("period_type")).first()[0])
-    answers = []
-    for request in requested:
-        period = request if request in CACHE_PERIODS else "monthly"
-        cells = cache if period in cached else rc_cache(fact, [period])
-        labels = cells.where(F.col("period_type") == period).groupBy("period_label")
-        answers.append(
-            labels.agg(F.sum("count").alias("count")).select(
-                F.lit(request).alias("requested"),
-                F.col("period_label").alias("label"),
-                "count",
-                F.lit("cache" if period in cached else "fact").alias("answered_from"),
-            )
+class VolumeChart:
+    """Fact rows per period, from the cache. The fact is read only for a type that it lacks."""
+
+    def __init__(self, fact: Fact, cache: DataFrame | None):
+        self._fact = fact
+        self._cache = cache
+
+    def answer(self, requested: Sequence[str]) -> DataFrame:
+        """The `count` per `requested` period type and `label`, and what it was `answered_from`.
+
+        An unknown type is answered as monthly.
+        """
+        periods = {name: name if name in CACHE_PERIODS else "monthly" for name in requested}
+        sources = {}
+        if wanted := sorted(self._cached_periods & {*periods.values()}):
+            sources["cache"] = self._cache.where(F.col("period_type").isin(wanted))
+        if lacking := sorted({*periods.values()} - self._cached_periods):
+            sources["fact"] = rc_cache(self._fact, lacking)
+        parts = (cells.withColumn("answered_from", F.lit(name)) for name, cells in sources.items())
+        askers = (F.when(F.col("period_type") == period, name) for name, period in periods.items())
+        return (
+            reduce(DataFrame.unionByName, parts)
+            .withColumn("requested", F.explode(F.array(*askers)))
+            .where("requested IS NOT NULL")
+            .groupBy("requested", "period_label", "answered_from")
+            .agg(*named(count="sum(count)"))
+            .selectExpr("requested", "period_label AS label", "count", "answered_from")
         )
-    return reduce(DataFrame.unionByName, answers)
 
+    @cached_property
+    def _cached_periods(self) -> set[str]:
+        if self._cache is None:
+            return set()
+        known = self._cache.where(F.col("period_type").isin(*CACHE_PERIODS))
+        return set(known.agg(F.collect_set("period_type")).first()[0])
 
-def _products_where(test: Callable[[Column], Column]) -> Column:
-    """Aggregate over scene rows: the number of product statuses that pass `test`."""
-    passed = (F.when(test(F.col(status_column(p))), 1).otherwise(0) for p in PRODUCTS)
-    return F.sum(reduce(add, passed))
 
+def _rows_where(condition: str) -> str:
+    return f"zeroifnull(sum(IF({condition}, fact_rows, 0)))"
 
-def _total(value: Column | str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
 
-
-def _rows_where(condition: Column) -> Column:
-    return _total(F.when(condition, F.col("fact_rows")))
+def _products_where(test: str) -> str:
+    return f"sum({' + '.join(f'IF({status_column(p)} {test}, 1, 0)' for p in PRODUCTS)})"
 
 
 def overall_summary(fact: Fact, now: datetime | None = None) -> DataFrame:
@@ -84,28 +88,27 @@ def overall_summary(fact: Fact, now: datetime | None = None) -> DataFrame:
         "ssar_config_id",
         "sess_id",
         "l0_status",
-        completed=_products_where(lambda status: status == STORED_COMPLETED),
-        otherwise=_products_where(lambda status: status != STORED_COMPLETED),
+        completed=_products_where(_IS_COMPLETED),
+        otherwise=_products_where(_IS_OTHER),
     )
-    return tally.agg(
-        F.count_distinct("observation_id").alias("observation_count"),
-        F.count_distinct("datatake_id").alias("datatake_count"),
-        F.count_distinct("ssar_config_id").alias("rc_count"),
-        F.count_distinct("sess_id").alias("session_count"),
-        _rows_where(F.col("l0_status") == STORED_COMPLETED).alias("l0_success_count"),
-        _rows_where(F.col("l0_status") != STORED_COMPLETED).alias("l0_failed_count"),
-        _total("completed").alias("dpgs_success_count"),
-        _total("otherwise").alias("dpgs_failed_count"),
-        timestamp(now or utc_now()).alias("computed_at"),
+    counts = named(
+        observation_count="count(DISTINCT observation_id)",
+        datatake_count="count(DISTINCT datatake_id)",
+        rc_count="count(DISTINCT ssar_config_id)",
+        session_count="count(DISTINCT sess_id)",
+        l0_success_count=_rows_where(f"l0_status {_IS_COMPLETED}"),
+        l0_failed_count=_rows_where(f"l0_status {_IS_OTHER}"),
+        dpgs_success_count="zeroifnull(sum(completed))",
+        dpgs_failed_count="zeroifnull(sum(otherwise))",
     )
+    return tally.agg(*counts, timestamp(now or utc_now()).alias("computed_at"))
 
 
 def product_status_summary(fact: Fact) -> DataFrame:
     """Rows and distinct observations per product and status, exactly as stored."""
-    products = fact.where("track", F.isnotnull).rows()
-    return products.groupBy("product_name", "product_status").agg(
-        F.count("*").alias("count"),
-        F.count_distinct("observation_id").alias("unique_observations"),
+    products = fact.where("track", F.isnotnull).rows().groupBy("product_name", "product_status")
+    return products.agg(
+        *named(count="count(*)", unique_observations="count(DISTINCT observation_id)")
     )
 
 
@@ -113,78 +116,86 @@ def cycle_summary(fact: Fact) -> DataFrame:
     """Observations, datatakes, level-0 completions and the span of starts per orbit cycle."""
     tally = fact.where("cycle_no", F.isnotnull).tally("cycle_no", "datatake_id", "l0_status", START)
     return tally.groupBy("cycle_no").agg(
-        F.count_distinct("observation_id").alias("observations"),
-        F.count_distinct("datatake_id").alias("datatakes"),
-        _rows_where(F.col("l0_status") == STORED_COMPLETED).alias("l0_completed"),
-        F.min(START).alias("cycle_start"),
-        F.max(START).alias("cycle_end"),
+        *named(
+            observations="count(DISTINCT observation_id)",
+            datatakes="count(DISTINCT datatake_id)",
+            l0_completed=_rows_where(f"l0_status {_IS_COMPLETED}"),
+            cycle_start=f"min({START})",
+            cycle_end=f"max({START})",
+        )
     )
 
 
 def _product_tally(
-    fact: Fact, columns: Sequence[str], is_hit: Callable[[str], Column]
-) -> tuple[DataFrame, list[Column]]:
+    fact: Fact, columns: Sequence[str], is_hit: Callable[[str], str]
+) -> tuple[DataFrame, dict[str, str]]:
     """A tally with `rows_<product>` and `hits_<product>`, and the sums that add such rows up."""
-    counts = {f"rows_{p}": F.count_if(presence_column(p)) for p in PRODUCTS}
-    counts |= {f"hits_{p}": F.count_if(F.col(presence_column(p)) & is_hit(p)) for p in PRODUCTS}
-    sums = [_total(name).alias(name) for name in ("fact_rows", *counts)]
+    counts = {f"rows_{p}": f"count_if({presence_column(p)})" for p in PRODUCTS}
+    counts |= {f"hits_{p}": f"count_if({presence_column(p)} AND {is_hit(p)})" for p in PRODUCTS}
+    sums = {name: f"zeroifnull(sum({name}))" for name in ("fact_rows", *counts)}
     return fact.tally(*columns, **counts), sums
 
 
-def _product_scopes() -> dict[str, tuple[Column, Column]]:
+def _scopes() -> dict[str, tuple[str, str]]:
     """The rows and hits of a `_product_tally` row: for `ALL`, each product, and `AUDIT` rows."""
-    products = {p: (F.col(f"rows_{p}"), F.col(f"hits_{p}")) for p in PRODUCTS}
-    product_rows, hits = (reduce(add, parts) for parts in zip(*products.values(), strict=True))
-    return {
-        "ALL": (F.col("fact_rows"), hits),
-        **products,
-        "AUDIT": (F.col("fact_rows") - product_rows, F.lit(0).cast("long")),
-    }
+    products = {p: (f"rows_{p}", f"hits_{p}") for p in PRODUCTS}
+    product_rows, hits = (" + ".join(parts) for parts in zip(*products.values(), strict=True))
+    audit_rows = f"fact_rows - zeroifnull({product_rows})"
+    return {"ALL": ("fact_rows", hits), **products, "AUDIT": (audit_rows, "0L")}
+
+
+def _explode_scopes(**more: Callable[[str], str]) -> Column:
+    """One row per `scope`, with its `scope_rows`, its `hits` and any `more` values."""
+    values = ", ".join(
+        ", ".join([f"'{scope}'", rows, hits, *(value(scope) for value in more.values())])
+        for scope, (rows, hits) in _scopes().items()
+    )
+    names = ", ".join(["scope", "scope_rows", "hits", *more])
+    return F.expr(f"stack({len(_scopes())}, {values}) AS ({names})")
 
 
 def status_cube(fact: Fact) -> DataFrame:
     """Rows, completed rows and observations by every subset of year, configuration and product.
 
     `rolled_up` adds 4 if the year is left out, 2 for the configuration and 1 for the product.
-    Products stay side by side until the totals are small, so an observation is counted in four
-    groupings instead of each of its rows in eight.
+    Products stay side by side, and the cube is formed only when the totals are small.
     """
     tally, sums = _product_tally(
-        fact, [START, "ssar_config_id"], lambda p: has_status(status_column(p), COMPLETED)
+        fact, [START, "ssar_config_id"], lambda p: f"lower({status_column(p)}) = '{COMPLETED}'"
     )
-    level = F.col("level")
-    levels = tally.withColumn("level", F.explode(F.lit([0, 2, 4, 6]))).withColumns(
-        {
-            START_YEAR: F.when(level.bitwiseAND(4) == 0, F.year(START)),
-            "ssar_config_id": F.when(level.bitwiseAND(2) == 0, F.col("ssar_config_id")),
-        }
+    # Whether the row is the first of its id in each grouping of the cube, by `grouping_id`.
+    firsts = (
+        "year(config_seen) IS DISTINCT FROM year(start_day)",
+        "year(id_seen) IS DISTINCT FROM year(start_day)",
+        "config_seen IS NULL",
+        "id_seen IS NULL",
     )
-    keys = ["level", START_YEAR, "ssar_config_id"]
-    cells = [
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.sum(rows).alias("fact_rows"),
-            F.sum(hits).alias("completed_rows"),
-            F.count_if(rows > 0).alias("observations"),
-        )
-        for scope, (rows, hits) in _product_scopes().items()
-    ]
-    by_id = levels.groupBy("observation_id", *keys).agg(*sums)
-    groups = by_id.groupBy(*keys).agg(F.array(*cells).alias("cells"))
-    scope = F.col("scope")
-    return (
-        groups.select(*keys, F.inline("cells"))
-        .where(F.col("fact_rows") > 0)
-        .select(
-            (level + (scope == "ALL").cast("int")).alias("rolled_up"),
-            START_YEAR,
-            "ssar_config_id",
-            F.when(scope.isin(*PRODUCTS), scope).alias("product_name"),
-            "fact_rows",
-            "completed_rows",
-            "observations",
+    first_in = " + ".join(f"IF({first}, {1 << level}, 0)" for level, first in enumerate(firsts))
+    ids = {f"ids_{scope}": f"count_if({rows} > 0)" for scope, (rows, _) in _scopes().items()}
+    cells = (
+        with_earlier_days(tally)
+        .groupBy("ssar_config_id", *named(start_year="year(start_day)", first_in=first_in))
+        .agg(*named(**sums, **ids))
+        .select("*", _explode_scopes(ids="ids_{}".format))
+        .where("scope_rows > 0")
+    )
+    subsets = ([START_YEAR, "ssar_config_id"], [START_YEAR], ["ssar_config_id"], [])
+    cube = cells.groupingSets([["scope", *keys] for keys in subsets], "scope", *subsets[0]).agg(
+        *named(
+            level="int(grouping_id())",
+            fact_rows="sum(scope_rows)",
+            completed_rows="sum(hits)",
+            observations="sum(ids * getbit(first_in, int(grouping_id())))",
         )
     )
+    return cube.selectExpr(
+        "2 * level + int(scope = 'ALL') AS rolled_up",
+        *subsets[0],
+        "IF(scope IN ('ALL', 'AUDIT'), NULL, scope) AS product_name",
+        "fact_rows",
+        "completed_rows",
+        "observations",
+    )
 
 
 def load_check(fact: Fact) -> DataFrame:
@@ -192,25 +203,21 @@ def load_check(fact: Fact) -> DataFrame:
 
     The `ALL` row is there even if the fact is empty. Its `last_start` is the next high-water mark.
     """
-    tally, sums = _product_tally(fact, [START], lambda _: F.col("has_polygon"))
-    by_id = tally.groupBy("observation_id").agg(
-        *sums, F.min(START).alias("first_start"), F.max(START).alias("last_start")
-    )
-    scopes = [
-        F.struct(F.lit(scope).alias("scope"), rows.alias("rows"), hits.alias("polygons"))
-        for scope, (rows, hits) in _product_scopes().items()
-    ]
-    present = by_id.select(F.inline(F.array(*scopes)), "first_start", "last_start")
-    always = fact.spark.sql("SELECT 'ALL' AS scope")
+    tally, sums = _product_tally(fact, [START], lambda _: "has_polygon")
     return (
-        present.where(F.col("rows") > 0)
-        .unionByName(always, allowMissingColumns=True)
+        tally.groupBy("observation_id")
+        .agg(*named(**sums, first_start=f"min({START})", last_start=f"max({START})"))
+        .select(_explode_scopes(), "first_start", "last_start")
+        .where("scope_rows > 0")
+        .unionByName(fact.spark.sql("SELECT 'ALL' AS scope"), allowMissingColumns=True)
         .groupBy("scope")
         .agg(
-            _total("rows").alias("fact_rows"),
-            F.count("rows").alias("observations"),
-            _total("polygons").alias("polygon_rows"),
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
+            *named(
+                fact_rows="zeroifnull(sum(scope_rows))",
+                observations="count(scope_rows)",
+                polygon_rows="zeroifnull(sum(hits))",
+                first_start="min(first_start)",
+                last_start="max(last_start)",
+            )
         )
     )

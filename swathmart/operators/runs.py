@@ -62,9 +62,8 @@ def next_watermark(runs: DataFrame, strict: bool = False) -> datetime:
 def watermark_history(runs: DataFrame) -> DataFrame:
     """Both readings of `next_watermark` as they stood after each log entry."""
     entries = runs.withColumn("block", F.shiftright("id", _ID_BLOCK_BITS))
-    for name, strict in (("marked", False), ("successful", True)):
-        entries = running_max(entries, name, _mark_entry(strict), order=["id"], block="block")
-    return entries.select(
+    newest = {"marked": _mark_entry(strict=False), "successful": _mark_entry(strict=True)}
+    return running_max(entries, newest, order=["id"], block="block").select(
         "id",
         _watermark(F.col("marked")).alias("watermark"),
         F.col("marked.id").alias("mark_run_id"),

@@ -1,27 +1,29 @@
 """The dashboard's eight search filters.
 
 Each filter is a pair of column expressions: one turns the typed text into a value, the other
-tests a fact column against that value. The same pair serves one search, whose text is a literal
-that Spark folds and pushes into the scan, and a whole table of logged searches. Typed text is
-only ever data, never part of a SQL statement.
+tests a fact column against that value. The same pair serves one search, whose values become
+literals that Spark pushes into the scan, and a whole table of logged searches. Typed text is only
+ever data, never part of a SQL statement.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
-from operator import and_, eq, ge, le
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from functools import partial
+from operator import eq, ge, le
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathmart.functions.text import parse_integer, strip
+from swathmart.functions.text import cast_if_matches, parse_integer, strip
 from swathmart.functions.times import DATE_PATTERN, MINUTE_PATTERN
 from swathmart.model import END, START
 from swathmart.operators.fact import Fact
 
+Filters = Mapping[str, str | None]
+
 SESSION_PREFIX = "ssid_"
 
-_START_TEXT = rf"\A{DATE_PATTERN}({MINUTE_PATTERN}(:[0-5][0-9])?)?\z"
+_START_PATTERN = f"{DATE_PATTERN}({MINUTE_PATTERN}(:[0-5][0-9])?)?"
 
 
 class InvalidSearch(ValueError):
@@ -32,122 +34,109 @@ class Filter(NamedTuple):
     """How one filter reads its text (null if invalid) and tests its fact column."""
 
     column: str
-    parse: Callable[[Column], Column]
+    parse: Callable[[str], Column]
     test: Callable[[Column, Column], Column]
+    trimmed: bool = True
 
 
-def _start_bound(text: Column) -> Column:
-    return F.when(text.rlike(_START_TEXT), text.try_cast("timestamp_ntz"))
+def _start_bound(text: str) -> Column:
+    return cast_if_matches(text, _START_PATTERN, "timestamp_ntz")
 
 
-def _end_bound(text: Column) -> Column:
+def _end_bound(text: str) -> Column:
     # The fact keeps the end as text, so a bare date excludes that day: `2025-01-31` sorts before
     # `2025-01-31 00:00:00`.
     return F.translate(text, "T", " ")
 
 
-def _ends_in_lone_backslash(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\.", "").endswith("\\")
+def _ends_in_lone_backslash(text: str) -> str:
+    return rf"regexp_replace({text}, r'(?s)\\.', '') RLIKE r'\\\z'"
 
 
-def _pattern(text: Column) -> Column:
+def _pattern(text: str) -> Column:
     """`*` and `%` match any run, `_` one character; a backslash makes the next one literal."""
-    typed = F.translate(strip(text), "*", "%")
     # Spark accepts a backslash only before a wildcard or another backslash.
-    like = F.regexp_replace(typed, r"\\([^%_\\])|(\\[%_\\])", "$1$2")
-    parts = F.struct(
-        like.alias("like"),
-        F.regexp_extract(like, r"\A[^%_\\]*", 0).alias("prefix"),
-        F.regexp_extract(like, r"[^%_\\]*\z", 0).alias("suffix"),
-    )
-    return F.when(~_ends_in_lone_backslash(typed), parts)
+    like = rf"regexp_replace(replace({text}, '*', '%'), r'\\([^%_\\])|(\\[%_\\])', '$1$2')"
+    return F.expr(f"IF({_ends_in_lone_backslash(text)}, NULL, {like})")
 
 
-def _session_pattern(text: Column) -> Column:
+def _session_pattern(text: str) -> Column:
     """Lower-cased, and given the session prefix if it lacks it. No text is invalid here."""
-    typed = F.lower(strip(text))
-    prefix = F.when(typed.startswith(SESSION_PREFIX), "").otherwise(SESSION_PREFIX)
-    closing_backslash = F.when(_ends_in_lone_backslash(typed), "\\").otherwise("")
-    return _pattern(F.concat(prefix, typed, closing_backslash))
-
-
-def _fits_pattern(value: Column, pattern: Column) -> Column:
-    # Spark compiles a pattern that varies by row anew for each row. Testing its literal ends
-    # first spares most rows that.
-    ends_fit = value.startswith(pattern["prefix"]) & value.endswith(pattern["suffix"])
-    return ends_fit & F.like(value, pattern["like"])
+    prefix = f"IF(startswith(lower({text}), '{SESSION_PREFIX}'), '', '{SESSION_PREFIX}')"
+    closing_backslash = f"IF({_ends_in_lone_backslash(text)}, right({text}, 1), '')"
+    return _pattern(f"concat({prefix}, lower({text}), {closing_backslash})")
 
 
 OBSERVATION_FILTERS = {
-    "cmd_start": Filter(START, _start_bound, ge),
-    "cmd_end": Filter(END, _end_bound, le),
-    "rc_id": Filter("ssar_config_id", strip, eq),
-    "l0_status": Filter(
-        "l0_status", lambda text: F.lower(strip(text)), lambda status, to: F.lower(status) == to
-    ),
-    "ob_id": Filter("observation_id", _pattern, _fits_pattern),
-    "session_id": Filter("sess_id", _session_pattern, _fits_pattern),
+    "cmd_start": Filter(START, _start_bound, ge, trimmed=False),
+    "cmd_end": Filter(END, _end_bound, le, trimmed=False),
+    "rc_id": Filter("ssar_config_id", F.col, eq),
+    "l0_status": Filter("l0_status", F.lower, lambda status, wanted: F.lower(status) == wanted),
+    "ob_id": Filter("observation_id", _pattern, F.like),
+    "session_id": Filter("sess_id", _session_pattern, F.like),
 }
 SCENE_FILTERS = {
-    "cycle_no": Filter("cycle_no", lambda text: parse_integer(strip(text), "int"), eq),
-    "wo_id": Filter("masterwork_order_id", _pattern, _fits_pattern),
+    "cycle_no": Filter("cycle_no", partial(parse_integer, integer_type="int"), eq),
+    "wo_id": Filter("masterwork_order_id", _pattern, F.like),
 }
 FILTERS = OBSERVATION_FILTERS | SCENE_FILTERS
 
 _OTHER_NAMES = {"cycle": "cycle_no"}
 
 
-def apply_search(fact: Fact, filters: Mapping[str, str | None] | None) -> Fact:
-    """The part of the fact that passes all set filters.
+def with_parsed_search(requests: DataFrame) -> DataFrame:
+    """Read the columns that are named after filters into a struct, `search`.
+
+    A filter that isn't set is a null field. `invalid` lists those whose text can't be read.
+    """
+    names = [name for name in FILTERS if name in requests.columns]
+    texts = {name: F.expr(f"nullif({name}, '')") for name in names}
+    texts |= {name: strip(texts[name]) for name in names if FILTERS[name].trimmed}
+    values = (part for name in names for part in (F.lit(name), FILTERS[name].parse(name)))
+    unread = (f"IF({name} IS NOT NULL AND search.{name} IS NULL, '{name}', NULL)" for name in names)
+    return (
+        requests.withColumns(texts)
+        .withColumn("search", F.named_struct(*values))
+        .withColumn("invalid", F.expr(f"concat_ws(', ', {', '.join(unread)})"))
+        .drop(*names)
+    )
+
+
+def parse_search(spark: SparkSession, filters: Filters | None) -> dict[str, Any]:
+    """The values of the filters that are set.
 
     Names are those of `FILTERS`, in any case. Empty and unknown filters are ignored, so a request's
     whole query string can be passed. Raises `InvalidSearch` for text that a filter can't read.
     """
-    values = {}
+    texts = {}
     for key, text in (filters or {}).items():
         name = _OTHER_NAMES.get(key.lower(), key.lower())
         if name in FILTERS and text not in (None, ""):
-            values[name] = FILTERS[name].parse(F.lit(str(text)))
-    if not values:
-        return fact
-
-    named = (value.alias(name) for name, value in values.items())
-    parsed = fact.spark.sql("VALUES (1)").select(*named).first()
-    if invalid := [name for name in values if parsed[name] is None]:
-        raise InvalidSearch(f"invalid value for {', '.join(invalid)}")
-
-    for name, value in values.items():
+            texts[name] = F.lit(str(text))
+    if not texts:
+        return {}
+    parsed = with_parsed_search(spark.sql("VALUES (1)").withColumns(texts)).first()
+    if parsed.invalid:
+        raise InvalidSearch(f"invalid value for {parsed.invalid}")
+    return parsed.search.asDict()
+
+
+def apply_search(fact: Fact, filters: Filters | None) -> Fact:
+    """The part of the fact that passes all filters that `parse_search` finds set."""
+    for name, value in parse_search(fact.spark, filters).items():
         if name == "cmd_start":
-            fact = fact.starting(since=parsed[name])
+            fact = fact.starting(since=value)
         else:
-            fact = _restrict(fact, FILTERS[name], value)
+            fact = fact.where(FILTERS[name].column, partial(_passes, name, value))
     return fact
 
 
-def _restrict(fact: Fact, rule: Filter, value: Column) -> Fact:
-    return fact.where(rule.column, lambda column: rule.test(column, value))
+def matching_sessions(links: DataFrame, session: str | None) -> DataFrame:
+    """The rows whose `sess_id` passes the session filter; all of them if it is empty."""
+    for name, value in parse_search(links.sparkSession, {"session_id": session}).items():
+        links = links.where(_passes(name, value, F.col("sess_id")))
+    return links
 
 
-def parsed_search() -> Column:
-    """For rows with one text column per filter: a struct of their values, null if any is invalid.
-
-    A filter that isn't set is a null field.
-    """
-    values, valid = [], []
-    for name, rule in FILTERS.items():
-        text = F.when(F.col(name) != "", F.col(name))
-        value = rule.parse(text)
-        values.append(value.alias(name))
-        valid.append(text.isNull() | value.isNotNull())
-    return F.when(reduce(and_, valid), F.struct(*values))
-
-
-def passes_search(search: Column, names: Iterable[str] = FILTERS) -> Column:
-    """Whether a fact row passes the named filters of a `parsed_search`."""
-    return reduce(
-        and_,
-        (
-            search[name].isNull() | FILTERS[name].test(F.col(FILTERS[name].column), search[name])
-            for name in names
-        ),
-    )
+def _passes(name: str, value: Any, column: Column) -> Column:
+    return FILTERS[name].test(column, F.lit(value))

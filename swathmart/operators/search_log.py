@@ -5,34 +5,38 @@ once. Each is filed under the start months that it can match and joined to the f
 so the fact is read a fixed number of times however many searches there are.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.times import day_of
+from swathmart.functions.expressions import named
+from swathmart.functions.times import day_of, month_number
 from swathmart.model import END, PAGE_SIZE, START
 from swathmart.operators.fact import Fact, count_units
-from swathmart.operators.ordered import rows_at
-from swathmart.operators.paging import CURSOR_COLUMNS, rows_by_day, search_order
+from swathmart.operators.joins import lookup_join
+from swathmart.operators.ordered import first_rows, rows_at
+from swathmart.operators.paging import CURSOR_COLUMNS, MAX_SKIPPED_ROWS, place_days, search_order
 from swathmart.operators.search import (
     FILTERS,
     OBSERVATION_FILTERS,
     SCENE_FILTERS,
-    parsed_search,
-    passes_search,
+    with_parsed_search,
+)
+from swathmart.operators.summaries import (
+    SUMMARY_INPUTS,
+    ZERO_IF_EMPTY,
+    mark_repeated_ids,
+    summarize,
 )
-from swathmart.operators.summaries import SUMMARY_INPUTS, summarize
 from swathmart.sources.scratch import materialize
 
 _TESTED_COLUMNS = [rule.column for rule in FILTERS.values() if rule.column != "observation_id"]
+_PATTERN_FILTERS = [name for name, rule in FILTERS.items() if rule.test is F.like]
 _PAGE_COLUMNS = (*CURSOR_COLUMNS, "product_workorder_id", "product_status")
-
-
-def _month_number(time: Column) -> Column:
-    return F.year(time) * 12 + F.month(time)
+_UNIT = ("observation_id", "track", "frame")
 
 
 class SearchLog:
@@ -40,28 +44,26 @@ class SearchLog:
 
     def __init__(self, fact: Fact, requests: DataFrame):
         self._fact = fact
-        page = F.greatest(F.col("page_no").cast("long"), F.lit(1)).alias("page")
-        parsed = requests.select("request_id", page, parsed_search().alias("search"))
-        parsed = materialize(parsed, "searches")
-        self._searches = (
-            parsed.where(F.col("search").isNotNull())
-            .groupBy("search")
-            .agg(F.min("request_id").alias("search_id"))
+        parsed = with_parsed_search(requests).selectExpr(
+            "request_id",
+            "greatest(bigint(page_no), 1) AS page",
+            "IF(invalid = '', search, NULL) AS search",
         )
-        self._requests = parsed.join(self._searches, "search", "left")
-        self._by_month = materialize(self._file_by_month(), "searches-by-month")
+        parsed = materialize(parsed, "searches")
+        searches = parsed.dropna().groupBy("search").agg(*named(search_id="min(request_id)"))
+        self._requests = parsed.join(searches, "search", "left")
+        self._by_month = materialize(self._file_by_month(searches), "searches-by-month")
 
     def counts(self, size: int = PAGE_SIZE) -> DataFrame:
         """Per request: whether it is `valid`, and if so its `total_rows` and `total_pages`."""
-        matched = self._match(self._fact.tally(*_TESTED_COLUMNS), self._by_month)
-        found = matched.groupBy("search_id").agg(F.sum("fact_rows").alias("found"))
-        valid = F.col("search_id").isNotNull()
-        pages = F.greatest(F.expr(f"(found + {size - 1}) div {size}"), F.lit(1))
+        found = self._matching_tally().groupBy("search_id").agg(*named(found="sum(fact_rows)"))
         return self._requests.join(found, "search_id", "left").select(
             "request_id",
-            valid.alias("valid"),
-            F.when(valid, F.coalesce("found", F.lit(0))).alias("total_rows"),
-            F.when(valid, pages).alias("total_pages"),
+            *named(
+                valid="search_id IS NOT NULL",
+                total_rows="nvl2(search_id, zeroifnull(found), NULL)",
+                total_pages=f"nvl2(search_id, greatest((found + {size - 1}) div {size}, 1), NULL)",
+            ),
         )
 
     def summaries(self) -> DataFrame:
@@ -70,61 +72,110 @@ class SearchLog:
         A search without scene filters takes observations whole, so it is matched with their ready
         totals. Only the others need their units judged anew, on the scenes that they match.
         """
-        columns = [START, END, *SUMMARY_INPUTS]
-        on_scenes = reduce(or_, (F.col("search")[name].isNotNull() for name in SCENE_FILTERS))
-        whole = self._match(
-            self._fact.unit_totals(*columns), self._by_month.where(~on_scenes), OBSERVATION_FILTERS
+        on_scenes = F.expr(" OR ".join(f"wanted_{name} IS NOT NULL" for name in SCENE_FILTERS))
+        totals = mark_repeated_ids(self._fact.unit_totals(START, END, *SUMMARY_INPUTS))
+        whole = _match(
+            totals, self._by_month.where(~on_scenes), ["observation_id"], OBSERVATION_FILTERS
         )
         tracked = self._fact.where("track", F.isnotnull).scene_rows()
-        partial = count_units(
-            self._match(tracked, self._by_month.where(on_scenes)),
+        in_part = count_units(
+            _match(tracked, self._by_month.where(on_scenes), _UNIT),
             ["search_id", "observation_id", *SUMMARY_INPUTS],
-        )
-        totals = partial.unionByName(whole.select(*partial.columns))
-        answers = summarize(totals, self._searches.select("search_id"))
-        owners = self._requests.select("search_id", "request_id")
-        return owners.join(answers, "search_id").drop("search_id")
+        ).withColumnRenamed("observation_id", "repeated_id")
+        answers = summarize(in_part.unionByName(whole.select(*in_part.columns)), ["search_id"])
+        valid = self._requests.select("search_id", "request_id").dropna()
+        return valid.join(answers, "search_id", "left").drop("search_id").fillna(0, ZERO_IF_EMPTY)
 
     def pages(self, size: int = PAGE_SIZE) -> DataFrame:
         """The requested page of every valid request, numbered in `row_no`.
 
         Counts per day locate each page. Only the rows of the days that it touches are sorted.
         """
-        matched = self._match(self._fact.tally(*_TESTED_COLUMNS), self._by_month)
-        wanted = self._requests.select("search_id", "search", "page").distinct()
-        offset = (F.col("page") - 1) * size
-        days = (
-            wanted.join(rows_by_day(matched, ["search_id"]), "search_id")
-            .where((F.col("through") > offset) & (F.col("after") < offset + size))
-            .select("search_id", "search", "page", "start_day", "after")
+        days = self._matching_tally().groupBy("search_id", day_of(START).alias("start_day"))
+        days = place_days(days.agg(*named(fact_rows="sum(fact_rows)")), ["search_id"])
+        skip = F.expr(f"(page - 1) * {size} - after")
+        wanted = (
+            self._requests.select("search_id", "search", "page")
+            .distinct()
+            .join(days, "search_id")
+            .where((skip < F.col("fact_rows")) & (skip + size > 0))
+            .select("search_id", "page", "start_day", "after", *_wanted_values())
         )
-        days = materialize(days, "page-days")
-
-        keys = ["search_id", "page", "after"]
-        candidates = (
-            self._fact.on_days(days.select("start_day"))
-            .narrowed()
-            .rows()
-            .withColumn("start_day", day_of(START))
-            .join(days, "start_day")
-            .where(passes_search(F.col("search")))
-            .select(*keys, *_PAGE_COLUMNS)
+        wanted = materialize(wanted, "page-days")
+        start_days, most_skipped = wanted.agg(
+            F.collect_set("start_day"), F.zeroifnull(F.max(skip))
+        ).first()
+
+        keys, order = ["search_id", "page", "after"], search_order(_PAGE_COLUMNS)
+        rows = self._fact.on_days(start_days).rows().withColumn("start_day", day_of(START))
+        rows = lookup_join(rows, wanted, "start_day", spread_by=_UNIT).where(_passes(FILTERS))
+        rows = rows.select(*keys, *_PAGE_COLUMNS)
+        if most_skipped > MAX_SKIPPED_ROWS:
+            rows = rows_at(rows, order, skip + 1, skip + size, keys)
+        else:
+            rows = first_rows(rows, order, most_skipped + size, keys)
+            rows = rows.where(F.col("position").between(skip + 1, skip + size))
+        return self._requests.join(rows, ["search_id", "page"]).selectExpr(
+            "request_id", "after + position AS row_no", *_PAGE_COLUMNS
         )
-        skip = offset - F.col("after")
-        rows = rows_at(candidates, search_order(_PAGE_COLUMNS), skip + 1, skip + size, keys)
-        return self._requests.join(rows, ["search_id", "page"]).select(
-            "request_id", (F.col("after") + F.col("position")).alias("row_no"), *_PAGE_COLUMNS
+
+    def _matching_tally(self) -> DataFrame:
+        spread_by = ["observation_id", *(rule.column for rule in SCENE_FILTERS.values())]
+        return _match(self._fact.tally(*_TESTED_COLUMNS), self._by_month, spread_by)
+
+    def _file_by_month(self, searches: DataFrame) -> DataFrame:
+        """Each search once per month of the fact that its time filters don't rule out."""
+        months = self._fact.tally(START, END).groupBy(month_number(START).alias("month"))
+        months = months.agg(*named(last_start=f"max({START})", first_end=f"min({END})"))
+        calendar = months.agg(F.collect_list(F.struct(*months.columns))).scalar()
+        return (
+            searches.withColumn("calendar", calendar)
+            .select("*", F.inline("calendar"))
+            .where("search.cmd_start IS NULL OR last_start >= search.cmd_start")
+            .where("search.cmd_end IS NULL OR first_end <= search.cmd_end")
+            .select("search_id", "month", *_wanted_values())
         )
 
-    def _file_by_month(self) -> DataFrame:
-        month = _month_number(F.col(START))
-        months = self._fact.tally(START).agg(F.min(month), F.max(month)).first()
-        earliest, latest = (F.lit(number).cast("int") for number in months)
-        first = F.greatest(earliest, _month_number(F.col("search.cmd_start")))
-        reachable = self._searches.where(first <= latest)
-        return reachable.withColumn("start_month", F.explode(F.sequence(first, latest)))
-
-    @staticmethod
-    def _match(rows: DataFrame, by_month: DataFrame, names: Iterable[str] = FILTERS) -> DataFrame:
-        dated = rows.withColumn("start_month", _month_number(F.col(START)))
-        return dated.join(by_month, "start_month").where(passes_search(F.col("search"), names))
+
+def _match(
+    rows: DataFrame, by_month: DataFrame, spread_by: Sequence[str], names: Iterable[str] = FILTERS
+) -> DataFrame:
+    dated = rows.withColumn("month", month_number(START))
+    return lookup_join(dated, by_month, "month", spread_by=spread_by).where(_passes(names))
+
+
+def _wanted_values() -> list[Column]:
+    """A parsed `search` as one column per filter, and for patterns the plain text at their ends."""
+    values = {f"wanted_{name}": f"search.{name}" for name in FILTERS}
+    for name in _PATTERN_FILTERS:
+        values[f"{name}_prefix"] = rf"regexp_extract(search.{name}, r'\A[^%_\\]*', 0)"
+        values[f"{name}_suffix"] = rf"regexp_extract(search.{name}, r'[^%_\\]*\z', 0)"
+        values[f"{name}_has_one_run"] = rf"search.{name} RLIKE r'\A[^%_\\]*%[^%_\\]*\z'"
+    return named(**values)
+
+
+def _passes(names: Iterable[str]) -> Column:
+    """Whether a fact row passes the named filters, given their `_wanted_values`."""
+    tests = []
+    for name in names:
+        rule, wanted = FILTERS[name], F.expr(f"wanted_{name}")
+        test = _fits(name) if name in _PATTERN_FILTERS else rule.test(F.expr(rule.column), wanted)
+        tests.append(F.isnull(wanted) | test)
+    return reduce(and_, tests)
+
+
+def _fits(name: str) -> Column:
+    """`LIKE`, decided by the pattern's ends where they suffice.
+
+    Spark compiles a pattern that varies by row anew for each row, which is slow.
+    """
+    value, pattern = FILTERS[name].column, f"wanted_{name}"
+    return F.expr(f"""
+        CASE
+            WHEN NOT (startswith({value}, {name}_prefix) AND endswith({value}, {name}_suffix))
+                THEN false
+            WHEN {name}_has_one_run THEN octet_length({value}) >= octet_length({pattern}) - 1
+            WHEN {name}_prefix = {pattern} THEN {value} = {pattern}
+            ELSE {value} LIKE {pattern}
+        END
+    """)

@@ -3,11 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
+from swathmart.functions.text import quoted
 from swathmart.functions.times import day_of, explode_periods
-from swathmart.model import FACT_COLUMNS, START
+from swathmart.model import FACT_COLUMNS, PRODUCTS, START
 from swathmart.operators.fact import Fact
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
@@ -19,85 +21,107 @@ _SKETCHED = {
     "units": ("observation_id", "track", "frame"),
 }
 
+_MERGE_GROUPS = 512
 
-def _sketch(*columns: str) -> Column:
+
+def _sketch(*columns: str) -> str:
     """Sketch the distinct combinations whose first column isn't null.
 
     Hashing first lets it take any type, and makes it count the empty string, which it would skip.
     """
-    value = F.when(F.col(columns[0]).isNotNull(), F.xxhash64(*columns))
-    return F.hll_sketch_agg(value, SKETCH_BITS)
+    value = f"nvl2({columns[0]}, xxhash64({', '.join(columns)}), NULL)"
+    return f"hll_sketch_agg({value}, {SKETCH_BITS})"
+
+
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    """Group the scan's tasks, so that no single task has to merge the sketches of them all."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(
+        "merge_group"
+    )
 
 
 def daily_sketches(fact: Fact) -> DataFrame:
     """Per start day: the exact `fact_rows`, and sketches of observations, datatakes and units."""
+    sketches = {name: _sketch(*columns) for name, columns in _SKETCHED.items()}
     days = fact.scene_rows().groupBy(day_of(START).alias("start_day"))
-    return days.agg(
-        F.sum("fact_rows").alias("fact_rows"),
-        *(_sketch(*columns).alias(name) for name, columns in _SKETCHED.items()),
-    )
+    return days.agg(*named(fact_rows="sum(fact_rows)", **sketches))
 
 
 def period_distincts(sketches: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Merge `daily_sketches` into estimates per period. A value seen on two days counts once."""
-    labelled = sketches.select("*", explode_periods(F.col("start_day"), periods))
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in _SKETCHED}
+    labelled = sketches.select("*", explode_periods(periods, label="start_day"))
     return labelled.groupBy("period_type", "label").agg(
-        F.sum("fact_rows").alias("fact_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED),
+        *named(fact_rows="sum(fact_rows)", **estimates)
     )
 
 
 def column_stats(fact: Fact) -> DataFrame:
     """Nulls, range and estimated distinct values of each fact column.
 
-    Only the product columns differ between a scene's eight rows. The others are read once a scene.
+    Only the product columns differ between a scene's eight rows. The others are taken once a scene.
     """
+    rows = fact.rows()
     per_product = [name for name in FACT_COLUMNS if name.startswith("product_")]
     per_scene = [name for name in FACT_COLUMNS if name not in per_product]
-    scene_stats = _stats(fact.scene_rows(), per_scene, F.col("fact_rows"))
-    return scene_stats.unionByName(_stats(fact.rows(), per_product, F.lit(1)))
-
-
-def _stats(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFrame:
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
-
-    row_count = rows_where(F.lit(True))
-    stats = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            row_count.alias("row_count"),
-            rows_where(F.isnull(name)).alias("null_count"),
-            F.min(name).cast("string").alias("min_value"),
-            F.max(name).cast("string").alias("max_value"),
-            F.hll_sketch_estimate(_sketch(name)).alias("distinct_estimate"),
-        )
+    scenes = rows.where(f"product_name IS NULL OR product_name = '{PRODUCTS[0]}'")
+    scene_stats = _stats(scenes, per_scene, weight=f"nvl2(product_name, {len(PRODUCTS)}, 1)")
+    return scene_stats.unionByName(_stats(rows, per_product, weight="1"))
+
+
+def _stats(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    partial = {
+        name: f"""struct(
+            sum(nvl2({name}, 0, weight)) AS nulls,
+            min({name}) AS low,
+            max({name}) AS high,
+            {_sketch(name)} AS sketch
+        )"""
+        for name in columns
+    }
+    merged = ", ".join(
+        f"""struct(
+            '{name}' AS column_name,
+            zeroifnull(sum(weight)) AS row_count,
+            zeroifnull(sum({name}.nulls)) AS null_count,
+            string(min({name}.low)) AS min_value,
+            string(max({name}.high)) AS max_value,
+            hll_sketch_estimate(hll_union_agg({name}.sketch, true)) AS distinct_estimate
+        )"""
         for name in columns
-    ]
-    return rows.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
+    )
+    return (
+        _in_merge_groups(rows.withColumn("weight", F.expr(weight)))
+        .agg(*named(weight="sum(weight)", **partial))
+        .agg(*named(stats=f"array({merged})"))
+        .select(F.inline("stats"))
+    )
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The values that fill at least `share` of the rows of each column: the keys that cause skew.
 
     One pass keeps a frequent-items sketch per column. Its error is guaranteed to stay below a
-    twentieth of `share`, so no heavy value is missed and none below half of `share` is reported.
+    tenth of `share`, so no heavy value is missed and none below half of `share` is reported.
     """
-    threshold = 0.75 * share
-    most, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(100 / share))
-    tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.call_function("approx_top_k", F.col(name), most, tracked)
-            .cast("array<struct<key_value: string, estimated_rows: bigint>>")
-            .alias("top"),
-        )
-        for name in columns
-    ]
+    most, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    sketches = {
+        f"sketch_{at}": f"approx_top_k_accumulate({quoted(name)}, {tracked})"
+        for at, name in enumerate(columns)
+    }
+    tops = ", ".join(
+        f"CAST(approx_top_k_estimate(approx_top_k_combine({sketch}, {tracked}), {most})"
+        " AS ARRAY<STRUCT<key_value: STRING, estimated_rows: BIGINT>>)"
+        for sketch in sketches
+    )
+    by_column = F.explode(F.map_from_arrays(F.lit(list(columns)), "tops"))
     return (
-        rows.agg(F.array(*tops).alias("tops"), F.count("*").alias("total_rows"))
-        .select(F.inline("tops"), "total_rows")
+        _in_merge_groups(rows.select(*map(quoted, columns)))
+        .agg(*named(total_rows="count(*)", **sketches))
+        # Unlike a global aggregate, a constant group is absent if there are no sketches to merge.
+        .groupBy(F.lit("all"))
+        .agg(*named(total_rows="sum(total_rows)", tops=f"array({tops})"))
+        .select(by_column.alias("column_name", "top"), "total_rows")
         .select("column_name", F.inline("top"), "total_rows")
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("estimated_rows") >= threshold * F.col("total_rows"))
+        .where(f"key_value IS NOT NULL AND estimated_rows >= {0.75 * share}D * total_rows")
     )

@@ -4,9 +4,10 @@ The rules look at words only; quotes and comments aren't special. They decide wh
 running. What a statement can reach once it runs is limited by `plans.sql_gateway`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
 from swathmart.functions.text import WHITE_SPACE, strip
 from swathmart.functions.times import month_label
 from swathmart.model import CACHE_TABLE, FACT_TABLE
@@ -39,7 +40,12 @@ ACCEPTED = "ok"
 _WORD = r"\p{L}\p{N}_"
 _CODE_FENCE = "```(sql)?"
 _BLOCKED_WORD = rf"(?i)(?<![{_WORD}])({'|'.join(BLOCKED_WORDS)})(?![{_WORD}])"
-_TABLE_NAME = rf"(?i)(?:from|join){WHITE_SPACE}++([{_WORD}.]+)"
+_TABLE_NAME = rf"(?i)(?:from|join)[{WHITE_SPACE}]++([{_WORD}.]+)"
+
+
+def clean_text(column: str) -> Column:
+    """A reply without its code fences and outer white space. Null is the empty text."""
+    return strip(F.regexp_replace(F.coalesce(column, F.lit("")), _CODE_FENCE, ""))
 
 
 def audit(texts: DataFrame, column: str = "raw_sql") -> DataFrame:
@@ -49,9 +55,8 @@ def audit(texts: DataFrame, column: str = "raw_sql") -> DataFrame:
     `cannot_answer` and `ok`. The detail names the blocked word or the bad tables.
     """
     clean = F.col("clean_sql")
-    unfenced = F.regexp_replace(F.coalesce(column, F.lit("")), _CODE_FENCE, "")
 
-    def lowered_matches(pattern: str):
+    def lowered_matches(pattern: str) -> Column:
         return F.transform(F.regexp_extract_all(clean, F.lit(pattern)), lambda word: F.lower(word))
 
     allowed = [*ALLOWED_TABLES, *(f"{SCHEMA}.{name}" for name in ALLOWED_TABLES)]
@@ -69,7 +74,7 @@ def audit(texts: DataFrame, column: str = "raw_sql") -> DataFrame:
         F.col("verdict") == "bad_table", F.array_join(bad_tables, ",")
     )
     return (
-        texts.withColumn("clean_sql", strip(unfenced))
+        texts.withColumn("clean_sql", clean_text(column))
         .withColumns({"table_names": lowered_matches(_TABLE_NAME), "blocked": F.get(blocked, 0)})
         .withColumn("verdict", verdict)
         .withColumn("detail", detail)
@@ -101,3 +106,22 @@ def table_usage(requests: DataFrame) -> DataFrame:
             F.max("asked_at").alias("last_asked_at"),
         )
     )
+
+
+def frequent_questions(requests: DataFrame, top: int) -> DataFrame:
+    """The `top` most asked questions in order, each with its `requests` and its `usual_reply`.
+
+    The usual reply is the cleaned text that came back most often. Ties go to the smaller text.
+    """
+    asked = requests.select(
+        "request_id", strip("question").alias("question"), clean_text("raw_sql").alias("reply")
+    )
+    return (
+        asked.where("question != ''")
+        .groupBy("question", "reply")
+        .agg(*named(times="count(DISTINCT request_id)"))
+        .groupBy("question")
+        .agg(*named(requests="sum(times)", usual_reply="min(struct(-times, reply)).reply"))
+        .orderBy(F.desc("requests"), "question")
+        .limit(top)
+    )

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from swathmart.functions.text import parse_integer, quoted
+from swathmart.functions.text import cast_if_matches, parse_integer, quoted
 from swathmart.functions.times import DATE_PATTERN, parse_time
 
 # How MySQL and MariaDB write "no date".
@@ -61,16 +61,16 @@ def null_zero_dates(table: DataFrame) -> DataFrame:
     )
 
 
-def _convert(value: Column, found: str, wanted: str) -> Column:
+def _convert(column: str, found: str, wanted: str) -> Column:
     """Strict where a plain cast is lenient: text is never trimmed, cut or completed."""
     if found == "string":
         if wanted in ("smallint", "int", "bigint"):
-            return parse_integer(value, wanted)
+            return parse_integer(column, wanted)
         if wanted == "timestamp_ntz":
-            return parse_time(value)
+            return parse_time(column)
         if wanted == "date":
-            return F.when(value.rlike(rf"\A{DATE_PATTERN}\z"), value.try_cast("date"))
-    return value.try_cast(wanted)
+            return cast_if_matches(column, DATE_PATTERN, "date")
+    return F.col(column).try_cast(wanted)
 
 
 def cast_to_declared(
@@ -83,21 +83,20 @@ def cast_to_declared(
     """
     if unknown := declared.keys() - set(table.columns):
         raise ValueError(f"declared columns that the table lacks: {', '.join(sorted(unknown))}")
-    typed = [
-        _convert(F.col(quoted(name)), found, spark_type(declared[name])).alias(name)
-        if name in declared
-        else F.col(quoted(name))
+    converted = {
+        name: _convert(quoted(name), found, spark_type(declared[name]))
         for name, found in table.dtypes
-    ]
+        if name in declared and spark_type(declared[name]) != found
+    }
     cleaned = null_zero_dates(table)
     if failures is None:
-        return cleaned.select(*typed)
-    both = cleaned.select(F.struct("*").alias("raw"), F.struct(*typed).alias("typed"))
+        return cleaned.withColumns(converted)
+    had_value = {f"had value {name}": F.isnotnull(quoted(name)) for name in declared}
     lost = (
-        (F.count(F.col("raw")[name]) - F.count(F.col("typed")[name])).alias(name)
-        for name in declared
+        F.expr(f"count_if({quoted(had)} AND {quoted(name)} IS NULL) AS {quoted(name)}")
+        for had, name in zip(had_value, declared, strict=True)
     )
-    return both.observe(failures, *lost).select("typed.*")
+    return cleaned.withColumns(converted | had_value).observe(failures, *lost).drop(*had_value)
 
 
 def null_profile(table: DataFrame) -> DataFrame:

@@ -3,126 +3,170 @@
 Level-0 counts are over fact rows. Product ("dpgs") counts are over units, and a unit succeeds if
 the greatest lower-cased status of each core product is `completed`. The dashboard's
 `observation_count` counts units too, and its `rc_count` pairs of a unit and a radar configuration.
+
+Everything starts from `Fact.unit_totals`, which has one row per catalogue row. Only the few ids
+that the catalogue spells in several ways have more than one, so a window over an id is tiny.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
 from swathmart.functions.outcomes import outcome_mask, succeeded
-from swathmart.functions.text import has_status
 from swathmart.functions.times import PERIODS, day_of, explode_periods
 from swathmart.model import COMPLETED, CORE_PRODUCTS, NOT_COMPLETED, START, status_column
 from swathmart.operators.fact import Fact
+from swathmart.operators.joins import salted_join
 
-# The observation columns that `outcome_counts` and `summarize` need in `Fact.unit_totals`.
-OUTCOME_INPUTS = ("ssar_config_id", "l0_status")
-SUMMARY_INPUTS = (*OUTCOME_INPUTS, "sess_id", "datatake_id")
+# The observation columns that `outcome_charts` and `summarize` need in `Fact.unit_totals`.
+CHART_INPUTS = (START, "ssar_config_id", "l0_status")
+SUMMARY_INPUTS = ("ssar_config_id", "l0_status", "sess_id", "datatake_id")
 
-L0_COUNTS = ("l0_success_count", "l0_failed_count")
-SUMMARY_COUNTS = (
+# The summary's counts that are 0 where there is nothing to count; the level-0 ones are null then.
+ZERO_IF_EMPTY = [
     "observation_count",
     "session_count",
     "datatake_count",
     "rc_count",
-    *L0_COUNTS,
     "dpgs_success_count",
     "dpgs_failed_count",
-)
+]
 
 ORBIT_CYCLE_DAYS = 12
 
+_L0_ROWS = {
+    "l0_success_count": f"sum(IF(lower(l0_status) = '{COMPLETED}', fact_rows, 0))",
+    "l0_failed_count": f"sum(IF(lower(l0_status) = '{NOT_COMPLETED}', fact_rows, 0))",
+}
+_L0_SUMS = {name: f"sum({name})" for name in _L0_ROWS}
 
-def _once_per_id() -> list[Column]:
-    """Every row of an observation id repeats its unit counts, so one of them is taken."""
-    return [F.max(name).alias(name) for name in ("units", "succeeded_units")]
 
+def with_earlier_days(totals: DataFrame) -> DataFrame:
+    """Add `start_day`, and the day of the previous row with the same id, if there is one.
 
-def _rows_with_l0(status: str) -> Column:
-    return F.sum(F.when(has_status("l0_status", status), F.col("fact_rows")).otherwise(0))
+    That day is `id_seen`; `config_seen` is that of the previous row that also has the same radar
+    configuration. A row is the first of its id in a period exactly if `id_seen` lies outside it,
+    which turns distinct counts for any period into plain sums.
+    """
+    same_id = Window.partitionBy("observation_id").orderBy("start_day")
+    same_config = Window.partitionBy("observation_id", "ssar_config_id").orderBy("start_day")
+    return (
+        totals.withColumn("start_day", day_of(START))
+        .withColumn("id_seen", F.lag("start_day").over(same_id))
+        .withColumn("config_seen", F.lag("start_day").over(same_config))
+    )
 
 
-def outcome_counts(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The six chart counts by `keys`, from `Fact.unit_totals` with `OUTCOME_INPUTS`."""
-    by_config = totals.groupBy(*keys, "observation_id", "ssar_config_id").agg(
-        *_once_per_id(),
-        _rows_with_l0(COMPLETED).alias("l0_success_count"),
-        _rows_with_l0(NOT_COMPLETED).alias("l0_failed_count"),
-    )
-    l0_sums = [F.sum(name).alias(name) for name in L0_COUNTS]
-    by_id = by_config.groupBy(*keys, "observation_id").agg(
-        *_once_per_id(), *l0_sums, F.count("ssar_config_id").alias("configs")
+def outcome_charts(totals: DataFrame, periods: Iterable[str]) -> DataFrame:
+    """The chart counts per `period_type` and `label`, from unit totals with `CHART_INPUTS`."""
+    days = with_earlier_days(totals).groupBy("start_day", "id_seen", "config_seen")
+    days = days.agg(
+        *named(
+            **_L0_ROWS,
+            units="sum(units)",
+            succeeded_units="sum(succeeded_units)",
+            configured_units="sum(nvl2(ssar_config_id, units, 0))",
+        )
     )
-    return by_id.groupBy(*keys).agg(
-        *l0_sums,
-        F.sum("succeeded_units").alias("dpgs_success_count"),
-        F.sum(F.col("units") - F.col("succeeded_units")).alias("dpgs_failed_count"),
-        F.sum(F.col("units") * F.col("configs")).alias("rc_count"),
-        F.sum("units").alias("observation_count"),
+    labels = explode_periods(periods, label="start_day", id_in="id_seen", config_in="config_seen")
+    return (
+        days.select("*", labels)
+        .groupBy("period_type", "label")
+        .agg(
+            *named(
+                **_L0_SUMS,
+                dpgs_success_count="sum(IF(id_in = label, 0, succeeded_units))",
+                dpgs_failed_count="sum(IF(id_in = label, 0, units - succeeded_units))",
+                rc_count="sum(IF(config_in = label, 0, configured_units))",
+                observation_count="sum(IF(id_in = label, 0, units))",
+            )
+        )
     )
 
 
-def summarize(totals: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """`SUMMARY_COUNTS` from `Fact.unit_totals` with `SUMMARY_INPUTS`.
+def period_charts(fact: Fact, periods: Sequence[str] = PERIODS) -> DataFrame:
+    """The fact's `outcome_charts`. An unknown period type means `till_now`."""
+    known = dict.fromkeys(period if period in PERIODS else "till_now" for period in periods)
+    return outcome_charts(fact.unit_totals(*CHART_INPUTS), known)
+
+
+def mark_repeated_ids(totals: DataFrame) -> DataFrame:
+    """Add `repeated_id`: the observation id if it has several rows, and otherwise null."""
+    repeated = "count(*) OVER (PARTITION BY observation_id) > 1"
+    return totals.withColumn("repeated_id", F.expr(f"IF({repeated}, observation_id, NULL)"))
 
-    The result has one row, or one per row of `groups`, whose columns are the grouping keys. Where
-    there is nothing to count the level-0 counts are null and the others 0.
+
+def summarize(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The eight summary counts by `keys`, in one pass over unit totals with `SUMMARY_INPUTS`.
+
+    Rows with one `repeated_id` repeat its unit counts, so one of them is taken. Rows without one
+    are simply added up, before any shuffle.
     """
-    keys = [] if groups is None else groups.columns
-    distinct = totals.groupBy(*keys).agg(
-        F.count_distinct("sess_id").alias("session_count"),
-        F.count_distinct("datatake_id").alias("datatake_count"),
+    once_per_id = {
+        name: f"IF(repeated_id IS NULL, sum({name}), max({name}))"
+        for name in ("units", "succeeded_units")
+    }
+    outcomes = {
+        name: f"IF(grouping(repeated_id) = 0, {aggregate}, NULL)"
+        for name, aggregate in (once_per_id | _L0_ROWS).items()
+    }
+    distinct = [["repeated_id", "ssar_config_id"], ["sess_id"], ["datatake_id"]]
+    values = totals.groupingSets(
+        [[*keys, *columns] for columns in distinct],
+        *keys,
+        *(name for columns in distinct for name in columns),
+    ).agg(*named(**outcomes))
+    by_id = values.groupBy(*keys, "repeated_id").agg(
+        *named(
+            **once_per_id,
+            **_L0_SUMS,
+            sessions="count(sess_id)",
+            datatakes="count(datatake_id)",
+            configured_units="sum(nvl2(ssar_config_id, units, 0))",
+        )
     )
-    parts = outcome_counts(totals, keys).unionByName(distinct, allowMissingColumns=True)
-    if groups is not None:
-        parts = parts.unionByName(groups, allowMissingColumns=True)
-    merged = parts.groupBy(*keys).agg(*(F.max(name).alias(name) for name in SUMMARY_COUNTS))
-    return merged.fillna(0, [name for name in SUMMARY_COUNTS if name not in L0_COUNTS])
+    counts = named(
+        observation_count="sum(units)",
+        session_count="sum(sessions)",
+        datatake_count="sum(datatakes)",
+        rc_count="sum(configured_units)",
+        **_L0_SUMS,
+        dpgs_success_count="sum(succeeded_units)",
+        dpgs_failed_count="sum(units - succeeded_units)",
+    )
+    return by_id.groupBy(*keys).agg(*counts).fillna(0, ZERO_IF_EMPTY)
 
 
 def summary_counts(fact: Fact) -> DataFrame:
     """One row with the eight counts shown above a search's results."""
-    return summarize(fact.unit_totals(*SUMMARY_INPUTS))
-
-
-def period_charts(fact: Fact, periods: Sequence[str] = PERIODS) -> DataFrame:
-    """The chart counts per `period_type` and `label`. An unknown type means `till_now`."""
-    known = dict.fromkeys(period if period in PERIODS else "till_now" for period in periods)
-    totals = fact.unit_totals(START, *OUTCOME_INPUTS)
-    labelled = totals.select("*", explode_periods(day_of(START), known))
-    return outcome_counts(labelled, ["period_type", "label"])
+    return summarize(mark_repeated_ids(fact.unit_totals(*SUMMARY_INPUTS)))
 
 
 def unit_statuses(fact: Fact) -> DataFrame:
     """Each unit's core product statuses side by side, and whether it `succeeded`."""
-    statuses = (F.max(F.lower(name)).alias(name) for name in map(status_column, CORE_PRODUCTS))
-    units = fact.scene_rows().groupBy("observation_id", "track", "frame").agg(*statuses)
+    statuses = {name: f"max(lower({name}))" for name in map(status_column, CORE_PRODUCTS)}
+    units = fact.scene_rows().groupBy("observation_id", "track", "frame").agg(*named(**statuses))
     return units.withColumn("succeeded", succeeded(outcome_mask()))
 
 
-def session_summary(fact: Fact) -> DataFrame:
-    """What each downlink session brought down. An observation counts in full for each session."""
-    totals = fact.where("sess_id", F.isnotnull).unit_totals("sess_id", "datatake_id", START)
-    by_id = totals.groupBy("sess_id", "observation_id").agg(
-        *_once_per_id(), F.min(START).alias("first_start"), F.max(START).alias("last_start")
-    )
-    sessions = by_id.groupBy("sess_id").agg(
-        F.count("*").alias("observations"),
-        F.sum("units").alias("units"),
-        F.sum("succeeded_units").alias("succeeded_units"),
-        F.min("first_start").alias("first_start"),
-        F.max("last_start").alias("last_start"),
+def session_summary(fact: Fact, links: DataFrame) -> DataFrame:
+    """What each session of `session_links` brought down. An observation counts in full for each."""
+    is_first = F.expr(f"row_number() OVER (PARTITION BY observation_id ORDER BY {START}) = 1")
+    totals = fact.unit_totals(START, "datatake_id").withColumn("is_first", is_first)
+    linked = salted_join(
+        links.distinct(), totals, ["observation_id"], spread_by=["sess_id"], sample_from=links
     )
-    datatakes = totals.groupBy("sess_id").agg(F.count_distinct("datatake_id").alias("datatakes"))
-    return sessions.join(datatakes, "sess_id").select(
-        "sess_id",
-        "observations",
-        "datatakes",
-        "units",
-        "succeeded_units",
-        "first_start",
-        "last_start",
+    return linked.groupBy("sess_id").agg(
+        *named(
+            observations="count_if(is_first)",
+            datatakes="count(DISTINCT datatake_id)",
+            units="sum(IF(is_first, units, 0))",
+            succeeded_units="sum(IF(is_first, succeeded_units, 0))",
+            first_start=f"min({START})",
+            last_start=f"max({START})",
+        )
     )
 
 
@@ -131,11 +175,12 @@ def daily_completion_trend(fact: Fact) -> DataFrame:
 
     The windows run over one row per calendar day, whatever the size of the fact.
     """
-    by_id = fact.unit_totals(START).groupBy(day_of(START).alias("start_day"), "observation_id")
     days = (
-        by_id.agg(*_once_per_id())
+        fact.unit_totals(START)
+        .groupBy(day_of(START).alias("start_day"), "observation_id")
+        .agg(*named(units="max(units)", succeeded="max(succeeded_units)"))
         .groupBy("start_day")
-        .agg(F.sum("units").alias("units"), F.sum("succeeded_units").alias("succeeded"))
+        .agg(*named(units="sum(units)", succeeded="sum(succeeded)"))
     )
     so_far = Window.orderBy(F.unix_date("start_day"))
     cycle = so_far.rangeBetween(1 - ORBIT_CYCLE_DAYS, 0)
@@ -145,6 +190,6 @@ def daily_completion_trend(fact: Fact) -> DataFrame:
             "units_12d": cycle_units,
             "succeeded_12d": cycle_succeeded,
             "success_rate_12d": cycle_succeeded / cycle_units,
-            "open_total": F.sum(F.col("units") - F.col("succeeded")).over(so_far),
+            "open_total": F.expr("sum(units - succeeded)").over(so_far),
         }
     )

@@ -20,7 +20,8 @@ class ArchiveMismatch(RuntimeError):
 def archive_years(mart: Store, archive: Store, before_year: int) -> list[int]:
     """Move the years before `before_year` to the archive, and return those that had rows."""
     with mart.publish() as live:
-        years = sorted(y for y in map(int, live.split_values(FACT_TABLE)) if y < before_year)
+        months = [m for m in map(int, live.split_values(FACT_TABLE)) if m // 100 < before_year]
+        years = sorted({month // 100 for month in months})
         if not years:
             return []
         is_old = F.col(START_YEAR).isin(years)
@@ -28,11 +29,11 @@ def archive_years(mart: Store, archive: Store, before_year: int) -> list[int]:
 
         with archive.publish() as copy:
             if FACT_TABLE in copy:
-                copy.drop_splits(FACT_TABLE, years)
+                copy.drop_splits(FACT_TABLE, months)
             append_rows(copy, leaving)
             _verify(leaving, copy.read(FACT_TABLE).where(is_old))
 
-        live.drop_splits(FACT_TABLE, years)
+        live.drop_splits(FACT_TABLE, months)
         live.notes[FIRST_LIVE_YEAR] = before_year
         follow_fact(live)
     return years

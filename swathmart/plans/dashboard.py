@@ -1,21 +1,19 @@
 """Everything a monitoring dashboard asks, answered from one published version."""
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.model import CACHE_TABLE, FACT_TABLE, PAGE_SIZE
 from swathmart.operators import footprints, paging, rollups, runs, summaries
-from swathmart.operators.search import apply_search
+from swathmart.operators.search import Filters, apply_search
+from swathmart.plans.assistant import Assistant, LanguageModel
 from swathmart.plans.fact_table import stored_fact
 from swathmart.plans.load import Warehouse
 from swathmart.plans.sql_gateway import Answer, SqlGateway
 from swathmart.sources.exports import export_summary_csv
 from swathmart.sources.store import Store
 
-Filters = Mapping[str, str | None] | None
-
 
 class Dashboard:
     """Reads the version that was live when it was created, so its answers agree with each other.
@@ -23,39 +21,41 @@ class Dashboard:
     Create a new one to see a later load. `filters` are those of `operators.search`.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, sql_timeout_seconds: float | None = None):
+        self._sql_timeout_seconds = sql_timeout_seconds
         self._warehouse = warehouse
         self._version = warehouse.mart.live()
         self.fact = stored_fact(self._version)
 
-    def search(self, filters: Filters = None, page: int = 1, size: int = PAGE_SIZE) -> paging.Page:
+    def search(
+        self, filters: Filters | None = None, page: int = 1, size: int = PAGE_SIZE
+    ) -> paging.Page:
         """One page of matching rows, with the total rows and pages."""
         return paging.numbered_page(apply_search(self.fact, filters), page, size)
 
     def search_after(
-        self, cursor: paging.Cursor, filters: Filters = None, size: int = PAGE_SIZE
+        self, cursor: paging.Cursor, filters: Filters | None = None, size: int = PAGE_SIZE
     ) -> DataFrame:
         """The matching rows that follow a cursor."""
         return paging.page_after(apply_search(self.fact, filters), cursor, size)
 
-    def summary(self, filters: Filters = None) -> DataFrame:
+    def summary(self, filters: Filters | None = None) -> DataFrame:
         """The eight summary counts of a search."""
         return summaries.summary_counts(apply_search(self.fact, filters))
 
-    def export_summary(self, folder: str, filters: Filters = None) -> str:
+    def export_summary(self, folder: str, filters: Filters | None = None) -> str:
         """Write a search's summary as a CSV file and return its path."""
         return export_summary_csv(self.summary(filters), folder)
 
     def outcome_chart(self, period: str = "till_now") -> DataFrame:
         """Level-0 and product outcomes per period, in label order."""
-        return summaries.period_charts(self.fact, [period]).orderBy("label")
+        return _in_label_order(summaries.period_charts(self.fact, [period]))
 
     def volume_chart(self, period: str = "monthly") -> DataFrame:
         """Fact rows per period, in label order, from the cache where it has them."""
-        cache = self._version.read(CACHE_TABLE) if CACHE_TABLE in self._version else None
-        return rollups.volume_chart(cache, self.fact, [period]).orderBy("label")
+        return _in_label_order(self._volumes.answer([period]))
 
-    def polygons(self, filters: Filters = None) -> DataFrame:
+    def polygons(self, filters: Filters | None = None) -> DataFrame:
         """One footprint per matching observation."""
         return footprints.map_polygons(apply_search(self.fact, filters))
 
@@ -71,12 +71,27 @@ class Dashboard:
         """Run an untrusted statement over the fact and the cache."""
         return self.gateway.run(text)
 
+    def ask(self, question: str, model: LanguageModel) -> Answer:
+        """Have a language model write the statement for a question, and run that."""
+        return Assistant(self.gateway, model).ask(question)
+
     @cached_property
     def gateway(self) -> SqlGateway:
         """The gateway for ad-hoc SQL over this version."""
-        return SqlGateway(self._warehouse.spark, self._open_tables)
+        timeout = self._sql_timeout_seconds
+        return SqlGateway(self._warehouse.spark, self._open_tables, timeout_seconds=timeout)
+
+    @cached_property
+    def _volumes(self) -> rollups.VolumeChart:
+        cache = self._version.read(CACHE_TABLE) if CACHE_TABLE in self._version else None
+        return rollups.VolumeChart(self.fact, cache)
 
     def _open_tables(self, session: SparkSession) -> dict[str, DataFrame]:
         version = Store(session, self._version.root).version(self._version.number)
         cache = {CACHE_TABLE: version.read(CACHE_TABLE)} if CACHE_TABLE in version else {}
         return {FACT_TABLE: stored_fact(version).rows(), **cache}
+
+
+def _in_label_order(chart: DataFrame) -> DataFrame:
+    """A chart has at most one row per calendar day, too few to be worth a distributed sort."""
+    return chart.repartition(1).sortWithinPartitions("label")

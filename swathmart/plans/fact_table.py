@@ -1,9 +1,9 @@
 """Writing the fact into a draft: whole, or merged into the stored one.
 
-The table is split by start year and clustered by start day, so a search by time skips whole years
-and most files. Bloom filters do the same for lookups by id. A merge rewrites only the years that it
-changes; the new version shares the others with the old one. Nothing is visible until the caller's
-draft is published.
+The table is split by start year and month and sorted by start, so a search by time skips whole
+folders and most files. Bloom filters do the same for lookups by id. A merge rewrites only the
+months that it changes; the new version shares the others with the old one. Nothing is visible until
+the caller's draft is published.
 """
 
 import logging
@@ -13,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.times import day_of
-from swathmart.model import CACHE_TABLE, FACT_TABLE, OVERLAP, START, START_YEAR
+from swathmart.functions.times import month_number
+from swathmart.model import CACHE_TABLE, FACT_TABLE, OVERLAP, START, START_MONTH, START_YEAR
 from swathmart.operators.changes import touched_ids
-from swathmart.operators.fact import SourceFact, StoredFact, starts_within, unpivot_products
+from swathmart.operators.fact import SourceFact, StoredFact, starts_within
+from swathmart.operators.joins import fits_broadcast, lookup_join, salted_join
 from swathmart.operators.rollups import rc_cache
 from swathmart.sources.scratch import materialize
 from swathmart.sources.store import Draft, Version
@@ -28,6 +29,7 @@ FIRST_LIVE_YEAR = "first_live_year"
 MODIFIED_MARK = "modified_mark"
 
 PARQUET_OPTIONS = {
+    "maxRecordsPerFile": "20000000",
     "parquet.bloom.filter.enabled#observation_id": "true",
     "parquet.bloom.filter.enabled#obs_key": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -58,35 +60,40 @@ def measure(version: Version) -> FactSize:
 def write_fact(draft: Draft, fact: SourceFact) -> None:
     """Replace whatever fact there was."""
     draft.drop(FACT_TABLE)
-    append_rows(draft, _clustered_rows(_unarchived(draft, fact)))
+    draft.notes.pop(MODIFIED_MARK, None)
+    append_rows(draft, _unarchived(draft, fact).clustered_rows())
     follow_fact(draft)
 
 
 def reload_span(
     draft: Draft, current: SourceFact, since: date, before: date | None = None
 ) -> list[int]:
-    """Reload the starts from `since` up to `before`, and return the years that were rewritten.
+    """Reload the starts from `since` up to `before`, and return the months that were rewritten.
 
     Without `before` this is the incremental load from a watermark; with it, a backfill. Stored rows
     outside the span stay, unless their observation has moved into it. Doing it twice changes
     nothing.
     """
     fresh = _unarchived(draft, current.starting(since, before))
-    return _splice(draft, fresh, fresh.catalogue, starts_within(F.col(START), since, before))
+    ids = fresh.catalogue.select("observation_id")
+    return _splice(draft, fresh, ids, expired=starts_within(F.col(START), since, before))
 
 
-def merge_modified(draft: Draft, observations: DataFrame, scenes: DataFrame) -> None:
+def merge_modified(
+    draft: Draft, current: SourceFact, observations: DataFrame, scenes: DataFrame
+) -> None:
     """Rebuild the observations that changed or got a scene since the last such merge.
 
-    Unlike a merge by start, this sees late changes to old observations. Without a stored mark it
-    rebuilds everything. The next mark is published with the fact.
+    `current` is the fact of `observations` and `scenes`. Unlike a merge by start, this sees late
+    changes to old observations. Without a stored mark it rebuilds everything. The next mark is
+    published with the fact.
     """
-    current = SourceFact.of(observations, scenes)
     marks = [modified_mark(observations)]
     if MODIFIED_MARK in draft.notes:
         marks.append(datetime.fromisoformat(draft.notes[MODIFIED_MARK]))
         touched = materialize(touched_ids(observations, scenes, marks[-1]), "touched-observations")
-        _splice(draft, _unarchived(draft, current.of_observations(touched)), touched, F.lit(False))
+        fresh = _unarchived(draft, current.of_observations(touched))
+        _splice(draft, fresh, touched, expired=F.lit(False))
     else:
         write_fact(draft, current)
     if any(marks):
@@ -100,14 +107,13 @@ def modified_mark(observations: DataFrame) -> datetime | None:
 
 
 def append_rows(draft: Draft, rows: DataFrame) -> None:
-    """Add fact rows to the table, in its layout."""
-    dated = rows.withColumn(START_YEAR, F.year(START))
-    arranged = dated.sortWithinPartitions(START_YEAR, START, "observation_id")
-    draft.append(FACT_TABLE, arranged, START_YEAR, PARQUET_OPTIONS)
+    """Add fact rows that are clustered by start to the table, in its layout."""
+    dated = rows.withColumns({START_YEAR: F.year(START), START_MONTH: month_number(START)})
+    draft.append(FACT_TABLE, dated, [START_YEAR, START_MONTH], PARQUET_OPTIONS)
 
 
 def follow_fact(draft: Draft) -> None:
-    """After a change of the fact: rebuild the chart cache, if there is one, and drop the statistics.
+    """After a change of the fact: rebuild the chart cache, if any, and drop the statistics.
 
     Neither can then be published with a fact that it doesn't describe.
     """
@@ -127,34 +133,31 @@ def _unarchived(draft: Draft, fact: SourceFact) -> SourceFact:
     return fact.starting(since=date(year, 1, 1)) if year else fact
 
 
-def _clustered_rows(fact: SourceFact) -> DataFrame:
-    """Shuffle by day while a scene is still one row. Spark splits a day that is too large."""
-    scenes = fact.scene_rows().withColumn("start_day", day_of(START))
-    return unpivot_products(scenes.hint("rebalance", "start_day"))
-
-
-def _splice(draft: Draft, fresh: SourceFact, replaced: DataFrame, expired: Column) -> list[int]:
-    """Put `fresh` in place of the stored rows that are `expired` or whose id is in `replaced`."""
-    if FACT_TABLE not in draft:
-        raise LookupError(f"{draft.root} has no fact to merge into")
+def _splice(draft: Draft, fresh: SourceFact, ids: DataFrame, expired: Column) -> list[int]:
+    """Put `fresh` in place of the stored rows that are `expired` or have one of the `ids`."""
     live = draft.read(FACT_TABLE)
-
-    # The stored ids to take out are found on narrow columns first. They are usually few, and then
-    # the wide rows that stay are copied without a shuffle and keep their clustering.
-    staying = live.where(~expired).select("observation_id", START_YEAR).distinct()
-    displaced = materialize(staying.join(replaced, "observation_id", "left_semi"), "displaced")
-
+    staying = live.where(~expired).select("observation_id", START_MONTH).distinct()
+    displaced = materialize(lookup_join(staying, ids, "observation_id", "left_semi"), "displaced")
     changed = (
-        fresh.catalogue.select(F.year(START).alias(START_YEAR))
-        .union(live.where(expired).select(START_YEAR))
-        .union(displaced.select(START_YEAR))
+        fresh.catalogue.select(month_number(START).alias(START_MONTH))
+        .union(live.where(expired).select(START_MONTH))
+        .union(displaced.select(START_MONTH))
     )
-    years = sorted(changed.agg(F.collect_set(START_YEAR)).first()[0])
-    if years:
-        rewritten = StoredFact(live.where(F.col(START_YEAR).isin(years) & ~expired)).rows()
-        kept = rewritten.join(displaced, "observation_id", "left_anti")
-        draft.drop_splits(FACT_TABLE, years)
-        append_rows(draft, kept.unionByName(_clustered_rows(fresh.narrowed())))
+    months = sorted(changed.agg(F.collect_set(START_MONTH)).first()[0])
+    if months:
+        rewritten = StoredFact(live.where(F.col(START_MONTH).isin(months) & ~expired)).rows()
+        kept = _without(rewritten, displaced.select("observation_id"))
+        draft.drop_splits(FACT_TABLE, months)
+        append_rows(draft, kept.unionByName(fresh.clustered_rows()))
         follow_fact(draft)
-    log.info("rewrote the years %s", years)
-    return years
+    log.info("rewrote the months %s", months)
+    return months
+
+
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored rows, less those of `ids`. If the ids are few, the rows are copied unshuffled."""
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(ids), "observation_id", "left_anti")
+    order = [START, "observation_id", "obs_key", "product_workorder_id"]
+    kept = salted_join(rows, ids, ["observation_id"], "left_anti", spread_by=order)
+    return kept.repartitionByRange(*order).sortWithinPartitions(*order)

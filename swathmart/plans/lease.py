@@ -1,5 +1,6 @@
 """A lease that keeps two loads of one target from running at once."""
 
+import logging
 import threading
 import time
 from collections.abc import Iterator
@@ -12,6 +13,8 @@ from swathmart.sources.files import Files
 
 LEASE_SECONDS = 300.0
 
+log = logging.getLogger(__name__)
+
 
 class AlreadyRunning(RuntimeError):
     """Another run holds the lease."""
@@ -23,28 +26,35 @@ def exclusive_run(
 ) -> Iterator[None]:
     """Hold the lease in `folder` for the block, or raise `AlreadyRunning`.
 
-    A run writes its own lease file before it looks for others, so of two that start together at
-    most one goes on. The file is renewed while the run lives. That of a crashed run just expires;
-    nobody has to delete it.
+    A run writes its own lease file, `<holder>-<expiry>`, before it looks for others, so of two
+    that start together at most one goes on. The file is renewed while the run lives. That of a
+    crashed run just expires; nobody has to delete it.
     """
     files = Files(spark, folder)
     holder = uuid4().hex
-    held = [f"{folder}/{holder}"]
+    held: list[str] = []
     done = threading.Event()
 
-    def renew() -> None:
+    def claim() -> None:
+        path = f"{folder}/{holder}-{time.time() + lease_seconds:.3f}"
+        files.create_text(path, "")
+        held.append(path)
+
+    def keep_renewing() -> None:
         while not done.wait(lease_seconds / 5):
-            renewal = f"{folder}/{holder}-{time.time_ns()}"
-            files.create_text(renewal, holder)
-            held.append(renewal)
-            files.remove(held.pop(0))
+            try:
+                claim()
+                files.remove(held.pop(0))
+            except Exception:
+                log.exception("the lease in %s was not renewed", folder)
 
-    renewer = threading.Thread(target=renew, name="lease-renewal", daemon=True)
-    files.create_text(held[0], holder)
+    renewer = threading.Thread(target=keep_renewing, name="lease-renewal", daemon=True)
+    claim()
     renewer.start()
     try:
-        for name, modified in files.entries(folder):
-            if not name.startswith(holder) and time.time() - modified < lease_seconds:
+        for name in files.names(folder):
+            owner, _, expiry = name.partition("-")
+            if owner != holder and time.time() < float(expiry):
                 raise AlreadyRunning(f"another run holds {folder}/{name}")
         yield
     finally:

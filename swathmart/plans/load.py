@@ -1,16 +1,16 @@
 """The whole load: stage the sources, publish the fact with its rollups, and log each phase."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.functions.times import utc_now
-from swathmart.model import CACHE_TABLE, FACT_TABLE
+from swathmart.model import CACHE_TABLE, EARLIEST_START, FACT_TABLE
 from swathmart.operators.fact import SourceFact
 from swathmart.operators.runs import next_watermark
 from swathmart.plans import fact_table
@@ -19,7 +19,7 @@ from swathmart.plans.lease import exclusive_run
 from swathmart.plans.raw_load import stage_sources
 from swathmart.plans.run_log import RunLog
 from swathmart.plans.views import VIEWS, Views, refresh_views
-from swathmart.sources.store import Store, Version
+from swathmart.sources.store import Draft, Store, Version
 from swathmart.sources.tables import Source
 
 # Phase names in the run log. The second phase is logged as `COMPLETE` if it succeeds.
@@ -49,8 +49,26 @@ class Warehouse:
         self.root = root
         self.staging = Store(spark, f"{root}/staging")
         self.mart = Store(spark, f"{root}/mart")
+        self.archive = Store(spark, f"{root}/archive")
         self.log = RunLog(spark, f"{root}/run_log")
 
+    def exclusive(self) -> AbstractContextManager[None]:
+        """Keep other loads out for a block. Raises `AlreadyRunning` if one is active."""
+        return exclusive_run(self.spark, f"{self.root}/leases")
+
+
+class FactInputs(NamedTuple):
+    """The tables that a fact is built from. Without session links its `sess_id` is null."""
+
+    observations: DataFrame
+    scenes: DataFrame
+    links: DataFrame | None = None
+
+    def fact(self, since: datetime = EARLIEST_START) -> SourceFact:
+        """Their fact, for the starts at or after `since`."""
+        fact = SourceFact.of(self.observations, self.scenes, since)
+        return fact if self.links is None else fact.with_sessions(self.links)
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -63,10 +81,16 @@ class LoadOptions:
     mode: Mode = Mode.FULL
     observation_table: str = "cop_observation_mariadb"
     scene_table: str = "scene_mariadb"
+    session_table: str | None = None
     checks: Sequence[Callable[[Version], None]] = ()
     with_cache: bool = True
     views: Views = field(default_factory=lambda: VIEWS)
 
+    def inputs(self, staged: Version) -> FactInputs:
+        """The staged tables that the options name."""
+        links = staged.read(self.session_table) if self.session_table else None
+        return FactInputs(staged.read(self.observation_table), staged.read(self.scene_table), links)
+
 
 class LoadReport(NamedTuple):
     """What a successful load did. `obsolete_folders` are no longer needed and may be deleted."""
@@ -90,26 +114,30 @@ def run_load(
     is stored, so after a failure or a crash it is enough to run it again.
     """
     options = options or LoadOptions()
-    with exclusive_run(warehouse.spark, f"{warehouse.root}/leases"):
+    with warehouse.exclusive():
         started = utc_now()
         with _logging_failure(warehouse.log, RAW_LOAD, started):
             staged_rows = stage_sources(warehouse.staging, sources)
         warehouse.log.succeeded(RAW_LOAD, started, sum(staged_rows.values()))
 
         with _logging_failure(warehouse.log, TRANSFORM, started):
-            observations = warehouse.staging.read(options.observation_table)
-            scenes = warehouse.staging.read(options.scene_table)
-        size, failed_views = transform(warehouse, observations, scenes, options, started)
+            inputs = options.inputs(warehouse.staging.live())
+        size, failed_views = transform(warehouse, inputs, options, started)
         obsolete = warehouse.staging.retire() + warehouse.mart.retire(keep=3)
     return LoadReport(staged_rows, size, failed_views, obsolete)
 
 
+def run_backfill(
+    warehouse: Warehouse, since: date, before: date, options: LoadOptions | None = None
+) -> list[int]:
+    """Reload one span of starts from the staged tables, and return the rewritten months."""
+    with warehouse.exclusive(), warehouse.mart.publish() as draft:
+        inputs = (options or LoadOptions()).inputs(warehouse.staging.live())
+        return fact_table.reload_span(draft, inputs.fact(), since, before)
+
+
 def transform(
-    warehouse: Warehouse,
-    observations: DataFrame,
-    scenes: DataFrame,
-    options: LoadOptions,
-    started: datetime | None = None,
+    warehouse: Warehouse, inputs: FactInputs, options: LoadOptions, started: datetime | None = None
 ) -> tuple[FactSize, dict[str, str]]:
     """The second phase: publish fact and cache in one step, refresh the views, log the new mark.
 
@@ -118,15 +146,7 @@ def transform(
     started = started or utc_now()
     with _logging_failure(warehouse.log, TRANSFORM, started):
         with warehouse.mart.publish() as draft:
-            fact = SourceFact.of(observations, scenes)
-            if options.mode == Mode.MODIFIED:
-                fact_table.merge_modified(draft, observations, scenes)
-            elif options.mode == Mode.WINDOW:
-                fact_table.write_fact(draft, fact.starting(next_watermark(warehouse.log.read())))
-            elif options.mode == Mode.MERGE and FACT_TABLE in draft:
-                fact_table.reload_span(draft, fact, next_watermark(warehouse.log.read()))
-            else:
-                fact_table.write_fact(draft, fact)
+            _write_fact(draft, inputs, options.mode, warehouse.log)
             if options.with_cache and CACHE_TABLE not in draft:
                 fact_table.write_cache(draft)
             size = fact_table.measure(draft)
@@ -137,6 +157,18 @@ def transform(
     return size, failed_views
 
 
+def _write_fact(draft: Draft, inputs: FactInputs, mode: Mode, log: RunLog) -> None:
+    match mode:
+        case Mode.MERGE if FACT_TABLE in draft:
+            fact_table.reload_span(draft, inputs.fact(), since=next_watermark(log.read()))
+        case Mode.WINDOW:
+            fact_table.write_fact(draft, inputs.fact(since=next_watermark(log.read())))
+        case Mode.MODIFIED:
+            fact_table.merge_modified(draft, inputs.fact(), inputs.observations, inputs.scenes)
+        case _:
+            fact_table.write_fact(draft, inputs.fact())
+
+
 @contextmanager
 def _logging_failure(log: RunLog, phase: str, started: datetime) -> Iterator[None]:
     try:

@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
 from swathmart.operators.quality import flag_scenes, problem_counts
 from swathmart.operators.staging import cast_to_declared, null_profile, null_zero_dates
 from swathmart.plans.parallel import for_each
 from swathmart.sources.store import Store, Version
 from swathmart.sources.tables import Source
 
-ACCEPTED_SCENES = "scene_accepted"
-QUARANTINED_SCENES = "scene_quarantine"
+_SCREENED_SCENES = "scene_screened"
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,9 @@ def stage_sources(staging: Store, sources: Mapping[str, Source]) -> dict[str, in
         def stage(table: tuple[str, str]) -> int:
             suffix, name = table
             try:
-                cleaned = null_zero_dates(sources[suffix].read(spark, name))
-                return draft.replace(f"{name}_{suffix}", cleaned).count()
+                cleaned, copied = null_zero_dates(sources[suffix].read(spark, name)), Observation()
+                draft.replace(f"{name}_{suffix}", cleaned.observe(copied, *named(rows="count(*)")))
+                return copied.get["rows"]
             except Exception as error:
                 raise StagingError(f"table {name} of source {suffix}: {error}") from error
 
@@ -71,15 +72,21 @@ def stage_typed(
 
 
 def screen_scenes(staging: Store, scenes: DataFrame, observations: DataFrame) -> dict[str, int]:
-    """Stage each scene as either accepted or quarantined. Returns the scenes per problem."""
-    flagged = flag_scenes(scenes, observations)
-    clean = F.col("problems") == ""
-    tables = {
-        ACCEPTED_SCENES: flagged.where(clean).drop("problems"),
-        QUARANTINED_SCENES: flagged.where(~clean),
-    }
+    """Stage each scene in the accepted or the quarantine folder. Returns the scenes per problem."""
+    route = F.expr("IF(problems = '', 'accepted', 'quarantine')")
+    routed = flag_scenes(scenes, observations).withColumn("route", route)
     with staging.publish() as draft:
-        stored = for_each(staging.spark, tables, lambda name: draft.replace(name, tables[name]))
-    counts = dict(problem_counts(stored[QUARANTINED_SCENES]).collect())
+        draft.replace(_SCREENED_SCENES, routed, split_by=["route"])
+    counts = dict(problem_counts(quarantined_scenes(draft)).collect())
     log.info("quarantined scenes by problem: %s", counts)
     return counts
+
+
+def accepted_scenes(staged: Version) -> DataFrame:
+    """The scenes in which `screen_scenes` found no problem, unchanged."""
+    return staged.read(_SCREENED_SCENES).where("route = 'accepted'").drop("route", "problems")
+
+
+def quarantined_scenes(staged: Version) -> DataFrame:
+    """The other scenes, with all their columns and their `problems`."""
+    return staged.read(_SCREENED_SCENES).where("route = 'quarantine'").drop("route")

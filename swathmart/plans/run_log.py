@@ -1,17 +1,20 @@
-"""The audit log of loads: one entry per finished phase."""
+"""The audit log of loads: one entry per finished phase.
 
+An entry is a small JSON file named after its id. Writing it takes no Spark job, so a failure is
+recorded even when the cluster is what failed.
+"""
+
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swathmart.functions.times import timestamp, utc_now
+from swathmart.functions.times import utc_now
 from swathmart.operators.runs import FAILURE, SUCCESS
-from swathmart.sources.store import Store
-from swathmart.sources.tables import small_frame
+from swathmart.sources.files import Files
 
-_TABLE = "etl_runs"
 _SCHEMA = (
     "id bigint, status string, phase string, start_time timestamp_ntz, end_time timestamp_ntz,"
     " last_processed_time timestamp_ntz, rows_processed bigint, error_message string"
@@ -22,48 +25,51 @@ class RunLog:
     """The log under one folder. A higher `id` is newer; times are UTC."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
+        self._spark = spark
+        self._files = Files(spark, folder)
+        self._entries = f"{folder}/entries"
+        self._history = f"{folder}/history"
 
     def read(self) -> DataFrame:
         """All entries."""
-        live = self._store.live()
-        return live.read(_TABLE) if _TABLE in live else small_frame(live.spark, [], _SCHEMA)
+        folders = [self._entries] if self._files.exists(self._entries) else []
+        entries = self._spark.read.schema(_SCHEMA).json(folders, mode="FAILFAST")
+        if not self._files.exists(self._history):
+            return entries
+        return self._spark.read.schema(_SCHEMA).parquet(self._history).union(entries)
 
     def adopt(self, history: DataFrame) -> None:
         """Begin an empty log with the entries of another, so that loads go on from its mark."""
-        with self._store.publish() as draft:
-            if _TABLE in draft:
-                raise ValueError(f"{draft.root} already has entries")
-            draft.replace(_TABLE, history.to(StructType.fromDDL(_SCHEMA)))
+        if self._files.names(self._entries) or self._files.exists(self._history):
+            raise ValueError("only an empty log can adopt a history")
+        history.to(StructType.fromDDL(_SCHEMA)).write.parquet(self._history)
 
     def succeeded(
         self, phase: str, started: datetime, rows: int, mark: datetime | None = None
     ) -> None:
         """Record a finished phase, and the high-water mark if it set one."""
-        self._append(SUCCESS, phase, started, mark, rows, None)
+        self._append(SUCCESS, phase, started, rows_processed=rows, last_processed_time=mark)
 
     def failed(self, phase: str, started: datetime, error: str) -> None:
         """Record a phase that broke."""
-        self._append(FAILURE, phase, started, None, None, error)
+        self._append(FAILURE, phase, started, error_message=error)
 
-    def _append(
-        self,
-        status: str,
-        phase: str,
-        started: datetime,
-        mark: datetime | None,
-        rows: int | None,
-        error: str | None,
-    ) -> None:
-        with self._store.publish() as draft:
-            # The log gains two rows a load, so it is kept as one file and rewritten.
-            earlier = self.read().coalesce(1)
-            entry = earlier.agg(
-                F.zeroifnull(F.max("id")) + 1,
-                F.lit(status),
-                F.lit(phase),
-                *map(timestamp, (started, max(started, utc_now()), mark)),
-                F.lit(rows).cast("long"),
-                F.lit(error).cast("string"),
-            )
-            draft.replace(_TABLE, earlier.union(entry).coalesce(1))
+    def _append(self, status: str, phase: str, started: datetime, **details: object) -> None:
+        entry_id = self._last_id() + 1
+        entry = {
+            "id": entry_id,
+            "status": status,
+            "phase": phase,
+            "start_time": started,
+            "end_time": max(started, utc_now()),
+            **details,
+        }
+        line = json.dumps(entry, default=datetime.isoformat)
+        self._files.create_text(f"{self._entries}/{entry_id:019d}.json", f"{line}\n")
+
+    def _last_id(self) -> int:
+        if names := self._files.names(self._entries):
+            return int(names[-1].removesuffix(".json"))
+        if self._files.exists(self._history):
+            return self.read().agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
+        return 0

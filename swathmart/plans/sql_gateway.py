@@ -4,11 +4,17 @@ A statement passes three guards. Its text must satisfy `operators.sql_rules`. It
 session of its own, which can't read files by path, call Java methods or expand variables. And its
 resolved plan may read nothing but the exposed tables, which catches what the word rules miss, such
 as comma joins and quoted names.
+
+The dialect is Spark SQL, with three PostgreSQL habits allowed for: double-quoted names, the
+`public.` schema, and `to_char` with date templates such as `YYYY-MM`.
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -28,9 +34,25 @@ _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
-_INHERITED_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
+_INHERITED_SETTINGS = (
+    "spark.sql.session.timeZone",
+    "spark.sql.shuffle.partitions",
+    "spark.sql.autoBroadcastJoinThreshold",
+)
 _JAVA_CALLING_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
+# The fields of PostgreSQL's date templates: each one's digits, and the part of a time it shows.
+_TEMPLATE_FIELDS = {
+    "IYYY": (4, "YEAROFWEEK"),
+    "YYYY": (4, "YEAR"),
+    "IW": (2, "WEEK"),
+    "MM": (2, "MONTH"),
+    "DD": (2, "DAY"),
+    "HH24": (2, "HOUR"),
+    "MI": (2, "MINUTE"),
+    "SS": (2, "SECOND"),
+}
+
 # Leaves of a plan that read no stored data.
 _HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}
 
@@ -55,41 +77,49 @@ class _OutOfReach(Exception):
 
 
 class SqlGateway:
-    """Runs statements over the tables that `open_tables` opens in the session it is given."""
+    """Runs statements over the tables that `open_tables` opens in the session it is given.
+
+    A statement gives at most `max_rows` rows, and is cancelled after `timeout_seconds` if set.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         open_tables: Callable[[SparkSession], Mapping[str, DataFrame]],
         max_rows: int = MAX_ROWS,
+        timeout_seconds: float | None = None,
     ):
         self._session = _confined_session(spark)
         self._max_rows = max_rows
+        self._timeout_seconds = timeout_seconds
         self.tables = dict(open_tables(self._session))
         for name, table in self.tables.items():
             table.createTempView(name)
 
     def run(self, text: str | None) -> Answer:
         """Clean, check and run one statement. A bad statement gives a reason, not an exception."""
-        audited = sql_rules.audit(small_frame(self._session, [(text,)], "raw_sql string")).first()
-        sql = audited.clean_sql
-        if audited.verdict != sql_rules.ACCEPTED:
-            reason = ": ".join(filter(None, (audited.verdict, audited.detail)))
-            return Answer("refused", sql, [], reason)
+        return self.run_all([text])[0]
+
+    def run_all(self, texts: Iterable[str | None]) -> list[Answer]:
+        """The answers to several statements, which run side by side and don't affect each other."""
+        submitted = small_frame(self._session, enumerate(texts), "number int, raw_sql string")
+        audited = sql_rules.audit(submitted).select("number", "clean_sql", "verdict", "detail")
+        findings = [tuple(row)[1:] for row in sorted(audited.collect())]
+        answers = for_each(self._session, set(findings), lambda found: self._answer(*found))
+        return [answers[found] for found in findings]
+
+    def _answer(self, sql: str, verdict: str, detail: str | None) -> Answer:
+        if verdict != sql_rules.ACCEPTED:
+            return Answer("refused", sql, [], ": ".join(filter(None, (verdict, detail))))
         try:
             result = self._session.sql(_LITERAL_OR_SCHEMA.sub(lambda found: found[1] or "", sql))
             self._check_reach(result._jdf.queryExecution().analyzed())
-            rows = json_lines(result).take(self._max_rows)
+            with _time_limit(self._session, self._timeout_seconds):
+                rows = json_lines(result).take(self._max_rows)
         except (PySparkException, Py4JJavaError, _OutOfReach) as error:
-            return Answer("error", sql, [], str(error).strip().partition("\n")[0])
+            return Answer("error", sql, [], _reason(error))
         return Answer("ok", sql, [row.json_line for row in rows])
 
-    def run_all(self, texts: Iterable[str | None]) -> list[Answer]:
-        """The answers to several statements, which run side by side and don't affect each other."""
-        texts = list(texts)
-        answers = for_each(self._session, dict.fromkeys(texts), self.run)
-        return [answers[text] for text in texts]
-
     def _check_reach(self, plan: JavaObject) -> None:
         kind = plan.nodeName()
         if kind == "View":
@@ -105,13 +135,46 @@ class SqlGateway:
                 self._check_reach(plans.apply(at))
 
 
+def _reason(error: Exception) -> str:
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
+
+
+@contextmanager
+def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the jobs that the block is running or goes on to start, once the time is up."""
+    context, tag, done = spark.sparkContext, uuid4().hex, threading.Event()
+
+    def cancel_when_due() -> None:
+        wait = seconds
+        while not done.wait(wait):
+            context.cancelJobsWithTag(tag)
+            wait = 1
+
+    context.addJobTag(tag)
+    threading.Thread(target=cancel_when_due, name="sql-time-limit", daemon=True).start()
+    try:
+        yield
+    finally:
+        done.set()
+        context.removeJobTag(tag)
+
+
 def _confined_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = {name: spark.conf.get(name) for name in _INHERITED_SETTINGS}
     for name, value in (inherited | _SETTINGS).items():
         session.conf.set(name, value)
+
+    # SQL has no statement that drops a built-in function. This affects the new session only.
     functions = session._jsparkSession.sessionState().functionRegistry()
     identifier = getattr(spark._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")
-    for name in _JAVA_CALLING_FUNCTIONS:
+    for name in (*_JAVA_CALLING_FUNCTIONS, "to_char"):
         functions.dropFunction(identifier(name))
+
+    filled = "template"
+    for field, (digits, part) in _TEMPLATE_FIELDS.items():
+        filled = f"replace({filled}, '{field}', lpad(int(date_part('{part}', at)), {digits}, '0'))"
+    signature = "to_char(at TIMESTAMP_NTZ, template STRING) RETURNS STRING"
+    session.sql(f"CREATE TEMPORARY FUNCTION {signature} RETURN {filled}")
     return session

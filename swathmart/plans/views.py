@@ -1,4 +1,4 @@
-"""Stored aggregates: the summary views refreshed after a load, and the chart cache between loads."""
+"""Stored aggregates: the summary views after a load, and the chart cache between loads."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -44,11 +44,10 @@ def refresh_views(mart: Store, views: Views = VIEWS) -> dict[str, str]:
     A failed view keeps its earlier rows and doesn't stop the others. Readers are never blocked.
     """
     with mart.publish() as draft:
-        fact = stored_fact(draft)
 
         def refresh(name: str) -> str | None:
             try:
-                draft.replace(name, views[name](fact))
+                draft.replace(name, views[name](stored_fact(draft.base)))
             except Exception as error:
                 log.warning("view %s was not refreshed: %s", name, error)
                 return str(error)

@@ -49,7 +49,7 @@ def rc_stats(
     """Cache some period types, then serve the volume chart from the cache or else the fact."""
     fact = source_fact(spark, data_dir)
     cache = store_at(spark, target).replace(CACHE_TABLE, rollups.rc_cache(fact, cached))
-    return rollups.volume_chart(cache, fact, requested)
+    return rollups.VolumeChart(fact, cache).answer(requested)
 
 
 def mv_summary_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -69,10 +69,10 @@ def mv_cycle_summary(spark: SparkSession, data_dir: str, target: str | None = No
 
 def fact_column_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the fact together with its column statistics, and return those."""
-    fact = source_fact(spark, data_dir)
     with store_at(spark, target).publish() as draft:
-        fact_table.write_fact(draft, fact)
-        return draft.replace(fact_table.STATS_TABLE, sketches.column_stats(fact))
+        fact_table.write_fact(draft, source_fact(spark, data_dir))
+        stats = sketches.column_stats(fact_table.stored_fact(draft))
+        return draft.replace(fact_table.STATS_TABLE, stats)
 
 
 def fact_load_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.model import CACHE_TABLE, FACT_TABLE
+from swathmart.operators import sql_rules
 from swathmart.operators.rollups import rc_cache
 from swathmart.plans.sql_gateway import SqlGateway
-from swathmart.queries.inputs import source_fact
-from swathmart.sources.tables import small_frame
+from swathmart.queries.inputs import source_fact, store_at
+from swathmart.sources.store import Store
+from swathmart.sources.tables import read_table, small_frame
 
 _ANSWER_ROWS = "statement_no int, row_no int, outcome string, row_json string, reason string"
+_QUESTION_ANSWERS = (
+    "question_rank int, question string, requests bigint, clean_sql string, outcome string,"
+    " reason string, answer_rows int, answer_json string"
+)
 
 
 def _gateway(spark: SparkSession, data_dir: str) -> SqlGateway:
+    folder = store_at(spark, None).root
+
     def open_tables(session: SparkSession) -> dict[str, DataFrame]:
         fact = source_fact(session, data_dir)
-        return {FACT_TABLE: fact.rows(), CACHE_TABLE: rc_cache(fact)}
+        cache = Store(session, folder).replace(CACHE_TABLE, rc_cache(fact))
+        return {FACT_TABLE: fact.rows(), CACHE_TABLE: cache}
 
     return SqlGateway(spark, open_tables)
 
@@ -31,3 +40,18 @@ def run_statements(spark: SparkSession, data_dir: str, statements: Sequence[str]
         numbered = [(0, None)] if answer.reason else enumerate(answer.rows, 1)
         rows += [(number, row_no, answer.outcome, row, answer.reason) for row_no, row in numbered]
     return small_frame(spark, rows, _ANSWER_ROWS)
+
+
+def frequent_question_answers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Rank the assistant's most asked questions, and answer each anew from the current tables.
+
+    The SQL is the reply that the log holds most often for the question, so no model is needed.
+    """
+    asked = sql_rules.frequent_questions(read_table(spark, data_dir, "sql_request"), top).collect()
+    answers = _gateway(spark, data_dir).run_all(row.usual_reply for row in asked)
+    rows = []
+    for rank, (row, answer) in enumerate(zip(asked, answers, strict=True), 1):
+        found = (None, None) if answer.reason else (len(answer.rows), f"[{','.join(answer.rows)}]")
+        verdict = (answer.sql, answer.outcome, answer.reason)
+        rows.append((rank, row.question, row.requests, *verdict, *found))
+    return small_frame(spark, rows, _QUESTION_ANSWERS)

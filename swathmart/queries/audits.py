@@ -1,16 +1,14 @@
 """Jobs that check the sources against each other, and the SQL that the assistant wrote."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swathmart.functions.text import observation_id
 from swathmart.operators import changes, planning, quality, runs, sketches, sql_rules
-from swathmart.operators.fact import catalogue_side
-from swathmart.plans.raw_load import QUARANTINED_SCENES, screen_scenes
-from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, source_fact, store_at, tables
+from swathmart.plans.raw_load import quarantined_scenes, screen_scenes
+from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, store_at, tables
 from swathmart.sources.tables import read_table
 
 # The tables that name an observation by its `refobs_id`.
@@ -27,7 +25,7 @@ def scene_validation(spark: SparkSession, data_dir: str, target: str | None = No
     """Quarantine the scenes that would drop out of the fact or distort it, and list them."""
     staging = store_at(spark, target)
     screen_scenes(staging, *tables(spark, data_dir, "scene", CATALOGUE))
-    return staging.read(QUARANTINED_SCENES).select("id", "observation_id", "problems")
+    return quarantined_scenes(staging.live()).select("id", "observation_id", "problems")
 
 
 def source_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +82,9 @@ def observation_dump_diff(
 
 def fact_stale_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the observations that an incremental load leaves different from a full rebuild."""
-    rebuilt = source_fact(spark, data_dir)
-    previous, log = tables(spark, data_dir, PREVIOUS_CATALOGUE, "etl_runs")
-    live = replace(rebuilt, catalogue=catalogue_side(previous))
-    merged = changes.preview_merge(live, rebuilt, runs.next_watermark(log))
-    return changes.stale_observations(merged, rebuilt)
+    mark = runs.next_watermark(read_table(spark, data_dir, "etl_runs"))
+    previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
+    return changes.stale_after_merge(previous, current, scenes, mark)
 
 
 def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from swathmart.functions.times import PERIODS
 from swathmart.model import COMPLETED, PAGE_SIZE
 from swathmart.operators import paging, summaries
+from swathmart.operators.fact import session_links
 from swathmart.operators.paging import Cursor
-from swathmart.operators.search import apply_search
+from swathmart.operators.search import apply_search, matching_sessions
 from swathmart.operators.search_log import SearchLog
 from swathmart.queries.inputs import STANDING_OBSERVATION, folder_at, source_fact
 from swathmart.sources import exports
@@ -122,9 +123,9 @@ def fact_session_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str, session: str = " 2025*") -> DataFrame:
     """Search downlink sessions by pattern and summarise what each brought down."""
-    links = read_table(spark, data_dir, "session_observation")
-    linked = source_fact(spark, data_dir).with_sessions(links)
-    return summaries.session_summary(apply_search(linked, {"session_id": session}))
+    links = session_links(read_table(spark, data_dir, "session_observation"))
+    found = matching_sessions(links, session)
+    return summaries.session_summary(source_fact(spark, data_dir), found)
 
 
 def _search_log(spark: SparkSession, data_dir: str) -> SearchLog:

@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
 from swathmart.functions.text import has_status
 from swathmart.functions.times import day_of, month_label, timestamp
-from swathmart.model import COMPLETED, FACT_TABLE, START, START_YEAR
+from swathmart.model import COMPLETED, START, START_YEAR
 from swathmart.operators import runs
 from swathmart.operators.fact import SourceFact, starts_within
 from swathmart.plans import archive, fact_table
-from swathmart.plans.load import LoadOptions, Mode, run_load, transform
+from swathmart.plans.load import FactInputs, LoadOptions, Mode, run_load, transform
 from swathmart.plans.raw_load import describe_staging, stage_sources, stage_typed
 from swathmart.queries import inputs
 from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, source_fact, store_at, tables
@@ -60,11 +61,11 @@ def _fact_only(mode: Mode) -> LoadOptions:
 
 
 def _size() -> list[Column]:
-    return [F.count("*").alias("fact_rows"), F.count_distinct("observation_id").alias("observations")]
+    return named(fact_rows="count(*)", observations="count(DISTINCT observation_id)")
 
 
 def _span() -> list[Column]:
-    return [F.min(START).alias("first_start"), F.max(START).alias("last_start")]
+    return named(first_start=f"min({START})", last_start=f"max({START})")
 
 
 def raw_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def fact_incremental_merge(
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
     _publish(warehouse.mart, SourceFact.of(previous, scenes))
     warehouse.log.adopt(read_table(spark, data_dir, "etl_runs"))
-    transform(warehouse, current, scenes, _fact_only(Mode.MERGE))
+    transform(warehouse, FactInputs(current, scenes), _fact_only(Mode.MERGE))
     return _live_rows(warehouse.mart)
 
 
@@ -117,7 +118,7 @@ def fact_window_replace(spark: SparkSession, data_dir: str, target: str | None =
     """Replace the fact by just the starts from the logged watermark on, and count them by day."""
     mart = store_at(spark, target)
     mark = runs.next_watermark(read_table(spark, data_dir, "etl_runs"))
-    _publish(mart, source_fact(spark, data_dir).starting(since=mark).narrowed())
+    _publish(mart, SourceFact.of(*tables(spark, data_dir, CATALOGUE, "scene"), since=mark))
     mart.retire(keep=1)
     days = _live_rows(mart).groupBy(day_of(START).alias("start_day"))
     audit_rows = F.count_if(F.col("product_name").isNull()).alias("audit_rows")
@@ -131,7 +132,7 @@ def fact_modified_merge(spark: SparkSession, data_dir: str, target: str | None =
     scenes_then = scenes.where(F.col("parsed_at") < timestamp(fact_table.modified_mark(previous)))
     for dump in ((previous, scenes_then), (current, scenes)):
         with mart.publish() as draft:
-            fact_table.merge_modified(draft, *dump)
+            fact_table.merge_modified(draft, SourceFact.of(*dump), *dump)
     return _live_rows(mart)
 
 
@@ -171,7 +172,7 @@ def fact_year_layout(
         "rows_since": fact.starting(since),
         "lookup_rows": fact.where("observation_id", lambda column: column == observation),
     }
-    years = mart.read(FACT_TABLE).groupBy(START_YEAR).agg(F.count("*").alias("fact_rows"), *_span())
+    years = fact.table.groupBy(START_YEAR).agg(F.count("*").alias("fact_rows"), *_span())
     for name, found in searches.items():
         counts = found.table.groupBy(START_YEAR).agg(F.count("*").alias(name))
         years = years.join(counts, START_YEAR, "left")
@@ -182,8 +183,8 @@ def fact_archive(
     spark: SparkSession, data_dir: str, before_year: int = 2025, target: str | None = None
 ) -> DataFrame:
     """Publish the fact, move its old years to an archive, and count each tier by year."""
-    folder = inputs.folder_at(spark, target)
-    mart, cold = Store(spark, f"{folder}/mart"), Store(spark, f"{folder}/archive")
+    warehouse = inputs.warehouse_at(spark, target)
+    mart, cold = warehouse.mart, warehouse.archive
     _publish(mart, source_fact(spark, data_dir))
     archive.archive_years(mart, cold, before_year)
     return archive.whole_history(mart, cold).groupBy("tier", START_YEAR).agg(*_size(), *_span())

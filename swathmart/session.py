@@ -1,6 +1,7 @@
-"""Spark session for the command line. The library itself accepts any session."""
+"""Spark sessions and their settings. The library accepts any session and leaves it as it was."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,13 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Splitting a hot join key is worth an extra shuffle when one observation dwarfs the others.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state has no time bound here, so it has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,3 +19,16 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with the recommended settings and any overrides."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("swathmart").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the block, except those that the session has chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,18 +1,10 @@
 """Small metadata files and folder listings, on any file system that Spark can reach."""
 
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing; `modified` is in seconds since the epoch."""
-
-    name: str
-    modified: float
-
-
 class Files:
     """The Hadoop file system that holds `location`."""
 
@@ -24,15 +16,12 @@ class Files:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """The folder's entries by name, without hidden ones; none if there is no such folder."""
+    def names(self, folder: str) -> list[str]:
+        """The folder's entries in order, without hidden ones; none if there is no such folder."""
         if not self.exists(folder):
             return []
-        found = (
-            Entry(status.getPath().getName(), status.getModificationTime() / 1000)
-            for status in self._fs.listStatus(self._path(folder))
-        )
-        return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

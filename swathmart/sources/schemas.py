@@ -1,10 +1,10 @@
-"""Declared schemas of the fact, and of the source tables that it and the streams are built from."""
+"""Declared schemas of the source tables that the fact and the streams are built from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.geo import DEGREES
-from swathmart.model import FACT_COLUMNS, PRODUCTS, START, product_column
+from swathmart.functions.geo import CORNER_COLUMNS, DEGREES
+from swathmart.model import PRODUCTS, product_column
 
 Schema = dict[str, str]
 
@@ -105,13 +105,19 @@ SQL_REQUEST: Schema = {
     "raw_sql": "string",
 }
 
-FACT: Schema = dict.fromkeys(FACT_COLUMNS, "string") | {
-    START: "timestamp_ntz",
-    "dump_orbit": "int",
-    "track": "int",
-    "frame": "int",
-    "cycle_no": "int",
-}
+
+def subset(schema: Schema, *names: str) -> Schema:
+    """The named columns of a schema."""
+    return {name: schema[name] for name in names}
+
+
+# The scene columns that the fact is built from.
+SCENE_IN_FACT = subset(
+    SCENE,
+    *("id", "observation_id", "track", "frame", "cycle_number"),
+    *("master_wid", "scene_no", "crid_id", *CORNER_COLUMNS),
+    *(product_column(p, field) for p in PRODUCTS for field in ("workorder_id", "gen_status")),
+)
 
 
 def ddl(schema: Schema) -> str:

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="swathmart-"))
     return context.getCheckpointDir()
@@ -37,8 +37,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
-    This cuts the lineage and tells Spark the true size: a join broadcasts the table if it is
-    under the broadcast threshold, and otherwise shuffles it in a form whose skew can be split.
+    This cuts the lineage, and later joins are planned from the table's true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"

@@ -1,25 +1,33 @@
 """Parquet tables that are published together, in one step.
 
-A store is a folder. Data is written once, to `data/<draft>/<table>`, and never changed there.
-`versions/<number>.json` lists the folders that make up each table, and the highest number is
-live. Creating that one file publishes a version, so readers see all of it or none of it, and a
+A store is a folder. Data is written once, to a new folder below `data/<table>`, and never changed
+there. `versions/<number>.json` lists the folders that make up each table, and the highest number
+is live. Creating that one file publishes a version, so readers see all of it or none of it, and a
 failure at any earlier point leaves the previous version live. Versions share the folders that
 did not change.
 """
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from swathmart.session import default_settings
 from swathmart.sources.files import Files
 
+# A write's folder is named like a partition, so that Spark reads all writes of a table in one scan.
+_WRITE_COLUMN = "store_write"
+_WRITE_FOLDER = re.compile(rf"data/[^/]+/{_WRITE_COLUMN}=(?P<version>[0-9]+)-[0-9a-f]+")
+
+# With a file open for each split that it meets, a task needn't sort its rows to write them.
+_SPLIT_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 log = logging.getLogger(__name__)
 
 
@@ -28,10 +36,10 @@ class PublishConflict(RuntimeError):
 
 
 class Table(NamedTuple):
-    """Where a table's rows lie. A table split by a column lists one folder per value."""
+    """Where a table's rows lie. A table that is split by columns lists the folder of each split."""
 
     schema: str
-    split_by: str | None
+    split_by: list[str]
     folders: list[str]
 
 
@@ -56,31 +64,24 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The table as of this version."""
-        if name not in self:
-            raise LookupError(f"no table {name!r} is published in {self.root}")
-        return self._read(self.tables[name])
+        return self._read(name, self._table(name))
 
     def split_values(self, name: str) -> set[str]:
-        """The values of the table's split column that have rows, as text."""
-        return {_split_value(folder) for folder in self.tables[name].folders}
+        """The values of the table's innermost split column that have rows, as text."""
+        return {_split_value(folder) for folder in self._table(name).folders}
 
-    def folders(self) -> set[str]:
-        """Every data folder that this version needs, relative to the store."""
-        return {folder for table in self.tables.values() for folder in table.folders}
+    def _table(self, name: str) -> Table:
+        if name not in self:
+            raise LookupError(f"no table {name!r} is published in {self.root}")
+        return self.tables[name]
 
-    def _read(self, table: Table) -> DataFrame:
+    def _read(self, name: str, table: Table) -> DataFrame:
         schema = StructType.fromJson(json.loads(table.schema))
         paths = [f"{self.root}/{folder}" for folder in table.folders]
         if not (table.split_by and paths):
             return self.spark.read.schema(schema).parquet(*paths)
-        by_write: dict[str, list[str]] = {}
-        for path in paths:
-            by_write.setdefault(path.rpartition("/")[0], []).append(path)
-        parts = (
-            self.spark.read.schema(schema).option("basePath", base).parquet(*splits)
-            for base, splits in by_write.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
+        reader = self.spark.read.option("basePath", f"{self.root}/data/{name}")
+        return reader.schema(schema.add(_WRITE_COLUMN, "string")).parquet(*paths).drop(_WRITE_COLUMN)
 
 
 class Draft(Version):
@@ -89,36 +90,30 @@ class Draft(Version):
     def __init__(self, base: Version):
         super().__init__(base.spark, base.root, base.number + 1, {**base.tables}, {**base.notes})
         self.base = base
-        self.folder = f"data/{self.number}-{uuid4().hex[:12]}"
+        self.written: list[str] = []
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        split_by: str | None = None,
-        options: Mapping[str, str] | None = None,
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, schema included. Returns them as stored."""
-        self.tables[name] = self._write(name, rows, split_by, options)
+        self.tables[name] = self._write(name, rows, split_by, {})
         return self.read(name)
 
     def append(
         self,
         name: str,
         rows: DataFrame,
-        split_by: str | None = None,
+        split_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add `rows` to the table, creating it if need be. Returns only them, as stored."""
-        added = self._write(name, rows, split_by, options)
+        added = self._write(name, rows, split_by, options or {})
         earlier = self.tables[name].folders if name in self else []
         self.tables[name] = added._replace(folders=earlier + added.folders)
-        return self._read(added)
+        return self._read(name, added)
 
     def drop_splits(self, name: str, values: Iterable[object]) -> None:
-        """Leave the given values of the split column out of the table. No data is touched."""
+        """Leave the given `split_values` out of the table. No data is touched."""
         dropped = {str(value) for value in values}
-        table = self.tables[name]
+        table = self._table(name)
         kept = [folder for folder in table.folders if _split_value(folder) not in dropped]
         self.tables[name] = table._replace(folders=kept)
 
@@ -127,15 +122,26 @@ class Draft(Version):
         self.tables.pop(name, None)
 
     def _write(
-        self, name: str, rows: DataFrame, split_by: str | None, options: Mapping[str, str] | None
+        self, name: str, rows: DataFrame, split_by: Sequence[str], options: Mapping[str, str]
     ) -> Table:
-        folder = f"{self.folder}/{name}-{uuid4().hex[:6]}"
-        path = f"{self.root}/{folder}"
-        rows.write.options(**(options or {})).parquet(path, partitionBy=split_by)
+        if not re.fullmatch(r"\w[\w $.-]*", name):
+            raise ValueError(f"{name!r} can't be the name of a stored table")
+        folder = f"data/{name}/{_WRITE_COLUMN}={self.number}-{uuid4().hex}"
+        self.written.append(folder)
+        with default_settings(rows.sparkSession, _SPLIT_WRITE_SETTINGS if split_by else {}):
+            rows.write.options(**options).partitionBy(*split_by).parquet(f"{self.root}/{folder}")
         folders = [folder]
-        if split_by:
-            folders = [f"{folder}/{entry.name}" for entry in Files(self.spark, path).entries(path)]
-        return Table(rows.schema.json(), split_by, folders)
+        for _ in split_by:
+            folders = self._subfolders(folders)
+        return Table(rows.schema.json(), list(split_by), folders)
+
+    def _subfolders(self, folders: list[str]) -> list[str]:
+        files = Files(self.spark, self.root)
+        return [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in files.names(f"{self.root}/{folder}")
+        ]
 
 
 class Store:
@@ -146,18 +152,20 @@ class Store:
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._newest_seen = 0
-        self._own_drafts: set[str] = set()
+        self._own_writes: set[str] = set()
 
     def live(self) -> Version:
         """The newest version. Version 0, without tables, is live until the first publish."""
-        step = 1
+        # Numbers have no gaps, so probing in growing steps finds the last without listing them all.
+        newest, step = self._newest_seen, 1
         while step:
-            if self._files.exists(self._manifest(self._newest_seen + step)):
-                self._newest_seen += step
+            if self._files.exists(self._manifest(newest + step)):
+                newest += step
                 step *= 2
             else:
                 step //= 2
-        return self.version(self._newest_seen)
+        self._newest_seen = newest
+        return self.version(newest)
 
     def version(self, number: int) -> Version:
         """A version by number. Its tables can be read until their folders are retired."""
@@ -178,15 +186,15 @@ class Store:
         try:
             yield draft
         except BaseException:
-            self._files.remove(f"{self.root}/{draft.folder}")
+            self._remove(draft.written)
             raise
         if (draft.tables, draft.notes) != (draft.base.tables, draft.base.notes):
             self._commit(draft)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Publish one table in place of any earlier copy, and return it as stored."""
         with self.publish() as draft:
-            return draft.replace(name, rows)
+            return draft.replace(name, rows, split_by)
 
     def retire(self, keep: int = 2) -> list[str]:
         """Give up the data that none of the newest `keep` versions needs.
@@ -198,31 +206,52 @@ class Store:
         if keep < 1:
             raise ValueError("the live version must be kept")
         newest = self.live().number
-        kept = (self.version(number) for number in range(max(newest - keep, 0) + 1, newest + 1))
-        needed = {folder.split("/")[1] for version in kept for folder in version.folders()}
+        needed = {
+            folder
+            for number in range(max(newest - keep, 0) + 1, newest + 1)
+            for table in self.version(number).tables.values()
+            for folder in table.folders
+        }
         left = []
-        for name, _ in self._files.entries(f"{self.root}/data"):
-            number = name.partition("-")[0]
-            if name in needed or not number.isdigit() or int(number) > newest:
-                continue
-            folder = f"data/{name}"
-            if folder in self._own_drafts:
-                self._files.remove(f"{self.root}/{folder}")
-                self._own_drafts.remove(folder)
+        for write in self._writes_up_to(newest):
+            unneeded = self._unneeded(write, needed)
+            if write in self._own_writes:
+                self._remove(unneeded)
             else:
-                left.append(f"{self.root}/{folder}")
+                left += [f"{self.root}/{folder}" for folder in unneeded]
         return left
 
+    def _writes_up_to(self, version: int) -> Iterator[str]:
+        """The folders of all writes, except those of a draft that may still be published."""
+        for table in self._files.names(f"{self.root}/data"):
+            for name in self._files.names(f"{self.root}/data/{table}"):
+                write = _WRITE_FOLDER.fullmatch(f"data/{table}/{name}")
+                if write and int(write["version"]) <= version:
+                    yield write[0]
+
+    def _unneeded(self, folder: str, needed: set[str]) -> list[str]:
+        """The largest folders at or below `folder` that hold nothing of `needed`."""
+        if folder in needed:
+            return []
+        if not any(other.startswith(f"{folder}/") for other in needed):
+            return [folder]
+        splits = self._files.names(f"{self.root}/{folder}")
+        return [found for name in splits for found in self._unneeded(f"{folder}/{name}", needed)]
+
     def _commit(self, draft: Draft) -> None:
         tables = {name: table._asdict() for name, table in draft.tables.items()}
         manifest = json.dumps({"tables": tables, "notes": draft.notes}, indent=1)
         try:
             self._files.create_text(self._manifest(draft.number), manifest)
         except FileExistsError:
-            self._files.remove(f"{self.root}/{draft.folder}")
+            self._remove(draft.written)
             raise PublishConflict(f"{self.root} already has a version {draft.number}") from None
-        self._own_drafts.add(draft.folder)
+        self._own_writes.update(draft.written)
         log.info("published version %d of %s", draft.number, self.root)
 
+    def _remove(self, own_folders: Iterable[str]) -> None:
+        for folder in own_folders:
+            self._files.remove(f"{self.root}/{folder}")
+
     def _manifest(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"

@@ -37,8 +37,8 @@ class FolderSource:
     paths: Mapping[str, str] = field(default_factory=dict)
 
     def table_names(self, spark: SparkSession) -> list[str]:
-        entries = Files(spark, self.folder).entries(self.folder)
-        found = {name.removesuffix(_SUFFIX) for name, _ in entries if name.endswith(_SUFFIX)}
+        entries = Files(spark, self.folder).names(self.folder)
+        found = {name.removesuffix(_SUFFIX) for name in entries if name.endswith(_SUFFIX)}
         found |= self.paths.keys()
         wanted = found if self.only is None else {*self.only, *self.paths}
         if missing := wanted - found:

@@ -11,6 +11,8 @@ from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
 
+FEED = schemas.OBSERVATION
+
 _DUMP_FOLDER = "/dump=([0-9]+)-([^/]+)/"
 
 
@@ -27,11 +29,11 @@ _CATALOGUE = KeyedTable("catalogue", _newest_rows)
 def start(
     spark: SparkSession, inbox: str, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Upsert the catalogue rows in `inbox`. Nothing is deleted, and order of arrival is irrelevant."""
+    """Upsert the catalogue rows in `inbox`, in whatever order they come. Nothing is deleted."""
     path = F.col("_metadata.file_path")
     misplaced = F.raise_error(F.concat(F.lit("not below a dump folder: "), path))
     dump_no = F.when(path.rlike(_DUMP_FOLDER), F.regexp_extract(path, _DUMP_FOLDER, 1))
-    rows = pace.read(spark, inbox, schemas.OBSERVATION).withColumns(
+    rows = pace.read(spark, inbox, FEED).withColumns(
         {
             "dump_no": dump_no.otherwise(misplaced).cast("long"),
             "from_dump": F.regexp_extract(path, _DUMP_FOLDER, 2),

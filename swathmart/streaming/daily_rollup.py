@@ -1,18 +1,19 @@
 """Daily fact counts per radar configuration, kept current as observation files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swathmart.functions.times import day_of
+from swathmart.functions.expressions import named
 from swathmart.model import START
-from swathmart.operators.fact import catalogue_side, scene_side
+from swathmart.operators.fact import catalogue_side, rows_per_observation, scene_side
 from swathmart.sources import schemas
 from swathmart.sources.scratch import materialize
-from swathmart.sources.store import Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, UpsertTable, publish_batches
+from swathmart.sources.store import Draft, Store
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
 
-_ROLLUP = UpsertTable("daily_rollup", ["start_day", "rc_id"], max_parts=1)
+FEED = schemas.OBSERVATION
+
+_TABLE = "daily_rollup"
 
 
 def start(
@@ -21,22 +22,22 @@ def start(
     """Count the catalogue rows in `inbox`, and the fact rows that they make with `scenes`.
 
     Scenes are counted once, when the job starts. The state is one row per day and configuration,
-    so it needs no watermark, and a row counts however late it comes.
+    so it needs no watermark, a row counts however late it comes, and each batch stores all of it.
     """
-    per_observation = scene_side(scenes).groupBy("observation_id")
-    weights = materialize(per_observation.agg(F.sum("fact_rows").alias("rows")), "scene-counts")
+    weights = materialize(rows_per_observation(scene_side(scenes)), "scene-counts")
     daily = (
-        catalogue_side(pace.read(spark, inbox, schemas.OBSERVATION))
+        catalogue_side(pace.read(spark, inbox, FEED))
         .join(weights, "observation_id", "left")
-        .groupBy(day_of(START).alias("start_day"), F.col("ssar_config_id").alias("rc_id"))
-        .agg(
-            F.count("*").alias("observation_rows"),
-            F.sum(F.coalesce("rows", F.lit(1))).alias("fact_rows"),
-        )
+        .groupBy(*named(start_day=f"date({START})", rc_id="ssar_config_id"))
+        .agg(*named(observation_rows="count(*)", fact_rows="sum(nvl(fact_rows, 1))"))
     )
-    return publish_batches(daily, target, _ROLLUP.update, pace, "update")
+
+    def store(draft: Draft, rollup: DataFrame) -> None:
+        draft.replace(_TABLE, rollup)
+
+    return publish_batches(daily, target, store, pace, "complete")
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
     """The rollup as of the last batch."""
-    return _ROLLUP.read(Store(spark, target).live())
+    return Store(spark, target).read(_TABLE)

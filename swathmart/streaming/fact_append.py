@@ -1,13 +1,16 @@
 """Fact rows appended as scene headers arrive, exactly once across restarts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swathmart.model import START, START_YEAR
-from swathmart.operators.fact import catalogue_side, scene_side, unpivot_products
+from swathmart.model import FACT_COLUMNS, FACT_TABLE
+from swathmart.operators.fact import SourceFact
+from swathmart.plans import fact_table
 from swathmart.sources import schemas
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from swathmart.sources.store import Draft, Store
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+
+FEED = schemas.SCENE_IN_FACT
 
 
 def start(
@@ -19,16 +22,17 @@ def start(
 ) -> StreamingQuery:
     """Append the fact rows, with `scene_id`, of each scene in `inbox` whose observation is known.
 
-    The job has no state. Spark's file sink records which files each batch wrote, so readers never
-    see those of a batch that broke off.
+    Each batch is joined and laid out as a full load would do it, so `fact_table.stored_fact` can
+    serve the dashboard from the target.
     """
-    scenes = scene_side(pace.read(spark, inbox, schemas.SCENE), F.col("id").alias("scene_id"))
-    rows = unpivot_products(scenes.join(catalogue_side(observations), "observation_id"), "scene_id")
-    writer = pace.writer(rows.withColumn(START_YEAR, F.year(START)), target)
-    return writer.format("parquet").partitionBy(START_YEAR).start(f"{target}/fact")
+
+    def append(draft: Draft, scenes: DataFrame) -> None:
+        fact = SourceFact.of(observations, scenes).without_sceneless()
+        fact_table.append_rows(draft, fact.clustered_rows("scene_id"))
+
+    return publish_batches(pace.read(spark, inbox, FEED), target, append, pace)
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
     """The rows appended so far."""
-    schema = schemas.ddl({"scene_id": "bigint", **schemas.FACT, START_YEAR: "int"})
-    return spark.read.schema(schema).parquet(f"{target}/fact").drop(START_YEAR)
+    return Store(spark, target).read(FACT_TABLE).select("scene_id", *FACT_COLUMNS)

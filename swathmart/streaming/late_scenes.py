@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathmart.functions.expressions import named
 from swathmart.functions.times import timestamp
 from swathmart.model import OVERLAP
-from swathmart.plans.parallel import for_each
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
 
-ON_TIME_TABLE = "on_time"
-SET_ASIDE_TABLE = "set_aside"
+FEED = schemas.SCENE
 
+_SCENES_TABLE = "scenes"
 _LEDGER_TABLE = "ledger"
 _LATEST_START = "latest_start"
-_KINDS = ("on_time", "late", "undated")
+_COUNTS = {
+    f"{kind}_rows": f"count_if(timeliness = '{kind}')" for kind in ("on_time", "late", "undated")
+}
 
 
 def start(
@@ -32,42 +34,45 @@ def start(
     lateness: timedelta = OVERLAP,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Sort the scenes in `inbox` into on-time ones, and late or undated ones.
+    """Sort the scenes in `inbox` into a folder each for on-time, late and undated ones.
 
-    A scene is late if it starts more than `lateness` before the latest start of all earlier batches.
+    A scene is late if it starts more than `lateness` before the latest start of earlier batches.
     """
 
     def sort_out(draft: Draft, scenes: DataFrame) -> None:
         noted = draft.notes.get(_LATEST_START)
         latest = noted and datetime.fromisoformat(noted)
         watermark = timestamp(latest and latest - lateness)
-        start_time, kind = F.col("scene_start_time"), F.col("timeliness")
-        judged = scenes.withColumn(
-            "timeliness",
-            F.when(start_time.isNull(), "undated")
-            .when(start_time < watermark, "late")
-            .otherwise("on_time"),
+        timeliness = (
+            F.when(F.isnull("scene_start_time"), "undated")
+            .when(F.col("scene_start_time") < watermark, "late")
+            .otherwise("on_time")
         )
-        arrival = F.min("parsed_at")
-        tables = {
-            ON_TIME_TABLE: judged.where(kind == "on_time").drop("timeliness"),
-            SET_ASIDE_TABLE: judged.where(kind != "on_time"),
-            _LEDGER_TABLE: judged.agg(
-                F.format_string("%04d-Q%d", F.year(arrival), F.quarter(arrival)).alias("batch"),
-                watermark.alias("watermark"),
-                *(F.count_if(kind == name).alias(f"{name}_rows") for name in _KINDS),
-                F.count("*").alias("rows"),
-                F.greatest(F.max(start_time), timestamp(latest)).alias(_LATEST_START),
-            ),
-        }
-        added = for_each(spark, tables, lambda name: draft.append(name, tables[name]))
-        if latest := added[_LEDGER_TABLE].first()[_LATEST_START]:
+        judged = scenes.withColumn("timeliness", timeliness)
+        entry = draft.append(_SCENES_TABLE, judged, split_by=["timeliness"]).agg(
+            watermark.alias("watermark"),
+            F.greatest(F.max("scene_start_time"), timestamp(latest)).alias(_LATEST_START),
+            *named(first_arrival="min(parsed_at)", scenes="count(*)", **_COUNTS),
+        )
+        if latest := draft.append(_LEDGER_TABLE, entry).first()[_LATEST_START]:
             draft.notes[_LATEST_START] = latest.isoformat()
 
-    return publish_batches(pace.read(spark, inbox, schemas.SCENE), target, sort_out, pace)
+    return publish_batches(pace.read(spark, inbox, FEED), target, sort_out, pace)
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
     """One row per batch with scenes: the quarter it arrived in, its watermark and its counts."""
-    ledger = Store(spark, target).read(_LEDGER_TABLE)
-    return ledger.where(F.col("rows") > 0).drop("rows", _LATEST_START)
+    ledger = Store(spark, target).read(_LEDGER_TABLE).where("scenes > 0")
+    quarter = "format_string('%04d-Q%d', year(first_arrival), quarter(first_arrival))"
+    return ledger.select(*named(batch=quarter), "watermark", *_COUNTS)
+
+
+def read_on_time(spark: SparkSession, target: str) -> DataFrame:
+    """The scenes that came on time."""
+    scenes = Store(spark, target).read(_SCENES_TABLE)
+    return scenes.where("timeliness = 'on_time'").drop("timeliness")
+
+
+def read_set_aside(spark: SparkSession, target: str) -> DataFrame:
+    """The other scenes; `timeliness` is `late` or `undated`."""
+    return Store(spark, target).read(_SCENES_TABLE).where("timeliness != 'on_time'")

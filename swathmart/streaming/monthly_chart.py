@@ -10,22 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathmart.functions.expressions import named
 from swathmart.functions.outcomes import outcome_mask, succeeded
-from swathmart.functions.times import month_label
-from swathmart.model import START
 from swathmart.operators.fact import SCENELESS_TOTALS, catalogue_side, scene_side
-from swathmart.operators.summaries import outcome_counts
+from swathmart.operators.joins import lookup_join
+from swathmart.operators.summaries import outcome_charts
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
 
+FEED = schemas.SCENE_IN_FACT
+
 _UNIT = ["observation_id", "track", "frame"]
 _UNITS_TABLE = "units"
 
 
 def _add_up(charts: DataFrame) -> DataFrame:
     counts = charts.drop("label").columns
-    return charts.groupBy("label").agg(*(F.sum(name).alias(name) for name in counts))
+    return charts.groupBy("label").agg(*named(**{name: f"sum({name})" for name in counts}))
 
 
 _CHART = KeyedTable("monthly_chart", _add_up, max_parts=1)
@@ -39,24 +41,24 @@ def start(
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Chart `observations` with the scenes in `inbox`. The catalogue must stay the same."""
-    catalogue = catalogue_side(observations).withColumn("label", month_label(START))
+    catalogue = catalogue_side(observations)
     with Store(spark, target).publish() as first:
         if _CHART.name not in first:
             sceneless = {name: F.lit(count) for name, count in SCENELESS_TOTALS.items()}
-            _CHART.update(first, outcome_counts(catalogue.withColumns(sceneless), ["label"]))
+            _CHART.update(first, _chart(catalogue.withColumns(sceneless)))
 
     def revise(draft: Draft, scenes: DataFrame) -> None:
-        units = scenes.groupBy(*_UNIT).agg(
-            F.sum("fact_rows").alias("fact_rows"), F.bit_or("outcome").alias("outcome")
-        )
-        arrived = draft.append(_UNITS_TABLE, units)
-        known = draft.base.read(_UNITS_TABLE) if _UNITS_TABLE in draft.base else arrived.limit(0)
-        changes = catalogue.join(_total_changes(known, arrived), "observation_id")
-        _CHART.update(draft, outcome_counts(changes, ["label"]))
+        units = scene_side(scenes).groupBy(*_UNIT)
+        units = units.agg(*named(fact_rows="sum(fact_rows)"), F.bit_or(outcome_mask()).alias("mask"))
+        touched = draft.append(_UNITS_TABLE, units)
+        if _UNITS_TABLE in draft.base:
+            ids = touched.select("observation_id").distinct()
+            known = draft.base.read(_UNITS_TABLE).drop("fact_rows")
+            known = lookup_join(known, ids, "observation_id", "left_semi", spread_by=_UNIT)
+            touched = touched.unionByName(known, allowMissingColumns=True)
+        _CHART.update(draft, _chart(catalogue.join(_total_changes(touched), "observation_id")))
 
-    stream = scene_side(pace.read(spark, inbox, schemas.SCENE))
-    narrow = stream.select(*_UNIT, "fact_rows", outcome_mask().alias("outcome"))
-    return publish_batches(narrow, target, revise, pace)
+    return publish_batches(pace.read(spark, inbox, FEED), target, revise, pace)
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
@@ -64,26 +66,31 @@ def read(spark: SparkSession, target: str) -> DataFrame:
     return _CHART.read(Store(spark, target).live())
 
 
-def _total_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per observation with arrivals: by how much each of its `Fact.unit_totals` changes."""
-    revised = known.join(arrived.select("observation_id"), "observation_id", "left_semi")
-    units = (
-        revised.select(*_UNIT, "outcome", F.col("outcome").alias("before"))
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*_UNIT)
-        .agg(
-            F.sum("fact_rows").alias("fact_rows"),
-            F.bit_or("before").alias("before"),
-            F.bit_or("outcome").alias("after"),
+def _chart(totals: DataFrame) -> DataFrame:
+    return outcome_charts(totals, ["monthly"]).drop("period_type")
+
+
+def _total_changes(touched: DataFrame) -> DataFrame:
+    """By how much each of an observation's `Fact.unit_totals` changes.
+
+    `touched` has the units that just arrived, and without `fact_rows` those known before.
+    """
+    units = touched.groupBy(*_UNIT).agg(
+        *named(
+            fact_rows="sum(fact_rows)",
+            before="bit_or(IF(fact_rows IS NULL, mask, NULL))",
+            after="bit_or(mask)",
         )
     )
 
     def successes(mask: str) -> Column:
         return F.count_if(succeeded(F.col(mask)))
 
-    lost_audit_row = (F.count("before") == 0).cast("long")
+    lost_audit_row = "int(count(before) = 0)"
     return units.groupBy("observation_id").agg(
-        (F.sum("fact_rows") - lost_audit_row).alias("fact_rows"),
-        (F.count_if(F.isnull("before")) - lost_audit_row).alias("units"),
+        *named(
+            fact_rows=f"sum(fact_rows) - {lost_audit_row}",
+            units=f"count_if(before IS NULL) - {lost_audit_row}",
+        ),
         (successes("after") - successes("before")).alias("succeeded_units"),
     )

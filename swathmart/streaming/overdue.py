@@ -2,8 +2,8 @@
 
 Either feed may be arbitrarily late, so nothing can be dropped from a stream-to-stream join's state,
 and that state would hold all scenes of a huge observation in one task. The job instead keeps both
-feeds as narrow tables and joins each batch with the other side's history, where Spark can split a
-hot key. Every pair is met exactly once, so the counts simply add up.
+feeds as narrow tables and joins each batch with the other side's history, where a hot key can be
+salted. Every pair is met exactly once, so the counts simply add up.
 """
 
 from datetime import timedelta
@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathmart.functions.expressions import named
 from swathmart.functions.text import observation_id
-from swathmart.functions.times import interval
+from swathmart.functions.times import interval, timestamp
 from swathmart.model import START
+from swathmart.operators.joins import lookup_join
 from swathmart.plans.parallel import for_each
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
 
-DEADLINE = timedelta(hours=48)
+OBSERVATION_FEED = schemas.subset(schemas.OBSERVATION, "id", "refobs_id", START)
+SCENE_FEED = schemas.subset(schemas.SCENE, "id", "observation_id", "parsed_at")
 
-_OBSERVATION = ["id", "refobs_id", START]
+DEADLINE = timedelta(hours=48)
 
 
 def _add_up(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_OBSERVATION).agg(
-        F.zeroifnull(F.sum("scenes")).alias("scenes"), F.min("parsed_at").alias("parsed_at")
-    )
+    totals = named(scenes="zeroifnull(sum(scenes))", parsed_at="min(parsed_at)")
+    return matches.groupBy(*OBSERVATION_FEED).agg(*totals)
 
 
 _RESULTS = KeyedTable("results", _add_up)
@@ -45,31 +47,29 @@ def start(
     """Count, for each dated observation, the scenes parsed from its start to `deadline` later."""
 
     def in_time(observations: DataFrame, arrivals: DataFrame) -> DataFrame:
-        due = F.col(START) + interval(deadline)
-        pairs = observations.join(arrivals, "observation_id")
-        return pairs.where(F.col("parsed_at").between(F.col(START), due))
+        pairs = lookup_join(arrivals, observations, "observation_id", spread_by=["scene_id"])
+        is_in_time = F.col("parsed_at").between(F.col(START), F.col(START) + interval(deadline))
+        return pairs.where(is_in_time).withColumn("scenes", F.lit(1))
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        is_observation = F.col(START).isNotNull()
-        arrivals = batch.where(~is_observation).groupBy("observation_id", "parsed_at")
         feeds = {
-            "observations": batch.where(is_observation).drop("parsed_at"),
-            "arrivals": arrivals.agg(F.count("*").alias("scenes")),
+            "observations": batch.where(F.isnotnull(START)).select(*dated.columns),
+            "arrivals": batch.where(F.isnotnull("parsed_at")).select(*arrivals.columns),
         }
         new = for_each(spark, feeds, lambda name: draft.append(name, feeds[name]))
         found = in_time(new["observations"], draft.read("arrivals"))
         if "observations" in draft.base:
-            found = found.unionByName(in_time(draft.base.read("observations"), new["arrivals"]))
+            earliest = new["arrivals"].agg(F.min("parsed_at") - interval(deadline)).first()[0]
+            waiting = draft.base.read("observations").where(F.col(START) >= timestamp(earliest))
+            found = found.unionByName(in_time(waiting, new["arrivals"]))
         decided = found.unionByName(new["observations"], allowMissingColumns=True)
         _RESULTS.update(draft, _add_up(decided))
 
-    dated = (
-        pace.read(spark, observation_inbox, schemas.OBSERVATION)
-        .where(F.col(START).isNotNull())
-        .select(*_OBSERVATION, observation_id().alias("observation_id"))
-    )
-    scenes = pace.read(spark, scene_inbox, schemas.SCENE).select("observation_id", "parsed_at")
-    return publish_batches(dated.unionByName(scenes, allowMissingColumns=True), target, match, pace)
+    observations = pace.read(spark, observation_inbox, OBSERVATION_FEED)
+    dated = observations.where(F.isnotnull(START)).select("*", observation_id())
+    arrivals = pace.read(spark, scene_inbox, SCENE_FEED).withColumnRenamed("id", "scene_id")
+    both = dated.unionByName(arrivals, allowMissingColumns=True)
+    return publish_batches(both, target, match, pace)
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
@@ -77,7 +77,5 @@ def read(spark: SparkSession, target: str) -> DataFrame:
     return _RESULTS.read(Store(spark, target).live()).select(
         "refobs_id",
         START,
-        F.col("scenes").alias("scenes_in_time"),
-        F.col("parsed_at").alias("first_parsed_at"),
-        (F.col("scenes") == 0).alias("overdue"),
+        *named(scenes_in_time="scenes", first_parsed_at="parsed_at", overdue="scenes = 0"),
     )

@@ -1,7 +1,8 @@
 """What all streaming jobs share: the inbox they read, and the exactly-once publishing of batches.
 
 A job keeps its checkpoint and its tables under one target folder. Each batch becomes one version
-of the store there, so readers see only whole batches.
+of the store there, so readers see only whole batches. A job's `FEED` declares the columns that it
+reads from the files in its inbox.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swathmart.session import default_settings
 from swathmart.sources.schemas import Schema, ddl
 from swathmart.sources.store import Draft, Store, Version
 
 # How many of a stream's versions stay readable, for queries that began some batches ago.
 KEPT_VERSIONS = 32
 
+# No feed bounds how late a row may come, so state has to be able to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _BATCH_ID = "batch_id"
 _WRITTEN_IN = "written_in"
 
@@ -38,12 +48,11 @@ class Pace:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(inbox)
 
-    def writer(self, stream: DataFrame, target: str) -> DataStreamWriter:
-        """A writer with this pace that resumes from the checkpoint under `target`."""
-        writer = stream.writeStream.option("checkpointLocation", f"{target}/checkpoint")
-        if self.every:
-            return writer.trigger(processingTime=self.every)
-        return writer.trigger(availableNow=True)
+    def start(self, spark: SparkSession, writer: DataStreamWriter, target: str) -> StreamingQuery:
+        """Start a query with this pace, resuming from the checkpoint under `target`."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        with default_settings(spark, _STATE_SETTINGS):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoint")
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -66,8 +75,8 @@ def publish_batches(
     def publish(batch: DataFrame, batch_id: int) -> None:
         with store.publish() as draft:
             published = draft.notes.get(_BATCH_ID, -1)
-            if batch_id < published:
-                raise RuntimeError(f"the checkpoint in {target} is older than its tables")
+            if batch_id not in (published, published + 1):
+                raise RuntimeError(f"the checkpoint in {target} doesn't belong to its tables")
             if batch_id == published:
                 # Spark's own state moves on only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -77,7 +86,8 @@ def publish_batches(
         if draft.number % KEPT_VERSIONS == 0:
             store.retire(keep=KEPT_VERSIONS)
 
-    return pace.writer(stream, target).outputMode(output_mode).foreachBatch(publish).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+    return pace.start(stream.sparkSession, writer, target)
 
 
 @dataclass(frozen=True)

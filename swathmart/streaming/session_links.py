@@ -8,7 +8,9 @@ from swathmart.operators.fact import session_links
 from swathmart.sources import schemas
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace
 
-_STORED = schemas.SESSION_LINK | {"observation_id": "string", "route": "string"}
+FEED = schemas.SESSION_LINK
+
+_STORED = FEED | {"observation_id": "string", "route": "string"}
 
 
 def start(
@@ -16,16 +18,17 @@ def start(
 ) -> StreamingQuery:
     """Append each new link in `inbox` once, and put rows that lack an id in a side folder.
 
-    The feed has no time that could bound a repeat, so every link stays in Spark's state.
+    The feed has no time that could bound a repeat, so every link stays in Spark's state. Spark's
+    file sink records which files each batch wrote, so those of a broken batch are never read.
     """
-    feed = pace.read(spark, inbox, schemas.SESSION_LINK)
-    links = session_links(feed).withColumn("route", F.lit("links"))
+    feed = pace.read(spark, inbox, FEED)
+    links = session_links(feed).distinct().withColumn("route", F.lit("links"))
     incomplete = feed.where(F.col("sess_id").isNull() | F.col("refobs_id").isNull())
     routed = links.unionByName(
         incomplete.withColumn("route", F.lit("rejected")), allowMissingColumns=True
     )
-    writer = pace.writer(routed, target).format("parquet").partitionBy("route")
-    return writer.start(f"{target}/rows")
+    writer = routed.writeStream.format("parquet").partitionBy("route")
+    return pace.start(spark, writer.option("path", f"{target}/rows"), target)
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:
@@ -35,7 +38,7 @@ def read(spark: SparkSession, target: str) -> DataFrame:
 
 def read_rejected(spark: SparkSession, target: str) -> DataFrame:
     """The rows that lacked an id, as they came."""
-    return _route(spark, target, "rejected").select(*schemas.SESSION_LINK)
+    return _route(spark, target, "rejected").select(*FEED)
 
 
 def _route(spark: SparkSession, target: str, route: str) -> DataFrame:

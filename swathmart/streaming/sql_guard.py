@@ -10,6 +10,8 @@ from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
 
+FEED = schemas.SQL_REQUEST
+
 _TEXTS_TABLE = "texts"
 
 
@@ -30,7 +32,7 @@ def start(
     """File each request in `inbox` once, as accepted or refused, and count verdicts by day."""
 
     def record(draft: Draft, batch: DataFrame) -> None:
-        texts = draft.append(_TEXTS_TABLE, batch, split_by="route")
+        texts = draft.append(_TEXTS_TABLE, batch, split_by=["route"])
         counts = texts.select(
             day_of("asked_at").alias("asked_day"),
             "verdict",
@@ -40,7 +42,7 @@ def start(
         )
         _DAILY_COUNTS.update(draft, _add_up(counts))
 
-    requests = pace.read(spark, inbox, schemas.SQL_REQUEST).dropDuplicates(["request_id"])
+    requests = pace.read(spark, inbox, FEED).dropDuplicates(["request_id"])
     route = F.when(F.col("verdict") == sql_rules.ACCEPTED, "accepted").otherwise("refused")
     screened = sql_rules.audit(requests).drop("raw_sql").withColumn("route", route)
     return publish_batches(screened, target, record, pace)

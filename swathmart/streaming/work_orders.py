@@ -10,6 +10,10 @@ from swathmart.sources import schemas
 from swathmart.sources.store import Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, UpsertTable, publish_batches
 
+FEED = schemas.subset(
+    schemas.PRODUCT_RUN, "workorder_id", "revision_number", "status", "start_time", "end_time"
+)
+
 _STATES = UpsertTable("work_orders", ["workorder_id"])
 
 
@@ -21,12 +25,12 @@ def start(
     State and times are minima and maxima, which neither repeats nor order can change. An attempt is
     counted when it is first seen, so no state row grows with an order's history.
     """
-    runs = pace.read(spark, inbox, schemas.PRODUCT_RUN).where(F.col("workorder_id").isNotNull())
+    runs = pace.read(spark, inbox, FEED).where(F.col("workorder_id").isNotNull())
     reports = runs.select(
         "workorder_id",
         progress().alias("progress"),
-        parse_time(F.col("start_time")).alias("started"),
-        parse_time(F.col("end_time")).alias("ended"),
+        parse_time("start_time").alias("started"),
+        parse_time("end_time").alias("ended"),
     )
     new_attempts = runs.select("workorder_id", "revision_number").distinct()
     states = (
