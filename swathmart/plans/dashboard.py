@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.model import CACHE_TABLE, FACT_TABLE, PAGE_SIZE
-from swathmart.operators import footprints, paging, rollups, runs, summaries
+from swathmart.operators import footprints, paging, rollups, summaries
 from swathmart.operators.search import Filters, apply_search
 from swathmart.plans.assistant import Assistant, LanguageModel
 from swathmart.plans.fact_table import stored_fact
@@ -63,10 +63,6 @@ class Dashboard:
         """One of the stored `plans.views.VIEWS`."""
         return self._version.read(name)
 
-    def status(self) -> DataFrame:
-        """The state of the latest load, which may be newer than this version."""
-        return runs.run_status(self._warehouse.log.read())
-
     def sql(self, text: str) -> Answer:
         """Run an untrusted statement over the fact and the cache."""
         return self.gateway.run(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swathmart.functions.times import utc_now
 from swathmart.model import CACHE_TABLE, EARLIEST_START, FACT_TABLE
 from swathmart.operators.fact import SourceFact
-from swathmart.operators.runs import next_watermark
+from swathmart.operators.runs import next_watermark, run_status
 from swathmart.plans import fact_table
 from swathmart.plans.fact_table import FactSize
 from swathmart.plans.lease import exclusive_run
@@ -52,6 +52,10 @@ class Warehouse:
         self.archive = Store(spark, f"{root}/archive")
         self.log = RunLog(spark, f"{root}/run_log")
 
+    def status(self) -> DataFrame:
+        """One row on how the latest load went."""
+        return run_status(self.log.read())
+
     def exclusive(self) -> AbstractContextManager[None]:
         """Keep other loads out for a block. Raises `AlreadyRunning` if one is active."""
         return exclusive_run(self.spark, f"{self.root}/leases")
@@ -131,9 +135,14 @@ def run_backfill(
     warehouse: Warehouse, since: date, before: date, options: LoadOptions | None = None
 ) -> list[int]:
     """Reload one span of starts from the staged tables, and return the rewritten months."""
-    with warehouse.exclusive(), warehouse.mart.publish() as draft:
-        inputs = (options or LoadOptions()).inputs(warehouse.staging.live())
-        return fact_table.reload_span(draft, inputs.fact(), since, before)
+    options = options or LoadOptions()
+    with warehouse.exclusive():
+        fact = options.inputs(warehouse.staging.live()).fact()
+        with warehouse.mart.publish() as draft:
+            months = fact_table.reload_span(draft, fact, since, before)
+        if months:
+            refresh_views(warehouse.mart, options.views)
+    return months
 
 
 def transform(

@@ -80,6 +80,8 @@ class SqlGateway:
     """Runs statements over the tables that `open_tables` opens in the session it is given.
 
     A statement gives at most `max_rows` rows, and is cancelled after `timeout_seconds` if set.
+    A task notices that only when it next reads input, which one inside a huge cross product may not
+    do for long; on a cluster, `spark.task.reaper.killTimeout` takes care of those.
     """
 
     def __init__(

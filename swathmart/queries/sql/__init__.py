@@ -16,3 +16,9 @@ def expand(sql: str) -> str:
 def statement(name: str) -> str:
     """The complete statement in `<name>.sql`."""
     return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def statement_names() -> set[str]:
+    """The names that `statement` takes."""
+    names = (file.name for file in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in names if name.endswith(".sql")}

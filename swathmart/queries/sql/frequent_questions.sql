@@ -1,0 +1,16 @@
+-- The twenty most asked questions, each with the reply that it got most often.
+WITH replies AS (
+    SELECT trim(question) AS question, clean_sql, count(DISTINCT request_id) AS times
+    FROM {{judged_requests}}
+    JOIN sql_request USING (request_id)
+    WHERE trim(question) <> ''
+    GROUP BY ALL
+)
+SELECT
+    row_number() OVER (ORDER BY sum(times) DESC, question)::INTEGER AS question_rank,
+    question,
+    sum(times)::BIGINT AS requests,
+    first(clean_sql ORDER BY times DESC, clean_sql) AS clean_sql
+FROM replies
+GROUP BY question
+QUALIFY question_rank <= 20

@@ -1,22 +1,27 @@
--- Rows and nulls per staged column; a zero date counts as null.
-WITH tables AS (
-    SELECT 'session_observation_mysql' AS staged_table, to_json(t) AS row FROM session_observation t
-    UNION ALL SELECT 'observation_plan_mysql', to_json(t) FROM observation_plan t
-    UNION ALL SELECT 'product_run_mysql', to_json(t) FROM product_run t
-    UNION ALL SELECT 'cop_observation_mysql', to_json(t) FROM cop_observation_prev t
-    UNION ALL SELECT 'cop_observation_mariadb', to_json(t) FROM cop_observation t
-    UNION ALL SELECT 'scene_mariadb', to_json(t) FROM scene t
-    UNION ALL SELECT 'cop_imaging_details_mariadb', to_json(t) FROM cop_imaging_details t
-    UNION ALL SELECT 'corner_reflector_mariadb', to_json(t) FROM corner_reflector t
-    UNION ALL SELECT 'processed_files_mariadb', to_json(t) FROM processed_files t
-),
-cells AS (
-    SELECT staged_table, unnest(json_keys(row)) AS column_name, unnest(row ->> '$.*') AS value
-    FROM tables
-)
-SELECT
-    staged_table, column_name,
-    count(*) AS row_count,
-    count(*) FILTER (value IS NULL OR starts_with(value, '0000-00-00')) AS null_count
-FROM cells
-GROUP BY ALL
+-- Rows and nulls per column of every staged table.
+SELECT 'session_observation_mysql' AS staged_table, *
+FROM (WITH staged AS (FROM session_observation) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'observation_plan_mysql', *
+FROM (WITH staged AS (FROM observation_plan) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'product_run_mysql', *
+FROM (WITH staged AS (FROM product_run) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'cop_observation_mysql', *
+FROM (WITH staged AS (FROM cop_observation_prev) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'cop_observation_mariadb', *
+FROM (WITH staged AS (FROM cop_observation) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'scene_mariadb', *
+FROM (WITH staged AS (FROM scene) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'cop_imaging_details_mariadb', *
+FROM (WITH staged AS (FROM cop_imaging_details) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'corner_reflector_mariadb', *
+FROM (WITH staged AS (FROM corner_reflector) FROM {{staged_nulls}})
+UNION ALL
+SELECT 'processed_files_mariadb', *
+FROM (WITH staged AS (FROM processed_files) FROM {{staged_nulls}})

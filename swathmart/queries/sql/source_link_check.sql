@@ -1,4 +1,4 @@
--- Each table's observation ids against the catalogue's, given that no table is empty.
+-- Each table's observation ids against the catalogue's.
 WITH catalogue AS (
     SELECT replace(refobs_id, 'oid_', '') AS clean_id, count(*) AS entries FROM cop_observation GROUP BY ALL
 ),
@@ -11,12 +11,15 @@ named AS (
 )
 SELECT
     table_name,
-    count(*) AS total_rows,
-    count(*) FILTER (clean_id IS NULL) AS null_rows,
+    count(named.table_name) AS total_rows,
+    count(named.table_name) FILTER (clean_id IS NULL) AS null_rows,
     count(clean_id) FILTER (entries IS NULL) AS orphan_rows,
     count(DISTINCT clean_id) FILTER (entries IS NULL) AS orphan_ids,
     count(*) FILTER (entries > 1) AS ambiguous_rows,
     (SELECT count(*) FROM catalogue) - count(DISTINCT clean_id) FILTER (entries > 0) AS unreferenced_ids
-FROM named
+FROM unnest([
+    'scene', 'session_observation', 'observation_plan', 'cop_imaging_details', 'corner_reflector'
+]) tables (table_name)
+LEFT JOIN named USING (table_name)
 LEFT JOIN catalogue USING (clean_id)
 GROUP BY table_name

@@ -31,6 +31,10 @@ _SPLIT_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 log = logging.getLogger(__name__)
 
 
+class NotPublished(LookupError):
+    """A version has no table of the given name."""
+
+
 class PublishConflict(RuntimeError):
     """Another writer published first, so the draft was based on a version that is gone."""
 
@@ -72,7 +76,7 @@ class Version:
 
     def _table(self, name: str) -> Table:
         if name not in self:
-            raise LookupError(f"no table {name!r} is published in {self.root}")
+            raise NotPublished(f"no table {name!r} is published in {self.root}")
         return self.tables[name]
 
     def _read(self, name: str, table: Table) -> DataFrame:
