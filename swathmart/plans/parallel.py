@@ -1,7 +1,8 @@
 """Independent Spark actions side by side, so that a small job doesn't leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,14 +13,22 @@ JOBS_AT_ONCE = 4
 def for_each[Item, Result](
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:
-    """`action` applied to each item. The first failure is raised, and no further item is begun."""
+    """`action` applied to each item. The first failure cancels all others and is raised."""
+    context, tag = spark.sparkContext, uuid4().hex
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return action(item)
+
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items
         }
         try:
             for finished in as_completed(futures.values()):
                 finished.result()
         finally:
-            pool.shutdown(cancel_futures=True)
+            begun = [future for future in futures.values() if not future.cancel()]
+            while wait(begun, timeout=0.2).not_done:
+                context.cancelJobsWithTag(tag)
     return {item: future.result() for item, future in futures.items()}

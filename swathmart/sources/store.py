@@ -25,8 +25,12 @@ from swathmart.sources.files import Files
 _WRITE_COLUMN = "store_write"
 _WRITE_FOLDER = re.compile(rf"data/[^/]+/{_WRITE_COLUMN}=(?P<version>[0-9]+)-[0-9a-f]+")
 
-# With a file open for each split that it meets, a task needn't sort its rows to write them.
-_SPLIT_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_WRITE_SETTINGS = {
+    # With a file open for each split that it meets, a task needn't sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The JVM never compiles a longer method, which is what fusing a very wide copy would give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +89,8 @@ class Version:
         if not (table.split_by and paths):
             return self.spark.read.schema(schema).parquet(*paths)
         reader = self.spark.read.option("basePath", f"{self.root}/data/{name}")
-        return reader.schema(schema.add(_WRITE_COLUMN, "string")).parquet(*paths).drop(_WRITE_COLUMN)
+        reader = reader.schema(schema.add(_WRITE_COLUMN, "string"))
+        return reader.parquet(*paths).drop(_WRITE_COLUMN)
 
 
 class Draft(Version):
@@ -132,7 +137,7 @@ class Draft(Version):
             raise ValueError(f"{name!r} can't be the name of a stored table")
         folder = f"data/{name}/{_WRITE_COLUMN}={self.number}-{uuid4().hex}"
         self.written.append(folder)
-        with default_settings(rows.sparkSession, _SPLIT_WRITE_SETTINGS if split_by else {}):
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.options(**options).partitionBy(*split_by).parquet(f"{self.root}/{folder}")
         folders = [folder]
         for _ in split_by:

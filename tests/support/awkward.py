@@ -97,23 +97,23 @@ def write_tables(folder: Path, seed: int = 7) -> str:
 class _Draws(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         previous, current = self.catalogues()
-        references = [None, "oid_unknown", *IDS, *(f"oid_{name}" for name in IDS)]
+        mentions = [None, "oid_unknown", *IDS, *(f"oid_{name}" for name in IDS)]
         sessions = [None, "ssid_0", "ssid_20251", "ssid-20252", "SSID_20253", "ssid_2025"]
         return {
             "cop_observation": current,
             "cop_observation_prev": previous,
             "scene": self.scenes(),
             "session_observation": self.rows(
-                90, sess_id=sessions, refobs_id=references + [STANDING_OBSERVATION] * 40
+                90, sess_id=sessions, refobs_id=mentions + [STANDING_OBSERVATION] * 40
             ),
-            "observation_plan": self.plans(references),
+            "observation_plan": self.plans(mentions),
             "product_run": self.runs(),
             "cop_imaging_details": self.numbered(
-                150, refobs_id=references[1:], geometry_wkt=OUTLINES, bounds_json=BOXES
+                150, refobs_id=mentions[1:], geometry_wkt=OUTLINES, bounds_json=BOXES
             ),
             "corner_reflector": [
                 {"id": n, "cr_name": f"site {n % 9}", "longitude": lon, "latitude": lat}
-                | self.row(refobs_id=references[1:])
+                | self.row(refobs_id=mentions[1:])
                 for n, (lon, lat) in enumerate(SITES * 5)
             ],
             "sql_request": self.requests(),
@@ -193,13 +193,13 @@ class _Draws(random.Random):
         )
         return [row | self.choice(FOOTPRINTS) for row in rows]
 
-    def plans(self, references: list) -> list[dict]:
+    def plans(self, mentions: list) -> list[dict]:
         columns = {
             name: TIME_TEXTS + BAD_TIME_TEXTS if "datetime" in name else INTEGER_TEXTS
             for name in PLAN_TYPES
         }
         columns |= {
-            "refobs_id": references,
+            "refobs_id": mentions,
             "ssar_config_id": CONFIGS,
             "obs_type": [None, "0000-00-00 or so", " 0000-00-00"],
             "introduced_in": [None, "v10", "v9"],
