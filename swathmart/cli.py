@@ -1,6 +1,6 @@
 """The command line: load a warehouse, query it, and run the ready-made and streaming jobs.
 
-A command that has rows to show prints them as JSON lines, or with `--output` writes them as Parquet.
+Rows are printed as JSON lines, or with `--output` written as Parquet.
 """
 
 import argparse

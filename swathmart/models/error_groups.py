@@ -8,11 +8,12 @@ that many causes share weighs little. Patterns are compared with the leaders of
 never all with all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.functions.text import message_pattern
 from swathmart.operators.components import connected_components
+from swathmart.operators.joins import salted_join
 from swathmart.operators.products import error_messages
 from swathmart.sources.scratch import materialize
 
@@ -50,8 +51,8 @@ def count_groups(grouped: DataFrame) -> DataFrame:
     """One row per group: its commonest pattern as the `cause`, its wordings and its messages."""
     commonest = F.min(F.struct(-F.col("messages"), "pattern"))["pattern"]
     totals = (F.sum(name).alias(name) for name in ("messages", "scene_messages", "log_messages"))
-    groups = grouped.groupBy("group")
-    return groups.agg(commonest.alias("cause"), F.count("*").alias("patterns"), *totals).drop("group")
+    columns = (commonest.alias("cause"), F.count("*").alias("patterns"), *totals)
+    return grouped.groupBy("group").agg(*columns).drop("group")
 
 
 def _leader_links(patterns: DataFrame, min_overlap: float) -> DataFrame:
@@ -64,22 +65,24 @@ def _leader_links(patterns: DataFrame, min_overlap: float) -> DataFrame:
         .agg(F.min(precedence)["node"].alias("leader"), F.count("*").alias("patterns"))
         .select("word", "leader", F.log1p(pattern_count / F.col("patterns")).alias("weight"))
     )
-    weighted = uses.select("node", "word").join(materialize(vocabulary, "error-words"), "word")
+    weighted = salted_join(uses.select("node", "word"), vocabulary, ["word"], spread_by=["node"])
     wordings = weighted.groupBy("node").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("weights"),
         F.collect_set("leader").alias("leaders"),
     )
+    wordings = materialize(wordings, "error-wordings")
+    leaders = wordings.select(F.col("node").alias("leader"), "weights")
     candidates = wordings.select(
         "node", F.map_keys("weights").alias("words"), F.explode("leaders").alias("leader")
     ).where(F.col("leader") != F.col("node"))
 
-    def weight_of(words):
+    def weight_of(words: Column) -> Column:
         return F.aggregate(words, F.lit(0.0), lambda total, word: total + F.col("weights")[word])
 
     leader_words = F.map_keys("weights")
     overlap = weight_of(F.array_intersect(leader_words, "words")) / weight_of(leader_words)
     return (
-        candidates.join(wordings.select(F.col("node").alias("leader"), "weights"), "leader")
+        salted_join(candidates, leaders, ["leader"], spread_by=["node"])
         .select("node", "leader", F.round(overlap, 9).alias("overlap"))
         .groupBy("node")
         .agg(F.max(F.struct("overlap", "leader")).alias("best"))

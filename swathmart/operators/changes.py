@@ -74,7 +74,7 @@ def cache_changes(old: DataFrame, new: DataFrame, scenes: DataFrame) -> DataFram
     their_scenes = lookup_join(
         scene_side(scenes),
         moved.select("observation_id"),
-        "observation_id",
+        ["observation_id"],
         "left_semi",
         spread_by=["scene_id"],
     )

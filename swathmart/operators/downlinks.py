@@ -31,7 +31,8 @@ def downlink_groups(
     anchors = homes.groupBy("observation_id").agg(F.min("node").alias("anchor"))
     anchors = materialize(anchors, "anchors")
     sessions = session_links(links).select("observation_id", _node("s", "sess_id").alias("node"))
-    edges = salted_join(homes.unionByName(sessions), anchors, ["observation_id"], spread_by=["node"])
+    nodes = homes.unionByName(sessions)
+    edges = salted_join(nodes, anchors, ["observation_id"], spread_by=["node"])
     components = connected_components(edges.select("anchor", "node"), finish_edges)
 
     by_id = ["observation_id"]

@@ -125,7 +125,7 @@ def _totals(scene_rows: DataFrame, keys: Sequence[str], aggregates: dict[str, st
 
 
 def catalogue_side(observations: DataFrame, since: datetime = EARLIEST_START) -> DataFrame:
-    """The observation columns of the fact, for the catalogue rows that start at or after `since`."""
+    """The observation columns of the fact, for the rows that start at or after `since`."""
     typed = schemas.conform(observations, schemas.OBSERVATION)
     return typed.where(F.col(START) >= timestamp(since)).select(
         observation_id(),
@@ -191,9 +191,8 @@ def unpivot_products(scene_rows: DataFrame, *carried: str) -> DataFrame:
         "product_workorder_id": f"elt(at + 1, {', '.join(_ORDER_COLUMNS)})",
         "product_status": f"elt(at + 1, {', '.join(_STATUS_COLUMNS)})",
     }
-    return exploded.selectExpr(
-        *carried, *(f"{picked[name]} AS {name}" if name in picked else name for name in FACT_COLUMNS)
-    )
+    columns = (f"{picked[name]} AS {name}" if name in picked else name for name in FACT_COLUMNS)
+    return exploded.selectExpr(*carried, *columns)
 
 
 def rows_per_observation(scenes: DataFrame) -> DataFrame:
@@ -215,7 +214,9 @@ class SourceFact(Fact):
     keeps_sceneless: bool = True
 
     @classmethod
-    def of(cls, observations: DataFrame, scenes: DataFrame, since: datetime = EARLIEST_START) -> Self:
+    def of(
+        cls, observations: DataFrame, scenes: DataFrame, since: datetime = EARLIEST_START
+    ) -> Self:
         """The fact of an observation catalogue and a scene table. Earlier starts are left out."""
         return cls(catalogue_side(observations, since), scene_side(scenes))
 
@@ -293,7 +294,7 @@ class SourceFact(Fact):
         return lookup_join(
             scenes,
             self.catalogue,
-            "observation_id",
+            ["observation_id"],
             "right" if self.keeps_sceneless else "inner",
             spread_by=spread_by,
             sample_from=self.scenes,

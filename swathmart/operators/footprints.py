@@ -1,35 +1,20 @@
-"""Scene and plan outlines: what the map draws, what lies in a window, what covers a site."""
+"""Scene footprints: what the map draws, and what lies in a map window."""
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.functions import geo
 from swathmart.functions.expressions import named, with_costly_columns
-from swathmart.functions.geo import SCENE_OUTLINE, Point
-from swathmart.functions.text import has_status
-from swathmart.model import COMPLETED, product_column
+from swathmart.functions.geo import SCENE_OUTLINE
 from swathmart.operators.fact import Fact
-from swathmart.operators.joins import lookup_join
-from swathmart.sources.scratch import materialize
-
-# Side of the grid cells on which footprints meet sites. Most footprints touch one or two.
-_JOIN_CELL_DEGREES = 10
-
-# Possessive quantifiers make the match iterative, so a long outline can't overflow the stack.
-_NUMBER = r"-?+[0-9]++(?:\.[0-9]++)?+"
-_POINT = rf" *+{_NUMBER} ++{_NUMBER} *+"
-_WELL_FORMED_POLYGON = rf"\APOLYGON *+\( *+\({_POINT}(?:,{_POINT})*+\) *+\) *+\z"
-
-# Outlines are parsed as doubles, in which a step of exactly 180 can come out a hair longer.
-_HALF_TURN = 180 + 1e-9
 
 
 class Box(NamedTuple):
-    """A map window in degrees. `east` may pass 180 to span the date line."""
+    """A box in degrees. To span the date line, `east` may pass 180 or lie west of `west`."""
 
     south: float
     north: float
@@ -73,7 +58,7 @@ def ring_points(polygons: DataFrame) -> DataFrame:
     )
 
 
-def _boxed(scenes: DataFrame) -> DataFrame:
+def boxed_scenes(scenes: DataFrame) -> DataFrame:
     """The scenes with valid corners, moved to corner 1's side of the date line, and their box."""
     lons, lats = zip(*SCENE_OUTLINE, strict=True)
     moved = {lon: geo.moved_toward(lon, lons[0]).cast(geo.DEGREES) for lon in lons[1:]}
@@ -88,134 +73,14 @@ def _boxed(scenes: DataFrame) -> DataFrame:
 
 def scenes_in_window(scenes: DataFrame, window: Box) -> DataFrame:
     """The scenes whose box shares at least a point with the window, on any turn of the globe."""
+    east = window.east + 360 if window.east < window.west else window.east
     overlaps = (
-        (F.col("west") <= window.east + turn) & (F.col("east") >= window.west + turn)
+        (F.col("west") <= east + turn) & (F.col("east") >= window.west + turn)
         for turn in (-360, 0, 360)
     )
     return (
-        _boxed(scenes)
+        boxed_scenes(scenes)
         .where((F.col("south") <= window.north) & (F.col("north") >= window.south))
         .where(reduce(or_, overlaps))
         .select("id", "observation_id", "track", "frame", *Box._fields)
     )
-
-
-def _join_cell(degrees: str) -> Column:
-    return F.expr(f"floor(double({degrees}) / {_JOIN_CELL_DEGREES})")
-
-
-def _covering(pairs: DataFrame) -> DataFrame:
-    """The pairs of a `_boxed` scene and a site in which the footprint contains the site.
-
-    In millionths of a degree corners are whole numbers, so a site on an edge is found on it.
-    """
-    site_lon = geo.moved_toward("site_lon", SCENE_OUTLINE[0].lon)
-    scaled = with_costly_columns(
-        pairs.where("site_lat BETWEEN south AND north"),
-        x=site_lon * 1e6,
-        y=F.col("site_lat") * 1e6,
-        **{f"micro_{name}": F.expr(f"rint(double({name}) * 1e6)") for name in geo.CORNER_COLUMNS},
-    )
-    ring = [Point(f"micro_{lon}", f"micro_{lat}") for lon, lat in SCENE_OUTLINE]
-    return scaled.where(geo.ring_covers(ring, Point("x", "y")))
-
-
-def reflector_coverage(passes: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Per calibration reflector, the scenes whose footprint contains its newest position.
-
-    Footprints and sites meet in an equi-join on grid cells; only those pairs get the exact test.
-    """
-    newest = passes.groupBy("cr_name").agg(
-        F.max_by("longitude", "id").cast("double").alias("site_lon"),
-        F.max_by("latitude", "id").cast("double").alias("site_lat"),
-    )
-    sites = materialize(newest, "reflector-sites")
-
-    columns = 360 // _JOIN_CELL_DEGREES
-    cell = F.expr(f"row * {columns} + pmod(column, {columns})")
-    site_cells = (
-        sites.where("abs(site_lat) <= 90")
-        .withColumns({"row": _join_cell("site_lat"), "column": _join_cell("site_lon")})
-        .select(*sites.columns, cell.alias("cell"))
-    )
-    last_column = F.least(_join_cell("east"), _join_cell("west") + columns - 1)
-    scene_cells = (
-        _boxed(scenes)
-        .withColumn("row", F.explode(F.sequence(_join_cell("south"), _join_cell("north"))))
-        .withColumn("column", F.explode(F.sequence(_join_cell("west"), last_column)))
-        .withColumn("cell", cell)
-    )
-    covering = _covering(lookup_join(scene_cells, site_cells, "cell", spread_by=["id"]))
-    is_ready = has_status(product_column("RSLC", "gen_status"), COMPLETED)
-    counts = covering.groupBy("cr_name").agg(
-        F.count("*").alias("scenes"),
-        F.count_distinct("cycle_number").alias("cycles"),
-        F.count_if(is_ready).alias("ready_scenes"),
-        F.max("scene_start_time").alias("last_imaged"),
-    )
-    return sites.select("cr_name").join(counts, "cr_name", "left").fillna(0)
-
-
-def _planned_box(text: Column) -> Column:
-    """The four numbers of a JSON box; null unless the text is one object that has them all."""
-    # Parsing it as an array's element makes text after the object an error instead of ignored.
-    schema = f"array<struct<{', '.join(f'{side}: double' for side in Box._fields)}>>"
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    boxes = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, strict)
-    box = F.get(boxes, 0)
-    complete = reduce(and_, (box[side].isNotNull() for side in Box._fields))
-    return F.when(text.rlike(r"\}\s*\z") & (F.size(boxes) == 1) & complete, box)
-
-
-def check_planned_outlines(details: DataFrame) -> DataFrame:
-    """Whether each planned outline can be drawn, and whether the planner's box contains it.
-
-    `ring_state` is `missing`, `malformed`, `open` or `ok`. `box_state` is `missing`, `malformed`,
-    or for a ring that is ok `contains` or `misses`. No value makes the job fail.
-    """
-    wkt, numbers, box = F.col("geometry_wkt"), F.col("numbers"), F.col("box")
-    well_formed = wkt.rlike(_WELL_FORMED_POLYGON)
-    parsed = details.withColumns(
-        {
-            "numbers": F.when(well_formed, geo.polygon_numbers("geometry_wkt", "double")),
-            "box": _planned_box(F.col("bounds_json")),
-        }
-    ).withColumns(
-        {
-            "lons": F.filter(numbers, lambda _, at: at % 2 == 0),
-            "lats": F.filter(numbers, lambda _, at: at % 2 == 1),
-        }
-    )
-    lons, lats = F.col("lons"), F.col("lats")
-    points = F.array_size(lons)
-    closed = (
-        (points >= 4)
-        & (F.get(lons, 0) == F.get(lons, points - 1))
-        & (F.get(lats, 0) == F.get(lats, points - 1))
-    )
-    steps = F.zip_with(lons, F.slice(lons, 2, points), lambda here, then: F.abs(then - here))
-    contains = (
-        (F.array_min(lats) >= box["south"])
-        & (F.array_max(lats) <= box["north"])
-        & (F.array_min(lons) >= box["west"])
-        & (F.array_max(lons) <= box["east"])
-    )
-    ring_state = (
-        F.when(wkt.isNull(), "missing")
-        .when(lons.isNull(), "malformed")
-        .when(closed, "ok")
-        .otherwise("open")
-    )
-    box_state = (
-        F.when(F.col("bounds_json").isNull(), "missing")
-        .when(box.isNull(), "malformed")
-        .when(closed, F.when(contains, "contains").otherwise("misses"))
-    )
-    crosses = F.when(lons.isNotNull(), F.coalesce(F.array_max(steps), F.lit(0)) > _HALF_TURN)
-    return parsed.select(
-        "id",
-        ring_state.alias("ring_state"),
-        points.alias("points"),
-        crosses.alias("crosses_180"),
-        box_state.alias("box_state"),
-    )

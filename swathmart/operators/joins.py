@@ -37,7 +37,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(
     many: DataFrame,
     few: DataFrame,
-    key: str,
+    keys: Sequence[str],
     how: str = "inner",
     *,
     spread_by: Sequence[str] = (),
@@ -46,21 +46,22 @@ def lookup_join(
     """Measure `few`, and broadcast it if it is small; otherwise do a `salted_join`.
 
     `few` is read twice, so it should be a scan and not the result of a shuffle. The range of its
-    keys becomes a filter on `many`, which lets Parquet skip the files that can't match. Leave out
-    `spread_by` if `many` is aggregated so that no key can be hot.
+    first key becomes a filter on `many`, which lets Parquet skip the files that can't match. Leave
+    out `spread_by` if `many` is aggregated so that no key can be hot.
     """
-    is_small, lowest, highest = few.agg(_is_small(few), F.min(key), F.max(key)).first()
+    keys = list(keys)
+    is_small, lowest, highest = few.agg(_is_small(few), F.min(keys[0]), F.max(keys[0])).first()
     if how not in _KEEPS_UNMATCHED_MANY:
-        many = many.where(F.col(key).between(lowest, highest))
+        many = many.where(F.col(keys[0]).between(lowest, highest))
     if not is_small:
         if not spread_by:
-            return many.join(few, key, how)
-        return salted_join(many, few, [key], how, spread_by=spread_by, sample_from=sample_from)
+            return many.join(few, keys, how)
+        return salted_join(many, few, keys, how, spread_by=spread_by, sample_from=sample_from)
     if how != "right":
-        return many.join(F.broadcast(few), key, how)
+        return many.join(F.broadcast(few), keys, how)
     # The kept side of an outer join can't be broadcast, so its unmatched rows are added apart.
-    matched = many.join(F.broadcast(few), key)
-    unmatched = few.join(many.select(key).distinct(), key, "left_anti")
+    matched = many.join(F.broadcast(few), keys)
+    unmatched = few.join(many.select(*keys).distinct(), keys, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from swathmart.operators.joins import lookup_join
 from swathmart.session import default_settings
 from swathmart.sources.scratch import materialize
 
@@ -67,7 +68,8 @@ def _running(
 ) -> DataFrame:
     block_key = [*keys, block]
     totals = (aggregate(value).alias(name) for name, value in values.items())
-    earlier = {f"{name}_before": aggregate(name).over(before_here(keys, [block])) for name in values}
+    earlier_blocks = before_here(keys, [block])
+    earlier = {f"{name}_before": aggregate(name).over(earlier_blocks) for name in values}
     blocks = rows.groupBy(*block_key).agg(*totals).withColumns(earlier).drop(*values)
     in_block = up_to_here(block_key, order)
     return (
@@ -131,7 +133,8 @@ def exact_percentiles(
         .where(F.col("rank").between(1, F.col("count")))
         .select(key, "bucket", "percent", "rank")
     )
-    values = bucketed.join(materialize(wanted, "percentile-buckets"), [key, "bucket"])
+    wanted = materialize(wanted, "percentile-buckets")
+    values = lookup_join(bucketed, wanted, ["bucket", key], spread_by=[value])
     reached = (
         values.groupBy(key, "percent", "rank", value)
         .count()

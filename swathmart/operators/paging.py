@@ -45,6 +45,8 @@ _ORDER_COLUMNS = tuple(dict.fromkeys((*CURSOR_COLUMNS, "product_workorder_id", *
 # The most rows that a top-k may pass over. Beyond it a page is found by a distributed sort.
 MAX_SKIPPED_ROWS = 10_000
 
+_PAGES_PER_BATCH = 10_000
+
 _INSTANT = timedelta(microseconds=1)
 
 
@@ -172,8 +174,15 @@ def page_index(fact: Fact, size: int = PAGE_SIZE) -> DataFrame:
 
     first_page = F.expr(f"(after + {size - 1}) div {size} + 1")
     last_page = F.expr(f"(after + length - 1) div {size} + 1")
-    pages = runs.where(first_page <= last_page).select(
-        F.explode(F.sequence(first_page, last_page)).alias("page_no"), *CURSOR_COLUMNS
+    # A unit with very many copies begins very many pages, so those are listed in separate batches.
+    batches = F.explode(F.sequence(first_page, last_page, F.lit(_PAGES_PER_BATCH)))
+    batch = F.col("batch")
+    in_batch = F.explode(F.sequence(batch, F.least(batch + _PAGES_PER_BATCH - 1, last_page)))
+    pages = (
+        runs.where(first_page <= last_page)
+        .withColumn("batch", batches)
+        .repartition(batch)
+        .select(in_batch.alias("page_no"), *CURSOR_COLUMNS)
     )
     rows_left = total_rows - (F.col("page_no") - 1) * size
     return pages.withColumn("rows_on_page", F.least(rows_left, F.lit(size)).cast("int"))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
 from swathmart.functions.times import day_of, parse_time
 from swathmart.model import START
+from swathmart.operators.joins import lookup_join
 from swathmart.operators.ordered import running_sum
 from swathmart.sources.scratch import materialize
 
@@ -58,53 +60,53 @@ def plan_file_coverage(files: DataFrame, observations: DataFrame) -> DataFrame:
     observation falls in exactly one slice, and a file's span is a run of slices. Observations are
     therefore counted per slice and never paired with files.
     """
-    spans = files.select(
-        F.col("id").alias("file_id"),
-        F.col("valid_from_ref_datetime").alias("since"),
-        F.col("valid_until_ref_datetime").alias("until"),
+    spans = files.selectExpr(
+        "id AS file_id",
+        "valid_from_ref_datetime AS since",
+        "valid_until_ref_datetime AS until",
         "processed_at",
-    )
-    start = F.col("ref_start_datetime")
-    within = (F.col("since") <= start) & (start < F.col("until"))
-    loaded = (
-        observations.join(spans, "file_id")
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("loaded"),
-            (F.count("*") - F.count_if(within)).alias("loaded_outside"),
-        )
-    )
-
-    proper = spans.where(F.col("since") < F.col("until"))
-    cuts = _numbered_cuts(proper)
-    next_cuts = cuts.select(F.col("at").alias("until"), (F.col("cut") - 1).alias("cut"))
-    slices = cuts.withColumnRenamed("at", "since").join(next_cuts, "cut")
-    blocks = F.explode(F.sequence(_day_block("since"), _day_block("until")))
-    per_slice = (
-        observations.select(start, _day_block("ref_start_datetime").alias("block"))
-        .join(materialize(slices.withColumn("block", blocks), "time-slices"), "block")
-        .where(within)
-        .groupBy("cut")
-        .count()
-    )
-
+    ).where("since < until")
+    cuts = _numbered_cuts(spans)
     file_slices = (
-        proper.join(cuts.toDF("since", "first"), "since")
+        spans.join(cuts.toDF("since", "first"), "since")
         .join(cuts.toDF("until", "stop"), "until")
-        .withColumn("cut", F.explode(F.sequence("first", F.col("stop") - 1)))
-        .join(per_slice, "cut")
+        .selectExpr("file_id", "processed_at", "explode(sequence(first, stop - 1)) AS cut")
     )
-    covered = file_slices.select("file_id", F.col("count").alias("covered"))
-    newest = file_slices.groupBy("cut").agg(
-        F.max_by("file_id", F.struct("processed_at", "file_id")).alias("file_id"),
-        F.max("count").alias("newest_for"),
+    located = _in_slices(observations, cuts).groupBy("cut", "file_id").count()
+    covering = file_slices.join(located.groupBy("cut").agg(*named(covered="sum(count)")), "cut")
+    newest = named(
+        file_id="max_by(file_id, struct(processed_at, file_id))", newest_for="max(covered)"
     )
 
-    counts = spans.select("file_id")
-    for part in (loaded, covered, newest):
+    counts = files.selectExpr("id AS file_id", "true AS listed")
+    for part in (
+        observations.selectExpr("file_id", "1L AS loaded"),
+        located.join(file_slices, ["cut", "file_id"]).selectExpr("file_id", "count AS inside"),
+        covering.select("file_id", "covered"),
+        covering.groupBy("cut").agg(*newest).drop("cut"),
+    ):
         counts = counts.unionByName(part, allowMissingColumns=True)
-    names = ("loaded", "loaded_outside", "covered", "newest_for")
-    return counts.groupBy("file_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
+    totals = named(
+        listed="any(listed)",
+        loaded="sum(loaded)",
+        loaded_outside="sum(loaded - inside)",
+        covered="sum(covered)",
+        newest_for="sum(newest_for)",
+    )
+    filled = counts.fillna(0, ["loaded", "inside", "covered", "newest_for"])
+    return filled.groupBy("file_id").agg(*totals).where("listed").drop("listed")
+
+
+def _in_slices(observations: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The observations that start between two cuts, with the number of the earlier `cut`."""
+    slices = (
+        cuts.selectExpr("cut", "at AS since")
+        .join(cuts.selectExpr("cut - 1 AS cut", "at AS until"), "cut")
+        .withColumn("block", F.explode(F.sequence(_day_block("since"), _day_block("until"))))
+    )
+    starts = observations.withColumn("block", _day_block("ref_start_datetime"))
+    nearby = lookup_join(starts, materialize(slices, "time-slices"), ["block"], spread_by=["id"])
+    return nearby.where("since <= ref_start_datetime AND ref_start_datetime < until")
 
 
 def _day_block(time: str) -> Column:

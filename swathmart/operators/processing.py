@@ -36,9 +36,12 @@ def run_state(greatest_progress: Column) -> Column:
 
 
 def timed_runs(runs: DataFrame) -> DataFrame:
-    """The log rows with valid times that end after they start; adds `started`, `ended`, `seconds`."""
-    parsed = with_costly_columns(runs, started=parse_time("start_time"), ended=parse_time("end_time"))
-    return parsed.where("ended > started").withColumn("seconds", seconds_between("started", "ended"))
+    """The rows with valid times that end after they start; adds `started`, `ended`, `seconds`."""
+    return (
+        with_costly_columns(runs, started=parse_time("start_time"), ended=parse_time("end_time"))
+        .where("ended > started")
+        .withColumn("seconds", seconds_between("started", "ended"))
+    )
 
 
 def reconcile_work_orders(runs: DataFrame, scenes: DataFrame) -> DataFrame:
@@ -76,6 +79,42 @@ def reconcile_work_orders(runs: DataFrame, scenes: DataFrame) -> DataFrame:
     return orders.join(first_mentions, "workorder_id", "left").withColumn("verdict", verdict)
 
 
+def retry_outcomes(runs: DataFrame) -> DataFrame:
+    """Per error code: how often a failed attempt was retried, how that went, and after how long.
+
+    It tells the errors that a retry cures from those that it only repeats. An attempt whose rows
+    disagree is done if any says so, and otherwise has the lowest of their codes.
+    """
+    attempts = (
+        runs.where("workorder_id IS NOT NULL")
+        .groupBy("workorder_id", *named(revision="bigint(revision_number)"))
+        .agg(
+            *named(code="IF(any(status = 0), 0, min(status))"),
+            F.min(parse_time("start_time")).alias("started"),
+            F.max(parse_time("end_time")).alias("ended"),
+        )
+    )
+    retries = attempts.selectExpr(
+        "workorder_id", "revision - 1 AS revision", "struct(code, started) AS retry"
+    )
+    return (
+        attempts.where("code != 0")
+        .join(retries, ["workorder_id", "revision"], "left")
+        .withColumn("wait", seconds_between("ended", "retry.started"))
+        .groupBy(*named(error_code="code"))
+        .agg(
+            *named(
+                failed_attempts="count(*)",
+                retried="count(retry)",
+                retry_done="count_if(retry.code = 0)",
+                retry_failed="count_if(retry.code != 0)",
+                same_error_again="count_if(retry.code = code)",
+                mean_wait_seconds="avg(double(wait)) FILTER (WHERE wait >= 0)",
+            )
+        )
+    )
+
+
 def run_time_quantiles(runs: DataFrame) -> DataFrame:
     """Estimated median and tail run times of successful attempts, per product and machine."""
     successes = timed_runs(runs.where(F.col("status") == 0).distinct())

@@ -39,7 +39,8 @@ def flag_scenes(scenes: DataFrame, observations: DataFrame) -> DataFrame:
         F.struct(*unit).alias("unit"), "newest_id", F.isnull("known").alias("uncatalogued")
     )
     keyed = scenes.withColumn("unit", F.struct(*unit))
-    marked = lookup_join(keyed, materialize(suspects, "suspects"), "unit", "left", spread_by=["id"])
+    suspects = materialize(suspects, "suspect-units")
+    marked = lookup_join(keyed, suspects, ["unit"], "left", spread_by=["id"])
 
     problems = {
         "unknown_observation": F.col("uncatalogued"),

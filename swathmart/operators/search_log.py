@@ -108,7 +108,7 @@ class SearchLog:
 
         keys, order = ["search_id", "page", "after"], search_order(_PAGE_COLUMNS)
         rows = self._fact.on_days(start_days).rows().withColumn("start_day", day_of(START))
-        rows = lookup_join(rows, wanted, "start_day", spread_by=_UNIT).where(_passes(FILTERS))
+        rows = lookup_join(rows, wanted, ["start_day"], spread_by=_UNIT).where(_passes(FILTERS))
         rows = rows.select(*keys, *_PAGE_COLUMNS)
         if most_skipped > MAX_SKIPPED_ROWS:
             rows = rows_at(rows, order, skip + 1, skip + size, keys)
@@ -141,7 +141,7 @@ def _match(
     rows: DataFrame, by_month: DataFrame, spread_by: Sequence[str], names: Iterable[str] = FILTERS
 ) -> DataFrame:
     dated = rows.withColumn("month", month_number(START))
-    return lookup_join(dated, by_month, "month", spread_by=spread_by).where(_passes(names))
+    return lookup_join(dated, by_month, ["month"], spread_by=spread_by).where(_passes(names))
 
 
 def _wanted_values() -> list[Column]:

@@ -137,7 +137,7 @@ def _splice(draft: Draft, fresh: SourceFact, ids: DataFrame, expired: Column) ->
     """Put `fresh` in place of the stored rows that are `expired` or have one of the `ids`."""
     live = draft.read(FACT_TABLE)
     staying = live.where(~expired).select("observation_id", START_MONTH).distinct()
-    displaced = materialize(lookup_join(staying, ids, "observation_id", "left_semi"), "displaced")
+    displaced = materialize(lookup_join(staying, ids, ["observation_id"], "left_semi"), "displaced")
     changed = (
         fresh.catalogue.select(month_number(START).alias(START_MONTH))
         .union(live.where(expired).select(START_MONTH))

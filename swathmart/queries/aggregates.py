@@ -26,7 +26,7 @@ def rc_cache_build(spark: SparkSession, data_dir: str, target: str | None = None
 def rc_cache_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the previous dump's cache, advance it to the current dump, and show each cell's move."""
+    """Store the previous dump's cache, advance it to the current dump, and show both counts."""
     store, scenes = store_at(spark, target), read_table(spark, data_dir, "scene")
     previous, current = (
         Dump(name, read_table(spark, data_dir, name)) for name in (PREVIOUS_CATALOGUE, CATALOGUE)

@@ -1,4 +1,4 @@
-"""Jobs that answer the dashboard's searches, summaries and charts straight from the sources.
+"""Jobs that answer the dashboard's searches, summaries and charts.
 
 `filters` are those of `operators.search`; pass `{}` for none.
 """
@@ -16,6 +16,9 @@ from swathmart.operators.fact import session_links
 from swathmart.operators.paging import Cursor
 from swathmart.operators.search import apply_search, matching_sessions
 from swathmart.operators.search_log import SearchLog
+from swathmart.plans.dashboard import Dashboard
+from swathmart.plans.load import FactInputs, LoadOptions, transform
+from swathmart.queries import inputs
 from swathmart.queries.inputs import STANDING_OBSERVATION, folder_at, source_fact
 from swathmart.sources import exports
 from swathmart.sources.tables import read_table
@@ -100,7 +103,9 @@ def scene_json_export(
     return exports.export_json_lines(scenes, f"{folder_at(spark, target)}/scenes")
 
 
-def period_charts(spark: SparkSession, data_dir: str, periods: Sequence[str] = PERIODS) -> DataFrame:
+def period_charts(
+    spark: SparkSession, data_dir: str, periods: Sequence[str] = PERIODS
+) -> DataFrame:
     """Chart level-0 and product outcomes for all time and by day, ISO week, month and year."""
     return summaries.period_charts(source_fact(spark, data_dir), periods)
 
@@ -128,6 +133,16 @@ def session_summary(spark: SparkSession, data_dir: str, session: str = " 2025*")
     return summaries.session_summary(source_fact(spark, data_dir), found)
 
 
+def session_search_summary(
+    spark: SparkSession, data_dir: str, session: str = "2025*", target: str | None = None
+) -> DataFrame:
+    """Publish the fact with its sessions, and summarise a session search from what is stored."""
+    warehouse = inputs.warehouse_at(spark, target)
+    sources = inputs.tables(spark, data_dir, inputs.CATALOGUE, "scene", "session_observation")
+    transform(warehouse, FactInputs(*sources), LoadOptions(with_cache=False, views={}))
+    return Dashboard(warehouse).summary({"session_id": session})
+
+
 def _search_log(spark: SparkSession, data_dir: str) -> SearchLog:
     return SearchLog(source_fact(spark, data_dir), read_table(spark, data_dir, "search_request"))
 

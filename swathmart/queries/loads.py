@@ -105,7 +105,7 @@ def etl_full_run(spark: SparkSession, data_dir: str, target: str | None = None)
 def fact_incremental_merge(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the previous dump's fact, then merge in the current dump from the logged watermark."""
+    """Publish the previous dump's fact, then merge in the current dump from the logged mark."""
     warehouse = inputs.warehouse_at(spark, target)
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
     _publish(warehouse.mart, SourceFact.of(previous, scenes))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.model import COMPLETED
-from swathmart.operators import footprints, grids
+from swathmart.operators import footprints, grids, outlines, reflectors
 from swathmart.operators.footprints import Box
 from swathmart.operators.search import apply_search
 from swathmart.queries.inputs import source_fact, tables
@@ -51,9 +51,19 @@ def failure_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reflector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each calibration reflector, the scenes whose footprint contains it."""
-    return footprints.reflector_coverage(*tables(spark, data_dir, "corner_reflector", "scene"))
+    return reflectors.reflector_coverage(*tables(spark, data_dir, "corner_reflector", "scene"))
+
+
+def reflector_pass_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each predicted pass over a reflector whether its observation imaged the site."""
+    return reflectors.check_passes(*tables(spark, data_dir, "corner_reflector", "scene"))
 
 
 def planned_footprint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the planned outlines that can't be drawn or that disagree with their boxes."""
-    return footprints.check_planned_outlines(read_table(spark, data_dir, "cop_imaging_details"))
+    return outlines.check_outlines(read_table(spark, data_dir, "cop_imaging_details"))
+
+
+def planned_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each planned outline, the scenes of its observation that are centred inside it."""
+    return outlines.planned_coverage(*tables(spark, data_dir, "cop_imaging_details", "scene"))

@@ -44,6 +44,11 @@ def work_order_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return processing.reconcile_work_orders(*tables(spark, data_dir, "product_run", "scene"))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per error code how often a retry followed, and whether it helped."""
+    return processing.retry_outcomes(read_table(spark, data_dir, "product_run"))
+
+
 def node_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each processing machine's peak number of simultaneous attempts and its busy time."""
     return processing.node_peak_load(read_table(spark, data_dir, "product_run"))
@@ -88,6 +93,6 @@ def volume_forecast(
 
 
 def error_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the failure messages of scenes and the processing log by cause, and count each group."""
+    """Group the failure messages of scenes and the processing log by cause, and count them."""
     patterns = error_groups.message_patterns(*tables(spark, data_dir, "scene", "product_run"))
     return error_groups.count_groups(error_groups.group_patterns(patterns))

@@ -4,7 +4,8 @@ WITH mark AS (
 ),
 touched AS (
     SELECT observation_id FROM scene WHERE parsed_at >= (FROM mark)
-    UNION SELECT replace(refobs_id, 'oid_', '') FROM cop_observation WHERE modified_date >= (FROM mark)
+    UNION SELECT replace(refobs_id, 'oid_', '') FROM cop_observation
+    WHERE modified_date >= (FROM mark)
 ),
 earlier_scenes AS (FROM scene WHERE parsed_at < (FROM mark)),
 live AS (WITH scene AS (FROM earlier_scenes) FROM {{previous_fact}})

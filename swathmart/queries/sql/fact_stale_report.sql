@@ -19,8 +19,7 @@ counted AS (
 )
 SELECT
     observation_id,
-    CASE WHEN merged_rows = 0 THEN 'missing' WHEN rebuilt_rows = 0 THEN 'left_over' ELSE 'changed' END
-        AS kind,
+    if(merged_rows = 0, 'missing', if(rebuilt_rows = 0, 'left_over', 'changed')) AS kind,
     merged_rows, rebuilt_rows, only_merged, only_rebuilt
 FROM counted
 WHERE only_merged + only_rebuilt > 0

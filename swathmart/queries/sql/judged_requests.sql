@@ -12,7 +12,9 @@ scanned AS (
         regexp_extract_all(lower(clean_sql), '[\pL\pN_]+') AS words,
         [
             lower(name)
-            FOR name IN regexp_extract_all(clean_sql, '(?i)(from|join)[\t-\r\x{85}\pZ]+([\pL\pN_.]+)', 2)
+            FOR name IN regexp_extract_all(
+                clean_sql, '(?i)(from|join)[\t-\r\x{85}\pZ]+([\pL\pN_.]+)', 2
+            )
         ] AS names
     FROM cleaned
 ),
@@ -41,6 +43,8 @@ SELECT
         WHEN contains(lower(clean_sql), 'cannot_answer') THEN 'cannot_answer'
         ELSE 'ok'
     END AS verdict,
-    CASE verdict WHEN 'blocked_word' THEN blocked[1] WHEN 'bad_table' THEN array_to_string(bad, ',') END
-        AS detail
+    CASE verdict
+        WHEN 'blocked_word' THEN blocked[1]
+        WHEN 'bad_table' THEN array_to_string(bad, ',')
+    END AS detail
 FROM findings

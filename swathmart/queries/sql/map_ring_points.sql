@@ -2,7 +2,8 @@
 WITH rings AS (
     SELECT
         observation_id,
-        string_split(first(wkt_polygon ORDER BY track, frame NULLS FIRST, wkt_polygon)[10:-3], ',') AS pairs
+        string_split(first(wkt_polygon ORDER BY track, frame NULLS FIRST, wkt_polygon)[10:-3], ',')
+            AS pairs
     FROM {{fact_build}}
     WHERE wkt_polygon IS NOT NULL
     GROUP BY observation_id

@@ -9,12 +9,18 @@ levels AS (
         nodename, instant,
         sum(sum(change)) OVER sweep AS running,
         epoch_us(lead(instant) OVER sweep) - epoch_us(instant) AS microseconds
-    FROM (SELECT nodename, unnest([started, ended]) AS instant, unnest([1, -1]) AS change FROM attempts)
+    FROM (
+        SELECT nodename, unnest([started, ended]) AS instant, unnest([1, -1]) AS change
+        FROM attempts
+    )
     GROUP BY nodename, instant
     WINDOW sweep AS (PARTITION BY nodename ORDER BY instant)
 ),
 totals AS (
-    SELECT nodename, count(*) AS attempts, sum(epoch_us(ended) - epoch_us(started)) / 1e6 AS work_seconds
+    SELECT
+        nodename,
+        count(*) AS attempts,
+        sum(epoch_us(ended) - epoch_us(started)) / 1e6 AS work_seconds
     FROM attempts
     GROUP BY nodename
 )

@@ -9,6 +9,9 @@ SELECT
     count(*) FILTER (product_completed) AS dpgs_success_count,
     count(*) FILTER (NOT product_completed) AS dpgs_failed_count
 FROM (
-    SELECT *, l0_status = 'Completed' AS l0_completed, product_status = 'Completed' AS product_completed
+    SELECT
+        *,
+        l0_status = 'Completed' AS l0_completed,
+        product_status = 'Completed' AS product_completed
     FROM {{fact_build}}
 )

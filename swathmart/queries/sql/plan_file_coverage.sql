@@ -4,7 +4,8 @@ WITH pairs AS (
         f.id AS file_id,
         o.file_id = f.id AS own,
         coalesce(
-            valid_from_ref_datetime <= ref_start_datetime AND ref_start_datetime < valid_until_ref_datetime,
+            valid_from_ref_datetime <= ref_start_datetime
+                AND ref_start_datetime < valid_until_ref_datetime,
             false
         ) AS covers,
         row_number() OVER (PARTITION BY o.id, covers ORDER BY processed_at DESC, f.id DESC) AS age

@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT
         id, geometry_wkt, bounds_json,
-        regexp_replace(regexp_replace(geometry_wkt, ' *([(),]) *', '\1', 'g'), ' +', ' ', 'g') AS tight,
+        regexp_replace(regexp_replace(geometry_wkt, ' *([(),]) *', '\1', 'g'), ' +', ' ', 'g')
+            AS tight,
         regexp_full_match(
             regexp_replace(tight, '-?\d+(\.\d+)?', '0', 'g'), 'POLYGON\(\(0 0(,0 0)*\)\)'
         ) AS well_formed,

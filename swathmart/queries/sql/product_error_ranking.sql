@@ -6,7 +6,9 @@ WITH messages AS (
 patterns AS (
     SELECT
         product_name, band,
-        trim(regexp_replace(regexp_replace(lower(message), '\d+', '#', 'g'), '[[:space:]]+', ' ', 'g'), ' ')
+        trim(regexp_replace(
+            regexp_replace(lower(message), '\d+', '#', 'g'), '[[:space:]]+', ' ', 'g'
+        ), ' ')
             AS pattern,
         count(*) AS scenes,
         count(DISTINCT observation_id) AS observations,

@@ -1,27 +1,13 @@
--- Every site tested against every edge of every outline in its band of latitude.
+-- Every site tested against every outline in its band of latitude.
 WITH sites AS (
     SELECT cr_name, arg_max(longitude, id)::DOUBLE AS lon, arg_max(latitude, id)::DOUBLE AS y
     FROM corner_reflector
     GROUP BY cr_name
 ),
-edges AS (
-    SELECT
-        cr_name, id, cycle_number, producerslc_gen_status, scene_start_time, y,
-        lon - 360 * sign(lon - corner1_lon) * (abs(lon - corner1_lon) > 180)::INTEGER AS x,
-        lons[i]::DOUBLE AS x1, lats[i]::DOUBLE AS y1,
-        lons[i % 4 + 1]::DOUBLE AS x2, lats[i % 4 + 1]::DOUBLE AS y2
+pairs AS (
+    SELECT sites.*, id, lons, lats, cycle_number, producerslc_gen_status, scene_start_time
     FROM sites
-    JOIN {{scene_outlines}} ON y BETWEEN list_min(lats) AND list_max(lats), range(1, 5) corners (i)
-),
-covering AS (
-    SELECT cr_name, id, cycle_number, producerslc_gen_status, scene_start_time
-    FROM edges
-    GROUP BY cr_name, id, cycle_number, producerslc_gen_status, scene_start_time
-    HAVING count(*) FILTER ((y1 > y) <> (y2 > y) AND x < x1 + (y - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1
-        OR bool_or(
-            (x2 - x1) * (y - y1) = (y2 - y1) * (x - x1)
-            AND (x - x1) * (x - x2) <= 0 AND (y - y1) * (y - y2) <= 0
-        )
+    JOIN {{scene_outlines}} ON y BETWEEN list_min(lats) AND list_max(lats)
 )
 SELECT
     cr_name,
@@ -30,5 +16,5 @@ SELECT
     count(*) FILTER (lower(producerslc_gen_status) = 'completed') AS ready_scenes,
     max(scene_start_time) AS last_imaged
 FROM sites
-LEFT JOIN covering USING (cr_name)
+LEFT JOIN {{covered_sites}} USING (cr_name)
 GROUP BY cr_name

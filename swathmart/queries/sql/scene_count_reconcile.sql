@@ -3,7 +3,8 @@ WITH counted AS (
     SELECT
         refobs_id, lob_status, num_scenes,
         count(s.id) AS scene_rows,
-        count(DISTINCT (track, frame)) FILTER (track IS NOT NULL AND frame IS NOT NULL) AS framed_scenes
+        count(DISTINCT (track, frame))
+            FILTER (track IS NOT NULL AND frame IS NOT NULL) AS framed_scenes
     FROM cop_observation o
     LEFT JOIN scene s ON s.observation_id = replace(refobs_id, 'oid_', '')
     GROUP BY o.id, refobs_id, lob_status, num_scenes

@@ -11,4 +11,5 @@ SELECT *, [
     FOR x IN stored_lons
 ] AS lons
 FROM outlines
-WHERE len([x FOR x IN stored_lons IF abs(x) <= 180]) = 4 AND len([y FOR y IN lats IF abs(y) <= 90]) = 4
+WHERE len([x FOR x IN stored_lons IF abs(x) <= 180]) = 4
+    AND len([y FOR y IN lats IF abs(y) <= 90]) = 4

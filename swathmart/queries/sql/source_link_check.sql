@@ -1,6 +1,8 @@
 -- Each table's observation ids against the catalogue's.
 WITH catalogue AS (
-    SELECT replace(refobs_id, 'oid_', '') AS clean_id, count(*) AS entries FROM cop_observation GROUP BY ALL
+    SELECT replace(refobs_id, 'oid_', '') AS clean_id, count(*) AS entries
+    FROM cop_observation
+    GROUP BY ALL
 ),
 named AS (
     SELECT 'scene' AS table_name, observation_id AS clean_id FROM scene
@@ -16,7 +18,8 @@ SELECT
     count(clean_id) FILTER (entries IS NULL) AS orphan_rows,
     count(DISTINCT clean_id) FILTER (entries IS NULL) AS orphan_ids,
     count(*) FILTER (entries > 1) AS ambiguous_rows,
-    (SELECT count(*) FROM catalogue) - count(DISTINCT clean_id) FILTER (entries > 0) AS unreferenced_ids
+    (SELECT count(*) FROM catalogue) - count(DISTINCT clean_id) FILTER (entries > 0)
+        AS unreferenced_ids
 FROM unnest([
     'scene', 'session_observation', 'observation_plan', 'cop_imaging_details', 'corner_reflector'
 ]) tables (table_name)

@@ -6,7 +6,8 @@ SELECT
     gen_status AS scene_status,
     CASE
         WHEN id IS NULL THEN 'unknown_order'
-        WHEN (run_state = 'done') = (lower(gen_status) IS NOT DISTINCT FROM 'completed') THEN 'agree'
+        WHEN (run_state = 'done') = (lower(gen_status) IS NOT DISTINCT FROM 'completed')
+            THEN 'agree'
         ELSE 'conflict'
     END AS verdict
 FROM {{work_order_states}}

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swathmart.functions.text import quoted
 from swathmart.functions.times import iso_text, utc_now
 from swathmart.sources.files import Files
 
@@ -41,27 +40,29 @@ def _json_value(value: Column, value_type: T.DataType) -> Column:
     return value
 
 
-def json_ready(rows: DataFrame) -> DataFrame:
-    """Timestamps and dates as ISO text and decimals as doubles, chosen by each column's type."""
-    fields = rows.schema.fields
-    return rows.select(*(_json_value(F.col(quoted(f.name)), f.dataType).alias(f.name) for f in fields))
+def _json_object(rows: DataFrame) -> DataFrame:
+    """Each row as one struct, `row`: times and dates as ISO text and decimals as doubles."""
+    # Columns are taken by position, because an ad-hoc query may give two of them one name.
+    numbered = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
+    values = (
+        _json_value(numbered[at], field.dataType).alias(field.name)
+        for at, field in enumerate(rows.schema)
+    )
+    return numbered.select(F.struct(*values).alias("row"))
 
 
 def json_lines(rows: DataFrame) -> DataFrame:
-    """Each `json_ready` row as one JSON object with every key, in the column `json_line`."""
-    # Columns are taken by position, because an ad-hoc query may give two of them one name.
-    numbered = rows.toDF(*(f"_{at}" for at in range(len(rows.columns))))
-    values = (_json_value(numbered[at], f.dataType).alias(f.name) for at, f in enumerate(rows.schema))
-    line = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-    return numbered.select(line.alias("json_line"))
+    """Each row as one JSON object with every key, in the column `json_line`."""
+    line = F.to_json("row", {"ignoreNullFields": "false"})
+    return _json_object(rows).select(line.alias("json_line"))
 
 
 def export_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     """Write a new folder of UTF-8 JSON lines. Returns the lines read back, with their values."""
     json_lines(rows).write.text(folder)
     lines = rows.sparkSession.read.text(folder).toDF("json_line")
-    parsed = lines.withColumn("parsed", F.from_json("json_line", json_ready(rows).schema))
-    return parsed.select("parsed.*", "json_line")
+    values = F.from_json("json_line", _json_object(rows).schema["row"].dataType)
+    return lines.withColumn("row", values).select("row.*", "json_line")
 
 
 def export_summary_csv(summary: DataFrame, folder: str, day: date | None = None) -> str:

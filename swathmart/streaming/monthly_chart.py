@@ -48,13 +48,13 @@ def start(
             _CHART.update(first, _chart(catalogue.withColumns(sceneless)))
 
     def revise(draft: Draft, scenes: DataFrame) -> None:
-        units = scene_side(scenes).groupBy(*_UNIT)
-        units = units.agg(*named(fact_rows="sum(fact_rows)"), F.bit_or(outcome_mask()).alias("mask"))
+        masked = scene_side(scenes).withColumn("mask", outcome_mask())
+        units = masked.groupBy(*_UNIT).agg(*named(fact_rows="sum(fact_rows)", mask="bit_or(mask)"))
         touched = draft.append(_UNITS_TABLE, units)
         if _UNITS_TABLE in draft.base:
             ids = touched.select("observation_id").distinct()
             known = draft.base.read(_UNITS_TABLE).drop("fact_rows")
-            known = lookup_join(known, ids, "observation_id", "left_semi", spread_by=_UNIT)
+            known = lookup_join(known, ids, ["observation_id"], "left_semi", spread_by=_UNIT)
             touched = touched.unionByName(known, allowMissingColumns=True)
         _CHART.update(draft, _chart(catalogue.join(_total_changes(touched), "observation_id")))
 

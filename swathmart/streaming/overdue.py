@@ -47,7 +47,7 @@ def start(
     """Count, for each dated observation, the scenes parsed from its start to `deadline` later."""
 
     def in_time(observations: DataFrame, arrivals: DataFrame) -> DataFrame:
-        pairs = lookup_join(arrivals, observations, "observation_id", spread_by=["scene_id"])
+        pairs = lookup_join(arrivals, observations, ["observation_id"], spread_by=["scene_id"])
         is_in_time = F.col("parsed_at").between(F.col(START), F.col(START) + interval(deadline))
         return pairs.where(is_in_time).withColumn("scenes", F.lit(1))
 

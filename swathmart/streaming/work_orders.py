@@ -1,9 +1,15 @@
-"""Each work order's current state, from a processing log that comes out of order and repeats."""
+"""Each work order's current state, from a processing log that comes out of order and repeats.
+
+The state is made of minima, maxima and a bit per revision seen, which neither repeats nor order can
+change. It has one row per order and block of 64 revisions. That is one row for any ordinary order,
+and no row grows with an order's history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swathmart.functions.expressions import named
 from swathmart.functions.times import parse_time
 from swathmart.operators.processing import last_revision, progress, run_state
 from swathmart.sources import schemas
@@ -14,34 +20,22 @@ FEED = schemas.subset(
     schemas.PRODUCT_RUN, "workorder_id", "revision_number", "status", "start_time", "end_time"
 )
 
-_STATES = UpsertTable("work_orders", ["workorder_id"])
+_STATES = UpsertTable("work_orders", ["workorder_id", "block"])
 
 
 def start(
     spark: SparkSession, inbox: str, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Track the work orders of the log rows in `inbox`.
-
-    State and times are minima and maxima, which neither repeats nor order can change. An attempt is
-    counted when it is first seen, so no state row grows with an order's history.
-    """
-    runs = pace.read(spark, inbox, FEED).where(F.col("workorder_id").isNotNull())
-    reports = runs.select(
-        "workorder_id",
-        progress().alias("progress"),
-        parse_time("start_time").alias("started"),
-        parse_time("end_time").alias("ended"),
-    )
-    new_attempts = runs.select("workorder_id", "revision_number").distinct()
+    """Track the work orders of the log rows in `inbox`. Each batch stores those that it changed."""
     states = (
-        reports.unionByName(new_attempts, allowMissingColumns=True)
-        .groupBy("workorder_id")
+        pace.read(spark, inbox, FEED)
+        .where("workorder_id IS NOT NULL")
+        .groupBy("workorder_id", *named(block="shiftright(revision_number, 6)"))
         .agg(
-            last_revision(F.max("progress")),
-            F.count("revision_number").alias("attempts"),
-            run_state(F.max("progress")),
-            F.min("started").alias("first_start"),
-            F.max("ended").alias("last_end"),
+            *named(revisions="bit_or(shiftleft(1L, revision_number & 63))"),
+            F.max(progress()).alias("progress"),
+            F.min(parse_time("start_time")).alias("first_start"),
+            F.max(parse_time("end_time")).alias("last_end"),
         )
     )
     return publish_batches(states, target, _STATES.update, pace, "update")
@@ -49,4 +43,10 @@ def start(
 
 def read(spark: SparkSession, target: str) -> DataFrame:
     """One row per work order, as of the last batch."""
-    return _STATES.read(Store(spark, target).live())
+    orders = _STATES.read(Store(spark, target).live()).groupBy("workorder_id")
+    return orders.agg(
+        last_revision(F.max("progress")),
+        *named(attempts="sum(bit_count(revisions))"),
+        run_state(F.max("progress")),
+        *named(first_start="min(first_start)", last_end="max(last_end)"),
+    )

@@ -34,7 +34,10 @@ BAD_TIME_TEXTS = [
     *("2025-03-09 10:00:00.1234567", "2025-03-09 10:00:00Z"),
 ]
 INTEGER_TEXTS = [None, "", "0", "+7", "-007", " 7", "1.5", "1e3", "٣", "32768", "9" * 10, "9" * 20]
-STATUSES = [*["Completed"] * 9, "COMPLETED", "Completed ", "Not Completed", "Failed", "Bad", "", None]
+STATUSES = [
+    *["Completed"] * 9,
+    *("COMPLETED", "Completed ", "Not Completed", "Failed", "Bad", "", None),
+]
 CONFIGS = ["131", "131", " 131", "0131", "148", "", None]
 MESSAGES = [*[None] * 6, "", " \t", 'Disk 1 "full"', 'DISK  22\n"FULL"', "Zeitüberschreitung", "9"]
 FOOTPRINTS = [
@@ -58,6 +61,7 @@ OUTLINES = [
     *("POLYGON((0 0,1 0,1 1,0 0))", "POLYGON ( ( 0 0 , 2  0, 2 2 ,0.0 -0.00 ) )"),
     *("POLYGON((0 0,1 0,1 1,0 1))", "POLYGON((179 0,-179 0,-179 1,179 0))"),
     *("POLYGON((90.1 0,-89.9 0,0 1,90.1 0))", "POLYGON((1e3 0,1 0,1 1,1e3 0))"),
+    *("POLYGON((176 -1,-176 -1,-176 3,176 3,176 -1))", "POLYGON((0 0,999 0,1 1,0 0))"),
     f"POLYGON((0 0,{'0.5 0.5,' * 5000}0 0))",
 ]
 BOXES = [
@@ -77,7 +81,10 @@ REPLIES = [
 FILTER_TEXTS = {
     "cmd_start": ["2025-01-01", "2025-03-09T02:30", "2025-03-10 04:12:30", "2025-02-30", "today"],
     "cmd_end": ["2025-03-10", "2025-03-10T04:12:30", "2026-06-30T23:59", "soon"],
-    "ob_id": [STANDING_OBSERVATION, " 2025* ", "202_1", "%9", "2025*250", "*\\_\\%\\\\", " ", "2\\"],
+    "ob_id": [
+        *(STANDING_OBSERVATION, " 2025* ", "202_1", "%9", "2025*250"),
+        *("*\\_\\%\\\\", " ", "2\\"),
+    ],
     "session_id": ["*"],
     "rc_id": ["131", " 148 ", "131' OR '1'='1"],
     "l0_status": [" COMPLETED", "not completed", "complete*"],
@@ -229,7 +236,8 @@ class _Draws(random.Random):
         return rows + rows[::3]
 
     def run_log(self) -> list[dict]:
-        times = dict.fromkeys(("start_time", "end_time", "last_processed_time"), [None, *TIMES[6:9]])
+        some_times = [None, *TIMES[6:9]]
+        times = dict.fromkeys(("start_time", "end_time", "last_processed_time"), some_times)
         rows = self.rows(12, status=[None, "SUCCESS", "SUCCESS", "success", "FAILED"], **times)
         rows.append({"status": "SUCCESS", "last_processed_time": "2026-03-01"})
         rows.append({"status": "SUCCESS", "start_time": "2025-03-08 21:00:00.9"})

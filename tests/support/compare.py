@@ -50,3 +50,7 @@ def plan_of(frame: DataFrame) -> str:
     """The physical plan, with filters and schemas spelled out."""
     jvm = frame.sparkSession._jvm
     return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def plan_lines(frame: DataFrame, heading: str) -> list[str]:
+    return [line for line in plan_of(frame).splitlines() if line.startswith(heading)]

@@ -12,7 +12,7 @@ from swathmart.queries.inputs import source_fact
 from swathmart.queries.sql import statement
 from swathmart.sources.store import Store
 from swathmart.sources.tables import read_table
-from tests.support.compare import assert_same_rows, at, plan_of, rows_of, run_sql
+from tests.support.compare import assert_same_rows, at, plan_lines, rows_of, run_sql
 from tests.support.tables import fact_of, footprint, frame, observation, scene
 
 NOW = at("2026-07-01")
@@ -155,7 +155,7 @@ def test_a_search_by_start_reads_only_the_folders_that_can_match(source, stored)
     span = (date(2025, 3, 10), date(2026, 1, 1))
     found = stored.starting(*span).rows()
 
-    partition_filters = next(ln for ln in plan_of(found).splitlines() if "PartitionFilters" in ln)
+    (partition_filters,) = plan_lines(found, "PartitionFilters")
     assert all(bound in partition_filters for bound in (">= 202503", "<= 202512", "<= 2025)"))
     assert_same_rows(found, source.starting(*span).rows())
 
@@ -175,6 +175,6 @@ def test_stored_files_are_sorted_by_start_and_have_bloom_filters(stored, tmp_pat
 
 
 def test_a_chart_reads_only_the_scene_columns_that_it_needs(source):
-    scans = [ln for ln in plan_of(summaries.period_charts(source)).splitlines() if "ReadSchema" in ln]
+    scans = plan_lines(summaries.period_charts(source), "ReadSchema")
     (scene_scan,) = (scan for scan in scans if "track" in scan)
     assert scene_scan.count(",") + 1 == len(["observation_id", "track", "frame"]) + 3

@@ -32,7 +32,8 @@ def runs(request, spark, samples, awkward_dir, empty_dir):
     folders = {"sample": str(samples / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
     data_dir = folders[request.param]
     session = shuffling_session(spark) if request.param == "awkward" else spark
-    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    tests = request.session.items
+    cases = (test.callspec.params for test in tests if test.module is request.module)
     selected = [case["name"] for case in cases if case["runs"] == request.param]
 
     def run(name):

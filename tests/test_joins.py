@@ -10,14 +10,17 @@ def sides(spark):
     many = [("hot", n) for n in range(90)] + [("hot and alone", n) for n in range(30)]
     many += [("a", 1), ("alone", 2), (None, 3)]
     few = [("hot", "x"), ("hot", "y"), ("a", "z"), ("lonely", "w"), (None, "v")]
-    return small_frame(spark, many, "k string, n int"), small_frame(spark, few, "k string, v string")
+    return (
+        small_frame(spark, many, "k string, n int"),
+        small_frame(spark, few, "k string, v string"),
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "right"])
 @pytest.mark.parametrize("session", ["spark", "salting_spark"])
 def test_the_chosen_plan_never_changes_the_result(request, session, how):
     many, few = sides(request.getfixturevalue(session))
-    joined = joins.lookup_join(many, few, "k", how, spread_by=["n"])
+    joined = joins.lookup_join(many, few, ["k"], how, spread_by=["n"])
 
     assert ("salt" in plan_of(joined)) == (session == "salting_spark")
     assert_same_rows(joined, many.join(few, "k", how))
@@ -44,7 +47,7 @@ def test_a_table_is_broadcast_only_while_its_bytes_are_few(spark):
 def test_the_range_of_the_keys_reaches_the_scan(spark, awkward_dir):
     scenes = spark.read.parquet(f"{awkward_dir}/scene.parquet")
     ids = small_frame(spark, [("20241",), ("20243",)], "observation_id string")
-    plan = plan_of(joins.lookup_join(scenes, ids, "observation_id", spread_by=["id"]))
+    plan = plan_of(joins.lookup_join(scenes, ids, ["observation_id"], spread_by=["id"]))
     assert "GreaterThanOrEqual(observation_id,20241), LessThanOrEqual(observation_id,20243)" in plan
 
 

@@ -60,9 +60,8 @@ def test_a_full_run_publishes_everything_and_logs_both_phases(spark, awkward_dir
     staged, completed = sorted(loads.etl_full_run(spark, awkward_dir, warehouse.root).collect())
 
     sizes = """
-        SELECT
-            (SELECT sum(row_count) FROM (SELECT DISTINCT staged_table, row_count FROM {{raw_load}})),
-            count(*), max(cmd_ssar_start_datetime)
+        WITH staged AS (SELECT DISTINCT staged_table, row_count FROM {{raw_load}})
+        SELECT (SELECT sum(row_count) FROM staged), count(*), max(cmd_ssar_start_datetime)
         FROM {{fact_build}}
     """
     source_rows, fact_rows, last_start = run_sql(expand(sizes), awkward_dir).to_pylist()[0].values()

@@ -1,5 +1,3 @@
-from datetime import date
-
 import pytest
 
 from swathmart.model import CACHE_TABLE, FACT_COLUMNS, FACT_TABLE
@@ -33,14 +31,15 @@ def cold(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_changed_months_and_can_be_repeated(spark, mart):
-    untouched = {f for f in mart.live().tables[FACT_TABLE].folders if f[-6:] in ("202306", "202407")}
+    folders = set(mart.live().tables[FACT_TABLE].folders)
     current = fact_with(spark, {"a": STARTS["a"], "b": "2025-02-01", "c": STARTS["c"]})
 
     for expected_months in ([202402, 202501, 202502], [202502]):
         with mart.publish() as draft:
             assert fact_table.reload_span(draft, current, at("2025-01-01")) == expected_months
         assert_same_rows(fact_table.stored_fact(mart.live()).rows(), current.rows())
-    assert len(untouched & set(mart.live().tables[FACT_TABLE].folders)) == 2
+    shared = folders.intersection(mart.live().tables[FACT_TABLE].folders)
+    assert {folder.rpartition("=")[2] for folder in shared} == {"202306", "202407"}
 
 
 def test_archiving_survives_a_stop_and_changes_nothing_twice(spark, mart, cold, monkeypatch):

@@ -8,7 +8,7 @@ from swathmart.models import error_groups, failures
 from swathmart.queries import production
 from swathmart.queries.sql import expand
 from swathmart.sources.tables import read_table
-from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
+from tests.support.compare import assert_same_rows, plan_lines, rows_of, run_sql
 from tests.support.tables import frame, scene
 
 LABELS = """
@@ -50,7 +50,7 @@ def test_a_failure_score_uses_nothing_that_is_known_only_afterwards(spark, awkwa
 
     scores = [failures.score(rows, str(tmp_path)).drop("label") for rows in (examples, flipped)]
     assert_same_rows(*scores)
-    (scan,) = (line for line in plan_of(scores[0]).splitlines() if "ReadSchema" in line)
+    (scan,) = plan_lines(scores[0], "ReadSchema")
     assert scan.count("produce") == 1
     assert "gen_time" not in scan and "orbit_fidelty_prod" not in scan
 
@@ -58,7 +58,8 @@ def test_a_failure_score_uses_nothing_that_is_known_only_afterwards(spark, awkwa
 def test_the_run_time_model_is_close_on_later_orders(spark, samples, tmp_path):
     data_dir = str(samples / "sf0.01")
     scored = production.run_time_model(spark, data_dir, target=str(tmp_path)).toArrow()
-    assert_same_rows(scored.drop_columns("predicted_seconds"), run_sql(expand(LATER_ORDERS), data_dir))
+    later_orders = run_sql(expand(LATER_ORDERS), data_dir)
+    assert_same_rows(scored.drop_columns("predicted_seconds"), later_orders)
 
     ratio = scored["predicted_seconds"].to_numpy() / scored["actual_seconds"].to_numpy()
     error = np.median(abs(ratio - 1))

@@ -58,8 +58,8 @@ def test_unreadable_filters_are_named(spark, filters):
 
 
 def test_filter_values_reach_the_scan(spark, awkward_dir):
-    found = apply_search(source_fact(spark, awkward_dir), {"rc_id": "131 ", "cmd_start": "2025-01-01"})
-    plan = plan_of(found.catalogue)
+    filters = {"rc_id": "131 ", "cmd_start": "2025-01-01"}
+    plan = plan_of(apply_search(source_fact(spark, awkward_dir), filters).catalogue)
     assert "EqualTo(ssar_config_id,131)" in plan
     assert "GreaterThanOrEqual(cmd_ssar_start_datetime,2025-01-01T00:00)" in plan
 

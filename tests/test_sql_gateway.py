@@ -1,7 +1,5 @@
 """The gateway for untrusted SQL. All statements and model replies here are made up."""
 
-import json
-
 import pytest
 
 from swathmart.model import CACHE_TABLE, FACT_TABLE
@@ -120,5 +118,5 @@ def test_frequent_questions_are_answered_from_the_current_tables(spark, tmp_path
     )
     first, second = frequent_question_answers(spark, folder).collect()
 
-    assert (first.question, first.requests, json.loads(first.answer_json)) == ("Rows?", 3, [{"n": 8}])
+    assert (first.question, first.requests, first.answer_json) == ("Rows?", 3, '[{"n":8}]')
     assert (second.outcome, second.reason, second.answer_json) == ("refused", "not_select", None)

@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-
 from swathmart.operators import summaries
 from swathmart.sources.store import Store
 from swathmart.streaming import (
@@ -96,7 +94,7 @@ def test_an_older_catalogue_row_never_overwrites_a_newer(spark, tmp_path):
 
 def test_late_scenes_are_set_aside_by_a_watermark_that_survives(spark, tmp_path):
     def arriving(parsed_at, **starts):
-        return [scene(name, parsed_at=parsed_at, scene_start_time=at) for name, at in starts.items()]
+        return [scene(name, parsed_at=parsed_at, scene_start_time=starts[name]) for name in starts]
 
     stream = Stream(spark, tmp_path, late_scenes, ["scene"])
     stream.deliver(scene=arriving("2025-03-31", first="2025-03-30 10:05", ancient="1970-01-01"))
