@@ -99,7 +99,13 @@ class Fact(ABC):
 
     def on_days(self, days: Sequence[date]) -> Self:
         """The rows that start on any of the days."""
-        return self.where(START, lambda start: start.cast("date").isin(list(days)))
+        if not days:
+            return self.where(START, lambda _: F.lit(False))
+        # Parquet can skip by the span of the days, but not by the day of a time.
+        span = timestamp(min(days)), timestamp(datetime.combine(max(days), datetime.max.time()))
+        literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+        listed = F.expr(f"date({START}) IN ({literals})")
+        return self.where(START, lambda start: start.between(*span) & listed)
 
 
 def starts_within(start: Column, since: date | None, before: date | None) -> Column:

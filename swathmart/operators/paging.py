@@ -74,30 +74,20 @@ def search_order(columns: Sequence[str]) -> list[Column]:
     return [F.desc(name) if name == START else F.asc_nulls_last(name) for name in columns]
 
 
-def place_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `after` to `Fact.daily_rows`: the number of rows that come before the day's own."""
-    through = F.sum("fact_rows").over(up_to_here(keys, [F.desc("start_day")]))
-    return days.withColumn("after", through - F.col("fact_rows"))
-
-
 def numbered_page(fact: Fact, page: int = 1, size: int = PAGE_SIZE) -> Page:
     """The page with the given number, counted from 1; lower numbers mean the first."""
     page = max(page, 1)
     offset = (page - 1) * size
-    on_page = f"FILTER (WHERE after + fact_rows > {offset} AND after < {offset + size})"
-    span = place_days(fact.daily_rows()).selectExpr(
-        "zeroifnull(sum(fact_rows))",
-        f"min(after) {on_page}",
-        f"min(start_day) {on_page}",
-        f"max(start_day) {on_page}",
-    )
-    total_rows, rows_before_span, first_day, last_day = span.first()
-
-    if first_day is None:
-        rows = _slice(fact.rows().limit(0), 0, size)
-    else:
-        in_span = fact.starting(first_day, last_day + timedelta(days=1))
-        rows = _slice(in_span.rows(), offset - rows_before_span, size)
+    total_rows, rows_before, days = 0, 0, []
+    # One count per calendar day, however large the fact is.
+    for day, day_rows in sorted(fact.daily_rows().collect(), reverse=True):
+        if total_rows + day_rows <= offset:
+            rows_before += day_rows
+        elif total_rows < offset + size:
+            days.append(day)
+        total_rows += day_rows
+
+    rows = _slice(fact.on_days(days).rows(), offset - rows_before if days else 0, size)
     return Page(_shown(rows, offset), page, total_rows, max(1, -(-total_rows // size)))
 
 
@@ -128,13 +118,14 @@ def _slice(rows: DataFrame, skip: int, size: int) -> DataFrame:
     if skip > MAX_SKIPPED_ROWS:
         found = rows_at(rows, order, F.lit(skip + 1), F.lit(skip + size))
         return found.withColumn("position", F.col("position") - skip)
-    top = rows.orderBy(*order).offset(skip).limit(size)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    # A limit leaves one partition, in which Spark's row ids count from zero.
+    top = rows.orderBy(*order).offset(skip).limit(size).sortWithinPartitions(*order)
+    return top.withColumn("position", F.expr("monotonically_increasing_id() + 1"))
 
 
 def _shown(rows: DataFrame, offset: int) -> DataFrame:
-    row_no = (F.col("position").cast("long") + offset).alias("row_no")
-    return rows.select(row_no, F.col("observation_id").alias("refobs_id"), *_SHOWN_COLUMNS)
+    row_no = f"bigint(position) + {offset} AS row_no"
+    return rows.selectExpr(row_no, "observation_id AS refobs_id", *_SHOWN_COLUMNS)
 
 
 def newest_product_rows(fact: Fact, product: str, limit: int) -> DataFrame:

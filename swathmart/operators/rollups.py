@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ from swathmart.operators.summaries import with_earlier_days
 CACHE_PERIODS = ("monthly", "weekly", "yearly")
 CACHE_KEY = ["period_type", "period_label", "rc_id"]
 
+# A cache with no more cells than this is added up sooner by one task than through a shuffle.
+_ONE_TASK_CELLS = 100_000
+
 # The summary views compare statuses exactly as stored; the dashboard's counts ignore case.
 _IS_COMPLETED = "= 'Completed'"
 _IS_OTHER = "!= 'Completed'"
@@ -41,36 +43,20 @@ class VolumeChart:
 
     def __init__(self, fact: Fact, cache: DataFrame | None):
         self._fact = fact
-        self._cache = cache
-
-    def answer(self, requested: Sequence[str]) -> DataFrame:
-        """The `count` per `requested` period type and `label`, and what it was `answered_from`.
-
-        An unknown type is answered as monthly.
-        """
-        periods = {name: name if name in CACHE_PERIODS else "monthly" for name in requested}
-        sources = {}
-        if wanted := sorted(self._cached_periods & {*periods.values()}):
-            sources["cache"] = self._cache.where(F.col("period_type").isin(wanted))
-        if lacking := sorted({*periods.values()} - self._cached_periods):
-            sources["fact"] = rc_cache(self._fact, lacking)
-        parts = (cells.withColumn("answered_from", F.lit(name)) for name, cells in sources.items())
-        askers = (F.when(F.col("period_type") == period, name) for name, period in periods.items())
-        return (
-            reduce(DataFrame.unionByName, parts)
-            .withColumn("requested", F.explode(F.array(*askers)))
-            .where("requested IS NOT NULL")
-            .groupBy("requested", "period_label", "answered_from")
-            .agg(*named(count="sum(count)"))
-            .selectExpr("requested", "period_label AS label", "count", "answered_from")
-        )
-
-    @cached_property
-    def _cached_periods(self) -> set[str]:
-        if self._cache is None:
-            return set()
-        known = self._cache.where(F.col("period_type").isin(*CACHE_PERIODS))
-        return set(known.agg(F.collect_set("period_type")).first()[0])
+        self._cached: dict[str, DataFrame] = {}
+        if cache is not None:
+            known = cache.where(F.col("period_type").isin(*CACHE_PERIODS))
+            for period, size in known.groupBy("period_type").agg(F.count("*")).collect():
+                cells = cache.where(F.col("period_type") == period)
+                self._cached[period] = cells.coalesce(1) if size <= _ONE_TASK_CELLS else cells
+
+    def answer(self, requested: str) -> DataFrame:
+        """The `count` per `label`, and what it was `answered_from`. An unknown type is monthly."""
+        period = requested if requested in CACHE_PERIODS else "monthly"
+        is_cached = period in self._cached
+        cells = self._cached[period] if is_cached else rc_cache(self._fact, [period])
+        totals = named(count="sum(count)", answered_from="'cache'" if is_cached else "'fact'")
+        return cells.groupBy(*named(label="period_label")).agg(*totals)
 
 
 def _rows_where(condition: str) -> str:

@@ -17,8 +17,8 @@ from swathmart.functions.times import day_of, month_number
 from swathmart.model import END, PAGE_SIZE, START
 from swathmart.operators.fact import Fact, count_units
 from swathmart.operators.joins import lookup_join
-from swathmart.operators.ordered import first_rows, rows_at
-from swathmart.operators.paging import CURSOR_COLUMNS, MAX_SKIPPED_ROWS, place_days, search_order
+from swathmart.operators.ordered import before_here, first_rows, rows_at
+from swathmart.operators.paging import CURSOR_COLUMNS, MAX_SKIPPED_ROWS, search_order
 from swathmart.operators.search import (
     FILTERS,
     OBSERVATION_FILTERS,
@@ -36,7 +36,7 @@ from swathmart.sources.scratch import materialize
 _TESTED_COLUMNS = [rule.column for rule in FILTERS.values() if rule.column != "observation_id"]
 _PATTERN_FILTERS = [name for name, rule in FILTERS.items() if rule.test is F.like]
 _PAGE_COLUMNS = (*CURSOR_COLUMNS, "product_workorder_id", "product_status")
-_UNIT = ("observation_id", "track", "frame")
+_SCENE_KEY = ("observation_id", "track", "frame", "scene_no")
 
 
 class SearchLog:
@@ -79,7 +79,7 @@ class SearchLog:
         )
         tracked = self._fact.where("track", F.isnotnull).scene_rows()
         in_part = count_units(
-            _match(tracked, self._by_month.where(on_scenes), _UNIT),
+            _match(tracked, self._by_month.where(on_scenes), _SCENE_KEY),
             ["search_id", "observation_id", *SUMMARY_INPUTS],
         ).withColumnRenamed("observation_id", "repeated_id")
         answers = summarize(in_part.unionByName(whole.select(*in_part.columns)), ["search_id"])
@@ -91,8 +91,13 @@ class SearchLog:
 
         Counts per day locate each page. Only the rows of the days that it touches are sorted.
         """
-        days = self._matching_tally().groupBy("search_id", day_of(START).alias("start_day"))
-        days = place_days(days.agg(*named(fact_rows="sum(fact_rows)")), ["search_id"])
+        newer_days = before_here(["search_id"], [F.desc("start_day")])
+        days = (
+            self._matching_tally()
+            .groupBy("search_id", day_of(START).alias("start_day"))
+            .agg(*named(fact_rows="sum(fact_rows)"))
+            .withColumn("after", F.zeroifnull(F.sum("fact_rows").over(newer_days)))
+        )
         skip = F.expr(f"(page - 1) * {size} - after")
         wanted = (
             self._requests.select("search_id", "search", "page")
@@ -108,8 +113,8 @@ class SearchLog:
 
         keys, order = ["search_id", "page", "after"], search_order(_PAGE_COLUMNS)
         rows = self._fact.on_days(start_days).rows().withColumn("start_day", day_of(START))
-        rows = lookup_join(rows, wanted, ["start_day"], spread_by=_UNIT).where(_passes(FILTERS))
-        rows = rows.select(*keys, *_PAGE_COLUMNS)
+        rows = lookup_join(rows, wanted, ["start_day"], spread_by=[*_PAGE_COLUMNS, "scene_no"])
+        rows = rows.where(_passes(FILTERS)).select(*keys, *_PAGE_COLUMNS)
         if most_skipped > MAX_SKIPPED_ROWS:
             rows = rows_at(rows, order, skip + 1, skip + size, keys)
         else:

@@ -49,11 +49,11 @@ class Dashboard:
 
     def outcome_chart(self, period: str = "till_now") -> DataFrame:
         """Level-0 and product outcomes per period, in label order."""
-        return _in_label_order(summaries.period_charts(self.fact, [period]))
+        return _in_label_order(summaries.period_charts(self.fact, [period]).drop("period_type"))
 
     def volume_chart(self, period: str = "monthly") -> DataFrame:
         """Fact rows per period, in label order, from the cache where it has them."""
-        return _in_label_order(self._volumes.answer([period]))
+        return _in_label_order(self._volumes.answer(period))
 
     def polygons(self, filters: Filters | None = None) -> DataFrame:
         """One footprint per matching observation."""
@@ -90,4 +90,4 @@ class Dashboard:
 
 def _in_label_order(chart: DataFrame) -> DataFrame:
     """A chart has at most one row per calendar day, too few to be worth a distributed sort."""
-    return chart.repartition(1).sortWithinPartitions("label")
+    return chart.coalesce(1).sortWithinPartitions("label")

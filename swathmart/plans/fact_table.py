@@ -145,8 +145,8 @@ def _splice(draft: Draft, fresh: SourceFact, ids: DataFrame, expired: Column) ->
     )
     months = sorted(changed.agg(F.collect_set(START_MONTH)).first()[0])
     if months:
-        rewritten = StoredFact(live.where(F.col(START_MONTH).isin(months) & ~expired)).rows()
-        kept = _without(rewritten, displaced.select("observation_id"))
+        rewritten = live.where(F.col(START_MONTH).isin(months) & ~expired)
+        kept = StoredFact(_without(rewritten, displaced.select("observation_id"))).rows()
         draft.drop_splits(FACT_TABLE, months)
         append_rows(draft, kept.unionByName(fresh.clustered_rows()))
         follow_fact(draft)
@@ -158,6 +158,8 @@ def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored rows, less those of `ids`. If the ids are few, the rows are copied unshuffled."""
     if fits_broadcast(ids):
         return rows.join(F.broadcast(ids), "observation_id", "left_anti")
-    order = [START, "observation_id", "obs_key", "product_workorder_id"]
-    kept = salted_join(rows, ids, ["observation_id"], "left_anti", spread_by=order)
+    # A row's place in its file spreads even rows that are equal in every column.
+    placed = rows.withColumn("place", F.col("_metadata.row_index"))
+    kept = salted_join(placed, ids, ["observation_id"], "left_anti", spread_by=["place"])
+    order = [START, "observation_id", "obs_key", "place"]
     return kept.repartitionByRange(*order).sortWithinPartitions(*order)

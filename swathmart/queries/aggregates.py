@@ -1,6 +1,7 @@
 """Jobs that build, store and serve aggregates of the fact."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,9 @@ def rc_stats(
     """Cache some period types, then serve the volume chart from the cache or else the fact."""
     fact = source_fact(spark, data_dir)
     cache = store_at(spark, target).replace(CACHE_TABLE, rollups.rc_cache(fact, cached))
-    return rollups.VolumeChart(fact, cache).answer(requested)
+    chart = rollups.VolumeChart(fact, cache)
+    answers = (chart.answer(name).select(F.lit(name).alias("requested"), "*") for name in requested)
+    return reduce(DataFrame.unionByName, answers)
 
 
 def mv_summary_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from swathmart.model import CACHE_TABLE, FACT_TABLE
 from swathmart.operators import rollups, runs
+from swathmart.operators.paging import Cursor
+from swathmart.plans.dashboard import Dashboard
 from swathmart.plans.lease import AlreadyRunning, exclusive_run
 from swathmart.plans.load import LoadFailed, LoadOptions, Mode, Warehouse, run_backfill, run_load
 from swathmart.plans.views import VIEWS
@@ -120,6 +122,17 @@ def test_readers_keep_the_last_good_fact_through_failures(spark, warehouse, dump
     ]
 
 
+def test_a_dashboard_keeps_its_version_while_a_load_publishes_the_next(warehouse, dumps):
+    run_load(warehouse, dumps[0], WITHOUT_VIEWS)
+    earlier = Dashboard(warehouse)
+    run_load(warehouse, dumps[1], WITHOUT_VIEWS)
+
+    after_recent = Cursor(at("2025-03-01 10:00"), "recent", None, None, None)
+    for dashboard, status in ((earlier, "Completed"), (Dashboard(warehouse), "Changed")):
+        page = dashboard.search_after(after_recent, size=1)
+        assert rows_of(page, "refobs_id", "l0_status") == [("old", status)]
+
+
 def test_a_failing_view_stops_neither_the_load_nor_the_other_views(warehouse, dumps):
     views = {"broken": lambda fact: fact.tally("no_such_column"), "fine": rollups.cycle_summary}
     report = run_load(warehouse, dumps[0], LoadOptions(views=views, with_cache=False))

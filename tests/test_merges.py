@@ -95,5 +95,5 @@ def test_an_advanced_cache_equals_a_rebuilt_one_however_often(spark, awkward_dir
 
 def test_the_fact_is_not_read_for_a_cached_period(spark):
     cache = rollups.rc_cache(fact_with(spark, STARTS), ["yearly"])
-    chart = rollups.VolumeChart(fact=None, cache=cache).answer(["yearly"])
+    chart = rollups.VolumeChart(fact=None, cache=cache).answer("yearly")
     assert rows_of(chart, "label", "count") == [("2023", 1), ("2024", 9), ("2025", 1)]
