@@ -56,6 +56,18 @@ class Warehouse:
         """One row on how the latest load went."""
         return run_status(self.log.read())
 
+    def retire(self) -> list[str]:
+        """Give up what neither the last load nor the one before needs.
+
+        Returns the folders that other runs wrote, which are left in place.
+        """
+        left = []
+        # A load publishes the mart twice: the fact with its cache, and then the views.
+        for store, keep in ((self.staging, 2), (self.mart, 4)):
+            store.retire(keep)
+            left += store.obsolete_folders(keep)
+        return left
+
     def exclusive(self) -> AbstractContextManager[None]:
         """Keep other loads out for a block. Raises `AlreadyRunning` if one is active."""
         return exclusive_run(self.spark, f"{self.root}/leases")
@@ -127,7 +139,7 @@ def run_load(
         with _logging_failure(warehouse.log, TRANSFORM, started):
             inputs = options.inputs(warehouse.staging.live())
         size, failed_views = transform(warehouse, inputs, options, started)
-        obsolete = warehouse.staging.retire() + warehouse.mart.retire(keep=3)
+        obsolete = warehouse.retire()
     return LoadReport(staged_rows, size, failed_views, obsolete)
 
 

@@ -12,6 +12,7 @@ import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -55,6 +56,10 @@ def _split_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _with_parents(folders: set[str]) -> set[str]:
+    return folders | {str(parent) for folder in folders for parent in PurePosixPath(folder).parents}
+
+
 class Version:
     """One consistent state of a store: its tables, and notes such as a load's next mark."""
 
@@ -78,6 +83,10 @@ class Version:
         """The values of the table's innermost split column that have rows, as text."""
         return {_split_value(folder) for folder in self._table(name).folders}
 
+    def folders(self) -> set[str]:
+        """Every data folder that this version needs, relative to the store."""
+        return {folder for table in self.tables.values() for folder in table.folders}
+
     def _table(self, name: str) -> Table:
         if name not in self:
             raise NotPublished(f"no table {name!r} is published in {self.root}")
@@ -161,7 +170,7 @@ class Store:
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
         self._newest_seen = 0
-        self._own_writes: set[str] = set()
+        self._own_folders: set[str] = set()
 
     def live(self) -> Version:
         """The newest version. Version 0, without tables, is live until the first publish."""
@@ -205,47 +214,42 @@ class Store:
         with self.publish() as draft:
             return draft.replace(name, rows, split_by)
 
-    def retire(self, keep: int = 2) -> list[str]:
-        """Give up the data that none of the newest `keep` versions needs.
+    def retire(self, keep: int = 2) -> None:
+        """Delete what this object wrote and none of the newest `keep` versions needs.
 
-        Keeping two lets queries that began before the last publish finish. Folders that this
-        object wrote are deleted. Those of other runs are never deleted; they are returned, for
-        the storage's own clean-up to take.
+        Keeping two lets queries that began before the last publish finish.
         """
+        unneeded = self._own_folders - _with_parents(self._folders(self.live().number, keep))
+        self._remove(unneeded)
+        self._own_folders -= unneeded
+
+    def obsolete_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the newest `keep` versions needs, whichever run wrote them.
+
+        Those of other runs are never deleted here. They are for the storage's own clean-up to take.
+        """
+        newest = self.live().number
+        needed = self._folders(newest, keep)
+        leading_there = _with_parents(needed)
+
+        def obsolete_in(parent: str) -> Iterator[str]:
+            for name in self._files.names(f"{self.root}/{parent}"):
+                folder = f"{parent}/{name}"
+                write = _WRITE_FOLDER.match(folder)
+                if folder in needed or (write and int(write["version"]) > newest):
+                    continue
+                if write and folder not in leading_there:
+                    yield f"{self.root}/{folder}"
+                elif write or parent == "data":
+                    yield from obsolete_in(folder)
+
+        return list(obsolete_in("data"))
+
+    def _folders(self, newest: int, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("the live version must be kept")
-        newest = self.live().number
-        needed = {
-            folder
-            for number in range(max(newest - keep, 0) + 1, newest + 1)
-            for table in self.version(number).tables.values()
-            for folder in table.folders
-        }
-        left = []
-        for write in self._writes_up_to(newest):
-            unneeded = self._unneeded(write, needed)
-            if write in self._own_writes:
-                self._remove(unneeded)
-            else:
-                left += [f"{self.root}/{folder}" for folder in unneeded]
-        return left
-
-    def _writes_up_to(self, version: int) -> Iterator[str]:
-        """The folders of all writes, except those of a draft that may still be published."""
-        for table in self._files.names(f"{self.root}/data"):
-            for name in self._files.names(f"{self.root}/data/{table}"):
-                write = _WRITE_FOLDER.fullmatch(f"data/{table}/{name}")
-                if write and int(write["version"]) <= version:
-                    yield write[0]
-
-    def _unneeded(self, folder: str, needed: set[str]) -> list[str]:
-        """The largest folders at or below `folder` that hold nothing of `needed`."""
-        if folder in needed:
-            return []
-        if not any(other.startswith(f"{folder}/") for other in needed):
-            return [folder]
-        splits = self._files.names(f"{self.root}/{folder}")
-        return [found for name in splits for found in self._unneeded(f"{folder}/{name}", needed)]
+        versions = map(self.version, range(max(newest - keep, 0) + 1, newest + 1))
+        return {folder for version in versions for folder in version.folders()}
 
     def _commit(self, draft: Draft) -> None:
         tables = {name: table._asdict() for name, table in draft.tables.items()}
@@ -255,7 +259,8 @@ class Store:
         except FileExistsError:
             self._remove(draft.written)
             raise PublishConflict(f"{self.root} already has a version {draft.number}") from None
-        self._own_writes.update(draft.written)
+        written = tuple(draft.written)
+        self._own_folders.update(written, (f for f in draft.folders() if f.startswith(written)))
         log.info("published version %d of %s", draft.number, self.root)
 
     def _remove(self, own_folders: Iterable[str]) -> None:

@@ -5,6 +5,7 @@ import pytest
 from swathmart.session import default_settings
 from swathmart.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from swathmart.sources.store import NotPublished, PublishConflict, Store
+from swathmart.sources.tables import small_frame
 from tests.support.compare import rows_of
 
 
@@ -14,7 +15,7 @@ def store(spark, tmp_path):
 
 
 def numbers(spark, *values):
-    return spark.sql(f"SELECT explode(array{values}) AS n".replace(",)", ")"))
+    return small_frame(spark, [(value,) for value in values], "n int")
 
 
 def writes(store) -> list[Path]:
@@ -68,6 +69,7 @@ def test_retiring_deletes_only_the_splits_that_no_kept_version_needs(spark, stor
 
     store.retire(keep=2)
     assert store.version(1).read("a").count() == 4
+    assert [Path(folder).name for folder in store.obsolete_folders(keep=1)] == ["half=0"]
     store.retire(keep=1)
     assert rows_of(store.read("a")) == [(1, 1), (3, 1), (8, 0)]
     assert len(list(Path(store.root).glob("data/a/*/half=*"))) == 2
@@ -78,7 +80,10 @@ def test_what_another_run_wrote_is_reported_and_never_deleted(spark, store):
     (theirs,) = writes(store)
     store.replace("a", numbers(spark, 2))
 
-    assert store.retire(keep=1) == [str(theirs)]
+    store.retire(keep=1)
+    with store.publish() as unfinished:
+        unfinished.replace("a", numbers(spark, 3))
+        assert store.obsolete_folders(keep=1) == [str(theirs)]
     assert theirs.exists()
 
 
