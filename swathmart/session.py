@@ -1,11 +1,22 @@
 """Spark sessions and their settings. The library accepts any session and leaves it as it was."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What the library's own writes run with, in any session that doesn't choose otherwise.
+WRITE_SETTINGS = {
+    # With a file open for each folder that it meets, a task needn't sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # The JVM never compiles a longer method, which is what fusing a very wide copy would give.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 SETTINGS = {
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,6 +25,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many open `default_settings` blocks rely on each (session, setting).
+_holders: Counter[tuple[int, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with the recommended settings and any overrides."""
@@ -23,12 +38,24 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the block, except those that the session has chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply tuning settings for the block, except those that the session has chosen itself.
+
+    Blocks of several threads may overlap. A setting then stays until the last has ended, because a
+    write that was planned with it can't run without it.
+    """
+    session = spark._jsparkSession.hashCode()
+    with _holders_lock:
+        held = [n for n in settings if _holders[session, n] or spark.conf.get(n, None) is None]
+        for name in held:
+            if not _holders[session, name]:
+                spark.conf.set(name, settings[name])
+            _holders[session, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    del _holders[session, name]
+                    spark.conf.unset(name)

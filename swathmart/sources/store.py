@@ -19,20 +19,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from swathmart.session import default_settings
+from swathmart.session import WRITE_SETTINGS, default_settings
 from swathmart.sources.files import Files
 
 # A write's folder is named like a partition, so that Spark reads all writes of a table in one scan.
 _WRITE_COLUMN = "store_write"
 _WRITE_FOLDER = re.compile(rf"data/[^/]+/{_WRITE_COLUMN}=(?P<version>[0-9]+)-[0-9a-f]+")
 
-_WRITE_SETTINGS = {
-    # With a file open for each split that it meets, a task needn't sort its rows to write them.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
-    # The JVM never compiles a longer method, which is what fusing a very wide copy would give.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
-
 log = logging.getLogger(__name__)
 
 
@@ -146,7 +139,7 @@ class Draft(Version):
             raise ValueError(f"{name!r} can't be the name of a stored table")
         folder = f"data/{name}/{_WRITE_COLUMN}={self.number}-{uuid4().hex}"
         self.written.append(folder)
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
             rows.write.options(**options).partitionBy(*split_by).parquet(f"{self.root}/{folder}")
         folders = [folder]
         for _ in split_by:

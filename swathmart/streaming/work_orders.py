@@ -14,31 +14,42 @@ from swathmart.functions.times import parse_time
 from swathmart.operators.processing import last_revision, progress, run_state
 from swathmart.sources import schemas
 from swathmart.sources.store import Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, UpsertTable, publish_batches
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
 
 FEED = schemas.subset(
     schemas.PRODUCT_RUN, "workorder_id", "revision_number", "status", "start_time", "end_time"
 )
 
-_STATES = UpsertTable("work_orders", ["workorder_id", "block"])
+
+def _merged(states: DataFrame) -> DataFrame:
+    return states.groupBy("workorder_id", "block").agg(
+        *named(
+            revisions="bit_or(revisions)",
+            progress="max(progress)",
+            first_start="min(first_start)",
+            last_end="max(last_end)",
+        )
+    )
+
+
+_STATES = KeyedTable("work_orders", _merged)
 
 
 def start(
     spark: SparkSession, inbox: str, target: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Track the work orders of the log rows in `inbox`. Each batch stores those that it changed."""
-    states = (
-        pace.read(spark, inbox, FEED)
-        .where("workorder_id IS NOT NULL")
-        .groupBy("workorder_id", *named(block="shiftright(revision_number, 6)"))
-        .agg(
-            *named(revisions="bit_or(shiftleft(1L, revision_number & 63))"),
-            F.max(progress()).alias("progress"),
-            F.min(parse_time("start_time")).alias("first_start"),
-            F.max(parse_time("end_time")).alias("last_end"),
-        )
+    runs = pace.read(spark, inbox, FEED).where("workorder_id IS NOT NULL")
+    reported = runs.withColumns(
+        {
+            "block": F.expr("shiftright(revision_number, 6)"),
+            "revisions": F.expr("shiftleft(1L, revision_number & 63)"),
+            "progress": progress(),
+            "first_start": parse_time("start_time"),
+            "last_end": parse_time("end_time"),
+        }
     )
-    return publish_batches(states, target, _STATES.update, pace, "update")
+    return publish_batches(_merged(reported), target, _STATES.update, pace, "update")
 
 
 def read(spark: SparkSession, target: str) -> DataFrame:

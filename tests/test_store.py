@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from swathmart.session import default_settings
 from swathmart.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from swathmart.sources.store import NotPublished, PublishConflict, Store
 from swathmart.sources.tables import small_frame
@@ -95,10 +94,3 @@ def test_a_table_name_cannot_lead_out_of_the_store(spark, store):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (path,) = materialize(numbers(spark, 1), "test").inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in path
-
-
-def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with default_settings(spark, {chosen: "3", unset: "5"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
-    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from swathmart.operators import summaries
 from swathmart.sources.store import Store
 from swathmart.streaming import (
@@ -15,7 +17,7 @@ from swathmart.streaming import (
     sql_guard,
     work_orders,
 )
-from swathmart.streaming.runner import UpsertTable
+from swathmart.streaming.runner import KeyedTable
 from tests.support.compare import assert_same_rows, at, rows_of
 from tests.support.tables import fact_of, frame, observation, scene, write_folder
 
@@ -172,10 +174,11 @@ def test_logged_sql_is_routed_and_counted_once(spark, tmp_path):
     assert sql_guard.read_texts(spark, stream.target, "accepted").count() == 2
 
 
-def test_an_upsert_table_stays_right_when_its_parts_are_folded(spark, tmp_path):
-    store, table = Store(spark, str(tmp_path)), UpsertTable("t", ["id"], max_parts=2)
+def test_a_keyed_table_stays_right_when_its_parts_are_folded(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    table = KeyedTable("t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2)
     for batch in range(4):
         with store.publish() as draft:
-            table.update(draft, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"))
+            table.update(draft, spark.range(batch, batch + 2).selectExpr("id", "1L AS n"))
         assert len(draft.tables["t"].folders) <= 2
-    assert rows_of(table.read(store.live())) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+    assert rows_of(table.read(store.live())) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 1)]
