@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swathmart.model import FACT_COLUMNS, FACT_TABLE, START_YEAR
 from swathmart.plans.fact_table import FIRST_LIVE_YEAR, append_rows, follow_fact
-from swathmart.sources.store import Store
+from swathmart.sources.store import Store, Version
 
 
 class ArchiveMismatch(RuntimeError):
@@ -39,9 +39,8 @@ def archive_years(mart: Store, archive: Store, before_year: int) -> list[int]:
     return years
 
 
-def whole_history(mart: Store, archive: Store) -> DataFrame:
-    """The fact over both tiers, with `tier` saying where each row is read from."""
-    version = mart.live()
+def whole_history(version: Version, archive: Store) -> DataFrame:
+    """A version's fact over both tiers, with `tier` saying where each row is read from."""
     live = version.read(FACT_TABLE).withColumn("tier", F.lit("live"))
     if FIRST_LIVE_YEAR not in version.notes:
         return live

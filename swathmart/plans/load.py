@@ -14,6 +14,7 @@ from swathmart.model import CACHE_TABLE, EARLIEST_START, FACT_TABLE
 from swathmart.operators.fact import SourceFact
 from swathmart.operators.runs import next_watermark, run_status
 from swathmart.plans import fact_table
+from swathmart.plans.archive import whole_history
 from swathmart.plans.fact_table import FactSize
 from swathmart.plans.lease import exclusive_run
 from swathmart.plans.raw_load import stage_sources
@@ -56,6 +57,18 @@ class Warehouse:
         """One row on how the latest load went."""
         return run_status(self.log.read())
 
+    def create_views(self) -> None:
+        """Make what is published now available to the session's own SQL, as temporary views.
+
+        Besides the mart's tables there are `etl_runs`, and `analytic_history` with archived years.
+        """
+        live = self.mart.live()
+        views = {name: live.read(name) for name in live.tables}
+        views["analytic_history"] = whole_history(live, self.archive)
+        views["etl_runs"] = self.log.read()
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def retire(self) -> list[str]:
         """Give up what neither the last load nor the one before needs.
 

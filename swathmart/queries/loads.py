@@ -187,7 +187,8 @@ def fact_archive(
     mart, cold = warehouse.mart, warehouse.archive
     _publish(mart, source_fact(spark, data_dir))
     archive.archive_years(mart, cold, before_year)
-    return archive.whole_history(mart, cold).groupBy("tier", START_YEAR).agg(*_size(), *_span())
+    history = archive.whole_history(mart.live(), cold)
+    return history.groupBy("tier", START_YEAR).agg(*_size(), *_span())
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ SELECT
     count(*) FILTER (retry.code = 0) AS retry_done,
     count(*) FILTER (retry.code <> 0) AS retry_failed,
     count(*) FILTER (retry.code = failed.code) AS same_error_again,
-    avg(epoch_us(retry.started) - epoch_us(failed.ended))
-        FILTER (retry.started >= failed.ended) / 1e6 AS mean_wait_seconds
+    sum(epoch_us(retry.started) - epoch_us(failed.ended)) FILTER (retry.started >= failed.ended)
+        / 1e6 / count(*) FILTER (retry.started >= failed.ended) AS mean_wait_seconds
 FROM attempts failed
 LEFT JOIN attempts retry
     ON retry.workorder_id = failed.workorder_id AND retry.revision = failed.revision + 1

@@ -1,5 +1,6 @@
-"""Source tables kept as Parquet, and frames made from a few values in memory."""
+"""Source tables kept as files, and frames made from a few values in memory."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -9,9 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from swathmart.operators.staging import cast_to_declared
 from swathmart.sources.files import Files
 
-_SUFFIX = ".parquet"
+# The reader options of each format. Text formats are read as text, and typed only as declared.
+_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
+    "csv": {
+        "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "mode": "FAILFAST",
+    },
+}
+
+TYPES_FILE = "_types.json"
 
 
 class Source(Protocol):
@@ -26,10 +42,11 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FolderSource:
-    """A folder with one `<name>.parquet` file or folder per table.
+    """A folder with one `<name>.<format>` file or folder per table: Parquet, ORC, JSON or CSV.
 
     `only` picks the source's tables where it shares the folder with others. `paths` names tables
-    that lie elsewhere or under another name.
+    that lie elsewhere or under another name. A `TYPES_FILE` in the folder may give the types that
+    the database declared, as `{"table": {"column": "int(11)"}}`.
     """
 
     folder: str
@@ -37,9 +54,8 @@ class FolderSource:
     paths: Mapping[str, str] = field(default_factory=dict)
 
     def table_names(self, spark: SparkSession) -> list[str]:
-        entries = Files(spark, self.folder).names(self.folder)
-        found = {name.removesuffix(_SUFFIX) for name in entries if name.endswith(_SUFFIX)}
-        found |= self.paths.keys()
+        entries = (entry.rpartition(".") for entry in Files(spark, self.folder).names(self.folder))
+        found = {name for name, _, kind in entries if name and kind in _FORMATS} | {*self.paths}
         wanted = found if self.only is None else {*self.only, *self.paths}
         if missing := wanted - found:
             raise FileNotFoundError(f"{self.folder} lacks {', '.join(sorted(missing))}")
@@ -48,14 +64,23 @@ class FolderSource:
         return sorted(wanted)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        if name in self.paths:
-            return spark.read.parquet(self.paths[name])
-        return read_table(spark, self.folder, name)
+        files, types_path = Files(spark, self.folder), f"{self.folder}/{TYPES_FILE}"
+        path = self.paths.get(name) or self._locate(files, name)
+        kind = path.rpartition(".")[2]
+        table = spark.read.load(path, kind, **_FORMATS[kind])
+        declared = json.loads(files.read_text(types_path)) if files.exists(types_path) else {}
+        return cast_to_declared(table, declared[name]) if name in declared else table
+
+    def _locate(self, files: Files, name: str) -> str:
+        paths = list(filter(files.exists, (f"{self.folder}/{name}.{kind}" for kind in _FORMATS)))
+        if len(paths) != 1:
+            raise ValueError(f"{self.folder} must hold {name} in exactly one format")
+        return paths[0]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, with the schema that its files declare."""
-    return spark.read.parquet(f"{folder}/{name}{_SUFFIX}")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from swathmart.model import FACT_COLUMNS, PRODUCTS, START
 from swathmart.operators import footprints, paging, rollups, sketches, summaries
@@ -160,18 +161,30 @@ def test_a_search_by_start_reads_only_the_folders_that_can_match(source, stored)
     assert_same_rows(found, source.starting(*span).rows())
 
 
-def test_stored_files_are_sorted_by_start_and_have_bloom_filters(stored, tmp_path):
+def test_stored_files_are_sorted_by_start(stored, tmp_path):
     files = [path.removeprefix("file://") for path in stored.table.inputFiles()]
     falls = f"""
         FROM read_parquet({files}, filename = true, file_row_number = true)
         QUALIFY {START} < lag({START}) OVER (PARTITION BY filename ORDER BY file_row_number)
     """
-    skippable = f"""
-        SELECT bool_and(bloom_filter_offset IS NOT NULL OR dictionary_page_offset IS NOT NULL)
-        FROM parquet_metadata({files}) WHERE path_in_schema IN ('observation_id', 'obs_key')
-    """
     assert run_sql(falls, tmp_path).num_rows == 0
-    assert run_sql(skippable, tmp_path)[0].to_pylist() == [True]
+
+
+def rows_scanned(frame) -> int:
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_lookups_by_id_and_key_skip_most_stored_rows(spark, samples, tmp_path):
+    with Store(spark, str(tmp_path)).publish() as draft:
+        fact_table.write_fact(draft, source_fact(spark, str(samples / "sf0.1")))
+    fact = fact_table.stored_fact(draft)
+    wanted = fact.starting(date(2025, 8, 1), date(2025, 9, 1)).rows().first()
+
+    for column in ("observation_id", "obs_key"):
+        found = fact.rows().where(F.col(column) == wanted[column])
+        assert 0 < rows_scanned(found) < fact.table.count() / 10
 
 
 def test_a_chart_reads_only_the_scene_columns_that_it_needs(source):

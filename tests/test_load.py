@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from swathmart.model import CACHE_TABLE, FACT_TABLE
 from swathmart.operators import rollups, runs
 from swathmart.operators.paging import Cursor
+from swathmart.plans.archive import archive_years
 from swathmart.plans.dashboard import Dashboard
 from swathmart.plans.lease import AlreadyRunning, exclusive_run
 from swathmart.plans.load import LoadFailed, LoadOptions, Mode, Warehouse, run_backfill, run_load
@@ -133,6 +134,16 @@ def test_a_dashboard_keeps_its_version_while_a_load_publishes_the_next(warehouse
         assert rows_of(page, "refobs_id", "l0_status") == [("old", status)]
 
 
+def test_views_show_the_live_tables_the_archive_and_the_log(spark, warehouse, dumps):
+    run_load(warehouse, dumps[0], WITHOUT_VIEWS)
+    archive_years(warehouse.mart, warehouse.archive, 2025)
+    session = spark.newSession()
+    Warehouse(session, warehouse.root).create_views()
+
+    expected = {"analytic_table": 1, "analytic_history": 9, "rc_cache": 3, "etl_runs": 2}
+    assert {name: session.table(name).count() for name in expected} == expected
+
+
 def test_a_failing_view_stops_neither_the_load_nor_the_other_views(warehouse, dumps):
     views = {"broken": lambda fact: fact.tally("no_such_column"), "fine": rollups.cycle_summary}
     report = run_load(warehouse, dumps[0], LoadOptions(views=views, with_cache=False))

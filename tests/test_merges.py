@@ -44,7 +44,7 @@ def test_a_merge_rewrites_only_changed_months_and_can_be_repeated(spark, mart):
 
 def test_archiving_survives_a_stop_and_changes_nothing_twice(spark, mart, cold, monkeypatch):
     def history():
-        return archive.whole_history(mart, cold)
+        return archive.whole_history(mart.live(), cold)
 
     def stop(draft):
         raise OSError("made-up stop after the copy was published")

@@ -7,7 +7,7 @@ from swathmart.plans import raw_load
 from swathmart.queries.inputs import tables
 from swathmart.sources.jdbc import JdbcSource
 from swathmart.sources.store import Store
-from swathmart.sources.tables import FolderSource, small_frame
+from swathmart.sources.tables import TYPES_FILE, FolderSource, small_frame
 from tests.support.compare import assert_same_rows, at, rows_of
 from tests.support.tables import write_folder
 
@@ -44,6 +44,19 @@ def test_tables_are_discovered_and_only_zero_dates_change(staging, tmp_path):
     assert rows_of(staged, "sess_id") == [(None,), (" 0000-00-00",), ("a",), ("a",)]
 
 
+def test_text_dumps_get_the_types_that_their_folder_declares(spark, staging, tmp_path):
+    dump = tmp_path / "dump"
+    spark.range(1).write.orc(str(dump / "counts.orc"))
+    (dump / "links.json").write_text('{"id": 7, "rc_id": "0131"}\n')
+    (dump / "notes.csv").write_text('id,note\n1,"two\nlines, ""quoted"""\nx,\\N\n3,""\n')
+    (dump / TYPES_FILE).write_text('{"notes": {"id": "int(11)"}}')
+
+    assert raw_load.stage_sources(staging, {"east": FolderSource(str(dump))}) == {"east": 5}
+    assert rows_of(staging.read("links_east")) == [("7", "0131")]
+    notes = rows_of(staging.read("notes_east"))
+    assert notes == [(None, None), (1, 'two\nlines, "quoted"'), (3, "")]
+
+
 def test_an_unreadable_table_stops_the_load_and_stages_nothing(staging, tmp_path):
     folder = write_folder(tmp_path / "dump", session_observation=[{}])
     (tmp_path / "dump" / "broken.parquet").write_text("made-up junk in place of Parquet")
