@@ -16,6 +16,8 @@ from swathmart.sources.scratch import materialize
 Order = Sequence[Column | str]
 Values = Mapping[str, Column]
 
+_SLICES_PER_BUCKET = 8192
+
 
 def up_to_here(keys: Order, order: Order) -> WindowSpec:
     """The window from a key's first row through the current one."""
@@ -115,7 +117,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per non-null key, `p<percent>`: the k-th smallest of n values, k = ceil(n * percent / 100).
 
-    A histogram finds the bucket that holds each k-th value, and only those buckets are sorted.
+    A histogram finds the bucket that holds each k-th value, and only those buckets are sorted, in
+    thin slices in case one holds a large share of the values.
     """
     bucketed = rows.where(F.col(value).isNotNull()).select(
         key, value, F.floor(F.col(value).cast("double") / bucket_width).alias("bucket")
@@ -135,12 +138,11 @@ def exact_percentiles(
     )
     wanted = materialize(wanted, "percentile-buckets")
     values = lookup_join(bucketed, wanted, ["bucket", key], spread_by=[value])
-    reached = (
-        values.groupBy(key, "percent", "rank", value)
-        .count()
-        .withColumn("through", F.sum("count").over(up_to_here([key, "percent"], [value])))
-        .where(F.col("through") >= F.col("rank"))
-    )
+    thin_slice = F.floor(F.col(value).cast("double") * (_SLICES_PER_BUCKET / bucket_width))
+    counted = values.groupBy(key, "percent", "rank", value).count().withColumn("slice", thin_slice)
+    reached = running_sum(
+        counted, {"through": F.col("count")}, order=[value], block="slice", keys=[key, "percent"]
+    ).where("through >= rank")
     return reached.groupBy(key).agg(
         *(F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents)
     )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.functions.expressions import named, with_costly_columns
-from swathmart.functions.times import day_of, parse_time, seconds_between
+from swathmart.functions.times import parse_time, seconds_between
 from swathmart.model import COMPLETED
-from swathmart.operators.ordered import before_here, up_to_here
+from swathmart.operators.ordered import before_here, split_into_ranges, up_to_here
 from swathmart.operators.products import explode_products
 
 # The states of an attempt. Where its rows disagree, the later state in this list holds.
@@ -97,10 +97,11 @@ def retry_outcomes(runs: DataFrame) -> DataFrame:
     retries = attempts.selectExpr(
         "workorder_id", "revision - 1 AS revision", "struct(code, started) AS retry"
     )
+    wait = seconds_between("ended", "retry.started")
     return (
         attempts.where("code != 0")
         .join(retries, ["workorder_id", "revision"], "left")
-        .withColumn("wait", seconds_between("ended", "retry.started"))
+        .withColumn("wait", F.when(wait >= 0, wait))
         .groupBy(*named(error_code="code"))
         .agg(
             *named(
@@ -109,7 +110,7 @@ def retry_outcomes(runs: DataFrame) -> DataFrame:
                 retry_done="count_if(retry.code = 0)",
                 retry_failed="count_if(retry.code != 0)",
                 same_error_again="count_if(retry.code = code)",
-                mean_wait_seconds="avg(double(wait)) FILTER (WHERE wait >= 0)",
+                mean_wait_seconds="try_divide(double(sum(wait)), count(wait))",
             )
         )
     )
@@ -129,22 +130,22 @@ def run_time_quantiles(runs: DataFrame) -> DataFrame:
 def node_peak_load(runs: DataFrame) -> DataFrame:
     """Per machine: the most attempts that ran at once and when, and its work and busy time.
 
-    This is a sweep over starts and ends, cut into hours so that a busy machine doesn't fill one
-    task. Each hour is swept on its own, from level zero, and reduced to one row. A second sweep
-    over those rows adds the level at which each hour began.
+    This is a sweep over starts and ends, cut into stretches of equal size so that a busy machine
+    doesn't fill one task. Each stretch is swept on its own, from level zero, and reduced to one
+    row. A second sweep over those rows adds the level at which each stretch began.
     """
     earlier = before_here(["nodename"], ["first_at"])
-    hours = _hour_summaries(_load_changes(runs)).withColumns(
+    stretches = _stretch_summaries(_load_changes(runs)).withColumns(
         {
             "opening": F.zeroifnull(F.sum("net").over(earlier)),
             "previous_at": F.max("last_at").over(earlier),
         }
     )
-    # The true level is never negative, so a machine can be idle only at an hour's lowest level.
+    # The true level is never negative, so a machine can be idle only at a stretch's lowest.
     idle = "IF(opening + lowest.level = 0, zeroifnull(lowest.seconds), 0)"
     busy_since = "IF(opening = 0, first_at, previous_at)"
     return (
-        hours.withColumn("busy", seconds_between(busy_since, "last_at") - F.expr(idle))
+        stretches.withColumn("busy", seconds_between(busy_since, "last_at") - F.expr(idle))
         .groupBy("nodename")
         .agg(
             *named(
@@ -176,19 +177,19 @@ def _load_changes(runs: DataFrame) -> DataFrame:
     return events.groupBy("nodename", "at").agg(*_additive())
 
 
-def _hour_summaries(changes: DataFrame) -> DataFrame:
-    """Per machine and hour: its sums, its span, and its `lowest` and `highest` relative level."""
-    hour = ["nodename", "day", "hour"]
-    sweep = up_to_here(hour, ["at"])
+def _stretch_summaries(changes: DataFrame) -> DataFrame:
+    """Per machine and stretch: its sums, its span, its `lowest` and `highest` relative level."""
+    stretch = ["nodename", "range_no"]
+    sweep = up_to_here(stretch, ["at"])
     levels = (
-        changes.withColumns({"day": day_of("at"), "hour": F.hour("at")})
+        split_into_ranges(changes, ["at", "nodename"])
         .withColumn("level", F.sum("net").over(sweep))
         .withColumn("next_at", F.first("at").over(sweep.rowsBetween(1, 1)))
         .withColumn("seconds", seconds_between("at", "next_at"))
-        .groupBy(*hour, "level")
+        .groupBy(*stretch, "level")
         .agg(*_additive(), *named(seconds="sum(seconds)", first_at="min(at)", last_at="max(at)"))
     )
-    return levels.groupBy(*hour).agg(
+    return levels.groupBy(*stretch).agg(
         *_additive(),
         *named(
             lowest="min(struct(level, seconds))",

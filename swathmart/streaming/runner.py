@@ -5,10 +5,11 @@ of the store there, so readers see only whole batches. A job's `FEED` declares t
 reads from the files in its inbox.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swathmart.session import default_settings
@@ -27,6 +28,7 @@ _STATE_SETTINGS = {
 }
 
 _BATCH_ID = "batch_id"
+_COPY_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,17 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
+def first_copies(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in a stream of files, however late the other copies come.
+
+    Spark sends all copies of a key to one task. They are thinned out under many salts first, so a
+    flood of copies is spread over the cluster.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    salted = feed.withColumn("salt", F.pmod(place, F.lit(_COPY_SALTS)))
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+
+
 def publish_batches(
     stream: DataFrame,
     target: str,

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swathmart.operators.fact import session_links
 from swathmart.sources import schemas
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_copies
 
 FEED = schemas.SESSION_LINK
 
+_LINK = ["sess_id", "observation_id"]
 _STORED = FEED | {"observation_id": "string", "route": "string"}
 
 
@@ -22,7 +23,7 @@ def start(
     file sink records which files each batch wrote, so those of a broken batch are never read.
     """
     feed = pace.read(spark, inbox, FEED)
-    links = session_links(feed).distinct().withColumn("route", F.lit("links"))
+    links = first_copies(session_links(feed), _LINK).withColumn("route", F.lit("links"))
     incomplete = feed.where(F.col("sess_id").isNull() | F.col("refobs_id").isNull())
     routed = links.unionByName(
         incomplete.withColumn("route", F.lit("rejected")), allowMissingColumns=True
@@ -33,7 +34,7 @@ def start(
 
 def read(spark: SparkSession, target: str) -> DataFrame:
     """The distinct (`sess_id`, `observation_id`) pairs so far."""
-    return _route(spark, target, "links").select("sess_id", "observation_id")
+    return _route(spark, target, "links").select(*_LINK)
 
 
 def read_rejected(spark: SparkSession, target: str) -> DataFrame:

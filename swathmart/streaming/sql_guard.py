@@ -8,7 +8,13 @@ from swathmart.functions.times import day_of
 from swathmart.operators import sql_rules
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
+from swathmart.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    KeyedTable,
+    Pace,
+    first_copies,
+    publish_batches,
+)
 
 FEED = schemas.SQL_REQUEST
 
@@ -42,7 +48,7 @@ def start(
         )
         _DAILY_COUNTS.update(draft, _add_up(counts))
 
-    requests = pace.read(spark, inbox, FEED).dropDuplicates(["request_id"])
+    requests = first_copies(pace.read(spark, inbox, FEED), ["request_id"])
     route = F.when(F.col("verdict") == sql_rules.ACCEPTED, "accepted").otherwise("refused")
     screened = sql_rules.audit(requests).drop("raw_sql").withColumn("route", route)
     return publish_batches(screened, target, record, pace)
