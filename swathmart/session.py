@@ -38,6 +38,11 @@ def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("swathmart").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply tuning settings for the block, except those that the session has chosen itself.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from swathmart.session import default_settings
+from swathmart.session import default_settings, is_local
 from swathmart.sources.schemas import Schema, ddl
 from swathmart.sources.store import Draft, Store, Version
 
@@ -51,7 +51,11 @@ class Pace:
     def start(self, spark: SparkSession, writer: DataStreamWriter, target: str) -> StreamingQuery:
         """Start a query with this pace, resuming from the checkpoint under `target`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with default_settings(spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # Every batch commits every state partition, and the default is 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=f"{target}/checkpoint")
 
 
