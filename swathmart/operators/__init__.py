@@ -1 +1,9 @@
-"""DataFrame transformations: the fact, and the searches, rollups and checks over it."""
+"""Transformations from DataFrames to DataFrames.
+
+- The fact and what is asked of it: `fact`, `search`, `search_log`, `paging`, `summaries`,
+  `rollups`, `sketches`.
+- The sources: `staging`, `quality`, `changes`, `planning`, `runs`, `sql_rules`.
+- Maps: `footprints`, `grids`, `outlines`, `reflectors`.
+- Product generation: `products`, `processing`, `downlinks`.
+- What the others use to stay balanced on skewed data: `joins`, `ordered`, `components`.
+"""

@@ -24,9 +24,11 @@ from swathmart.sources.store import Draft, Version
 
 STATS_TABLE = f"{FACT_TABLE}_stats"
 
-# Notes of a version: the first year that isn't archived, and where a merge by change time begins.
+# Notes of a version: the first year that isn't archived, where a merge by change time begins, and
+# the catalogue dump that the cache was counted from, if it wasn't counted from the fact.
 FIRST_LIVE_YEAR = "first_live_year"
 MODIFIED_MARK = "modified_mark"
+CACHED_DUMP = "cached_dump"
 
 PARQUET_OPTIONS = {
     "maxRecordsPerFile": "20000000",
@@ -124,6 +126,7 @@ def follow_fact(draft: Draft) -> None:
 
 def write_cache(draft: Draft) -> None:
     """Build the chart cache from the draft's own fact."""
+    draft.notes.pop(CACHED_DUMP, None)
     draft.replace(CACHE_TABLE, rc_cache(stored_fact(draft)))
 
 

@@ -13,7 +13,7 @@ from swathmart.operators import rollups
 from swathmart.operators.changes import cache_changes
 from swathmart.operators.fact import Fact, SourceFact
 from swathmart.operators.sketches import column_stats
-from swathmart.plans.fact_table import STATS_TABLE, stored_fact
+from swathmart.plans.fact_table import CACHED_DUMP, STATS_TABLE, stored_fact
 from swathmart.plans.parallel import for_each
 from swathmart.sources.store import Store
 
@@ -26,8 +26,6 @@ VIEWS: Views = {
     "mv_cycle_summary": rollups.cycle_summary,
 }
 
-_CACHED_DUMP = "cached_dump"
-
 log = logging.getLogger(__name__)
 
 
@@ -60,7 +58,7 @@ def refresh_views(mart: Store, views: Views = VIEWS) -> dict[str, str]:
 def rebuild_cache(store: Store, dump: Dump, scenes: DataFrame) -> DataFrame:
     """Publish the chart cache of one dump, from which `advance_cache` can go on."""
     with store.publish() as draft:
-        draft.notes[_CACHED_DUMP] = dump.name
+        draft.notes[CACHED_DUMP] = dump.name
         cache = rollups.rc_cache(SourceFact.of(dump.observations, scenes))
         return draft.replace(CACHE_TABLE, cache)
 
@@ -71,7 +69,7 @@ def advance_cache(store: Store, old: Dump, new: Dump, scenes: DataFrame) -> Data
     The cache is published with the name of its dump, so a repeated update adds nothing.
     """
     with store.publish() as draft:
-        cached = draft.notes.get(_CACHED_DUMP)
+        cached = draft.notes.get(CACHED_DUMP)
         if cached == new.name:
             return draft.read(CACHE_TABLE)
         if cached != old.name:
@@ -82,5 +80,5 @@ def advance_cache(store: Store, old: Dump, new: Dump, scenes: DataFrame) -> Data
             .groupBy(*rollups.CACHE_KEY)
             .agg(F.sum("count").alias("count"), timestamp(utc_now()).alias("updated_at"))
         )
-        draft.notes[_CACHED_DUMP] = new.name
+        draft.notes[CACHED_DUMP] = new.name
         return draft.replace(CACHE_TABLE, cells.where(F.col("count") != 0))

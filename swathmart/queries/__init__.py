@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of source tables, each a function of `(spark, data_dir)`.
 
 `data_dir` holds one `<table>.parquet` per source table. Further parameters have defaults. A job
-that stores something takes a `target` folder; without one it works in scratch space that lasts
-until the application ends.
+that stores something takes a `target` folder, in which tables are laid out as in any warehouse.
+Without one it works in scratch space that lasts until the application ends.
 
 `sql/<job>.sql` states a job's result in plain DuckDB SQL, for the job's default parameters. The
 tests hold each job to it.

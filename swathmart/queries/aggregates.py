@@ -10,25 +10,25 @@ from swathmart.model import CACHE_TABLE
 from swathmart.operators import rollups, sketches
 from swathmart.plans import fact_table, views
 from swathmart.plans.views import Dump
-from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, source_fact, store_at, tables
+from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, mart_at, source_fact, tables
 from swathmart.sources.tables import read_table
 
 
 def _refresh(spark: SparkSession, data_dir: str, view: str, target: str | None) -> DataFrame:
-    return store_at(spark, target).replace(view, views.VIEWS[view](source_fact(spark, data_dir)))
+    return mart_at(spark, target).replace(view, views.VIEWS[view](source_fact(spark, data_dir)))
 
 
 def rc_cache_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the chart cache: fact rows per month, ISO week and year for each configuration."""
     observations, scenes = tables(spark, data_dir, CATALOGUE, "scene")
-    return views.rebuild_cache(store_at(spark, target), Dump(CATALOGUE, observations), scenes)
+    return views.rebuild_cache(mart_at(spark, target), Dump(CATALOGUE, observations), scenes)
 
 
 def rc_cache_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store the previous dump's cache, advance it to the current dump, and show both counts."""
-    store, scenes = store_at(spark, target), read_table(spark, data_dir, "scene")
+    store, scenes = mart_at(spark, target), read_table(spark, data_dir, "scene")
     previous, current = (
         Dump(name, read_table(spark, data_dir, name)) for name in (PREVIOUS_CATALOGUE, CATALOGUE)
     )
@@ -49,7 +49,7 @@ def rc_stats(
 ) -> DataFrame:
     """Cache some period types, then serve the volume chart from the cache or else the fact."""
     fact = source_fact(spark, data_dir)
-    cache = store_at(spark, target).replace(CACHE_TABLE, rollups.rc_cache(fact, cached))
+    cache = mart_at(spark, target).replace(CACHE_TABLE, rollups.rc_cache(fact, cached))
     chart = rollups.VolumeChart(fact, cache)
     answers = (chart.answer(name).select(F.lit(name).alias("requested"), "*") for name in requested)
     return reduce(DataFrame.unionByName, answers)
@@ -72,7 +72,7 @@ def mv_cycle_summary(spark: SparkSession, data_dir: str, target: str | None = No
 
 def fact_column_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the fact together with its column statistics, and return those."""
-    with store_at(spark, target).publish() as draft:
+    with mart_at(spark, target).publish() as draft:
         fact_table.write_fact(draft, source_fact(spark, data_dir))
         stats = sketches.column_stats(fact_table.stored_fact(draft))
         return draft.replace(fact_table.STATS_TABLE, stats)
@@ -96,5 +96,5 @@ def approx_period_distincts(
 ) -> DataFrame:
     """Store one sketch per start day, and estimate every period's distinct counts from those."""
     daily = sketches.daily_sketches(source_fact(spark, data_dir))
-    stored = store_at(spark, target).replace("daily_sketches", daily)
+    stored = mart_at(spark, target).replace("daily_sketches", daily)
     return sketches.period_distincts(stored, periods)

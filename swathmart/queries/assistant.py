@@ -8,7 +8,8 @@ from swathmart.model import CACHE_TABLE, FACT_TABLE
 from swathmart.operators import sql_rules
 from swathmart.operators.rollups import rc_cache
 from swathmart.plans.sql_gateway import SqlGateway
-from swathmart.queries.inputs import source_fact, store_at
+from swathmart.queries.inputs import source_fact
+from swathmart.sources.scratch import scratch_folder
 from swathmart.sources.store import Store
 from swathmart.sources.tables import read_table, small_frame
 
@@ -20,7 +21,7 @@ _QUESTION_ANSWERS = (
 
 
 def _gateway(spark: SparkSession, data_dir: str) -> SqlGateway:
-    folder = store_at(spark, None).root
+    folder = scratch_folder(spark, "cache")
 
     def open_tables(session: SparkSession) -> dict[str, DataFrame]:
         fact = source_fact(session, data_dir)

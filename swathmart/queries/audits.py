@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swathmart.functions.text import observation_id
 from swathmart.operators import changes, planning, quality, runs, sketches, sql_rules
 from swathmart.plans.raw_load import quarantined_scenes, screen_scenes
-from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, store_at, tables
+from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, staging_at, tables
 from swathmart.sources.tables import read_table
 
 # The tables that name an observation by its `refobs_id`.
@@ -23,7 +23,7 @@ _SCENE_KEYS = ("observation_id", "master_wid", "track", "cycle_number")
 
 def scene_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the scenes that would drop out of the fact or distort it, and list them."""
-    staging = store_at(spark, target)
+    staging = staging_at(spark, target)
     screen_scenes(staging, *tables(spark, data_dir, "scene", CATALOGUE))
     return quarantined_scenes(staging.live()).select("id", "observation_id", "problems")
 
@@ -68,7 +68,7 @@ def observation_dump_diff(
 ) -> DataFrame:
     """Store the inserts, updates and deletes between the two catalogue dumps, and list them."""
     found = changes.dump_changes(*tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE))
-    stored = store_at(spark, target).replace("observation_changes", found)
+    stored = staging_at(spark, target).replace("observation_changes", found)
     return stored.select(
         "refobs_id",
         "change",

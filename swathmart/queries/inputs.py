@@ -45,11 +45,16 @@ def folder_at(spark: SparkSession, target: str | None) -> str:
     return target or scratch_folder(spark, "job")
 
 
-def store_at(spark: SparkSession, target: str | None) -> Store:
-    """The store in the target folder, or a new one in scratch space."""
-    return Store(spark, folder_at(spark, target))
-
-
 def warehouse_at(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse in the target folder, or a new one in scratch space."""
     return Warehouse(spark, folder_at(spark, target))
+
+
+def mart_at(spark: SparkSession, target: str | None) -> Store:
+    """Where that warehouse keeps the fact and its aggregates."""
+    return warehouse_at(spark, target).mart
+
+
+def staging_at(spark: SparkSession, target: str | None) -> Store:
+    """Where that warehouse keeps its copies of source tables."""
+    return warehouse_at(spark, target).staging

@@ -1,5 +1,6 @@
 """Jobs that stage the sources and build, merge, lay out and archive the fact."""
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -16,7 +17,7 @@ from swathmart.plans import archive, fact_table
 from swathmart.plans.load import FactInputs, LoadOptions, Mode, run_load, transform
 from swathmart.plans.raw_load import describe_staging, stage_sources, stage_typed
 from swathmart.queries import inputs
-from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, source_fact, store_at, tables
+from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, mart_at, source_fact, tables
 from swathmart.sources.store import Store
 from swathmart.sources.tables import read_table
 
@@ -46,6 +47,8 @@ PLAN_TYPES = {
     "introduced_in": "varchar(255)",
 }
 
+log = logging.getLogger(__name__)
+
 
 def _publish(mart: Store, fact: SourceFact) -> None:
     with mart.publish() as draft:
@@ -70,7 +73,7 @@ def _span() -> list[Column]:
 
 def raw_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage every table of both source databases, and report rows and nulls per staged column."""
-    staging = store_at(spark, target)
+    staging = inputs.staging_at(spark, target)
     stage_sources(staging, inputs.ground_segment_sources(data_dir))
     return describe_staging(staging.live())
 
@@ -82,14 +85,14 @@ def typed_stage(
     target: str | None = None,
 ) -> DataFrame:
     """Stage the planner's all-text observation list with its declared types."""
-    staging, name = store_at(spark, target), "observation_plan"
+    staging, name = inputs.staging_at(spark, target), "observation_plan"
     stage_typed(staging, name, read_table(spark, data_dir, name), declared)
     return staging.read(name)
 
 
 def fact_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the fact as a new version and return its rows."""
-    mart = store_at(spark, target)
+    mart = mart_at(spark, target)
     _publish(mart, source_fact(spark, data_dir))
     fact_table.measure(mart.live())
     return _live_rows(mart)
@@ -116,10 +119,11 @@ def fact_incremental_merge(
 
 def fact_window_replace(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the fact by just the starts from the logged watermark on, and count them by day."""
-    mart = store_at(spark, target)
+    mart = mart_at(spark, target)
     mark = runs.next_watermark(read_table(spark, data_dir, "etl_runs"))
     _publish(mart, SourceFact.of(*tables(spark, data_dir, CATALOGUE, "scene"), since=mark))
     mart.retire(keep=1)
+    log.info("retired, and left for the storage to clean up: %s", mart.obsolete_folders(keep=1))
     days = _live_rows(mart).groupBy(day_of(START).alias("start_day"))
     audit_rows = F.count_if(F.col("product_name").isNull()).alias("audit_rows")
     return days.agg(*_size(), audit_rows, timestamp(mark).alias("mark"))
@@ -127,7 +131,7 @@ def fact_window_replace(spark: SparkSession, data_dir: str, target: str | None =
 
 def fact_modified_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the fact as of the previous dump, then merge in whatever has changed since."""
-    mart = store_at(spark, target)
+    mart = mart_at(spark, target)
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
     scenes_then = scenes.where(F.col("parsed_at") < timestamp(fact_table.modified_mark(previous)))
     for dump in ((previous, scenes_then), (current, scenes)):
@@ -144,7 +148,7 @@ def fact_backfill(
     target: str | None = None,
 ) -> DataFrame:
     """Publish the previous dump's fact, reload one span from the current dump, count by month."""
-    mart = store_at(spark, target)
+    mart = mart_at(spark, target)
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
     _publish(mart, SourceFact.of(previous, scenes))
     with mart.publish() as draft:
@@ -165,7 +169,7 @@ def fact_year_layout(
     target: str | None = None,
 ) -> DataFrame:
     """Publish the fact, and report per stored year what a time search and an id lookup find."""
-    mart = store_at(spark, target)
+    mart = mart_at(spark, target)
     _publish(mart, source_fact(spark, data_dir))
     fact = fact_table.stored_fact(mart.live())
     searches = {

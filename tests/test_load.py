@@ -18,7 +18,7 @@ from swathmart.queries import loads
 from swathmart.queries.sql import expand, statement
 from swathmart.sources.tables import FolderSource
 from tests.support.compare import assert_same_rows, at, rows_of, run_sql
-from tests.support.tables import observation, scene, write_folder
+from tests.support.tables import frame, observation, scene, write_folder
 
 WITHOUT_VIEWS = LoadOptions(views={})
 
@@ -144,6 +144,27 @@ def test_views_show_the_live_tables_the_archive_and_the_log(spark, warehouse, du
     assert {name: session.table(name).count() for name in expected} == expected
 
 
+def test_a_job_that_is_given_a_target_leaves_a_warehouse_there(spark, dumps, warehouse):
+    for sources in dumps:
+        loads.fact_build(spark, sources["mariadb"].folder, target=warehouse.root)
+
+    chart = Dashboard(warehouse).volume_chart("yearly")
+    assert chart.collect() == [("2024", 8, "fact"), ("2025", 2, "fact")]
+
+
+def test_an_adopted_log_goes_on_from_its_ids_and_its_mark(spark, warehouse):
+    history = [{"id": 41, "status": "SUCCESS", "last_processed_time": "2025-01-01 00:05:00.000001"}]
+    warehouse.log.adopt(frame(spark, "etl_runs", history))
+    warehouse.log.succeeded("RAW_LOAD", at("2025-02-01"), rows=1)
+
+    entries = warehouse.log.read()
+    assert rows_of(entries, "id") == [(41,), (42,)]
+    assert runs.next_watermark(entries) == at("2025-01-01 00:00:00.000001")
+    assert runs.next_watermark(entries, strict=True) == at("1999-12-31 23:55")
+    with pytest.raises(ValueError, match="empty log"):
+        warehouse.log.adopt(entries)
+
+
 def test_a_failing_view_stops_neither_the_load_nor_the_other_views(warehouse, dumps):
     views = {"broken": lambda fact: fact.tally("no_such_column"), "fine": rollups.cycle_summary}
     report = run_load(warehouse, dumps[0], LoadOptions(views=views, with_cache=False))
