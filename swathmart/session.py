@@ -13,6 +13,8 @@ WRITE_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # The JVM never compiles a longer method, which is what fusing a very wide copy would give.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Where every partition of one side turns out small, a join needn't sort the wide other side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
 SETTINGS = {
