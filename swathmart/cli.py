@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.operators.search import FILTERS, InvalidSearch
@@ -230,6 +231,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("swathmart").setLevel(logging.INFO)
+    # A bad statement is reported in one line; this logger would add its whole plan and stack.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     try:
         rows = args.run(get_session(dict(args.conf)), args)
     except (AlreadyRunning, CommandFailed, InvalidSearch, LoadFailed, NotPublished) as error:

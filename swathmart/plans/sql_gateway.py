@@ -173,10 +173,20 @@ def _confined_session(spark: SparkSession) -> SparkSession:
     identifier = getattr(spark._jvm, "org.apache.spark.sql.catalyst.FunctionIdentifier")
     for name in (*_JAVA_CALLING_FUNCTIONS, "to_char"):
         functions.dropFunction(identifier(name))
+    session.sql(_to_char_definition())
+    return session
+
 
-    filled = "template"
+def _to_char_definition() -> str:
+    """`to_char` for `_TEMPLATE_FIELDS` in any case. Any other field is an error, not plain text."""
+    filled = "upper(template)"
     for field, (digits, part) in _TEMPLATE_FIELDS.items():
         filled = f"replace({filled}, '{field}', lpad(int(date_part('{part}', at)), {digits}, '0'))"
-    signature = "to_char(at TIMESTAMP_NTZ, template STRING) RETURNS STRING"
-    session.sql(f"CREATE TEMPORARY FUNCTION {signature} RETURN {filled}")
-    return session
+    return f"""
+        CREATE TEMPORARY FUNCTION to_char(at TIMESTAMP_NTZ, template STRING) RETURNS STRING
+        RETURN IF(
+            regexp_replace(upper(template), '{"|".join(_TEMPLATE_FIELDS)}', '') RLIKE '[A-Z]',
+            raise_error('to_char knows only {", ".join(_TEMPLATE_FIELDS)}'),
+            {filled}
+        )
+    """

@@ -32,15 +32,17 @@ def test_values_keep_their_meaning(gateway):
 
 
 def test_postgres_date_templates_work(gateway):
-    months, fields = gateway.run_all(
+    months, fields, unknown = gateway.run_all(
         [
             "SELECT TO_CHAR(start, 'YYYY-MM') AS m, count(*) AS n FROM analytic_table"
             " GROUP BY m ORDER BY m",
-            "SELECT to_char(start, 'IYYY-IW DD HH24:MI:SS') t FROM analytic_table WHERE id = 0",
+            "SELECT to_char(start, 'IYYY-iw dd HH24:MI:SS') t FROM analytic_table WHERE id = 0",
+            "SELECT to_char(start, 'Mon YYYY') FROM analytic_table",
         ]
     )
     assert months.rows == ['{"m":"2024-12","n":400}', '{"m":"2025-01","n":200}']
     assert fields.rows == ['{"t":"2025-01 30 13:04:05"}']
+    assert "to_char knows only" in unknown.reason
 
 
 def test_each_refusal_has_its_reason_and_stops_no_other_statement(gateway):
