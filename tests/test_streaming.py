@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from swathmart.operators import summaries
@@ -13,11 +15,12 @@ from swathmart.streaming import (
     late_scenes,
     monthly_chart,
     overdue,
+    runner,
     session_links,
     sql_guard,
     work_orders,
 )
-from swathmart.streaming.runner import KeyedTable
+from swathmart.streaming.runner import KeyedTable, Pace
 from tests.support.compare import assert_same_rows, at, rows_of
 from tests.support.tables import fact_of, frame, observation, scene, write_folder
 
@@ -174,6 +177,25 @@ def test_logged_sql_is_routed_and_counted_once(spark, tmp_path):
     assert sql_guard.read_texts(spark, stream.target, "accepted").count() == 2
 
 
+def test_a_long_run_retires_its_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "KEPT_VERSIONS", 2)
+    for name in "abcd":
+        write_folder(tmp_path / "inbox" / name, cop_observation=[observation(name)])
+    inbox, target, scenes = str(tmp_path / "inbox"), tmp_path / "target", frame(spark, "scene", [])
+    daily_rollup.start(spark, inbox, str(target), scenes, Pace(max_files=1)).awaitTermination()
+
+    assert rows_of(daily_rollup.read(spark, str(target)), "observation_rows") == [(4,)]
+    assert len(list(target.glob("data/*/*"))) == 2
+
+
+def test_tables_that_are_ahead_of_the_checkpoint_stop_the_stream(spark, tmp_path):
+    stream = Stream(spark, tmp_path, late_scenes, ["scene"])
+    with Store(spark, stream.target).publish() as draft:
+        draft.notes["batch_id"] = 7
+    with pytest.raises(StreamingQueryException, match="doesn't belong"):
+        stream.deliver(scene=[scene("1")])
+
+
 def test_a_keyed_table_stays_right_when_its_parts_are_folded(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     table = KeyedTable("t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_parts=2)
