@@ -16,6 +16,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a whole URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
+
     def names(self, folder: str) -> list[str]:
         """The folder's entries in order, without hidden ones; none if there is no such folder."""
         if not self.exists(folder):
@@ -33,10 +37,14 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a UTF-8 file that appears whole or not at all. It never replaces another."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Like `create_text`, for any bytes."""
         pending = f"{path.rpartition('/')[0]}/.pending-{uuid4().hex}"
         stream = self._fs.create(self._path(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:
@@ -60,6 +68,7 @@ class Files:
     def remove(self, path: str) -> None:
         """Delete a file or folder. Callers pass only paths that they created themselves."""
         self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
 
     def remove_at_exit(self, path: str) -> None:
         """Like `remove`, but when the application ends."""

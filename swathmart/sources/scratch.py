@@ -4,15 +4,18 @@ Intermediate results are written there as tables, so they outlive the loss of an
 """
 
 import tempfile
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swathmart.session import is_local
+from swathmart.session import default_settings, is_local
 from swathmart.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unnamed."""
@@ -44,3 +47,41 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """The intermediate tables of one job, which are removed when its `with` block ends.
+
+    The shuffle files behind a table are freed as soon as it is written, so a job of many steps
+    needs the disk of its largest step and not that of all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute `rows` once into a table, and return that table."""
+        folder = scratch_folder(self._spark, label)
+        with default_settings(self._spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(f"{folder}/rows", compression="zstd")
+        table = self._spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[table] = folder
+        return table
+
+    def result(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `table`, for a table that outlives the block and lasts until the application ends."""
+        table = self.table(rows, label)
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that are no longer needed."""
+        for folder in map(self._folders.pop, tables):
+            Files(self._spark, folder).remove(folder)
