@@ -3,46 +3,37 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). In each pass every node takes the name of its neighbour with the lowest
 hash, and edges within one name are dropped. The graph shrinks by a constant factor per pass,
-however long its chains and however large its hubs.
+however long its chains and however large its hubs, until no edge is left.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.operators.joins import salted_join
-from swathmart.sources.scratch import materialize
-
-# Once no more edges than this are left, another pass costs more than finishing them in one task.
-FINISH_EDGES = 100_000
-MAX_PASSES = 100
+from swathmart.sources.scratch import Scratch
 
 
-def connected_components(
-    edges: DataFrame, finish_edges: int = FINISH_EDGES, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for each node that an edge joins to another node.
 
     `edges` has two columns of one type. A component is named after an arbitrary one of its nodes.
-    Raises `RuntimeError` rather than return components that are not finished.
     """
-    edges = _simple_edges(edges.toDF("a", "b"))
-    renamings = []
-    while edges.count() > finish_edges:
-        if len(renamings) == max_passes:
-            raise RuntimeError(f"the components are not finished after {max_passes} passes")
-        names = materialize(_lowest_neighbours(edges, seed=len(renamings)), "component-names")
-        renamings.append(names)
-        edges = _simple_edges(_renamed(edges, names))
-
-    components = _finish(edges)
-    for names in reversed(renamings):
-        later = components.toDF("name", "component")
-        joined = salted_join(names, later, ["name"], "left", spread_by=["node"])
-        components = joined.select("node", F.coalesce("component", "name").alias("component"))
-    return components
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table(_simple_edges(edges.toDF("a", "b")), "edges")
+        renamings = []
+        while not edges.isEmpty():
+            names = scratch.table(_lowest_neighbours(edges, seed=len(renamings)), "component-names")
+            renamings.append(names)
+            contracted = scratch.table(_simple_edges(_renamed(edges, names)), "edges")
+            scratch.release(edges)
+            edges = contracted
+
+        components = renamings.pop() if renamings else edges
+        for names in reversed(renamings):
+            later = components.toDF("name", "component")
+            joined = salted_join(names, later, ["name"], "left", spread_by=["node"])
+            components = joined.select("node", F.coalesce("component", "name"))
+        return scratch.result(components.toDF("node", "component"), "components")
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -55,7 +46,7 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), "edges")
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -66,24 +57,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
     return offers.groupBy("node").agg(F.min("low")["name"].alias("name"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Defined here so that Spark ships it by value, and executors need no copy of this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        if parent:
-            nodes = list(parent)
-            yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")

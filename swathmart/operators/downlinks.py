@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.functions.text import observation_id
-from swathmart.operators.components import FINISH_EDGES, connected_components
+from swathmart.operators.components import connected_components
 from swathmart.operators.fact import session_links
 from swathmart.operators.joins import salted_join
 from swathmart.sources.scratch import materialize
@@ -15,9 +15,7 @@ def _node(kind: str, column: str) -> Column:
     return F.concat(F.lit(kind), column)
 
 
-def downlink_groups(
-    observations: DataFrame, links: DataFrame, finish_edges: int = FINISH_EDGES
-) -> DataFrame:
+def downlink_groups(observations: DataFrame, links: DataFrame) -> DataFrame:
     """Per observation id, the group that is reprocessed with it: its smallest id and its size.
 
     Ids are linked by a shared datatake or session, over any number of steps. Observations are never
@@ -33,7 +31,7 @@ def downlink_groups(
     sessions = session_links(links).select("observation_id", _node("s", "sess_id").alias("node"))
     nodes = homes.unionByName(sessions)
     edges = salted_join(nodes, anchors, ["observation_id"], spread_by=["node"])
-    components = connected_components(edges.select("anchor", "node"), finish_edges)
+    components = connected_components(edges.select("anchor", "node"))
 
     by_id = ["observation_id"]
     members = salted_join(

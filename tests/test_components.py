@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-import pytest
+from pyspark.sql import functions as F
 
 from swathmart.operators.components import connected_components
 from swathmart.operators.downlinks import downlink_groups
@@ -36,12 +36,11 @@ def expected_downlink_groups(data_dir) -> list[tuple]:
     return sorted((member, min(group), len(group)) for group in groups for member in group)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 10_000])
-def test_chains_hubs_and_random_edges_match_brute_force(salting_spark, finish_edges):
+def test_chains_hubs_and_random_edges_match_brute_force(salting_spark):
     draw = random.Random(3)
     edges = [(n, n + 1) for n in range(30)] + [(100, n) for n in range(101, 160)]
     edges += [tuple(draw.sample(range(200, 260), 2)) for _ in range(25)] + [(5, 5), (1, 0)]
-    found = connected_components(small_frame(salting_spark, edges, "a int, b int"), finish_edges)
+    found = connected_components(small_frame(salting_spark, edges, "a int, b int"))
 
     components = defaultdict(list)
     for node, component in rows_of(found):
@@ -49,10 +48,14 @@ def test_chains_hubs_and_random_edges_match_brute_force(salting_spark, finish_ed
     assert sorted(components.values()) == sorted(map(sorted, merged(edges)))
 
 
-def test_unfinished_components_are_an_error(spark):
-    chain = spark.range(200).selectExpr("id", "id + 1")
-    with pytest.raises(RuntimeError, match="not finished"):
-        connected_components(chain, finish_edges=0, max_passes=1)
+def test_chains_of_thousands_of_nodes_are_contracted_to_the_end(spark):
+    chains = spark.range(5000).where("id != 2999").selectExpr("id", "id + 1")
+    found = connected_components(chains).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert sorted(row[1:] for row in found.collect()) == [(0, 3000), (3000, 2001)]
+
+
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(spark.range(3).select("id", "id")).isEmpty()
 
 
 def test_downlink_groups_match_brute_force(spark, samples):
@@ -63,5 +66,5 @@ def test_downlink_groups_match_brute_force(spark, samples):
 
 def test_downlink_groups_of_awkward_ids_match_brute_force(salting_spark, awkward_dir):
     sources = tables(salting_spark, awkward_dir, "cop_observation", "session_observation")
-    found = downlink_groups(*sources, finish_edges=5)
+    found = downlink_groups(*sources)
     assert rows_of(found) == expected_downlink_groups(awkward_dir)
