@@ -7,10 +7,12 @@ knapsack for new configurations whenever none that it knows would save a bin.
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-7
 
-# The search ends when the bins are provably within this share of the fewest possible.
+# The search ends when the bins are provably within this share of the fewest possible. Since the
+# simplex method can cycle, it also ends when so many knapsacks in a row haven't saved that share.
 _GAP = 1e-5
+_PATIENCE = 20
 
 
 def cover(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -18,30 +20,38 @@ def cover(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np
 
     Rounding leaves less than one bin's items uncovered per size.
     """
-    basis = np.diag(capacity // sizes)
-    bins = counts / np.diag(basis)
-    while len(sizes):
-        inverse = np.linalg.inv(basis)
-        bins = np.maximum(inverse @ counts, 0)
-        prices = inverse.sum(axis=0)
-        offers = _best_configurations(sizes, np.maximum(prices, 0), capacity)
-        worth = max((offers @ np.maximum(prices, 0)).max(), 1)
-        fewest = max(counts @ np.maximum(prices, 0) / worth, counts @ (sizes / capacity))
-        if bins.sum() <= fewest * (1 + _GAP) or not _improve(basis, inverse, bins, offers):
+    if not len(sizes):
+        return []
+    per_bin = capacity // sizes
+    basis, inverse, bins, totals = np.diag(per_bin), np.diag(1 / per_bin), counts / per_bin, []
+    while True:
+        prices = np.maximum(inverse.sum(axis=0), 0)
+        offers = _best_configurations(sizes, prices, capacity)
+        dearest = max(_times(offers, prices).max(), 1)
+        fewest = max(_times(counts, prices) / dearest, _times(counts, sizes / capacity))
+        totals.append(bins.sum())
+        is_stalled = len(totals) > _PATIENCE and totals[-1] >= totals[-_PATIENCE] * (1 - _GAP)
+        is_done = is_stalled or totals[-1] <= fewest * (1 + _GAP)
+        if is_done or not _improve(basis, inverse, bins, offers):
             break
     whole = np.floor(bins + _TOLERANCE).astype(np.int64).tolist()
     return [(items, count) for items, count in zip(basis.T, whole, strict=True) if count]
 
 
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    # Not `@`: for products this small, BLAS threads stall on a machine that Spark keeps busy.
+    return np.einsum("...i,i", matrix, vector)
+
+
 def _improve(basis: np.ndarray, inverse: np.ndarray, bins: np.ndarray, offers: np.ndarray) -> bool:
     """Swap offered configurations into the basis while one saves bins. Says whether any did."""
     weights = offers.astype(np.float64)
     for swaps in range(len(offers)):
-        worth = weights @ inverse.sum(axis=0)
+        worth = _times(weights, inverse.sum(axis=0))
         best = worth.argmax()
         if worth[best] <= 1 + _TOLERANCE:
             return swaps > 0
-        change = inverse @ weights[best]
+        change = _times(inverse, weights[best])
         falling = np.flatnonzero(change > _TOLERANCE)
         out = falling[np.lexsort((-change[falling], bins[falling] / change[falling]))[0]]
         amount, row = bins[out] / change[out], inverse[out] / change[out]
