@@ -50,11 +50,13 @@ def lookup_join(
     out `spread_by` if `many` is aggregated so that no key can be hot.
     """
     keys = list(keys)
-    # The bounds travel as text, because Python would attach the machine's zone to a time.
-    bounds = (bound(keys[0]).cast("string") for bound in (F.min, F.max))
+    # The bounds travel as the bytes of their text: Python would attach the machine's zone to a
+    # time, and would mend a string that isn't UTF-8.
+    bounds = (bound(keys[0]).cast("string").cast("binary") for bound in (F.min, F.max))
     is_small, *span = few.agg(_is_small(few), *bounds).first()
     if how not in _KEEPS_UNMATCHED_MANY:
-        lowest, highest = (F.lit(bound).cast(few.schema[keys[0]].dataType) for bound in span)
+        key_type = few.schema[keys[0]].dataType
+        lowest, highest = (F.lit(bound).cast("string").cast(key_type) for bound in span)
         many = many.where(F.col(keys[0]).between(lowest, highest))
     if not is_small:
         if not spread_by:

@@ -55,3 +55,8 @@ def test_keys_that_would_hash_differently_are_refused(salting_spark):
     many = salting_spark.range(50).selectExpr("1 AS k", "id")
     with pytest.raises(TypeError, match="same type"):
         joins.salted_join(many, salting_spark.range(2).toDF("k"), ["k"], spread_by=["id"])
+
+
+def test_binary_keys_are_all_found(spark):
+    keys = spark.range(20).selectExpr("unhex(md5(string(id))) AS key")
+    assert joins.lookup_join(keys, keys, ["key"]).count() == 20
