@@ -88,7 +88,7 @@ def verify_tile(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
     registers = hyperminhash.from_binary(tile["registers"])
     bands = hyperminhash.band_keys(registers, similarity.band_width)
     sizes, texts = tile["n_shingles"].to_numpy(), tile["text"]
-    components, answers = np.array(tile["component"]), np.array(tile["answers"])
+    components, answers = (tile[name].to_numpy().copy() for name in ("component", "answers"))
     shingles = cache(lambda row: similarity.shingles(texts[row]))
     links = []
     for row in np.flatnonzero(tile["asks"]).tolist():
