@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from swathmart.llm import hyperminhash, shared_keys
 from swathmart.llm.corpus import ids_and_texts, keep_documents, text_digest
+from swathmart.llm.exchange import PACKS, Exchange
 from swathmart.llm.near_links import LINKS, Similarity, verify_pairs, verify_tile
-from swathmart.llm.shared_keys import KEY, LEAD, OWNER, PACKS
+from swathmart.llm.shared_keys import KEY, LEAD, OWNER
 from swathmart.llm.workers import Batches, map_batches, map_groups, text_blocks
 from swathmart.operators.components import connected_components
 from swathmart.operators.joins import lookup_join, salted_join
@@ -94,14 +95,14 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame, band_width: int) -> DataFrame:
     """(`bucket`, `node`, `leader`) for buckets of several nodes; the leader is a lowest member."""
     bands = hyperminhash.BUCKETS // band_width
-    packs = shared_keys.bucket_count(nodes.sparkSession, nodes.count() * bands)
+    exchange = Exchange.sized_for(nodes.sparkSession, nodes.count() * bands)
 
     def band(batches: Batches) -> Batches:
         for batch in batches:
             keys = hyperminhash.band_keys(hyperminhash.from_binary(batch["registers"]), band_width)
             owners = np.repeat(batch["node"].to_numpy(), bands)
             found = shared_keys.occurrences_of(owners, np.zeros_like(owners), keys.ravel())
-            yield shared_keys.pack_by_key(found, packs)
+            yield shared_keys.send_by_key(found, exchange)
 
     def members(found: np.ndarray) -> pa.RecordBatch:
         found = shared_keys.shared(found).T
@@ -109,7 +110,7 @@ def _shared_buckets(nodes: DataFrame, band_width: int) -> DataFrame:
         return pa.record_batch(columns, ["bucket", "node", "leader"])
 
     banded = map_batches(nodes.select("node", "registers"), band, PACKS)
-    return shared_keys.map_buckets(banded, members, "bucket long, node long, leader long")
+    return exchange.receive(banded, members, "bucket long, node long, leader long")
 
 
 def _with_texts(

@@ -1,86 +1,46 @@
-"""Finding the keys that several owners have, among far more keys than Spark could take as rows.
+"""Finding the keys that several owners have, through an `Exchange`.
 
-An occurrence is one row of an int64 matrix: its `OWNER`, its `LEAD` over the lowest owner known to
-have the same key, a `PLACE` that is the caller's to use, and one or two `KEY` columns. Occurrences
-are shuffled in packs, one binary value per block and bucket, and each bucket is settled by a sort.
+An occurrence is one row of an int64 matrix: its `OWNER`, a `PLACE` that is the caller's to use, its
+`LEAD` over the lowest owner known to have the same key, and one or two `KEY` columns.
 
 No key can crowd a bucket. Of a block's occurrences of one key, only those of the lowest and the
 highest owner go to the key's bucket. The others are known to be shared, and are spread by owner.
 """
 
-import math
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from swathmart.llm.arrays import binary_runs, flat_bytes, mix, run_starts
-from swathmart.llm.workers import map_groups
-
-OWNER, LEAD, PLACE, KEY = range(4)
-PACKS = "bucket long, width long, occurrences binary"
 
-BUCKET_OCCURRENCES = 750_000
+from swathmart.llm.arrays import run_starts
+from swathmart.llm.exchange import Exchange
 
-
-def bucket_count(spark: SparkSession, occurrences: float) -> int:
-    """Enough buckets for each to fit a worker's memory, and for each core to get one."""
-    return max(math.ceil(occurrences / BUCKET_OCCURRENCES), spark.sparkContext.defaultParallelism)
+OWNER, PLACE, LEAD, KEY = range(4)
 
 
 def occurrences_of(owners: np.ndarray, places: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """The matrix of occurrences of which nothing is known yet."""
-    return np.column_stack([owners, np.zeros_like(owners), places, *(k.view(np.int64) for k in keys)])
-
-
-def pack(occurrences: np.ndarray, by: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows of `PACKS`, in which occurrences with an equal value in `by` get the same bucket."""
-    bucket = (mix(by.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
-    starts = run_starts(bucket)
-    return pa.record_batch(
-        {
-            "bucket": bucket[starts].astype(np.int64),
-            "width": np.full(len(starts), occurrences.shape[1]),
-            "occurrences": binary_runs(occurrences.take(order, axis=0), starts),
-        }
-    )
+    return np.vstack([owners, places, np.zeros_like(owners), *(k.view(np.int64) for k in keys)]).T
 
 
-def pack_by_key(occurrences: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A block's occurrences as rows of `PACKS`, for `shared` to be applied to each bucket."""
+def send_by_key(occurrences: np.ndarray, exchange: Exchange) -> pa.RecordBatch:
+    """A block's occurrences as packs, for `shared` to be applied to each bucket."""
     highest = _compare_owners(occurrences)
     owners = occurrences[:, OWNER]
     is_settled = (occurrences[:, LEAD] != 0) & (owners != highest)
-    return pack(occurrences, np.where(is_settled, owners, occurrences[:, KEY]), buckets)
-
-
-def map_buckets(
-    packs: DataFrame, function: Callable[[np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """`function` applied to all occurrences of each bucket."""
-
-    def unpack(bucket: pa.Table) -> pa.RecordBatch:
-        data, _ = flat_bytes(bucket["occurrences"])
-        return function(data.view(np.int64).reshape(-1, bucket["width"][0].as_py()).copy())
-
-    return map_groups(packs, ["bucket"], unpack, schema)
+    return exchange.send(occurrences, np.where(is_settled, owners, occurrences[:, KEY]))
 
 
 def shared(occurrences: np.ndarray) -> np.ndarray:
-    """A bucket's occurrences of keys with several owners. Only the lowest owner's have no `LEAD`."""
+    """A bucket's occurrences of keys with several owners. All but the lowest's have a `LEAD`."""
     highest = _compare_owners(occurrences)
     return occurrences[(occurrences[:, LEAD] != 0) | (occurrences[:, OWNER] != highest)]
 
 
 def _compare_owners(occurrences: np.ndarray) -> np.ndarray:
     """Update each `LEAD` from the occurrences given, and return the highest owner of each's key."""
-    order, starts = _grouped(np.ascontiguousarray(occurrences[:, KEY:].T))
+    order, starts = _grouped(occurrences[:, KEY:].T)
     group = np.empty_like(order)
     group[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-    owners = occurrences[:, OWNER].copy()
+    owners = occurrences[:, OWNER]
     lowest = np.minimum.reduceat((owners - occurrences[:, LEAD])[order], starts)
     occurrences[:, LEAD] = owners - lowest[group]
     return np.maximum.reduceat(owners[order], starts)[group]

@@ -6,7 +6,7 @@ one of twice the length, keyed by their keys (Karp, Miller and Rosenberg, STOC 1
 the last level overlap as far as it takes to give the wanted length. Doubling ends there, or as soon
 as no candidate survives.
 
-Windows of the first length are compared by 64 bits, and longer ones by 128 bits made from those.
+Candidates are compared by 64-bit keys, and windows of the wanted length by those of both halves.
 """
 
 import re
@@ -14,13 +14,14 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.llm import shared_keys
 from swathmart.llm.arrays import mix, run_starts
 from swathmart.llm.corpus import ids_and_texts, whole_row
-from swathmart.llm.shared_keys import KEY, LEAD, OWNER, PACKS, PLACE
+from swathmart.llm.exchange import PACKS, Exchange
+from swathmart.llm.shared_keys import KEY, LEAD, OWNER, PLACE
 from swathmart.llm.words import Words
 from swathmart.llm.workers import Batches, map_batches, supply_workers, text_blocks
 from swathmart.sources.scratch import Scratch
@@ -54,8 +55,15 @@ def remove_repeats(
     if min(window, first_length, passes) < 1:
         raise ValueError("window, first_length and passes must be positive")
     supply_workers(docs.sparkSession)
-    spans = _repeated_spans(docs, window, min(first_length, window), passes)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _tag(), whole_row(docs))
+    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
+    size, ids_repeat = texts.selectExpr(
+        "zeroifnull(sum(octet_length(text)))", "count(DISTINCT doc_id) < count(*)"
+    ).first()
+    tag = (F.hash("text") if ids_repeat else F.lit(0)).cast("long").alias("tag")
+    length = min(first_length, window)
+    spans = _repeated_spans(texts.select("*", tag), size / _BYTES_PER_WORD, window, length, passes)
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tag, whole_row(docs))
     cut = F.arrow_udf(_cut_texts, "n_words long, text string")("row.text", "spans")
     removed = F.coalesce("spans", F.array().cast(_SPANS))
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
@@ -70,42 +78,38 @@ def remove_repeats(
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _tag() -> Column:
-    return F.hash("text").cast("long").alias("tag")
-
-
-def _repeated_spans(docs: DataFrame, window: int, length: int, passes: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, words: float, window: int, length: int, passes: int
+) -> DataFrame:
     """Rows of `_SPANS_BY_DOCUMENT`, for the documents that lose words."""
-    spark = docs.sparkSession
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL").select("*", _tag())
-    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
-    buckets = shared_keys.bucket_count(spark, words)
-    buckets_per_pass = shared_keys.bucket_count(spark, words / passes)
+    spark = texts.sparkSession
+    exchange, first_exchange = (Exchange.sized_for(spark, n) for n in (words, words / passes))
 
     with Scratch(spark) as scratch:
 
-        def survivors(candidates: DataFrame) -> DataFrame:
-            settle = partial(_shared_by_document, buckets=buckets)
-            return scratch.table(shared_keys.map_buckets(candidates, settle, PACKS), "windows")
+        def survivors(candidates: DataFrame, sent_by: Exchange) -> DataFrame:
+            settle = partial(_by_document, is_last=length == window, exchange=exchange)
+            return scratch.table(sent_by.receive(candidates, settle, PACKS), "windows")
 
-        read = partial(_first_windows, length=length, passes=passes, buckets=buckets_per_pass)
-        level = [
-            survivors(map_batches(texts, partial(read, share=share), PACKS))
-            for share in range(passes)
-        ]
+        read = partial(_first_windows, length=length, passes=passes, exchange=first_exchange)
+        shares = (map_batches(texts, partial(read, share=share), PACKS) for share in range(passes))
+        level = [survivors(candidates, first_exchange) for candidates in shares]
         repeated = reduce(DataFrame.union, level)
         while length < window and not repeated.isEmpty():
             step = min(length, window - length)
-            extend = partial(_extended, step=step, buckets=buckets)
-            repeated = survivors(shared_keys.map_buckets(repeated, extend, PACKS))
+            length += step
+            extend = partial(_extended, step=step, is_last=length == window, exchange=exchange)
+            repeated = survivors(exchange.receive(repeated, extend, PACKS), exchange)
             scratch.release(*level)
-            level, length = [repeated], length + step
+            level = [repeated]
         cover = partial(_covered_spans, window=window)
-        return scratch.result(shared_keys.map_buckets(repeated, cover, _SPANS_BY_DOCUMENT), "spans")
+        return scratch.result(exchange.receive(repeated, cover, _SPANS_BY_DOCUMENT), "spans")
 
 
-def _first_windows(batches: Batches, length: int, share: int, passes: int, buckets: int) -> Batches:
-    """The texts' windows whose keys fall in one share, packed by key."""
+def _first_windows(
+    batches: Batches, length: int, share: int, passes: int, exchange: Exchange
+) -> Batches:
+    """The texts' windows whose keys fall in one share, sent by key."""
     for block in text_blocks(batches):
         words = Words(block["text"])
         keys = words.grams(length)
@@ -113,34 +117,39 @@ def _first_windows(batches: Batches, length: int, share: int, passes: int, bucke
         rows = words.rows[chosen]
         places = (block["tag"].to_numpy()[rows] << _WORD_BITS) + words.places[chosen]
         windows = shared_keys.occurrences_of(block["doc_id"].to_numpy()[rows], places, keys[chosen])
-        yield shared_keys.pack_by_key(windows, buckets)
+        yield shared_keys.send_by_key(windows, exchange)
 
 
-def _shared_by_document(candidates: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The candidates that several documents have, packed by document."""
+def _by_document(candidates: np.ndarray, is_last: bool, exchange: Exchange) -> pa.RecordBatch:
+    """The candidates that several documents have; at the last level, the places of those to cut."""
     windows = shared_keys.shared(candidates)
-    return shared_keys.pack(windows, windows[:, OWNER] + (windows[:, PLACE] >> _WORD_BITS), buckets)
+    if is_last:
+        windows = windows[windows[:, LEAD] != 0, :LEAD]
+    else:
+        windows[:, LEAD] = 0
+    return exchange.send(windows, windows[:, OWNER] + (windows[:, PLACE] >> _WORD_BITS))
 
 
 def _in_text_order(windows: np.ndarray) -> np.ndarray:
-    return windows.take(np.lexsort((windows[:, PLACE], windows[:, OWNER])), axis=0)
+    """The windows by document and place, those of repeated rows once."""
+    order = np.lexsort((windows[:, PLACE], windows[:, OWNER]))
+    return windows[order[run_starts(windows[order, OWNER], windows[order, PLACE])]]
 
 
-def _extended(windows: np.ndarray, step: int, buckets: int) -> pa.RecordBatch:
+def _extended(windows: np.ndarray, step: int, is_last: bool, exchange: Exchange) -> pa.RecordBatch:
     """The candidates that are `step` words longer: those in which every shorter window survived."""
-    windows = _in_text_order(windows)
-    heads, tails = windows[:-step], windows[step:]
-    is_whole = (heads[:, OWNER] == tails[:, OWNER]) & (heads[:, PLACE] + step == tails[:, PLACE])
-    heads, tails = heads[is_whole], tails[is_whole]
-    halves = [*heads[:, KEY:].view(np.uint64).T, *tails[:, KEY:].view(np.uint64).T]
-    keys = (reduce(lambda key, part: mix(key + part), halves, np.uint64(seed)) for seed in (1, 2))
-    longer = shared_keys.occurrences_of(heads[:, OWNER], heads[:, PLACE], *keys)
-    return shared_keys.pack_by_key(longer, buckets)
+    owners, places, _, keys = _in_text_order(windows).T
+    is_whole = (owners[:-step] == owners[step:]) & (places[:-step] + step == places[step:])
+    heads = np.flatnonzero(is_whole)
+    head, tail = keys[heads].view(np.uint64), keys[heads + step].view(np.uint64)
+    joined = (mix(head) + tail, tail) if is_last else (mix(head) + tail,)
+    longer = shared_keys.occurrences_of(owners[heads], places[heads], *joined)
+    return shared_keys.send_by_key(longer, exchange)
 
 
 def _covered_spans(windows: np.ndarray, window: int) -> pa.RecordBatch:
-    """Per document, the spans that its windows with an earlier owner merge into."""
-    windows = _in_text_order(windows[windows[:, LEAD] != 0])
+    """Per document, the spans that its windows merge into."""
+    windows = _in_text_order(windows)
     owners = windows[:, OWNER]
     tags, words = np.divmod(windows[:, PLACE], 1 << _WORD_BITS)
     firsts = run_starts(owners, tags, np.cumsum(np.diff(words, prepend=0) > window))
