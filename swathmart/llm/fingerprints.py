@@ -35,30 +35,13 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
     A text's words are reduced to its samples in the task that reads it; only those are shuffled.
     """
-    words = F.array_remove(F.split(whole_text(), r"\s"), "")
-    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    rows = docs.select(whole_row(docs, "text", "fingerprint"), hashes.alias("hashes"))
-    # The array is exploded with the ends of its runs, each of which is one word and its weight.
-    terms = rows.selectExpr(
-        "row",
-        "hashes",
-        "xxhash64(hashes) AS bag",
-        "filter(sequence(0, size(hashes)), i -> i = 0 OR NOT get(hashes, i) <=> hashes[i - 1]) AS ends",
-    ).selectExpr("*", "posexplode(ends) AS (run, stop)")
-    weighted = terms.selectExpr(
-        "row",
-        "bag",
-        "run",
-        "coalesce(get(hashes, stop - 1), 0) AS term",
-        "coalesce(stop - get(ends, run - 1), 0) AS weight",
-        f"{_HOPELESS_BID}D * weight / greatest(size(hashes), 1) AS hopeless",
-        "IF(weight > 1, ln(weight), 0D) AS log_weight",
-    )
-    bids = (F.min(_bid(sample)).alias(f"bid{sample}") for sample in range(samples))
-    won = weighted.groupBy("row", "bag").agg(F.count_if(F.col("run") == 0).alias("copies"), *bids)
-    digits = ", ".join(f"lpad(hex(hash(bid{n}) & 4294967295), {_DIGITS}, '0')" for n in range(samples))
-    named = won.selectExpr("row", f"concat({digits}) AS fingerprint", "explode(sequence(1, copies))")
-    return named.select("row.*", "fingerprint")
+    bids = _bids(_weighted_terms(docs), samples)
+    lowest = (F.expr(f"min(IF(sample = {n}, bid, NULL)) AS bid{n}") for n in range(samples))
+    won = bids.groupBy("row", "bag").agg(F.sum(F.expr("int(weight = 0)")).alias("marks"), *lowest)
+    digits = (f"lpad(hex(hash(bid{n}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for n in range(samples))
+    named = won.selectExpr("row", "marks", f"concat({', '.join(digits)}) AS fingerprint")
+    copies = named.selectExpr("*", f"explode_outer(sequence(1, marks div {samples}))")
+    return copies.select("row.*", "fingerprint")
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -68,13 +51,42 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     return F.aggregate(equal, F.lit(0), lambda total, one: total + one) / F.size(own)
 
 
-def _bid(sample: int) -> Column:
-    """A term's bid for one sample; null if it can't win."""
-    first, second = f"xxhash64({2 * sample}, term)", f"xxhash64({2 * sample + 1}, term)"
-    u1, u2, u3, u4 = (f"((shiftright({first}, {16 * n}) & 65535) + 0.5D) * {2**-16}D" for n in range(4))
-    b = f"(shiftrightunsigned({second}, 11) * {2**-53}D)"
-    r, c = f"-ln({u1} * {u2})", f"-ln({u3} * {u4})"
-    t = f"IF(weight = 1, 0, floor(log_weight / {r} + {b}))"
-    # Since c >= 1 - u3 * u4 and r * (t - b) <= ln(w), this times 1 / w is at most the bid.
-    bound = f"(1 - {u3} * {u4}) * {u1} * {u2}"
-    return F.expr(f"IF({bound} < hopeless, {c} * exp({r} * ({b} - {t} - 1)), NULL)")
+def _weighted_terms(docs: DataFrame) -> DataFrame:
+    """Each row's words as `term` and `weight`, after one term without weight that marks the row."""
+    words = F.array_remove(F.split(whole_text(), r"\s"), "")
+    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+    rows = docs.select(whole_row(docs, "text", "fingerprint"), hashes.alias("hashes"))
+    is_border = "i -> i = 0 OR NOT get(hashes, i) <=> hashes[i - 1]"
+    rows = rows.selectExpr(
+        "*", "xxhash64(hashes) AS bag", f"filter(sequence(0, size(hashes)), {is_border}) AS borders"
+    )
+    # A plain explode would make Spark infer a filter that splits the text again for every word.
+    return rows.selectExpr("*", "posexplode_outer(borders) AS (run, stop)").selectExpr(
+        "row",
+        "bag",
+        "size(hashes) AS total_weight",
+        "coalesce(get(hashes, stop - 1), 0) AS term",
+        "coalesce(stop - get(borders, run - 1), 0) AS weight",
+    )
+
+
+def _bids(terms: DataFrame, samples: int) -> DataFrame:
+    """Per term and `sample`, the `bid` if it may win. Each mark passes, without a bid."""
+    draws = ", ".join(f"xxhash64(term ^ {sample})" for sample in range(samples))
+    u1, u2, u3, u4, b = (
+        f"(((draw >>> {shift}) & {2**bits - 1}) + 0.5D) * {2**-bits}D"
+        for shift, bits in ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+    )
+    drawn = (
+        terms.selectExpr("*", f"{_HOPELESS_BID}D * weight / greatest(total_weight, 1) AS hopeless")
+        .selectExpr("*", f"posexplode(array({draws})) AS (sample, draw)")
+        .selectExpr("*", f"({u1}) * ({u2}) AS x", f"({u3}) * ({u4}) AS y", f"{b} AS b")
+    )
+    # Here r = -ln(x) and c = -ln(y). Then c >= 2(1 - y) / (1 + y), and the bid is at least c x / w;
+    # for w = 1 it is at least c x / (1 - b + b x).
+    hopeful = drawn.where(
+        "weight = 0 OR 2 * (1 - y) * x < hopeless * (1 + y) * IF(weight = 1, 1 - b * (1 - x), 1)"
+    )
+    t = "IF(weight = 1, 0, floor(ln(weight) / r + b))"
+    bid = f"IF(weight > 0, -ln(y) * exp(r * (b - {t} - 1)), NULL) AS bid"
+    return hopeful.selectExpr("*", "-ln(x) AS r").selectExpr("row", "bag", "weight", "sample", bid)
