@@ -5,12 +5,14 @@ always splits before a space, texts are cut there and the pieces are looked up i
 kept as bytes: little-endian unsigned 32-bit numbers, one after the other.
 """
 
+import codecs
 import json
 import os
 import re
 import string
 import struct
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +31,9 @@ _LONGEST_CACHED_WORD = 32
 # Up to the next space or line feed that follows something other than white space.
 _SPACED_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 
+# The Latin-1 letters, which every version of Unicode classes, composes and lower-cases alike.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
 # The steps before the model in the two kinds of tokenizer whose word borders are known.
 _BYTE_LEVEL_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,7 +74,9 @@ class Encoder(dict[str, bytes]):
         self.is_byte_level = _has_steps(parts, _BYTE_LEVEL_STEPS)
         self.is_word_level = _has_steps(parts, _WORD_LEVEL_STEPS)
         reserved = "".join(token["content"] for token in parts["added_tokens"])
-        self._marks = "".join(set(string.punctuation) - set(reserved))
+        marks = re.escape("".join(set(string.punctuation) - set(reserved)))
+        self._plain_word = re.compile(rf"(\n?)( ?[{_LETTERS}]+)([{marks}]*)").fullmatch
+        self._merge = self.tokenizer.model.tokenize
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
@@ -96,10 +103,7 @@ class Encoder(dict[str, bytes]):
     @cached_property
     def token_bytes(self) -> pa.Array:
         """By id, the bytes that each token of a byte-level tokenizer stands for."""
-        # Bytes that have no visible character of their own get those from U+0100 on, in order.
-        visible = {c: ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
-        others = (byte for byte in range(256) if chr(byte) not in visible)
-        byte_of = visible | {chr(256 + place): byte for place, byte in enumerate(others)}
+        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
         vocabulary = self.tokenizer.get_vocab()
         tokens = [b""] * (max(vocabulary.values()) + 2)
         for token, token_id in vocabulary.items():
@@ -108,12 +112,16 @@ class Encoder(dict[str, bytes]):
         return pa.array(tokens, pa.binary())
 
     def __missing__(self, word: str) -> bytes:
-        # Both kinds also split between a letter and a mark, so "word," is two known parts.
-        stem = word.rstrip(self._marks)
-        if stem and stem != word and stem[-1] in string.ascii_letters:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
+        # Most words are letters, perhaps between a line feed and some marks. Both kinds split those
+        # three apart, so the letters can go straight to the merges, which is five times as quick.
+        if not (plain := self._plain_word(word)):
             ids = self._encode_anew(word)
+        elif plain[2] != word:
+            ids = self[plain[1]] + self[plain[2]] + self[plain[3]]
+        else:
+            letters = (word.lower() if self.is_word_level else word).encode()
+            spelled, _ = codecs.charmap_decode(letters, "strict", _byte_characters())
+            ids = as_bytes(*[token.id for token in self._merge(spelled)])
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= _LONGEST_CACHED_WORD:
@@ -130,17 +138,25 @@ def encoder_of(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+@cache
+def _byte_characters() -> str:
+    """How tokens spell each byte: as itself if that is visible, else in order from U+0100 on."""
+    alphabet, spare = set(ByteLevel.alphabet()), count(256)
+    return "".join(chr(byte if chr(byte) in alphabet else next(spare)) for byte in range(256))
+
+
 def _has_steps(parts: dict, expected: list[dict]) -> bool:
-    """Whether a tokenizer takes just these steps, and no added token of it reaches over a space."""
+    """Whether a tokenizer takes just these steps, and has no added token that a word could hide."""
     steps = []
     for name, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         steps += parts[name].get(members, [parts[name]]) if parts[name] else []
-    reaches_out = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
+    stand_apart = all(
+        re.fullmatch(r"[<\[]\S*[>\]]", token["content"])
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"])
         for token in parts["added_tokens"]
     )
     return (
-        not reaches_out
+        stand_apart
         and len(steps) == len(expected)
         and all(step | wanted == step for step, wanted in zip(steps, expected, strict=True))
     )

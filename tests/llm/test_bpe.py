@@ -14,7 +14,7 @@ from swathmart.llm.tokens import Encoder, as_bytes, tokenizer_file
 from swathmart.sources.tables import small_frame
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
-PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,!<|>_1aZé東🙂\u0301Σİ", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,!<|>_1aZé東🙂\u0301ΣİßÀÿ×", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=30).map("".join)
 
 
