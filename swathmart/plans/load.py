@@ -70,16 +70,12 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
     def retire(self) -> list[str]:
-        """Give up what neither the last load nor the one before needs.
+        """Give up what neither the last load nor the one before needs, crashed drafts included.
 
         Returns the folders that other runs wrote, which are left in place.
         """
-        left = []
         # A load publishes the mart twice: the fact with its cache, and then the views.
-        for store, keep in ((self.staging, 2), (self.mart, 4)):
-            store.retire(keep)
-            left += store.obsolete_folders(keep)
-        return left
+        return self.staging.retire(keep=2) + self.mart.retire(keep=4)
 
     def exclusive(self) -> AbstractContextManager[None]:
         """Keep other loads out for a block. Raises `AlreadyRunning` if one is active."""

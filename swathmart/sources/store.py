@@ -4,7 +4,10 @@ A store is a folder. Data is written once, to a new folder below `data/<table>`,
 there. `versions/<number>.json` lists the folders that make up each table, and the highest number
 is live. Creating that one file publishes a version, so readers see all of it or none of it, and a
 failure at any earlier point leaves the previous version live. Versions share the folders that
-did not change.
+did not change, or single files of them.
+
+`retired/<number>.json` closes all versions before that number to readers, and lists what they and
+any abandoned drafts left behind. A store deletes only what it wrote itself.
 """
 
 import json
@@ -14,6 +17,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +37,16 @@ class NotPublished(LookupError):
     """A version has no table of the given name."""
 
 
+class Retired(LookupError):
+    """A version was replaced and given up, so it can't be read any more."""
+
+
 class PublishConflict(RuntimeError):
     """Another writer published first, so the draft was based on a version that is gone."""
 
 
 class Table(NamedTuple):
-    """Where a table's rows lie. A table that is split by columns lists the folder of each split."""
+    """Where a table's rows lie: a folder per write and split, or the files that are left of one."""
 
     schema: str
     split_by: list[str]
@@ -46,7 +54,7 @@ class Table(NamedTuple):
 
 
 def _split_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.rpartition("=")[2].partition("/")[0]
 
 
 def _with_parents(folders: set[str]) -> set[str]:
@@ -76,6 +84,11 @@ class Version:
         """The values of the table's innermost split column that have rows, as text."""
         return {_split_value(folder) for folder in self._table(name).folders}
 
+    def written_after(self, name: str, number: int) -> list[str]:
+        """The table's folders that were written for a later version than `number`."""
+        folders = self._table(name).folders
+        return [f for f in folders if int(_WRITE_FOLDER.match(f)["version"]) > number]
+
     def folders(self) -> set[str]:
         """Every data folder that this version needs, relative to the store."""
         return {folder for table in self.tables.values() for folder in table.folders}
@@ -102,6 +115,7 @@ class Draft(Version):
         super().__init__(base.spark, base.root, base.number + 1, {**base.tables}, {**base.notes})
         self.base = base
         self.written: list[str] = []
+        self.taken_out: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole table, schema included. Returns them as stored."""
@@ -128,6 +142,19 @@ class Draft(Version):
         kept = [folder for folder in table.folders if _split_value(folder) not in dropped]
         self.tables[name] = table._replace(folders=kept)
 
+    def take_out(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """Leave some of the table's folders or files out of it, and return their rows.
+
+        A file is named as in Spark's `_metadata.file_path`. No data is touched.
+        """
+        table, prefix = self._table(name), f"data/{name}/{_WRITE_COLUMN}="
+        taken = {prefix + unquote(path).rpartition(prefix)[2] for path in paths}
+        broken_up = {path.rpartition("/")[0] for path in taken}.intersection(table.folders)
+        parts = [f for f in table.folders if f not in broken_up] + self._subfolders(sorted(broken_up))
+        self.tables[name] = table._replace(folders=[part for part in parts if part not in taken])
+        self.taken_out |= taken
+        return self._read(name, table._replace(folders=sorted(taken)))
+
     def drop(self, name: str) -> None:
         """Leave the table out of this version, if it is there. No data is touched."""
         self.tables.pop(name, None)
@@ -176,15 +203,13 @@ class Store:
             else:
                 step //= 2
         self._newest_seen = newest
-        return self.version(newest)
+        return self._load(newest)
 
     def version(self, number: int) -> Version:
-        """A version by number. Its tables can be read until their folders are retired."""
-        if number == 0:
-            return Version(self.spark, self.root, 0, {}, {})
-        manifest = json.loads(self._files.read_text(self._manifest(number)))
-        tables = {name: Table(**table) for name, table in manifest["tables"].items()}
-        return Version(self.spark, self.root, number, tables, manifest["notes"])
+        """A version by number, unless it is retired."""
+        if number < self._oldest_kept():
+            raise Retired(f"version {number} of {self.root} is retired")
+        return self._load(number)
 
     def read(self, name: str) -> DataFrame:
         """The live table."""
@@ -207,14 +232,22 @@ class Store:
         with self.publish() as draft:
             return draft.replace(name, rows, split_by)
 
-    def retire(self, keep: int = 2) -> None:
-        """Delete what this object wrote and none of the newest `keep` versions needs.
+    def retire(self, keep: int = 2) -> list[str]:
+        """Give up all but the newest `keep` versions, and every draft that was abandoned before.
 
-        Keeping two lets queries that began before the last publish finish.
+        What this object wrote for them is deleted. What other runs wrote is recorded for the
+        storage's clean-up, and returned. Keeping two lets queries that began before the last
+        publish finish.
         """
-        unneeded = self._own_folders - _with_parents(self._folders(self.live().number, keep))
+        newest = self.live().number
+        unneeded = self._own_folders - _with_parents(self._folders(newest, keep))
         self._remove(unneeded)
         self._own_folders -= unneeded
+        left, oldest_kept = self.obsolete_folders(keep), max(newest - keep + 1, 1)
+        if oldest_kept > self._oldest_kept():
+            record = f"{self.root}/retired/{oldest_kept:010d}.json"
+            self._files.create_text(record, json.dumps({"obsolete_folders": left}, indent=1))
+        return left
 
     def obsolete_folders(self, keep: int = 2) -> list[str]:
         """The folders that none of the newest `keep` versions needs, whichever run wrote them.
@@ -238,10 +271,21 @@ class Store:
 
         return list(obsolete_in("data"))
 
+    def _load(self, number: int) -> Version:
+        if number == 0:
+            return Version(self.spark, self.root, 0, {}, {})
+        manifest = json.loads(self._files.read_text(self._manifest(number)))
+        tables = {name: Table(**table) for name, table in manifest["tables"].items()}
+        return Version(self.spark, self.root, number, tables, manifest["notes"])
+
+    def _oldest_kept(self) -> int:
+        records = self._files.names(f"{self.root}/retired")
+        return int(records[-1].removesuffix(".json")) if records else 0
+
     def _folders(self, newest: int, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("the live version must be kept")
-        versions = map(self.version, range(max(newest - keep, 0) + 1, newest + 1))
+        versions = map(self._load, range(max(newest - keep, 0) + 1, newest + 1))
         return {folder for version in versions for folder in version.folders()}
 
     def _commit(self, draft: Draft) -> None:
@@ -254,6 +298,8 @@ class Store:
             raise PublishConflict(f"{self.root} already has a version {draft.number}") from None
         written = tuple(draft.written)
         self._own_folders.update(written, (f for f in draft.folders() if f.startswith(written)))
+        own_files = [f for f in draft.taken_out if f.rpartition("/")[0] in self._own_folders]
+        self._own_folders.update(own_files)
         log.info("published version %d of %s", draft.number, self.root)
 
     def _remove(self, own_folders: Iterable[str]) -> None:

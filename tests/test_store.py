@@ -1,9 +1,10 @@
+import json
 from pathlib import Path
 
 import pytest
 
-from swathmart.sources.scratch import SHARED_FOLDER_SETTING, materialize
-from swathmart.sources.store import NotPublished, PublishConflict, Store
+from swathmart.sources.scratch import SHARED_FOLDER_SETTING, Scratch, materialize
+from swathmart.sources.store import Draft, NotPublished, PublishConflict, Retired, Store
 from swathmart.sources.tables import small_frame
 from tests.support.compare import rows_of
 
@@ -86,6 +87,33 @@ def test_what_another_run_wrote_is_reported_and_never_deleted(spark, store):
     assert theirs.exists()
 
 
+def test_a_later_run_retires_the_replaced_version_and_an_abandoned_draft(spark, store):
+    Store(spark, store.root).replace("a", numbers(spark, 1))
+    Draft(store.live()).replace("a", numbers(spark, 2))
+    given_up = sorted(map(str, writes(store)))
+    (Path(store.root) / "data/a/notes.txt").write_text("someone else's file")
+    store.replace("a", numbers(spark, 3))
+
+    assert store.retire(keep=1) == given_up
+    (record,) = Path(store.root).glob("retired/*.json")
+    assert json.loads(record.read_text()) == {"obsolete_folders": given_up}
+    with pytest.raises(Retired):
+        Store(spark, store.root).version(1)
+    assert rows_of(store.read("a")) == [(3,)]
+
+
+def test_single_files_can_be_taken_out_and_retired(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "with space"))
+    table = store.replace("a b", spark.range(0, 6, 1, 3).selectExpr("id", "0 AS one"), ["one"])
+    with store.publish() as draft:
+        (file,) = table.where("id = 2").select("_metadata.file_path").first()
+        assert rows_of(draft.take_out("a b", [file]), "id") == [(2,), (3,)]
+
+    assert store.retire(keep=1) == []
+    assert rows_of(store.read("a b")) == [(0, 0), (1, 0), (4, 0), (5, 0)]
+    assert store.live().split_values("a b") == {"0"}
+
+
 def test_a_table_name_cannot_lead_out_of_the_store(spark, store):
     with pytest.raises(ValueError, match="name"):
         store.replace("../elsewhere", numbers(spark, 1))
@@ -94,3 +122,12 @@ def test_a_table_name_cannot_lead_out_of_the_store(spark, store):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (path,) = materialize(numbers(spark, 1), "test").inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in path
+
+
+def test_only_the_result_outlives_a_scratch_block(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.table(numbers(spark, 1), "test")
+        result = scratch.result(step, "test")
+    (path,) = step.inputFiles()
+    assert not Path(path.removeprefix("file:")).exists()
+    assert rows_of(result) == [(1,)]
