@@ -54,6 +54,17 @@ def day_of(time: str) -> Column:
     return F.expr(f"date({time})")
 
 
+def is_any_day(time: str, days: Iterable[date]) -> Column:
+    """Whether a time falls on one of the days."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"date({time}) IN ({listed})" if listed else "false")
+
+
+def month_of(day: date) -> int:
+    """A day's month as the number `YYYYMM`."""
+    return day.year * 100 + day.month
+
+
 def month_number(time: str) -> Column:
     """A time's month as the number `YYYYMM`."""
     return F.expr(f"year({time}) * 100 + month({time})")

@@ -9,20 +9,21 @@ from the source tables, aggregating scenes before it joins them; `StoredFact` de
 published table. An operator is written once and gives the same result on both.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swathmart.functions import geo
 from swathmart.functions.expressions import named
 from swathmart.functions.outcomes import outcome_mask, succeeded
 from swathmart.functions.text import observation_id
-from swathmart.functions.times import day_of, timestamp
+from swathmart.functions.times import day_of, is_any_day, month_number, month_of, timestamp
 from swathmart.model import (
     EARLIEST_START,
     END,
@@ -93,6 +94,14 @@ class Fact(ABC):
     def where(self, column: str, test: Callable[[Column], Column]) -> Self:
         """The rows whose observation or scene column passes `test`, which null must fail."""
 
+    def rows_per_day(self) -> dict[date, int]:
+        """The rows that start on each day: one count per calendar day, however large the fact."""
+        return dict(self.daily_rows().collect())
+
+    def first_outlines(self) -> Self:
+        """A part that holds at least each observation's polygons of its lowest track and frame."""
+        return self.where("track", F.isnotnull)
+
     def starting(self, since: date | None = None, before: date | None = None) -> Self:
         """The rows that start at or after `since` and before `before`."""
         return self.where(START, lambda start: starts_within(start, since, before))
@@ -103,9 +112,7 @@ class Fact(ABC):
             return self.where(START, lambda _: F.lit(False))
         # Parquet can skip by the span of the days, but not by the day of a time.
         span = timestamp(min(days)), timestamp(datetime.combine(max(days), datetime.max.time()))
-        literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-        listed = F.expr(f"date({START}) IN ({literals})")
-        return self.where(START, lambda start: start.between(*span) & listed)
+        return self.where(START, lambda start: start.between(*span) & is_any_day(START, days))
 
 
 def starts_within(start: Column, since: date | None, before: date | None) -> Column:
@@ -211,6 +218,21 @@ def session_links(links: DataFrame) -> DataFrame:
     return links.select("sess_id", observation_id()).dropna()
 
 
+def _task_of_scene(rows_per_day: Mapping[date, int], tasks: int) -> Column:
+    """Each day takes its share of the tasks, and a day of several spreads its scenes by hash."""
+    total, before, shares = sum(rows_per_day.values()), 0, {}
+    for day, rows in sorted(rows_per_day.items()):
+        shares[day] = [before * tasks // total, max(rows * tasks // total, 1)]
+        before += rows
+    # Months are found by a short search, and days by their place in the month.
+    months = {month_of(day): [None] * 31 for day in shares}
+    for day, share in shares.items():
+        months[month_of(day)][day.day - 1] = share
+    calendar = F.from_json(F.lit(json.dumps(months)), "map<string, array<array<int>>>")
+    share = calendar.cast("map<int, array<array<int>>>")[month_number(START)][F.day(START) - 1]
+    return share[0] + F.pmod(F.hash("observation_id", "scene_id"), share[1])
+
+
 @dataclass(frozen=True)
 class SourceFact(Fact):
     """The fact that the source tables stand for. Create it with `SourceFact.of`."""
@@ -254,14 +276,23 @@ class SourceFact(Fact):
     def rows(self) -> DataFrame:
         return unpivot_products(self.scene_rows())
 
-    def clustered_rows(self, *carried: str) -> DataFrame:
-        """`rows` in order of start and id, in tasks of equal size however large an observation is.
+    def clustered_rows(self, *carried: str, per_day: Mapping[date, int] | None = None) -> DataFrame:
+        """`rows` in tasks of about equal size that hold consecutive days, by start and id in each.
 
-        They are shuffled and sorted while a scene is still one compact row.
+        The tasks are cut by `rows_per_day`, which the caller may know already, so the join isn't
+        run a second time to sample it. Rows are shuffled and sorted while a scene is still one.
         """
-        order = [START, "observation_id"]
-        ranged = self._join_many(self.scenes, ["scene_id"]).repartitionByRange(*order, "scene_id")
-        return unpivot_products(_spelled_out(ranged.sortWithinPartitions(*order)), *carried)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        task = _task_of_scene(self.rows_per_day() if per_day is None else per_day, tasks)
+        dealt = self._join_many(self.scenes, ["scene_id"]).repartitionById(tasks, task)
+        ordered = dealt.sortWithinPartitions(START, "observation_id")
+        return unpivot_products(_spelled_out(ordered), *carried)
+
+    def first_outlines(self) -> Self:
+        # Each task passes on only its own lowest scenes, before any polygon is spelled out.
+        lowest = F.rank().over(Window.partitionBy("observation_id").orderBy("track", "frame"))
+        drawable = self.scenes.where(geo.all_known(geo.SCENE_OUTLINE)).withColumn("rank", lowest)
+        return replace(self, scenes=drawable.where("rank = 1").drop("rank"), keeps_sceneless=False)
 
     def scene_rows(self) -> DataFrame:
         return _spelled_out(self._join_many(self.scenes, ["scene_id"]))
@@ -350,11 +381,11 @@ class StoredFact(Fact):
         last = _last_instant_before(before) if before else date.max
         return super().starting(since, before)._in_folders(
             f"{START_YEAR} BETWEEN {first.year} AND {last.year}"
-            f" AND {START_MONTH} BETWEEN {_month_number(first)} AND {_month_number(last)}"
+            f" AND {START_MONTH} BETWEEN {month_of(first)} AND {month_of(last)}"
         )
 
     def on_days(self, days: Sequence[date]) -> Self:
-        months = sorted({_month_number(day) for day in days})
+        months = sorted({month_of(day) for day in days})
         return super().on_days(days)._in_folders(F.col(START_MONTH).isin(months))
 
     def _in_folders(self, condition: Column | str) -> Self:
@@ -363,9 +394,5 @@ class StoredFact(Fact):
         return replace(self, table=self.table.where(condition)) if is_split else self
 
 
-def _month_number(day: date) -> int:
-    return day.year * 100 + day.month
-
-
 def _last_instant_before(time: date) -> datetime:
     return datetime.fromisoformat(time.isoformat()) - timedelta(microseconds=1)

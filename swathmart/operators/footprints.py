@@ -25,7 +25,7 @@ class Box(NamedTuple):
 def map_polygons(fact: Fact) -> DataFrame:
     """One polygon per observation: that of its smallest track, then frame, then polygon text."""
     outline = "min(struct(track, frame, wkt_polygon)) FILTER (WHERE has_polygon)"
-    tally = fact.where("track", F.isnotnull).tally(outline=outline)
+    tally = fact.first_outlines().tally(outline=outline)
     drawable = tally.where("outline IS NOT NULL").groupBy("observation_id")
     return drawable.agg(*named(wkt_polygon="min(outline).wkt_polygon"))
 

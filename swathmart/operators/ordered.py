@@ -15,6 +15,7 @@ from swathmart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 Values = Mapping[str, Column]
+Storing = Callable[[DataFrame, str], DataFrame]
 
 _SLICES_PER_BUCKET = 8192
 
@@ -29,13 +30,13 @@ def before_here(keys: Order, order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def split_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def split_into_ranges(rows: DataFrame, order: Order, store: Storing = materialize) -> DataFrame:
     """Add `range_no`, which cuts `order` into consecutive blocks of about equal size.
 
     The cuts come from a sample, so the result is stored: every later read sees the same ones.
     """
     ranged = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    return materialize(ranged, "ranges")
+    return store(ranged, "ranges")
 
 
 def running_sum(
@@ -96,14 +97,19 @@ def first_rows(rows: DataFrame, order: Order, count: int, keys: Sequence[str]) -
 
 
 def rows_at(
-    rows: DataFrame, order: Order, first: Column, last: Column, keys: Sequence[str] = ()
+    rows: DataFrame,
+    order: Order,
+    first: Column,
+    last: Column,
+    keys: Sequence[str] = (),
+    store: Storing = materialize,
 ) -> DataFrame:
     """The rows at positions `first` to `last` of each key's `order`, numbered in `position`.
 
     Positions count from 1. Equal rows are folded into one before the sort, however many they are.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    ranged = split_into_ranges(distinct, [*keys, *order])
+    ranged = split_into_ranges(distinct, [*keys, *order], store)
     copies = F.col("copies")
     counted = running_sum(ranged, {"through": copies}, order=order, block="range_no", keys=keys)
     low = F.greatest(F.col("through") - copies + 1, first)

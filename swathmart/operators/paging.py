@@ -1,11 +1,11 @@
 """Pages of the fact in search order: newest start first, then id, product, track and frame.
 
 The order leads with the start, so a page lies within a short span of time. Every operator here
-first finds that span from per-observation counts and builds full rows only inside it.
+first finds that span from counts of rows, and builds full rows only inside it.
 """
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,7 @@ from swathmart.functions.times import timestamp
 from swathmart.model import END, PAGE_SIZE, PRODUCTS, START, presence_column
 from swathmart.operators.fact import Fact
 from swathmart.operators.ordered import rows_at, running_sum, split_into_ranges, up_to_here
+from swathmart.sources.scratch import Scratch
 
 CURSOR_COLUMNS = (START, "observation_id", "product_name", "track", "frame")
 
@@ -47,8 +48,6 @@ MAX_SKIPPED_ROWS = 10_000
 
 _PAGES_PER_BATCH = 10_000
 
-_INSTANT = timedelta(microseconds=1)
-
 
 class Page(NamedTuple):
     """One page of a search, and the size of the whole result."""
@@ -74,13 +73,17 @@ def search_order(columns: Sequence[str]) -> list[Column]:
     return [F.desc(name) if name == START else F.asc_nulls_last(name) for name in columns]
 
 
-def numbered_page(fact: Fact, page: int = 1, size: int = PAGE_SIZE) -> Page:
-    """The page with the given number, counted from 1; lower numbers mean the first."""
+def numbered_page(
+    fact: Fact, page: int = 1, size: int = PAGE_SIZE, per_day: Mapping[date, int] | None = None
+) -> Page:
+    """The page with the given number, counted from 1; lower numbers mean the first.
+
+    Pass `per_day` if `fact.rows_per_day()` is known. Then only the page's own days are read.
+    """
     page = max(page, 1)
     offset = (page - 1) * size
     total_rows, rows_before, days = 0, 0, []
-    # One count per calendar day, however large the fact is.
-    for day, day_rows in sorted(fact.daily_rows().collect(), reverse=True):
+    for day, day_rows in _newest_first(fact, per_day):
         if total_rows + day_rows <= offset:
             rows_before += day_rows
         elif total_rows < offset + size:
@@ -91,13 +94,23 @@ def numbered_page(fact: Fact, page: int = 1, size: int = PAGE_SIZE) -> Page:
     return Page(_shown(rows, offset), page, total_rows, max(1, -(-total_rows // size)))
 
 
-def page_after(fact: Fact, cursor: Cursor, size: int = PAGE_SIZE) -> DataFrame:
-    """The `size` rows that follow the cursor. The cost doesn't depend on how deep it lies."""
-    # Each observation has at least one row, so the page ends within `size` older observations.
-    older = fact.starting(before=cursor.start).tally(START).select(START)
-    earliest = older.orderBy(F.desc(START)).limit(size).agg(F.min(START)).first()[0]
-    in_span = fact.starting(earliest or cursor.start, cursor.start + _INSTANT)
-    return _shown(_slice(in_span.rows().where(_follows(cursor)), 0, size), 0)
+def page_after(
+    fact: Fact, cursor: Cursor, size: int = PAGE_SIZE, per_day: Mapping[date, int] | None = None
+) -> DataFrame:
+    """The `size` rows that follow the cursor. The cost doesn't depend on how deep it lies.
+
+    `per_day` is as for `numbered_page`, but here lower bounds of the counts will do.
+    """
+    days, older_rows = [cursor.start.date()], 0
+    for day, day_rows in _newest_first(fact, per_day):
+        if day < days[0] and older_rows < size:
+            days.append(day)
+            older_rows += day_rows
+    return _shown(_slice(fact.on_days(days).rows().where(_follows(cursor)), 0, size), 0)
+
+
+def _newest_first(fact: Fact, per_day: Mapping[date, int] | None) -> list[tuple[date, int]]:
+    return sorted((fact.rows_per_day() if per_day is None else per_day).items(), reverse=True)
 
 
 def _follows(cursor: Cursor) -> Column:
@@ -116,8 +129,10 @@ def _slice(rows: DataFrame, skip: int, size: int) -> DataFrame:
     order = search_order(_ORDER_COLUMNS)
     rows = rows.select(*_ORDER_COLUMNS)
     if skip > MAX_SKIPPED_ROWS:
-        found = rows_at(rows, order, F.lit(skip + 1), F.lit(skip + size))
-        return found.withColumn("position", F.col("position") - skip)
+        with Scratch(rows.sparkSession) as scratch:
+            found = rows_at(rows, order, F.lit(skip + 1), F.lit(skip + size), store=scratch.table)
+            page = rows.sparkSession.createDataFrame(found.toArrow(), found.schema)
+        return page.withColumn("position", F.col("position") - skip)
     # A limit leaves one partition, in which Spark's row ids count from zero.
     top = rows.orderBy(*order).offset(skip).limit(size).sortWithinPartitions(*order)
     return top.withColumn("position", F.expr("monotonically_increasing_id() + 1"))

@@ -15,9 +15,6 @@ from swathmart.operators.summaries import with_earlier_days
 CACHE_PERIODS = ("monthly", "weekly", "yearly")
 CACHE_KEY = ["period_type", "period_label", "rc_id"]
 
-# A cache with no more cells than this is added up sooner by one task than through a shuffle.
-_ONE_TASK_CELLS = 100_000
-
 # The summary views compare statuses exactly as stored; the dashboard's counts ignore case.
 _IS_COMPLETED = "= 'Completed'"
 _IS_OTHER = "!= 'Completed'"
@@ -34,8 +31,14 @@ def rc_cache(
     fact: Fact, periods: Sequence[str] = CACHE_PERIODS, now: datetime | None = None
 ) -> DataFrame:
     """The volume chart's cache: fact rows per period and radar configuration ("RC id")."""
-    cells = cache_cells(fact.daily_rows("ssar_config_id"), periods)
-    return cells.withColumn("updated_at", timestamp(now or utc_now()))
+    return cache_of_days(fact.daily_rows("ssar_config_id"), periods, now)
+
+
+def cache_of_days(
+    days: DataFrame, periods: Sequence[str] = CACHE_PERIODS, now: datetime | None = None
+) -> DataFrame:
+    """`rc_cache`, from the fact's rows per day and configuration."""
+    return cache_cells(days, periods).withColumn("updated_at", timestamp(now or utc_now()))
 
 
 class VolumeChart:
@@ -46,9 +49,8 @@ class VolumeChart:
         self._cached: dict[str, DataFrame] = {}
         if cache is not None:
             known = cache.where(F.col("period_type").isin(*CACHE_PERIODS))
-            for period, size in known.groupBy("period_type").agg(F.count("*")).collect():
-                cells = cache.where(F.col("period_type") == period)
-                self._cached[period] = cells.coalesce(1) if size <= _ONE_TASK_CELLS else cells
+            for (period,) in known.select("period_type").distinct().collect():
+                self._cached[period] = cache.where(F.col("period_type") == period)
 
     def answer(self, requested: str) -> DataFrame:
         """The `count` per `label`, and what it was `answered_from`. An unknown type is monthly."""
@@ -92,10 +94,14 @@ def overall_summary(fact: Fact, now: datetime | None = None) -> DataFrame:
 
 def product_status_summary(fact: Fact) -> DataFrame:
     """Rows and distinct observations per product and status, exactly as stored."""
-    products = fact.where("track", F.isnotnull).rows().groupBy("product_name", "product_status")
-    return products.agg(
-        *named(count="count(*)", unique_observations="count(DISTINCT observation_id)")
+    counts = {f"rows_{p}": f"count_if({presence_column(p)})" for p in PRODUCTS}
+    tally = fact.where("track", F.isnotnull).tally(*map(status_column, PRODUCTS), **counts)
+    values = ", ".join(f"'{p}', {status_column(p)}, rows_{p}" for p in PRODUCTS)
+    products = tally.selectExpr(
+        "observation_id", f"stack({len(PRODUCTS)}, {values}) AS (product_name, product_status, n)"
     )
+    totals = named(count="sum(n)", unique_observations="count(DISTINCT observation_id)")
+    return products.where("n > 0").groupBy("product_name", "product_status").agg(*totals)
 
 
 def cycle_summary(fact: Fact) -> DataFrame:

@@ -1,20 +1,22 @@
 """The dashboard's eight search filters.
 
-Each filter is a pair of column expressions: one turns the typed text into a value, the other
-tests a fact column against that value. The same pair serves one search, whose values become
-literals that Spark pushes into the scan, and a whole table of logged searches. Typed text is only
-ever data, never part of a SQL statement.
+Each filter turns typed text into a value, and tests a fact column against that value. The text of
+one search is read in Python, and its values become literals that Spark pushes into the scan. A
+whole table of logged searches is read by column expressions that follow the same rules. Typed text
+is only ever data, never part of a SQL statement.
 """
 
+import re
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import partial
 from operator import eq, ge, le
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.text import cast_if_matches, parse_integer, strip
+from swathmart.functions.text import WHITE_SPACE, cast_if_matches, parse_integer, strip
 from swathmart.functions.times import DATE_PATTERN, MINUTE_PATTERN
 from swathmart.model import END, START
 from swathmart.operators.fact import Fact
@@ -25,15 +27,22 @@ SESSION_PREFIX = "ssid_"
 
 _START_PATTERN = f"{DATE_PATTERN}({MINUTE_PATTERN}(:[0-5][0-9])?)?"
 
+# Spark accepts a backslash only before a wildcard or another backslash, as in the second group.
+_ESCAPE = r"\\([^%_\\])|(\\[%_\\])"
+
 
 class InvalidSearch(ValueError):
     """A filter's text is not a value of the kind that the filter takes."""
 
 
 class Filter(NamedTuple):
-    """How one filter reads its text (null if invalid) and tests its fact column."""
+    """How one filter reads its text and tests its fact column.
+
+    For invalid text, `read` raises `ValueError`, and the expression from `parse` is null.
+    """
 
     column: str
+    read: Callable[[str], Any]
     parse: Callable[[str], Column]
     test: Callable[[Column, Column], Column]
     trimmed: bool = True
@@ -55,8 +64,7 @@ def _ends_in_lone_backslash(text: str) -> str:
 
 def _pattern(text: str) -> Column:
     """`*` and `%` match any run, `_` one character; a backslash makes the next one literal."""
-    # Spark accepts a backslash only before a wildcard or another backslash.
-    like = rf"regexp_replace(replace({text}, '*', '%'), r'\\([^%_\\])|(\\[%_\\])', '$1$2')"
+    like = f"regexp_replace(replace({text}, '*', '%'), r'{_ESCAPE}', '$1$2')"
     return F.expr(f"IF({_ends_in_lone_backslash(text)}, NULL, {like})")
 
 
@@ -67,17 +75,44 @@ def _session_pattern(text: str) -> Column:
     return _pattern(f"concat({prefix}, lower({text}), {closing_backslash})")
 
 
+def _read_start(text: str) -> datetime:
+    if not re.fullmatch(_START_PATTERN, text):
+        raise ValueError(text)
+    return datetime.fromisoformat(text)
+
+
+def _read_cycle(text: str) -> int:
+    if not (re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31):
+        raise ValueError(text)
+    return int(text)
+
+
+def _lone_backslash(text: str) -> str:
+    return "\\" * ((len(text) - len(text.rstrip("\\"))) % 2)
+
+
+def _read_pattern(text: str) -> str:
+    if _lone_backslash(text):
+        raise ValueError(text)
+    return re.sub(_ESCAPE, r"\1\2", text.replace("*", "%"))
+
+
+def _read_session(text: str) -> str:
+    prefixed = SESSION_PREFIX + text.lower().removeprefix(SESSION_PREFIX)
+    return _read_pattern(prefixed + _lone_backslash(text))
+
+
 OBSERVATION_FILTERS = {
-    "cmd_start": Filter(START, _start_bound, ge, trimmed=False),
-    "cmd_end": Filter(END, _end_bound, le, trimmed=False),
-    "rc_id": Filter("ssar_config_id", F.col, eq),
-    "l0_status": Filter("l0_status", F.lower, lambda status, wanted: F.lower(status) == wanted),
-    "ob_id": Filter("observation_id", _pattern, F.like),
-    "session_id": Filter("sess_id", _session_pattern, F.like),
+    "cmd_start": Filter(START, _read_start, _start_bound, ge, trimmed=False),
+    "cmd_end": Filter(END, lambda text: text.replace("T", " "), _end_bound, le, trimmed=False),
+    "rc_id": Filter("ssar_config_id", str, F.col, eq),
+    "l0_status": Filter("l0_status", str.lower, F.lower, lambda had, wanted: F.lower(had) == wanted),
+    "ob_id": Filter("observation_id", _read_pattern, _pattern, F.like),
+    "session_id": Filter("sess_id", _read_session, _session_pattern, F.like),
 }
 SCENE_FILTERS = {
-    "cycle_no": Filter("cycle_no", partial(parse_integer, integer_type="int"), eq),
-    "wo_id": Filter("masterwork_order_id", _pattern, F.like),
+    "cycle_no": Filter("cycle_no", _read_cycle, partial(parse_integer, integer_type="int"), eq),
+    "wo_id": Filter("masterwork_order_id", _read_pattern, _pattern, F.like),
 }
 FILTERS = OBSERVATION_FILTERS | SCENE_FILTERS
 
@@ -102,28 +137,34 @@ def with_parsed_search(requests: DataFrame) -> DataFrame:
     )
 
 
-def parse_search(spark: SparkSession, filters: Filters | None) -> dict[str, Any]:
+def parse_search(filters: Filters | None) -> dict[str, Any]:
     """The values of the filters that are set.
 
     Names are those of `FILTERS`, in any case. Empty and unknown filters are ignored, so a request's
     whole query string can be passed. Raises `InvalidSearch` for text that a filter can't read.
     """
-    texts = {}
+    search, invalid = {}, []
     for key, text in (filters or {}).items():
         name = _OTHER_NAMES.get(key.lower(), key.lower())
         if name in FILTERS and text not in (None, ""):
-            texts[name] = F.lit(str(text))
-    if not texts:
-        return {}
-    parsed = with_parsed_search(spark.sql("VALUES (1)").withColumns(texts)).first()
-    if parsed.invalid:
-        raise InvalidSearch(f"invalid value for {parsed.invalid}")
-    return parsed.search.asDict()
+            padding = WHITE_SPACE if FILTERS[name].trimmed else ""
+            try:
+                search[name] = FILTERS[name].read(str(text).strip(padding))
+            except ValueError:
+                invalid.append(name)
+    if invalid:
+        raise InvalidSearch(f"invalid value for {', '.join(invalid)}")
+    return search
 
 
 def apply_search(fact: Fact, filters: Filters | None) -> Fact:
     """The part of the fact that passes all filters that `parse_search` finds set."""
-    for name, value in parse_search(fact.spark, filters).items():
+    return narrowed(fact, parse_search(filters))
+
+
+def narrowed(fact: Fact, search: Mapping[str, Any]) -> Fact:
+    """The part of the fact that a parsed search finds."""
+    for name, value in search.items():
         if name == "cmd_start":
             fact = fact.starting(since=value)
         else:
@@ -133,7 +174,7 @@ def apply_search(fact: Fact, filters: Filters | None) -> Fact:
 
 def matching_sessions(links: DataFrame, session: str | None) -> DataFrame:
     """The rows whose `sess_id` passes the session filter; all of them if it is empty."""
-    for name, value in parse_search(links.sparkSession, {"session_id": session}).items():
+    for name, value in parse_search({"session_id": session}).items():
         links = links.where(_passes(name, value, F.col("sess_id")))
     return links
 

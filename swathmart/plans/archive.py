@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swathmart.model import FACT_COLUMNS, FACT_TABLE, START_YEAR
-from swathmart.plans.fact_table import FIRST_LIVE_YEAR, append_rows, follow_fact
+from swathmart.plans.fact_table import (
+    DAYS_TABLE,
+    FIRST_LIVE_YEAR,
+    append_rows,
+    follow_fact,
+    stored_days,
+)
 from swathmart.sources.store import Store, Version
 
 
@@ -34,6 +40,7 @@ def archive_years(mart: Store, archive: Store, before_year: int) -> list[int]:
             _verify(leaving, copy.read(FACT_TABLE).where(is_old))
 
         live.drop_splits(FACT_TABLE, months)
+        live.replace(DAYS_TABLE, stored_days(live).where(F.year("start_day") >= before_year))
         live.notes[FIRST_LIVE_YEAR] = before_year
         follow_fact(live)
     return years

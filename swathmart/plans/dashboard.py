@@ -1,19 +1,24 @@
 """Everything a monitoring dashboard asks, answered from one published version."""
 
-from functools import cached_property
+from datetime import date
+from functools import cached_property, lru_cache
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swathmart.model import CACHE_TABLE, FACT_TABLE, PAGE_SIZE
-from swathmart.operators import footprints, paging, rollups, summaries
-from swathmart.operators.search import Filters, apply_search
+from swathmart.operators import day_counts, footprints, paging, rollups, summaries
+from swathmart.operators.search import Filters, apply_search, narrowed, parse_search
 from swathmart.plans.assistant import Assistant, LanguageModel
-from swathmart.plans.fact_table import stored_fact
+from swathmart.plans.fact_table import stored_days, stored_fact
 from swathmart.plans.load import Warehouse
-from swathmart.plans.sql_gateway import Answer, SqlGateway
+from swathmart.plans.sql_gateway import TIMEOUT_SECONDS, Answer, SqlGateway
 from swathmart.sources.exports import export_summary_csv
 from swathmart.sources.store import Store
 
+# The searches whose counts are kept for their further pages.
+_REMEMBERED_SEARCHES = 256
+
 
 class Dashboard:
     """Reads the version that was live when it was created, so its answers agree with each other.
@@ -21,23 +26,27 @@ class Dashboard:
     Create a new one to see a later load. `filters` are those of `operators.search`.
     """
 
-    def __init__(self, warehouse: Warehouse, sql_timeout_seconds: float | None = None):
+    def __init__(self, warehouse: Warehouse, sql_timeout_seconds: float = TIMEOUT_SECONDS):
         self._sql_timeout_seconds = sql_timeout_seconds
         self._warehouse = warehouse
         self._version = warehouse.mart.live()
         self.fact = stored_fact(self._version)
+        self._days = stored_days(self._version)
+        self._matches = lru_cache(_REMEMBERED_SEARCHES)(self._count_matches)
 
     def search(
         self, filters: Filters | None = None, page: int = 1, size: int = PAGE_SIZE
     ) -> paging.Page:
         """One page of matching rows, with the total rows and pages."""
-        return paging.numbered_page(apply_search(self.fact, filters), page, size)
+        search = parse_search(filters)
+        return paging.numbered_page(narrowed(self.fact, search), page, size, self._matches(**search))
 
     def search_after(
         self, cursor: paging.Cursor, filters: Filters | None = None, size: int = PAGE_SIZE
     ) -> DataFrame:
         """The matching rows that follow a cursor."""
-        return paging.page_after(apply_search(self.fact, filters), cursor, size)
+        search = parse_search(filters)
+        return paging.page_after(narrowed(self.fact, search), cursor, size, self._matches(**search))
 
     def summary(self, filters: Filters | None = None) -> DataFrame:
         """The eight summary counts of a search."""
@@ -82,6 +91,9 @@ class Dashboard:
         cache = self._version.read(CACHE_TABLE) if CACHE_TABLE in self._version else None
         return rollups.VolumeChart(self.fact, cache)
 
+    def _count_matches(self, **search: Any) -> dict[date, int]:
+        return day_counts.matches_per_day(self.fact, self._days, search)
+
     def _open_tables(self, session: SparkSession) -> dict[str, DataFrame]:
         version = Store(session, self._version.root).version(self._version.number)
         cache = {CACHE_TABLE: version.read(CACHE_TABLE)} if CACHE_TABLE in version else {}

@@ -2,8 +2,8 @@
 
 The table is split by start year and month and sorted by start, so a search by time skips whole
 folders and most files. Bloom filters do the same for lookups by id. A merge rewrites only the
-months that it changes; the new version shares the others with the old one. Nothing is visible until
-the caller's draft is published.
+files that lose a row, and recounts only the days that change; the new version shares the rest with
+the old one. Nothing is visible until the caller's draft is published.
 """
 
 import logging
@@ -13,15 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.functions.times import month_number
+from swathmart.functions.times import day_of, is_any_day, month_number, month_of
 from swathmart.model import CACHE_TABLE, FACT_TABLE, OVERLAP, START, START_MONTH, START_YEAR
 from swathmart.operators.changes import touched_ids
+from swathmart.operators.day_counts import count_days, rows_per_day
 from swathmart.operators.fact import SourceFact, StoredFact, starts_within
 from swathmart.operators.joins import fits_broadcast, lookup_join, salted_join
-from swathmart.operators.rollups import rc_cache
-from swathmart.sources.scratch import materialize
+from swathmart.operators.rollups import cache_of_days
+from swathmart.sources.scratch import Scratch
 from swathmart.sources.store import Draft, Version
 
+DAYS_TABLE = f"{FACT_TABLE}_days"
 STATS_TABLE = f"{FACT_TABLE}_stats"
 
 # Notes of a version: the first year that isn't archived, where a merge by change time begins, and
@@ -52,9 +54,15 @@ def stored_fact(version: Version) -> StoredFact:
     return StoredFact(version.read(FACT_TABLE))
 
 
+def stored_days(version: Version) -> DataFrame:
+    """`count_days` of a version's fact. A fact that was stored without them is counted anew."""
+    return version.read(DAYS_TABLE) if DAYS_TABLE in version else count_days(stored_fact(version))
+
+
 def measure(version: Version) -> FactSize:
-    """Count the fact of a version or draft, from what is stored."""
-    size = FactSize(*version.read(FACT_TABLE).agg(F.count("*"), F.max(START)).first())
+    """The size of the fact of a version or draft."""
+    totals = stored_days(version).selectExpr("zeroifnull(sum(fact_rows))", "max(last_start)")
+    size = FactSize(*totals.first())
     log.info("the fact has %d rows and ends at %s", *size)
     return size
 
@@ -63,14 +71,16 @@ def write_fact(draft: Draft, fact: SourceFact) -> None:
     """Replace whatever fact there was."""
     draft.drop(FACT_TABLE)
     draft.notes.pop(MODIFIED_MARK, None)
-    append_rows(draft, _unarchived(draft, fact).clustered_rows())
+    fact = _unarchived(draft, fact)
+    days = draft.replace(DAYS_TABLE, count_days(fact))
+    append_rows(draft, fact.clustered_rows(per_day=rows_per_day(days)))
     follow_fact(draft)
 
 
 def reload_span(
     draft: Draft, current: SourceFact, since: date, before: date | None = None
 ) -> list[int]:
-    """Reload the starts from `since` up to `before`, and return the months that were rewritten.
+    """Reload the starts from `since` up to `before`, and return the months that it changed.
 
     Without `before` this is the incremental load from a watermark; with it, a backfill. Stored rows
     outside the span stay, unless their observation has moved into it. Doing it twice changes
@@ -93,9 +103,10 @@ def merge_modified(
     marks = [modified_mark(observations)]
     if MODIFIED_MARK in draft.notes:
         marks.append(datetime.fromisoformat(draft.notes[MODIFIED_MARK]))
-        touched = materialize(touched_ids(observations, scenes, marks[-1]), "touched-observations")
-        fresh = _unarchived(draft, current.of_observations(touched))
-        _splice(draft, fresh, touched, expired=F.lit(False))
+        with Scratch(draft.spark) as scratch:
+            touched = scratch.table(touched_ids(observations, scenes, marks[-1]), "touched")
+            fresh = _unarchived(draft, current.of_observations(touched))
+            _splice(draft, fresh, touched, expired=F.lit(False))
     else:
         write_fact(draft, current)
     if any(marks):
@@ -125,9 +136,9 @@ def follow_fact(draft: Draft) -> None:
 
 
 def write_cache(draft: Draft) -> None:
-    """Build the chart cache from the draft's own fact."""
+    """Build the chart cache from the counts of the draft's own fact."""
     draft.notes.pop(CACHED_DUMP, None)
-    draft.replace(CACHE_TABLE, rc_cache(stored_fact(draft)))
+    draft.replace(CACHE_TABLE, cache_of_days(stored_days(draft)))
 
 
 def _unarchived(draft: Draft, fact: SourceFact) -> SourceFact:
@@ -138,23 +149,26 @@ def _unarchived(draft: Draft, fact: SourceFact) -> SourceFact:
 
 def _splice(draft: Draft, fresh: SourceFact, ids: DataFrame, expired: Column) -> list[int]:
     """Put `fresh` in place of the stored rows that are `expired` or have one of the `ids`."""
-    live = draft.read(FACT_TABLE)
-    staying = live.where(~expired).select("observation_id", START_MONTH).distinct()
-    displaced = materialize(lookup_join(staying, ids, ["observation_id"], "left_semi"), "displaced")
-    changed = (
-        fresh.catalogue.select(month_number(START).alias(START_MONTH))
-        .union(live.where(expired).select(START_MONTH))
-        .union(displaced.select(START_MONTH))
-    )
-    months = sorted(changed.agg(F.collect_set(START_MONTH)).first()[0])
-    if months:
-        rewritten = live.where(F.col(START_MONTH).isin(months) & ~expired)
+    day, file = day_of(START).alias("day"), F.col("_metadata.file_path").alias("file")
+    live, counts = draft.read(FACT_TABLE), stored_days(draft)
+    with Scratch(draft.spark) as scratch:
+        staying = live.where(~expired).select("observation_id", day, file).distinct()
+        displaced = lookup_join(staying, ids, ["observation_id"], "left_semi")
+        displaced = scratch.table(displaced, "displaced")
+        leaving = live.where(expired).select(day, file).union(displaced.select("day", "file"))
+        changes = leaving.unionByName(fresh.catalogue.select(day), allowMissingColumns=True)
+        days, files = changes.agg(F.collect_set("day"), F.collect_set("file")).first()
+        if not days:
+            return []
+        rewritten = draft.take_out(FACT_TABLE, files).where(~expired)
         kept = StoredFact(_without(rewritten, displaced.select("observation_id"))).rows()
-        draft.drop_splits(FACT_TABLE, months)
         append_rows(draft, kept.unionByName(fresh.clustered_rows()))
-        follow_fact(draft)
-    log.info("rewrote the months %s", months)
-    return months
+
+    recounted = count_days(stored_fact(draft).on_days(days))
+    draft.replace(DAYS_TABLE, counts.where(~is_any_day("start_day", days)).union(recounted))
+    follow_fact(draft)
+    log.info("rewrote %d files and recounted %d days", len(files), len(days))
+    return sorted(set(map(month_of, days)))
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Untrusted ad-hoc SQL, run read-only over a few named tables.
 
-A statement passes three guards. Its text must satisfy `operators.sql_rules`. It is resolved in a
-session of its own, which can't read files by path, call Java methods or expand variables. And its
+A statement passes four guards. Its text must satisfy `operators.sql_rules`. It is resolved in a
+session of its own, which can't read files by path, call Java methods or expand variables. Its
 resolved plan may read nothing but the exposed tables, which catches what the word rules miss, such
-as comma joins and quoted names.
+as comma joins and quoted names. And its cost is limited: no join of every row with every other, no
+oversized row, and no more than a set time.
 
-The dialect is Spark SQL, with three PostgreSQL habits allowed for: double-quoted names, the
-`public.` schema, and `to_char` with date templates such as `YYYY-MM`.
+The dialect is Spark SQL, with four PostgreSQL habits allowed for: double-quoted names, the
+`public.` schema, `::text`, and `to_char` with date templates such as `YYYY-MM`.
 """
 
 import re
@@ -27,6 +28,8 @@ from swathmart.sources.exports import json_lines
 from swathmart.sources.tables import small_frame
 
 MAX_ROWS = 500
+MAX_ROW_BYTES = 64 << 10
+TIMEOUT_SECONDS = 130.0
 
 _SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
@@ -41,6 +44,9 @@ _INHERITED_SETTINGS = (
 )
 _JAVA_CALLING_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
+# Calls that tell where and as whom a statement runs. Some are keywords, which can't be dropped.
+_REVEALING_CALL = re.compile(r"\b(input_file_\w+|(current_|session_)?user)\(\)")
+
 # The fields of PostgreSQL's date templates: each one's digits, and the part of a time it shows.
 _TEMPLATE_FIELDS = {
     "IYYY": (4, "YEAROFWEEK"),
@@ -56,12 +62,17 @@ _TEMPLATE_FIELDS = {
 # Leaves of a plan that read no stored data.
 _HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef"}
 
-# A string literal, which is kept, or the schema before a table's name, which views don't have.
-_LITERAL_OR_SCHEMA = re.compile(
-    rf"('(?:[^'\\]|\\.)*')|\b{sql_rules.SCHEMA}\.(?=(?:{'|'.join(sql_rules.ALLOWED_TABLES)})\b)",
+# A string literal, which is kept; a cast to a type that Spark calls `string`; or the schema before
+# a table's name, which views don't have.
+_POSTGRES_FORMS = re.compile(
+    r"(?P<literal>'(?:[^'\\]|\\.)*')|(?P<cast>::\s*text\b)"
+    rf"|\b{sql_rules.SCHEMA}\.(?=(?:{'|'.join(sql_rules.ALLOWED_TABLES)})\b)",
     re.IGNORECASE | re.DOTALL,
 )
 
+# The planner's tests for the joins that it can run by key.
+_KEYED_JOINS = ("ExtractEquiJoinKeys", "ExtractSingleColumnNullAwareAntiJoin")
+
 
 class Answer(NamedTuple):
     """A statement's `outcome`: `ok` with rows as JSON objects, or `refused` or `error` and why."""
@@ -72,16 +83,16 @@ class Answer(NamedTuple):
     reason: str | None = None
 
 
-class _OutOfReach(Exception):
+class _NotAllowed(Exception):
     pass
 
 
 class SqlGateway:
     """Runs statements over the tables that `open_tables` opens in the session it is given.
 
-    A statement gives at most `max_rows` rows, and is cancelled after `timeout_seconds` if set.
-    A task notices that only when it next reads input, which one inside a huge cross product may not
-    do for long; on a cluster, `spark.task.reaper.killTimeout` takes care of those.
+    A statement gives at most `max_rows` rows of `MAX_ROW_BYTES`, and is cancelled after
+    `timeout_seconds`. A task notices that only when it next reads input; on a cluster,
+    `spark.task.reaper.killTimeout` takes care of those that don't.
     """
 
     def __init__(
@@ -89,7 +100,7 @@ class SqlGateway:
         spark: SparkSession,
         open_tables: Callable[[SparkSession], Mapping[str, DataFrame]],
         max_rows: int = MAX_ROWS,
-        timeout_seconds: float | None = None,
+        timeout_seconds: float = TIMEOUT_SECONDS,
     ):
         self._session = _confined_session(spark)
         self._max_rows = max_rows
@@ -114,11 +125,16 @@ class SqlGateway:
         if verdict != sql_rules.ACCEPTED:
             return Answer("refused", sql, [], ": ".join(filter(None, (verdict, detail))))
         try:
-            result = self._session.sql(_LITERAL_OR_SCHEMA.sub(lambda found: found[1] or "", sql))
+            result = self._session.sql(_POSTGRES_FORMS.sub(_in_spark_form, sql))
             self._check_reach(result._jdf.queryExecution().analyzed())
+            self._check_joins(result._jdf.queryExecution().optimizedPlan())
+            checked = (
+                f"IF(octet_length(json_line) <= {MAX_ROW_BYTES}, json_line,"
+                f" raise_error('a row is larger than {MAX_ROW_BYTES} bytes')) AS json_line"
+            )
             with _time_limit(self._session, self._timeout_seconds):
-                rows = json_lines(result).take(self._max_rows)
-        except (PySparkException, Py4JJavaError, _OutOfReach) as error:
+                rows = json_lines(result).selectExpr(checked).take(self._max_rows)
+        except (PySparkException, Py4JJavaError, _NotAllowed) as error:
             return Answer("error", sql, [], _reason(error))
         return Answer("ok", sql, [row.json_line for row in rows])
 
@@ -127,14 +143,34 @@ class SqlGateway:
         if kind == "View":
             name = plan.desc().identifier().unquotedString()
             if not (plan.isTempView() and name in self.tables):
-                raise _OutOfReach(f"the view {name} is out of reach")
+                raise _NotAllowed(f"the view {name} is out of reach")
             return
-        children, subqueries = plan.children(), plan.subqueries()
-        if kind == "ScriptTransformation" or (children.isEmpty() and kind not in _HARMLESS_LEAVES):
-            raise _OutOfReach(f"a statement may only read {' and '.join(self.tables)}")
-        for plans in (children, subqueries):
-            for at in range(plans.size()):
-                self._check_reach(plans.apply(at))
+        is_leaf = plan.children().isEmpty()
+        if kind == "ScriptTransformation" or (is_leaf and kind not in _HARMLESS_LEAVES):
+            raise _NotAllowed(f"a statement may only read {' and '.join(self.tables)}")
+        if call := _REVEALING_CALL.search(plan.expressions().mkString(" ")):
+            raise _NotAllowed(f"{call[0]} is not available")
+        for below in _plans_below(plan):
+            self._check_reach(below)
+
+    def _check_joins(self, plan: JavaObject) -> None:
+        if plan.nodeName() == "Join":
+            planning = self._session._jvm.org.apache.spark.sql.catalyst.planning
+            has_key = any(getattr(planning, test).unapply(plan).isDefined() for test in _KEYED_JOINS)
+            bounds = (side.maxRows() for side in (plan.left(), plan.right()))
+            if not (has_key or any(rows.isDefined() and rows.get() <= 1 for rows in bounds)):
+                raise _NotAllowed("a join needs an equality, unless one side is a single row")
+        for below in _plans_below(plan):
+            self._check_joins(below)
+
+
+def _plans_below(plan: JavaObject) -> Iterator[JavaObject]:
+    for plans in (plan.children(), plan.subqueries()):
+        yield from map(plans.apply, range(plans.size()))
+
+
+def _in_spark_form(found: re.Match) -> str:
+    return found["literal"] or ("::string" if found["cast"] else "")
 
 
 def _reason(error: Exception) -> str:
@@ -143,7 +179,7 @@ def _reason(error: Exception) -> str:
 
 
 @contextmanager
-def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the jobs that the block is running or goes on to start, once the time is up."""
     context, tag, done = spark.sparkContext, uuid4().hex, threading.Event()
 

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swathmart.functions.times import PERIODS
-from swathmart.model import COMPLETED, PAGE_SIZE
+from swathmart.functions.times import PERIODS, day_of
+from swathmart.model import COMPLETED, PAGE_SIZE, START
 from swathmart.operators import paging, summaries
 from swathmart.operators.fact import session_links
 from swathmart.operators.paging import Cursor
@@ -64,7 +64,10 @@ def search_keyset_page(
     size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Fetch the search page that follows a cursor, however deep in the result it lies."""
-    return paging.page_after(source_fact(spark, data_dir), cursor, size)
+    fact = source_fact(spark, data_dir)
+    # Each observation has at least one row, so the catalogue alone tells which days can matter.
+    at_least = dict(fact.catalogue.groupBy(day_of(START)).count().collect())
+    return paging.page_after(fact, cursor, size, at_least)
 
 
 def search_page_index(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:

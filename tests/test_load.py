@@ -11,6 +11,7 @@ from swathmart.operators import rollups, runs
 from swathmart.operators.paging import Cursor
 from swathmart.plans.archive import archive_years
 from swathmart.plans.dashboard import Dashboard
+from swathmart.plans.fact_table import DAYS_TABLE
 from swathmart.plans.lease import AlreadyRunning, exclusive_run
 from swathmart.plans.load import LoadFailed, LoadOptions, Mode, Warehouse, run_backfill, run_load
 from swathmart.plans.views import VIEWS
@@ -73,7 +74,7 @@ def test_a_full_run_publishes_everything_and_logs_both_phases(spark, awkward_dir
     assert completed.start_time == staged.start_time <= staged.end_time <= completed.end_time
 
     live = warehouse.mart.live()
-    assert set(live.tables) == {FACT_TABLE, CACHE_TABLE, *VIEWS}
+    assert set(live.tables) == {FACT_TABLE, DAYS_TABLE, CACHE_TABLE, *VIEWS}
     expected_cache = run_sql(statement("cache_cells"), awkward_dir)
     assert_same_rows(live.read(CACHE_TABLE).drop("updated_at"), expected_cache)
 

@@ -2,13 +2,15 @@ import pytest
 
 from swathmart.model import CACHE_TABLE, FACT_COLUMNS, FACT_TABLE
 from swathmart.operators import changes, rollups
+from swathmart.operators.day_counts import count_days
+from swathmart.operators.fact import SourceFact
 from swathmart.plans import archive, fact_table, views
 from swathmart.plans.views import Dump
 from swathmart.queries.inputs import tables
 from swathmart.queries.sql import statement
 from swathmart.sources.store import Store
-from tests.support.compare import assert_same_rows, at, rows_of, run_sql
-from tests.support.tables import fact_of, observation, scene
+from tests.support.compare import assert_same_rows, at, plan_lines, rows_of, run_sql
+from tests.support.tables import fact_of, frame, observation, scene
 
 STARTS = {"a": "2023-06-01", "b": "2024-02-01", "c": "2024-07-01", "d": "2025-01-15"}
 
@@ -42,6 +44,34 @@ def test_a_merge_rewrites_only_changed_months_and_can_be_repeated(spark, mart):
     assert {folder.rpartition("=")[2] for folder in shared} == {"202306", "202407"}
 
 
+def test_one_touched_observation_costs_one_file_and_one_day(spark, tmp_path, monkeypatch):
+    def merge(observations):
+        dump = frame(spark, "cop_observation", observations), frame(spark, "scene", [])
+        with store.publish() as draft:
+            fact_table.merge_modified(draft, SourceFact.of(*dump), *dump)
+            fact_table.write_cache(draft)
+        return SourceFact.of(*dump), set(store.read(FACT_TABLE).inputFiles())
+
+    def spying(fact):
+        recounted.append(plan_lines(fact.table, "PartitionFilters"))
+        return count_days(fact)
+
+    monkeypatch.setitem(fact_table.PARQUET_OPTIONS, "maxRecordsPerFile", "1")
+    store, recounted = Store(spark, str(tmp_path)), []
+    old = [observation(f"{m}{d}", f"2024-0{m}-0{d}", modified_date="2024-09-01") for m in "12" for d in "12"]
+    newest = observation("newest")
+    _, before = merge([*old, newest])
+    monkeypatch.setattr(fact_table, "count_days", spying)
+    changed = old[0] | {"ssar_config_id": "7", "modified_date": "2025-02-01"}
+    current, after = merge([changed, *old[1:], newest | {"modified_date": "2024-09-01"}])
+
+    assert (len(before - after), len(before & after), len(after - before)) == (1, 4, 1)
+    assert "= 202401" in str(recounted)
+    assert_same_rows(fact_table.stored_fact(store.live()).rows(), current.rows())
+    assert_same_rows(fact_table.stored_days(store.live()), count_days(current))
+    assert_same_rows(*(c.drop("updated_at") for c in (store.read(CACHE_TABLE), rollups.rc_cache(current))))
+
+
 def test_archiving_survives_a_stop_and_changes_nothing_twice(spark, mart, cold, monkeypatch):
     def history():
         return archive.whole_history(mart.live(), cold)

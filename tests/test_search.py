@@ -2,11 +2,21 @@ import pytest
 
 from swathmart.operators import paging, search_log
 from swathmart.operators.paging import Cursor
-from swathmart.operators.search import InvalidSearch, apply_search, parse_search
+from swathmart.operators.search import (
+    FILTERS,
+    InvalidSearch,
+    apply_search,
+    parse_search,
+    with_parsed_search,
+)
+from swathmart.plans import fact_table
+from swathmart.plans.dashboard import Dashboard
+from swathmart.plans.load import Warehouse
 from swathmart.queries import dashboard
 from swathmart.queries.inputs import source_fact
 from swathmart.queries.sql import statement
-from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
+from swathmart.sources.tables import small_frame
+from tests.support.compare import assert_same_rows, at, plan_lines, plan_of, rows_of, run_sql
 from tests.support.tables import fact_of, observation, scene
 
 
@@ -52,9 +62,60 @@ def test_filters(fact, filters, expected):
 @pytest.mark.parametrize(
     "filters", [{"cmd_start": "2025-02-30"}, {"cycle_no": "seven"}, {"ob_id": "ends in \\"}]
 )
-def test_unreadable_filters_are_named(spark, filters):
+def test_unreadable_filters_are_named(filters):
     with pytest.raises(InvalidSearch, match=next(iter(filters))):
-        parse_search(spark, filters)
+        parse_search(filters)
+
+
+def test_one_search_is_read_as_a_table_of_them_is(spark):
+    texts = ["2025-01-31", "2025-01-31T23:59", "2025-01-31 23:59:59", "2025-02-30", "0000-01-01"]
+    texts += [" 2025-01-31", "+7", "-0", "2147483648", "1_0", "٣", " ", " Ä* ", "SSID_1\\"]
+    texts += ["ssid_ssid_", "a\\\\", "\\\\\\", "\\a\\_\\*%", "\\\n"]
+    requests = small_frame(spark, [[text] for text in texts], "text string")
+    for row in with_parsed_search(requests.withColumns(dict.fromkeys(FILTERS, requests.text))).collect():
+        for name in FILTERS:
+            if name in row.invalid:
+                with pytest.raises(InvalidSearch):
+                    parse_search({name: row.text})
+            else:
+                assert parse_search({name: row.text}) == {name: row.search[name]}
+
+
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory):
+    """A dashboard over four observations a month, two on each of two days."""
+    observations = [
+        observation(f"{month}{day}{hour}", f"2025-0{month}-0{day} {hour}:00", ssar_config_id=hour)
+        for month in "123456"
+        for day in "12"
+        for hour in ("08", "20")
+    ]
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("search")))
+    with warehouse.mart.publish() as draft:
+        fact_table.write_fact(draft, fact_of(spark, observations, [scene("3120")]))
+    return Dashboard(warehouse)
+
+
+@pytest.mark.parametrize(
+    "filters",
+    [
+        {"rc_id": "20", "cmd_start": "2025-03-01", "l0_status": "COMPLETED"},
+        {"cmd_start": "2025-03-01T12:00"},
+        {"ob_id": "3*"},
+    ],
+)
+def test_stored_counts_give_the_pages_that_counting_gives(stored, filters):
+    found = stored.search(filters, page=2, size=6)
+    counted = paging.numbered_page(apply_search(stored.fact, filters), page=2, size=6)
+    assert found[1:] == counted[1:]
+    assert_same_rows(found.rows, counted.rows)
+
+
+def test_a_page_after_a_cursor_reads_only_the_months_that_it_needs(stored):
+    page = stored.search_after(Cursor(at("2025-05-01 20:00"), "5120", None, None, None), size=3)
+    assert rows_of(page, "row_no", "refobs_id") == [(1, "5108"), (2, "4220"), (3, "4208")]
+    (folders,) = plan_lines(page, "PartitionFilters")
+    assert "IN (202504,202505)" in folders
 
 
 def test_filter_values_reach_the_scan(spark, awkward_dir):
