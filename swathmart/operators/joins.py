@@ -24,6 +24,9 @@ HOT_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 1 << 16
 
+# The 64-bit words of a Bloom filter, which as rows stay within `BROADCAST_BYTES`.
+_BLOOM_WORDS = 1 << 21
+
 _BYTES_PER_FIELD = 16
 _TYPES_WITHOUT_FIXED_SIZE = ("string", "binary", "array", "map", "struct")
 _KEEPS_UNMATCHED_MANY = ("left", "left_anti")
@@ -100,6 +103,19 @@ def salted_join(
     return joined.drop("salt", "found")
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`rows` without most of those whose `key` is not in `wanted`, before they are shuffled.
+
+    The filter's size is fixed. Beyond some 50 million keys it lets most rows pass, but at no size
+    does it drop a wanted one.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {_BLOOM_WORDS})").alias("bloom_word")
+    bits = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {at}) & 63))" for at in (40, 46, 52))
+    words = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bloom_bits"))
+    tested = rows.select("*", word).join(F.broadcast(words), "bloom_word")
+    return tested.where(f"(({bits}) & ~bloom_bits) = 0").drop("bloom_word", "bloom_bits")
+
+
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts for a row's key, about one per sampled row; none if no key is hot."""
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swathmart.functions.expressions import named, with_costly_columns
 from swathmart.functions.times import parse_time, seconds_between
 from swathmart.model import COMPLETED
+from swathmart.operators.joins import bloom_filtered
 from swathmart.operators.ordered import before_here, split_into_ranges, up_to_here
 from swathmart.operators.products import explode_products
 
@@ -62,9 +63,10 @@ def reconcile_work_orders(runs: DataFrame, scenes: DataFrame) -> DataFrame:
     mention = F.struct(
         F.col("id").alias("scene_id"), "product_name", F.col("gen_status").alias("scene_status")
     )
+    mentions = scenes.select("id", explode_products("workorder_id", "gen_status"))
+    # Only about a tenth of the orders are logged.
     first_mentions = (
-        scenes.select("id", explode_products("workorder_id", "gen_status"))
-        .where(F.col("workorder_id").isNotNull())
+        bloom_filtered(mentions.where("workorder_id IS NOT NULL"), runs, "workorder_id")
         .groupBy("workorder_id")
         .agg(F.min(mention).alias("mention"))
         .select("workorder_id", "mention.*")
