@@ -20,17 +20,15 @@ from swathmart.sources.tables import small_frame
 DEFAULT_SECONDS = 3600
 _SHORTEST_SECONDS, _LONGEST_SECONDS = 0.001, 1e9
 
-# A product covers well under a minute of imaging; a span beyond this is a logging error.
-_LONGEST_SPAN_SECONDS = 600
-
 
 def _features() -> dict[str, Column]:
-    span = F.when(F.col("imaged").between(0, _LONGEST_SPAN_SECONDS), F.floor("imaged"))
+    # In steps of one per cent, so that the examples still fall into few cells.
+    span = F.when(F.col("imaged") >= 0, F.round(F.log1p("imaged"), 2))
     return {
         "prod_name": F.col("prod_name"),
         "nodename": F.col("nodename"),
         "is_retry": (F.col("revision_number") > 0).cast("int"),
-        "span": span,
+        "log_span": span,
         "span_unknown": span.isNull().cast("int"),
     }
 

@@ -108,20 +108,20 @@ def table_usage(requests: DataFrame) -> DataFrame:
     )
 
 
-def frequent_questions(requests: DataFrame, top: int) -> DataFrame:
-    """The `top` most asked questions in order, each with its `requests` and its `usual_reply`.
+def question_report(requests: DataFrame) -> DataFrame:
+    """Per `question`: its `requests`, its usual reply as `clean_sql`, and that one's `verdict`.
 
     The usual reply is the cleaned text that came back most often. Ties go to the smaller text.
     """
     asked = requests.select(
         "request_id", strip("question").alias("question"), clean_text("raw_sql").alias("reply")
     )
-    return (
+    questions = (
         asked.where("question != ''")
         .groupBy("question", "reply")
         .agg(*named(times="count(DISTINCT request_id)"))
         .groupBy("question")
         .agg(*named(requests="sum(times)", usual_reply="min(struct(-times, reply)).reply"))
-        .orderBy(F.desc("requests"), "question")
-        .limit(top)
     )
+    judged = audit(questions, "usual_reply")
+    return judged.select("question", "requests", "clean_sql", "verdict", "detail")

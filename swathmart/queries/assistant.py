@@ -1,4 +1,4 @@
-"""Jobs that run untrusted SQL over the fact and its chart cache."""
+"""Jobs around the query assistant: running untrusted SQL, and reviewing what it is asked."""
 
 from collections.abc import Sequence
 
@@ -14,10 +14,6 @@ from swathmart.sources.store import Store
 from swathmart.sources.tables import read_table, small_frame
 
 _ANSWER_ROWS = "statement_no int, row_no int, outcome string, row_json string, reason string"
-_QUESTION_ANSWERS = (
-    "question_rank int, question string, requests bigint, clean_sql string, outcome string,"
-    " reason string, answer_rows int, answer_json string"
-)
 
 
 def _gateway(spark: SparkSession, data_dir: str) -> SqlGateway:
@@ -43,16 +39,9 @@ def run_statements(spark: SparkSession, data_dir: str, statements: Sequence[str]
     return small_frame(spark, rows, _ANSWER_ROWS)
 
 
-def frequent_question_answers(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """Rank the assistant's most asked questions, and answer each anew from the current tables.
+def frequent_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each question was put to the assistant, and the SQL that it usually got.
 
-    The SQL is the reply that the log holds most often for the question, so no model is needed.
+    Each usual reply is judged by the read-only rules. No logged text is run.
     """
-    asked = sql_rules.frequent_questions(read_table(spark, data_dir, "sql_request"), top).collect()
-    answers = _gateway(spark, data_dir).run_all(row.usual_reply for row in asked)
-    rows = []
-    for rank, (row, answer) in enumerate(zip(asked, answers, strict=True), 1):
-        found = (None, None) if answer.reason else (len(answer.rows), f"[{','.join(answer.rows)}]")
-        verdict = (answer.sql, answer.outcome, answer.reason)
-        rows.append((rank, row.question, row.requests, *verdict, *found))
-    return small_frame(spark, rows, _QUESTION_ANSWERS)
+    return sql_rules.question_report(read_table(spark, data_dir, "sql_request"))

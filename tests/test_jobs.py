@@ -14,10 +14,6 @@ from tests.support.sessions import shuffling_session
 PARTLY_STATED = {
     "rc_cache_build": ("cache_cells", ["updated_at"]),
     "mv_summary_counts": ("overall_summary", ["computed_at"]),
-    "frequent_question_answers": (
-        "frequent_questions",
-        ["outcome", "reason", "answer_rows", "answer_json"],
-    ),
 }
 STATED = {name: (name, []) for name in JOBS if name in statement_names()} | PARTLY_STATED
 

@@ -6,7 +6,8 @@ from swathmart.model import CACHE_TABLE, FACT_TABLE
 from swathmart.plans.assistant import Assistant
 from swathmart.plans.sql_gateway import SqlGateway
 from swathmart.queries.assistant import frequent_question_answers
-from tests.support.tables import observation, scene, write_folder
+from tests.support.compare import rows_of
+from tests.support.tables import write_folder
 
 
 def open_tables(session):
@@ -83,6 +84,31 @@ def test_nothing_but_the_exposed_tables_is_in_reach(spark, gateway, tmp_path):
     assert spark.sql("SELECT reflect('java.lang.Math', 'abs', -1)").first()[0] == "1"
 
 
+def test_costly_and_prying_statements_are_errors_with_a_reason(gateway):
+    reasons = {
+        "SELECT count(*) FROM analytic_table a, analytic_table b": "equality",
+        "SELECT count(*) FROM analytic_table a JOIN analytic_table b ON a.id < b.id": "equality",
+        "SELECT (SELECT max(a.id * b.id) FROM analytic_table a, analytic_table b)": "equality",
+        "SELECT collect_list(repeat(string(start), 9)) FROM analytic_table": "larger than",
+        "SELECT input_file_name() FROM analytic_table": "not available",
+        "SELECT id FROM analytic_table WHERE current_user = 'root'": "not available",
+        "SELECT upper(user())": "not available",
+    }
+    for reason, answer in zip(reasons.values(), gateway.run_all(reasons), strict=True):
+        assert (answer.outcome, reason in answer.reason) == ("error", True), answer
+
+
+def test_joins_by_key_or_with_a_single_row_run(gateway):
+    counts = {
+        "a JOIN analytic_table b USING (id)": 600,
+        "a, (SELECT max(id) AS top FROM analytic_table) WHERE id < top": 599,
+        "WHERE id NOT IN (SELECT nullif(id + 1, 0) FROM analytic_table)": 1,
+        "WHERE id::TEXT LIKE '59_'": 10,
+    }
+    answers = gateway.run_all(f"SELECT count(*) AS n FROM analytic_table {rest}" for rest in counts)
+    assert [answer.rows for answer in answers] == [[f'{{"n":{n}}}'] for n in counts.values()]
+
+
 def test_a_failure_while_running_is_an_answer(gateway):
     answer = gateway.run("SELECT 1 / (id - 5) FROM analytic_table")
     assert (answer.outcome, "DIVIDE_BY_ZERO" in answer.reason) == ("error", True)
@@ -108,17 +134,18 @@ def test_the_model_sees_the_schema_and_its_reply_is_guarded(gateway):
     assert "How many {rows}?" in prompts[0]
 
 
-def test_frequent_questions_are_answered_from_the_current_tables(spark, tmp_path):
+def test_every_question_is_reported_with_its_usual_reply(spark, tmp_path):
     counting = "SELECT count(*) AS n FROM analytic_table"
     log = [("Rows?", counting), ("Rows?", f"```{counting}```"), ("Rows?", "?"), ("Runs?", "no")]
+    log += [(f"Topic {n}?", "SELECT * FROM scene") for n in range(10, 60)]
     requests = [
         {"request_id": n, "asked_at": "2025-01-01", "question": question, "raw_sql": reply}
         for n, (question, reply) in enumerate(log)
     ]
-    folder = write_folder(
-        tmp_path, cop_observation=[observation("1")], scene=[scene("1")], sql_request=requests
-    )
-    first, second = frequent_question_answers(spark, folder).collect()
+    report = frequent_question_answers(spark, write_folder(tmp_path, sql_request=requests))
 
-    assert (first.question, first.requests, first.answer_json) == ("Rows?", 3, '[{"n":8}]')
-    assert (second.outcome, second.reason, second.answer_json) == ("refused", "not_select", None)
+    assert rows_of(report) == [
+        ("Rows?", 3, counting, "ok", None),
+        ("Runs?", 1, "no", "not_select", None),
+        *((f"Topic {n}?", 1, "SELECT * FROM scene", "bad_table", "scene") for n in range(10, 60)),
+    ]
