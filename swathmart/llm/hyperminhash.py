@@ -9,6 +9,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from swathmart.llm.arrays import binary_runs, flat_bytes, mix, run_starts
 from swathmart.llm.words import Words
@@ -22,8 +23,8 @@ _VALUE_BITS = 53
 
 
 def sketch(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct shingles, and its row of registers."""
-    words = Words(texts)
+    """Each text's number of distinct shingles with A-Z in lower case, and its row of registers."""
+    words = Words(pc.ascii_lower(texts))
     is_shingle = (words.remaining >= shingle_words) | (words.places == 0)
     hashes, rows = words.grams(shingle_words)[is_shingle], words.rows[is_shingle]
     for of_one_text in np.split(hashes, run_starts(rows)[1:]):
