@@ -2,14 +2,16 @@
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", ICDE 2020). In each pass every node takes the name of its neighbour with the lowest
-hash, and edges within one name are dropped. The graph shrinks by a constant factor per pass,
-however long its chains and however large its hubs, until no edge is left.
+rank, and edges within one name are dropped, until no edge is left. With hashes as ranks, the graph
+shrinks by a constant factor per pass, however long its chains and however large its hubs.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swathmart.operators.joins import salted_join
+from swathmart.operators.joins import join_with_salts, salt_counts, salted_join
 from swathmart.sources.scratch import Scratch
 
 
@@ -19,14 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of one type. A component is named after an arbitrary one of its nodes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.table(_simple_edges(edges.toDF("a", "b")), "edges")
-        renamings = []
-        while not edges.isEmpty():
-            names = scratch.table(_lowest_neighbours(edges, seed=len(renamings)), "component-names")
-            renamings.append(names)
-            contracted = scratch.table(_simple_edges(_renamed(edges, names)), "edges")
-            scratch.release(edges)
-            edges = contracted
+        edges, left = _simple_edges(edges.toDF("a", "b"), scratch)
+        renamings, by_hash = [], False
+        while left:
+            names = _lowest_neighbours(edges, seed=len(renamings) if by_hash else None)
+            renamings.append(scratch.table(names, "component-names"))
+            earlier, before = edges, left
+            edges, left = _simple_edges(_renamed(edges, renamings[-1]), scratch)
+            scratch.release(earlier)
+            # Links often lead to a group's lowest node. Ranked by their own order, such stars
+            # collapse at once, so that order is kept for as long as it halves the graph.
+            by_hash = by_hash or 2 * left > before
 
         components = renamings.pop() if renamings else edges
         for names in reversed(renamings):
@@ -37,23 +42,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = edges
-    for end, other in (("a", "b"), ("b", "a")):
-        new_names = names.toDF(end, f"new_{end}")
-        renamed = salted_join(renamed, new_names, [end], spread_by=[other], sample_from=edges)
-    return renamed.selectExpr("new_a AS a", "new_b AS b")
+    salts = salt_counts(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
+    for end in ("a", "b"):
+        ends = edges.withColumn("node", F.col(end))
+        named = join_with_salts(ends, names.toDF("node", f"new_{end}"), ["node"], "inner", ["a", "b"], salts)
+        edges = named.drop("node")
+    return edges.selectExpr("new_a AS a", "new_b AS b")
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ends = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+def _simple_edges(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """A table of the distinct edges between different nodes, and their number."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    simple = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
+    table = scratch.table(simple, "edges")
+    scratch.expect(count := table.count())
+    return table, count
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per `node`, the `name` of the node with the lowest hash among itself and its neighbours."""
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    )
+def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Per `node`, the `name` of the lowest among itself and its neighbours; by hash, given a seed."""
+    rank = F.isnull if seed is None else partial(F.xxhash64, F.lit(seed))
+    ranked = (F.struct(rank(end).alias("rank"), F.col(end).alias("name")) for end in ("a", "b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))
     return offers.groupBy("node").agg(F.min("low")["name"].alias("name"))

@@ -88,7 +88,19 @@ def salted_join(
     repeats exactly, and its rows in `few` are copied once per salt. Hot keys are found in a sample
     of `many`, or of `sample_from` if that has the same keys and is cheaper to read.
     """
-    salts = _salt_counts(many if sample_from is None else sample_from, keys)
+    salts = salt_counts(many if sample_from is None else sample_from, keys)
+    return join_with_salts(many, few, keys, how, spread_by, salts)
+
+
+def join_with_salts(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    salts: Column | None,
+) -> DataFrame:
+    """`salted_join`, for callers that use one result of `salt_counts` in several joins."""
     if salts is None:
         return many.join(few, list(keys), how)
     if many.select(*keys).dtypes != few.select(*keys).dtypes:
@@ -116,11 +128,12 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return tested.where(f"(({bits}) & ~bloom_bits) = 0").drop("bloom_word", "bloom_bits")
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The number of salts for a row's key, about one per sampled row; none if no key is hot."""
     key_hash = f"xxhash64({', '.join(keys)})"
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).dropna()
     counts = sample.groupBy(F.expr(key_hash)).count().where(f"count >= {HOT_SAMPLED_ROWS}")
+    counts = counts.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     hashes_by_salts = defaultdict(list)
     for hashed, sampled in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS):
         hashes_by_salts[min(1 << sampled.bit_length(), _MAX_SALTS)].append(f"{hashed}L")

@@ -14,6 +14,7 @@ from swathmart.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_FILE = 20_000
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -59,6 +60,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folders: dict[DataFrame, str] = {}
+        self._max_files: int | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -66,9 +68,15 @@ class Scratch:
     def __exit__(self, *failure) -> None:
         self.release(*self._folders)
 
+    def expect(self, rows: int) -> None:
+        """From now on, write no more files per table than about so many rows are worth."""
+        self._max_files = max(rows // _ROWS_PER_FILE, self._spark.sparkContext.defaultParallelism)
+
     def table(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute `rows` once into a table, and return that table."""
         folder = scratch_folder(self._spark, label)
+        if self._max_files:
+            rows = rows.coalesce(self._max_files)
         with default_settings(self._spark, _FREE_SHUFFLE_FILES):
             rows.write.parquet(f"{folder}/rows", compression="zstd")
         table = self._spark.read.schema(rows.schema).parquet(f"{folder}/rows")
