@@ -52,8 +52,9 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     with Scratch(docs.sparkSession) as scratch:
         sketch = partial(_sketches, shingle_words=similarity.shingle_words)
         sketches = scratch.table(map_batches(texts, sketch, _SKETCHES), "sketches")
+        scratch.expect(documents := sketches.count())
         nodes = scratch.table(_distinct_texts(sketches), "nodes")
-        members = scratch.table(_shared_buckets(nodes, similarity.band_width), "buckets")
+        members = scratch.table(_shared_buckets(nodes, documents, similarity.band_width), "buckets")
         suspects = scratch.table(_with_texts(nodes, members, texts, scratch), "suspects")
 
         first = connected_components(_leader_links(members, suspects, similarity))
@@ -92,10 +93,10 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     return placed.where("place = 1").drop("place").withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame, band_width: int) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, at_most: int, band_width: int) -> DataFrame:
     """(`bucket`, `node`, `leader`) for buckets of several nodes; the leader is a lowest member."""
     bands = hyperminhash.BUCKETS // band_width
-    exchange = Exchange.sized_for(nodes.sparkSession, nodes.count() * bands)
+    exchange = Exchange.sized_for(nodes.sparkSession, at_most * bands)
 
     def band(batches: Batches) -> Batches:
         for batch in batches:

@@ -96,6 +96,8 @@ def verify_tile(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
         fits = similarity.reaches(np.minimum(sizes, sizes[row]), np.maximum(sizes, sizes[row]))
         others = np.flatnonzero(answers & fits & (components != components[row]))
         others = others[(bands[others] == bands[row]).any(axis=1)]
+        if not len(others):
+            continue
         estimates = hyperminhash.jaccard(registers[row], registers[others], sizes[row], sizes[others])
         for other in others[estimates >= similarity.lowest_estimate].tolist():
             ours, theirs = components[row], components[other]
