@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+from swathmart.streaming.tables import KeyedTable
 
 FEED = schemas.OBSERVATION
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from swathmart.model import FACT_COLUMNS, FACT_TABLE
+from swathmart.model import FACT_COLUMNS, FACT_TABLE, START
 from swathmart.operators.fact import SourceFact
 from swathmart.plans import fact_table
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+from swathmart.streaming.tables import take_due_parts
 
 FEED = schemas.SCENE_IN_FACT
 
@@ -27,6 +28,9 @@ def start(
     """
 
     def append(draft: Draft, scenes: DataFrame) -> None:
+        if (due := take_due_parts(draft, FACT_TABLE)) is not None:
+            order = [START, "observation_id", "scene_id"]
+            fact_table.append_rows(draft, due.repartitionByRange(*order).sortWithinPartitions(*order))
         fact = SourceFact.of(observations, scenes).without_sceneless()
         fact_table.append_rows(draft, fact.clustered_rows("scene_id"))
 

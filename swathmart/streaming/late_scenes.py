@@ -16,11 +16,12 @@ from swathmart.model import OVERLAP
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
 from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+from swathmart.streaming.tables import GrowingTable
 
 FEED = schemas.SCENE
 
-_SCENES_TABLE = "scenes"
-_LEDGER_TABLE = "ledger"
+_SCENES = GrowingTable("scenes", ["timeliness"])
+_LEDGER = GrowingTable("ledger")
 _LATEST_START = "latest_start"
 _COUNTS = {
     f"{kind}_rows": f"count_if(timeliness = '{kind}')" for kind in ("on_time", "late", "undated")
@@ -49,12 +50,12 @@ def start(
             .otherwise("on_time")
         )
         judged = scenes.withColumn("timeliness", timeliness)
-        entry = draft.append(_SCENES_TABLE, judged, split_by=["timeliness"]).agg(
+        entry = _SCENES.add(draft, judged).agg(
             watermark.alias("watermark"),
             F.greatest(F.max("scene_start_time"), timestamp(latest)).alias(_LATEST_START),
             *named(first_arrival="min(parsed_at)", scenes="count(*)", **_COUNTS),
         )
-        if latest := draft.append(_LEDGER_TABLE, entry).first()[_LATEST_START]:
+        if latest := _LEDGER.add(draft, entry).first()[_LATEST_START]:
             draft.notes[_LATEST_START] = latest.isoformat()
 
     return publish_batches(pace.read(spark, inbox, FEED), target, sort_out, pace)
@@ -62,17 +63,17 @@ def start(
 
 def read(spark: SparkSession, target: str) -> DataFrame:
     """One row per batch with scenes: the quarter it arrived in, its watermark and its counts."""
-    ledger = Store(spark, target).read(_LEDGER_TABLE).where("scenes > 0")
+    ledger = Store(spark, target).read(_LEDGER.name).where("scenes > 0")
     quarter = "format_string('%04d-Q%d', year(first_arrival), quarter(first_arrival))"
     return ledger.select(*named(batch=quarter), "watermark", *_COUNTS)
 
 
 def read_on_time(spark: SparkSession, target: str) -> DataFrame:
     """The scenes that came on time."""
-    scenes = Store(spark, target).read(_SCENES_TABLE)
+    scenes = Store(spark, target).read(_SCENES.name)
     return scenes.where("timeliness = 'on_time'").drop("timeliness")
 
 
 def read_set_aside(spark: SparkSession, target: str) -> DataFrame:
     """The other scenes; `timeliness` is `late` or `undated`."""
-    return Store(spark, target).read(_SCENES_TABLE).where("timeliness != 'on_time'")
+    return Store(spark, target).read(_SCENES.name).where("timeliness != 'on_time'")

@@ -4,6 +4,9 @@ A new scene can revise what was counted: it may turn a unit from failed to succe
 observation's first scene displaces its audit row. The job stores every unit's outcome mask, works
 out from it how a batch changes each observation's totals, and adds the chart of those changes to
 the stored chart. Earlier scene files are never read again.
+
+Units are stored under their observation's month, as are the observations that have a scene. A batch
+reads the months that it touches, and takes from them only its own units and observations.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swathmart.functions.expressions import named
 from swathmart.functions.outcomes import outcome_mask, succeeded
+from swathmart.functions.times import month_number
+from swathmart.model import START
 from swathmart.operators.fact import SCENELESS_TOTALS, catalogue_side, scene_side
-from swathmart.operators.joins import lookup_join
+from swathmart.operators.joins import lookup_join, salted_join
 from swathmart.operators.summaries import outcome_charts
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+from swathmart.streaming.tables import GrowingTable, KeyedTable
 
 FEED = schemas.SCENE_IN_FACT
 
-_UNIT = ["observation_id", "track", "frame"]
-_UNITS_TABLE = "units"
+# A unit's `place` is its track and frame as text, so that nulls match each other in a join.
+_UNIT = ["observation_id", "place"]
+_UNITS = GrowingTable("units", ["month"])
+_IMAGED = GrowingTable("imaged", ["month"])
 
 
 def _add_up(charts: DataFrame) -> DataFrame:
@@ -47,16 +55,24 @@ def start(
             sceneless = {name: F.lit(count) for name, count in SCENELESS_TOTALS.items()}
             _CHART.update(first, _chart(catalogue.withColumns(sceneless)))
 
+    months = catalogue.groupBy("observation_id").agg(F.min(month_number(START)).alias("month"))
+
     def revise(draft: Draft, scenes: DataFrame) -> None:
-        masked = scene_side(scenes).withColumn("mask", outcome_mask())
+        place = F.array("track", "frame").cast("string")
+        masked = scene_side(scenes).withColumns({"mask": outcome_mask(), "place": place})
         units = masked.groupBy(*_UNIT).agg(*named(fact_rows="sum(fact_rows)", mask="bit_or(mask)"))
-        touched = draft.append(_UNITS_TABLE, units)
-        if _UNITS_TABLE in draft.base:
-            ids = touched.select("observation_id").distinct()
-            known = draft.base.read(_UNITS_TABLE).drop("fact_rows")
-            known = lookup_join(known, ids, ["observation_id"], "left_semi", spread_by=_UNIT)
+        units = salted_join(units, months, ["observation_id"], spread_by=_UNIT, sample_from=scenes)
+        touched = _UNITS.add(draft, units)
+        ids = touched.select("observation_id", "month").distinct()
+        if _UNITS.name in draft.base:
+            in_reach = F.col("month").isin(touched.agg(F.collect_set("month")).first()[0])
+            known, imaged = (draft.base.read(t.name).where(in_reach) for t in (_UNITS, _IMAGED))
+            known = lookup_join(known.drop("fact_rows"), touched.select(*_UNIT), _UNIT, "left_semi")
+            imaged = lookup_join(imaged, ids, ["observation_id"], "left_semi")
             touched = touched.unionByName(known, allowMissingColumns=True)
-        _CHART.update(draft, _chart(catalogue.join(_total_changes(touched), "observation_id")))
+            ids = ids.join(imaged, "observation_id", "left_anti")
+        changes = _total_changes(touched, first_imaged=_IMAGED.add(draft, ids))
+        _CHART.update(draft, _chart(catalogue.join(changes, "observation_id")))
 
     return publish_batches(pace.read(spark, inbox, FEED), target, revise, pace)
 
@@ -70,10 +86,11 @@ def _chart(totals: DataFrame) -> DataFrame:
     return outcome_charts(totals, ["monthly"]).drop("period_type")
 
 
-def _total_changes(touched: DataFrame) -> DataFrame:
+def _total_changes(touched: DataFrame, first_imaged: DataFrame) -> DataFrame:
     """By how much each of an observation's `Fact.unit_totals` changes.
 
-    `touched` has the units that just arrived, and without `fact_rows` those known before.
+    `touched` has the units that just arrived, and without `fact_rows` what was known of them. The
+    observations of `first_imaged` had no scene before, and lose their audit row.
     """
     units = touched.groupBy(*_UNIT).agg(
         *named(
@@ -86,11 +103,10 @@ def _total_changes(touched: DataFrame) -> DataFrame:
     def successes(mask: str) -> Column:
         return F.count_if(succeeded(F.col(mask)))
 
-    lost_audit_row = "int(count(before) = 0)"
-    return units.groupBy("observation_id").agg(
-        *named(
-            fact_rows=f"sum(fact_rows) - {lost_audit_row}",
-            units=f"count_if(before IS NULL) - {lost_audit_row}",
-        ),
+    gains = units.groupBy("observation_id").agg(
+        *named(fact_rows="sum(fact_rows)", units="count_if(before IS NULL)"),
         (successes("after") - successes("before")).alias("succeeded_units"),
     )
+    audit_rows = first_imaged.selectExpr("observation_id", "1 AS audit_row")
+    net = {name: F.col(name) - F.zeroifnull("audit_row") for name in ("fact_rows", "units")}
+    return gains.join(audit_rows, "observation_id", "left").withColumns(net).drop("audit_row")

@@ -2,25 +2,26 @@
 
 Either feed may be arbitrarily late, so nothing can be dropped from a stream-to-stream join's state,
 and that state would hold all scenes of a huge observation in one task. The job instead keeps both
-feeds as narrow tables and joins each batch with the other side's history, where a hot key can be
-salted. Every pair is met exactly once, so the counts simply add up.
+feeds as narrow tables, split by month. Each batch is joined with just those days of the other
+side's history that lie within the deadline of its own, and a hot key can be salted there. Every
+pair is met exactly once, so the counts simply add up.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swathmart.functions.expressions import named
 from swathmart.functions.text import observation_id
-from swathmart.functions.times import interval, timestamp
+from swathmart.functions.times import interval, is_any_day, month_number, month_of
 from swathmart.model import START
 from swathmart.operators.joins import lookup_join
-from swathmart.plans.parallel import for_each
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+from swathmart.streaming.tables import GrowingTable, KeyedTable
 
 OBSERVATION_FEED = schemas.subset(schemas.OBSERVATION, "id", "refobs_id", START)
 SCENE_FEED = schemas.subset(schemas.SCENE, "id", "observation_id", "parsed_at")
@@ -34,6 +35,16 @@ def _add_up(matches: DataFrame) -> DataFrame:
 
 
 _RESULTS = KeyedTable("results", _add_up)
+_OBSERVATIONS = GrowingTable("observations", ["month"])
+_ARRIVALS = GrowingTable("arrivals", ["month"])
+
+
+def _within_reach(history: DataFrame, time: str, batch: DataFrame, *span: Column) -> DataFrame:
+    """The rows of `history` whose `time` falls on a day in the `span` of a row of the batch."""
+    spans = batch.select(F.sequence(*(end.cast("date") for end in span)).alias("days")).distinct()
+    days = [day for (day,) in spans.select(F.explode("days")).distinct().collect()]
+    in_folders = F.col("month").isin(set(map(month_of, days)))
+    return history.where(in_folders & is_any_day(time, days)).drop("month")
 
 
 def start(
@@ -52,17 +63,20 @@ def start(
         return pairs.where(is_in_time).withColumn("scenes", F.lit(1))
 
     def match(draft: Draft, batch: DataFrame) -> None:
-        feeds = {
-            "observations": batch.where(F.isnotnull(START)).select(*dated.columns),
-            "arrivals": batch.where(F.isnotnull("parsed_at")).select(*arrivals.columns),
-        }
-        new = for_each(spark, feeds, lambda name: draft.append(name, feeds[name]))
-        found = in_time(new["observations"], draft.read("arrivals"))
-        if "observations" in draft.base:
-            earliest = new["arrivals"].agg(F.min("parsed_at") - interval(deadline)).first()[0]
-            waiting = draft.base.read("observations").where(F.col(START) >= timestamp(earliest))
-            found = found.unionByName(in_time(waiting, new["arrivals"]))
-        decided = found.unionByName(new["observations"], allowMissingColumns=True)
+        def store(table: GrowingTable, feed: DataFrame, time: str) -> DataFrame:
+            rows = batch.where(F.isnotnull(time)).select(*feed.columns)
+            return table.add(draft, rows.withColumn("month", month_number(time))).drop("month")
+
+        started, arrived = store(_OBSERVATIONS, dated, START), store(_ARRIVALS, arrivals, "parsed_at")
+        after_start = F.col(START), F.col(START) + interval(deadline)
+        met = _within_reach(draft.read(_ARRIVALS.name), "parsed_at", started, *after_start)
+        found = in_time(started, met)
+        if _OBSERVATIONS.name in draft.base:
+            before_arrival = F.col("parsed_at") - interval(deadline), F.col("parsed_at")
+            earlier = draft.base.read(_OBSERVATIONS.name)
+            waiting = _within_reach(earlier, START, arrived, *before_arrival)
+            found = found.unionByName(in_time(waiting, arrived))
+        decided = found.unionByName(started, allowMissingColumns=True)
         _RESULTS.update(draft, _add_up(decided))
 
     observations = pace.read(spark, observation_inbox, OBSERVATION_FEED)

@@ -8,17 +8,12 @@ from swathmart.functions.times import day_of
 from swathmart.operators import sql_rules
 from swathmart.sources import schemas
 from swathmart.sources.store import Draft, Store
-from swathmart.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    KeyedTable,
-    Pace,
-    first_copies,
-    publish_batches,
-)
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_copies, publish_batches
+from swathmart.streaming.tables import GrowingTable, KeyedTable
 
 FEED = schemas.SQL_REQUEST
 
-_TEXTS_TABLE = "texts"
+_TEXTS = GrowingTable("texts", ["route"])
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -38,7 +33,7 @@ def start(
     """File each request in `inbox` once, as accepted or refused, and count verdicts by day."""
 
     def record(draft: Draft, batch: DataFrame) -> None:
-        texts = draft.append(_TEXTS_TABLE, batch, split_by=["route"])
+        texts = _TEXTS.add(draft, batch)
         counts = texts.select(
             day_of("asked_at").alias("asked_day"),
             "verdict",
@@ -61,4 +56,4 @@ def read(spark: SparkSession, target: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, target: str, route: str) -> DataFrame:
     """The `accepted` or the `refused` requests, with their verdicts and details."""
-    return Store(spark, target).read(_TEXTS_TABLE).where(F.col("route") == route).drop("route")
+    return Store(spark, target).read(_TEXTS.name).where(F.col("route") == route).drop("route")

@@ -14,7 +14,8 @@ from swathmart.functions.times import parse_time
 from swathmart.operators.processing import last_revision, progress, run_state
 from swathmart.sources import schemas
 from swathmart.sources.store import Store
-from swathmart.streaming.runner import UNTIL_CAUGHT_UP, KeyedTable, Pace, publish_batches
+from swathmart.streaming.runner import UNTIL_CAUGHT_UP, Pace, publish_batches
+from swathmart.streaming.tables import KeyedTable
 
 FEED = schemas.subset(
     schemas.PRODUCT_RUN, "workorder_id", "revision_number", "status", "start_time", "end_time"

@@ -18,13 +18,21 @@ from swathmart.streaming import (
     runner,
     session_links,
     sql_guard,
+    tables,
     work_orders,
 )
-from swathmart.streaming.runner import KeyedTable, Pace
+from swathmart.streaming.runner import Pace
+from swathmart.streaming.tables import GrowingTable, KeyedTable
 from tests.support.compare import assert_same_rows, at, rows_of
 from tests.support.tables import fact_of, frame, observation, scene, write_folder
 
 
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    """Let every second version merge parts, so that even these short streams get to do it."""
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+
+
 class Stream:
     """A job with one inbox per named table."""
 
@@ -159,6 +167,41 @@ def test_scenes_count_whether_they_come_before_or_after_their_observation(spark,
     ]
 
 
+def joined_rows(monkeypatch, job) -> list[tuple[int, int]]:
+    """Record the rows of the large side and of the result, for each `lookup_join` of a job."""
+    sizes, join = [], job.lookup_join
+
+    def counting(many, *arguments, **options):
+        joined = join(many, *arguments, **options)
+        sizes.append((many.count(), joined.count()))
+        return joined
+
+    monkeypatch.setattr(job, "lookup_join", counting)
+    return sizes
+
+
+def test_a_new_observation_meets_only_the_arrivals_of_its_days(spark, tmp_path, monkeypatch):
+    days = ["2025-01-05", "2025-03-01", "2025-03-02", "2025-03-20", "2025-06-01"]
+    stream = Stream(spark, tmp_path, overdue, ["cop_observation", "scene"])
+    stream.deliver(scene=[scene("1", parsed_at=day) for day in days])
+    sizes = joined_rows(monkeypatch, overdue)
+    decided = stream.deliver(cop_observation=[observation("1"), observation("0", "1970-01-01")])
+
+    assert rows_of(decided, "refobs_id", "scenes_in_time") == [("0", 0), ("1", 1)]
+    assert sizes == [(2, 2), (0, 0)]
+
+
+def test_a_new_scene_meets_only_its_own_unit(spark, tmp_path, monkeypatch):
+    catalogue = frame(spark, "cop_observation", [observation("1"), observation("2", "2024-01-01")])
+    stream = Stream(spark, tmp_path, monthly_chart, ["scene"], catalogue)
+    stream.deliver(scene=[scene(name, 1, number) for name in "12" for number in range(20)])
+    sizes = joined_rows(monkeypatch, monthly_chart)
+    chart = stream.deliver(scene=[scene("1", 1, 7, "Failed")])
+
+    assert rows_of(chart, "label", "dpgs_success_count") == [("2024-01", 20), ("2025-03", 19)]
+    assert sizes == [(20, 1), (1, 1)]
+
+
 def test_logged_sql_is_routed_and_counted_once(spark, tmp_path):
     # Made-up requests.
     good, bad, later = (
@@ -204,3 +247,13 @@ def test_a_keyed_table_stays_right_when_its_parts_are_folded(spark, tmp_path):
             table.update(draft, spark.range(batch, batch + 2).selectExpr("id", "1L AS n"))
         assert len(draft.tables["t"].folders) <= 2
     assert rows_of(table.read(store.live())) == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 1)]
+
+
+def test_a_growing_table_has_as_many_parts_as_its_version_has_ones(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path)), GrowingTable("t", ["kind"])
+    for batch in range(9):
+        with store.publish() as draft:
+            added = table.add(draft, spark.range(batch, batch + 1).selectExpr("id", "'a' AS kind"))
+        assert rows_of(added, "id") == [(batch,)]
+        assert len(draft.tables["t"].folders) == draft.number.bit_count()
+    assert rows_of(store.read("t"), "id") == [(batch,) for batch in range(9)]
