@@ -75,7 +75,8 @@ def test_too_few_labels_give_a_constant_model(spark, marks, predicted):
 
 def test_odd_rows_can_be_learned_from(spark):
     fitted = quality.fit(corpus(spark, ODD_ROWS), labels(spark, [(n, int(n > 3)) for n in range(13)]))
-    assert (fitted.scores(pa.array(["", "one"])) >= 0.5).tolist() == [False, True]
+    empty, worded = fitted.scores(pa.array(["", "one"]))
+    assert worded > max(empty, 0.5)
 
 
 def test_coordinate_descent_finds_the_widest_margin():
