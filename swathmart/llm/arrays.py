@@ -33,7 +33,7 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
 
 
 def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings in a row, and the offsets that lie before, between and after them."""
+    """The bytes of all strings in a row, and the offsets before, between and after them."""
     strings = strings.cast(pa.large_binary())
     if isinstance(strings, pa.ChunkedArray):
         strings = strings.combine_chunks()

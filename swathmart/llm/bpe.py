@@ -105,16 +105,19 @@ def _chunks(batches: Batches, mean_bytes: int) -> Batches:
     for block in text_blocks(batches):
         data, offsets = flat_bytes(block["text"])
         rows, starts, stops = chunk_bounds(block["text"], mean_bytes)
-        bounds = zip((offsets[rows] + starts).tolist(), (offsets[rows] + stops).tolist(), strict=True)
-        digests = b"".join(xxhash.xxh3_128_digest(data[start:stop]) for start, stop in bounds)
+        firsts, lasts = ((offsets[rows] + ends).tolist() for ends in (starts, stops))
+        contents = (data[first:last] for first, last in zip(firsts, lasts, strict=True))
+        digests = b"".join(map(xxhash.xxh3_128_digest, contents))
         high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        columns = [*block.select(_SOURCE).take(rows).columns, starts * _SPAN_BASE + stops, high, low]
+        sources = block.select(_SOURCE).take(rows)
+        columns = [*sources.columns, starts * _SPAN_BASE + stops, high, low]
         yield pa.record_batch(columns, [*_SOURCE, "span", *_DIGEST])
 
 
 def _texts_with_chunks(block: pa.RecordBatch) -> list[tuple[bytes, list[dict]]]:
     texts = map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist())
-    return [(text, chunks or []) for text, chunks in zip(texts, block["chunks"].to_pylist(), strict=True)]
+    chunks = (listed or [] for listed in block["chunks"].to_pylist())
+    return list(zip(texts, chunks, strict=True))
 
 
 def _encode_chunks(batches: Batches, definition: Broadcast) -> Batches:

@@ -22,11 +22,13 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def whole_row(rows: DataFrame, *replaced: str) -> Column:
-    """All columns but the `replaced` ones as one struct, `row`, in which their names can't clash."""
+    """All columns but the `replaced` ones as one struct, `row`, where their names can't clash."""
     return F.struct(*map(quoted, rows.drop(*replaced).columns)).alias("row")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame, doc_key: Column, kept_key: Column) -> DataFrame:
+def keep_documents(
+    docs: DataFrame, kept: DataFrame, doc_key: Column, kept_key: Column
+) -> DataFrame:
     """One row of `docs`, with all its columns, for each key that `kept` lists.
 
     Of the rows that share a key, the one with the lowest hash is taken, whatever their order.

@@ -62,8 +62,8 @@ def drop_exact_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         kept = exact_groups(docs, salts).where("kept").select("doc_id", "text_sha256")
         kept = scratch.result(kept, "kept-texts")
-    doc_key, kept_key = (F.concat_ws(":", digest, "doc_id") for digest in (_digest(), "text_sha256"))
-    return keep_documents(docs, kept, doc_key, kept_key)
+    keys = (F.concat_ws(":", digest, "doc_id") for digest in (_digest(), "text_sha256"))
+    return keep_documents(docs, kept, *keys)
 
 
 def _digest() -> Column:

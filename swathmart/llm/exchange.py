@@ -52,7 +52,11 @@ class Exchange:
         """`function` applied to all rows of each bucket."""
         for span in self.spans[1:]:
             packs = map_groups(packs, ["bucket"], partial(_relayed, span=span), PACKS)
-        return map_groups(packs, ["bucket"], lambda found: function(_unpacked(found)[:-1].T), schema)
+
+        def deliver(bucket: pa.Table) -> pa.RecordBatch:
+            return function(_unpacked(bucket)[:-1].T)
+
+        return map_groups(packs, ["bucket"], deliver, schema)
 
 
 def _relayed(packs: pa.Table, span: int) -> pa.RecordBatch:

@@ -5,7 +5,7 @@ Gamma(2, 1) and b from the unit interval, all from its hash. With weight w it bi
 
     t = floor(ln(w) / r + b),    bid = c * exp(-r * (t - b + 1)),
 
-and the lowest bid wins. Two texts choose the same (word, t) with a chance equal to their generalised
+and the lowest bid wins. The chance that two texts choose the same (word, t) is their generalised
 Jaccard similarity, the sum of the lower weights over the sum of the higher ones. A bid depends on
 nothing but its word and t, so a hash of the winning bid names the sample.
 """
@@ -38,7 +38,8 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     bids = _bids(_weighted_terms(docs), samples)
     lowest = (F.expr(f"min(IF(sample = {n}, bid, NULL)) AS bid{n}") for n in range(samples))
     won = bids.groupBy("row", "bag").agg(F.sum(F.expr("int(weight = 0)")).alias("marks"), *lowest)
-    digits = (f"lpad(hex(hash(bid{n}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for n in range(samples))
+    hashes = (f"hash(bid{n}) & {16**_DIGITS - 1}" for n in range(samples))
+    digits = (f"lpad(hex({hashed}), {_DIGITS}, '0')" for hashed in hashes)
     named = won.selectExpr("row", "marks", f"concat({', '.join(digits)}) AS fingerprint")
     copies = named.selectExpr("*", f"explode_outer(sequence(1, marks div {samples}))")
     return copies.select("row.*", "fingerprint")
@@ -46,7 +47,8 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     """The share of equal samples, which estimates the texts' generalised Jaccard similarity."""
-    own, others = (F.regexp_extract_all(f, F.lit(f".{{{_DIGITS}}}"), 0) for f in (fingerprint, other))
+    sample = F.lit(f".{{{_DIGITS}}}")
+    own, others = (F.regexp_extract_all(text, sample, 0) for text in (fingerprint, other))
     equal = F.zip_with(own, others, lambda a, b: (a == b).cast("int"))
     return F.aggregate(equal, F.lit(0), lambda total, one: total + one) / F.size(own)
 

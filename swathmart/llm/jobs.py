@@ -52,7 +52,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Archive the pages in `target` or in scratch space, and report each record as it reads back."""
+    """Archive the pages in `target` or in scratch space, and report each record as read back."""
     folder = target or scratch_folder(spark, "archive")
     warc.write_archive(read_table(spark, data_dir, "pages"), folder)
     size = F.length("payload").cast("long")
@@ -62,7 +62,9 @@ def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def token_round_trips(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = tokenizer or tokenizer_file("byte_bpe_50k.json")
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, round_trip=True)

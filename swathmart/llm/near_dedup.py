@@ -90,7 +90,8 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
     """One numbered `node` for each text with words, under the smallest doc_id that has it."""
     by_id = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"))
     placed = sketches.where("n_shingles > 0").withColumn("place", F.row_number().over(by_id))
-    return placed.where("place = 1").drop("place").withColumn("node", F.monotonically_increasing_id())
+    firsts = placed.where("place = 1").drop("place")
+    return firsts.withColumn("node", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame, at_most: int, band_width: int) -> DataFrame:
@@ -119,7 +120,8 @@ def _with_texts(
 ) -> DataFrame:
     """The nodes that share a bucket, with their texts. No other text is needed again."""
     wanted = scratch.table(nodes.join(members.select("node").distinct(), "node"), "wanted")
-    found = lookup_join(texts, wanted.select("digest"), ["digest"], "left_semi", spread_by=["doc_id"])
+    digests = wanted.select("digest")
+    found = lookup_join(texts, digests, ["digest"], "left_semi", spread_by=["doc_id"])
     return wanted.join(found.drop("doc_id").dropDuplicates(["digest"]), "digest")
 
 

@@ -98,7 +98,8 @@ def verify_tile(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
         others = others[(bands[others] == bands[row]).any(axis=1)]
         if not len(others):
             continue
-        estimates = hyperminhash.jaccard(registers[row], registers[others], sizes[row], sizes[others])
+        sketches = registers[row], registers[others]
+        estimates = hyperminhash.jaccard(*sketches, sizes[row], sizes[others])
         for other in others[estimates >= similarity.lowest_estimate].tolist():
             ours, theirs = components[row], components[other]
             if ours != theirs and similarity.links(shingles(row), shingles(other)):

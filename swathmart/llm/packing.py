@@ -61,7 +61,9 @@ def pack(
     blocks = stored.withColumn("block", F.pmod(F.xxhash64("number"), _BLOCKS_PER_LENGTH))
     ranked = running_sum(blocks, {"rank": F.lit(1)}, order=["number"], block="block", keys=["kind"])
     return follow_plan(ranked.withColumn("rank", F.col("rank") - 1), plan, Placement).selectExpr(
-        "row.*", "first_sequence + nth div each AS sequence_id", "offset + nth % each * kind AS offset"
+        "row.*",
+        "first_sequence + nth div each AS sequence_id",
+        "offset + nth % each * kind AS offset",
     )
 
 

@@ -27,7 +27,7 @@ Group = deque[list[int]]
 
 
 class Placement(NamedTuple):
-    """`rows` pieces of length `kind` fill consecutive sequences, `each` to one, from `offset` on."""
+    """`rows` pieces of length `kind` fill consecutive sequences, `each` to one, from `offset`."""
 
     kind: int
     first_rank: int
@@ -126,6 +126,7 @@ class _Plan:
 
     def _put(self, run: _Run, length: int, each: int) -> _Run:
         pieces, offset = run.sequences * each, self._capacity - run.room
-        self.placements.append(Placement(length, self.placed[length], pieces, run.first, each, offset))
+        first_rank = self.placed[length]
+        self.placements.append(Placement(length, first_rank, pieces, run.first, each, offset))
         self.placed[length] += pieces
         return run._replace(room=run.room - each * length)

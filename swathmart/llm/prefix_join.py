@@ -2,7 +2,7 @@
 
 In byte order, the keys that start with a prefix form an interval, and two such intervals are nested
 or apart. The keys and the intervals' ends are sorted together and swept once: a prefix is pushed on
-a stack where its interval opens, and popped where it closes. Level d of the stack is the last prefix
+a stack where its interval opens, and popped where it closes. Level d of the stack is the last one
 pushed at depth d, which is a running maximum, so the sweep runs in parallel ranges.
 """
 
@@ -35,8 +35,8 @@ def enclosing_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
         whole_row(rows),
     )
     order = ["at", "kind", "draw"]
-    events = keys.unionByName(intervals.selectExpr(f"inline(array({ends}))"), allowMissingColumns=True)
-    events = split_into_ranges(events, order)
+    borders = intervals.selectExpr(f"inline(array({ends}))")
+    events = split_into_ranges(keys.unionByName(borders, allowMissingColumns=True), order)
 
     is_key, opens = F.col("kind") == _KEY, F.col("kind") == _OPEN
     change = {"depth": F.when(opens, 1).otherwise(-1)}

@@ -82,7 +82,8 @@ def fit(
     if len(set(signs)) < 2:
         return QualityModel(ratios, np.zeros_like(ratios), float(signs[:1].sum()))
     columns = [np.frombuffer(row.as_buffer(), np.int32) for row in examples["columns"]]
-    values = [Indicators(np.zeros_like(row), row).scaled(ratios).astype(np.float32) for row in columns]
+    texts = (Indicators(np.zeros_like(row), row) for row in columns)
+    values = [text.scaled(ratios).astype(np.float32) for text in texts]
     return QualityModel(ratios, *dual_coordinate_descent(columns, values, signs, cost))
 
 
@@ -159,7 +160,8 @@ def _counts(batches: Batches) -> Batches:
 
 
 def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
-    lowest = labelled.select("draw", "label", "bytes").distinct().orderBy("draw").limit(rows).toArrow()
+    distinct = labelled.select("draw", "label", "bytes").distinct()
+    lowest = distinct.orderBy("draw").limit(rows).toArrow()
     sizes = lowest["bytes"].to_numpy().astype(np.int64)
     draws = lowest["draw"].to_numpy()[sizes.cumsum() - sizes < size]
     drawn = labelled.where(F.col("draw") <= int(draws.max(initial=np.iinfo(np.int64).min)))

@@ -70,7 +70,8 @@ def assign_shards(
 
     loads = dict(ranged.groupBy("kind").count().collect())
     plan = plan_admissions(loads, owners, _capacities(sum(loads.values()), shards, slack))
-    ranked = running_sum(ranged, {"rank": F.lit(1)}, order=order[1:], block="range_no", keys=["kind"])
+    ones = {"rank": F.lit(1)}
+    ranked = running_sum(ranged, ones, order=order[1:], block="range_no", keys=["kind"])
     admitted = follow_plan(ranked.withColumn("rank", F.col("rank") - 1), plan, Admission)
     return admitted.selectExpr("row.*", "int(shard) AS shard", "first_slot + nth AS slot")
 

@@ -1,7 +1,10 @@
 WITH rules (verdict, host, path) AS (
     VALUES
-        ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
-        ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+        ('allow', 'com', '/'),
+        ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'),
+        ('block', 'net', '/es/'),
+        ('block', 'net', '/fr/')
 ),
 addresses AS (
     SELECT

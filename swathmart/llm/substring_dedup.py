@@ -21,7 +21,7 @@ from swathmart.llm import shared_keys
 from swathmart.llm.arrays import mix, run_starts
 from swathmart.llm.corpus import ids_and_texts, whole_row
 from swathmart.llm.exchange import PACKS, Exchange
-from swathmart.llm.shared_keys import KEY, LEAD, OWNER, PLACE
+from swathmart.llm.shared_keys import LEAD, OWNER, PLACE
 from swathmart.llm.words import Words
 from swathmart.llm.workers import Batches, map_batches, supply_workers, text_blocks
 from swathmart.sources.scratch import Scratch

@@ -91,7 +91,7 @@ class Encoder(dict[str, bytes]):
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included."""
         if not self.is_byte_level:
-            texts = [self.tokenizer.decode(row, skip_special_tokens=False) for row in ids.to_pylist()]
+            texts = self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False)
             return pa.array(texts, pa.string())
         # The entry after the last token is empty, and stands for every unknown id.
         known = pc.min_element_wise(ids.flatten(), len(self.token_bytes) - 1)

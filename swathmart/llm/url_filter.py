@@ -49,7 +49,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     carried = whole_row(pages, "host", "path", "rule", "verdict")
     rows = pages.select(_lower(host).alias("host"), path.alias("path"), carried)
     winners = _winning_rules(rows.select("host", "path").distinct(), _keyed(rules))
-    judged = salted_join(rows, winners, ["host", "path"], "left", spread_by=[F.col("row").cast("string")])
+    rows = rows.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
+    judged = salted_join(rows, winners, ["host", "path"], "left", spread_by=["draw"])
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
     return judged.select("row.*", "host", "path", "rule", verdict)
 
@@ -86,7 +87,7 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     by_path = hosted.select("host", "path", F.explode("prefixes").alias("host_key"))
     by_path = by_path.withColumn("key", _under("host_key", "path"))
     fitting = enclosing_prefixes(by_path, rules.select("rule_key")).where("size(prefixes) > 0")
-    longest = fitting.select("host", "path", F.try_element_at("prefixes", F.lit(-1)).alias("rule_key"))
+    longest = fitting.selectExpr("host", "path", "try_element_at(prefixes, -1) AS rule_key")
     claims = salted_join(longest, rules, ["rule_key"], spread_by=["host", "path"])
     best = claims.groupBy("host", "path").agg(F.max("claim").alias("claim"))
     return best.select("host", "path", "claim.rule", "claim.verdict")

@@ -85,7 +85,7 @@ def write_archive(
         originals = scratch.table(_originals(eligible), "originals")
         linked = lookup_join(rows, originals, ["content"], "left", spread_by=["record_id"])
         original_id = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("original_id"))
-        records = linked.select("record_id", "page_id", "url", "payload", original_id.alias("original_id"))
+        records = linked.withColumn("original_id", original_id).drop("content", "first_id")
         Files(spark, folder).make_folder(f"{folder}/bundles")
         write = partial(
             _write_bundles,
@@ -113,11 +113,12 @@ def read_archive(spark: SparkSession, folder: str, entries: DataFrame | None = N
     ordered = entries.repartition(tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
     ordered = ordered.select("bundle", "frame", "offset", "length")
     read = partial(_read_bundles, folder=Files(spark, folder).qualified(folder))
-    return map_batches(ordered.sortWithinPartitions(*ordered.columns), read, from_arrow_schema(_RECORDS))
+    ordered = ordered.sortWithinPartitions(*ordered.columns)
+    return map_batches(ordered, read, from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """`records`, where each revisit has its response's `columns`, and its page_id in `refers_to`."""
+    """`records`, where each revisit has its response's `columns`, and page_id as `refers_to`."""
     responses = records.where(F.col("record_type") == RESPONSE).dropDuplicates(["record_id"])
     originals = responses.select(
         F.col("record_id").alias("source_id"), F.struct("page_id", *columns).alias("source")
@@ -140,7 +141,9 @@ def _originals(rows: DataFrame) -> DataFrame:
     """For each `content` of several rows, the page and the record that hold its payload."""
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id")).alias("first")
     repeated = rows.groupBy("content").agg(first, F.count("*").alias("rows")).where("rows > 1")
-    return repeated.selectExpr("content", "first.page_id AS first_id", "first.record_id AS original_id")
+    return repeated.selectExpr(
+        "content", "first.page_id AS first_id", "first.record_id AS original_id"
+    )
 
 
 def _bundle_folder(folder: str) -> tuple[FileSystem, str]:
@@ -178,7 +181,7 @@ def _bundled(
 
 def _read_bundles(batches: Batches, folder: str) -> Batches:
     files, path = _bundle_folder(folder)
-    entries = (entry for batch in batches for entry in zip(*batch.to_pydict().values(), strict=True))
+    entries = (tuple(entry.values()) for batch in batches for entry in batch.to_pylist())
     records, size = [], 0
     for name, wanted in groupby(entries, itemgetter(0)):
         with files.open_input_file(f"{path}/{name}") as file:

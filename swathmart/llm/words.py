@@ -49,7 +49,8 @@ class Words:
         eight_bytes_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
         values = eight_bytes_from[np.repeat(self.starts, pieces) + skipped]
         values &= _LOW_BYTES[np.minimum(left, 8)]
-        return np.add.reduceat(mix(values + left.view(np.uint64) * GOLDEN), pieces.cumsum() - pieces)
+        values += left.view(np.uint64) * GOLDEN
+        return np.add.reduceat(mix(values), pieces.cumsum() - pieces)
 
     def grams(self, length: int, hashes: np.ndarray | None = None) -> np.ndarray:
         """For each word, a hash of the `length` words from it on, or of those that its text has.

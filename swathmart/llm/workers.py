@@ -47,7 +47,10 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
     """`function` applied to the rows of each key. The caller makes sure that no group is large."""
     supply_workers(rows.sparkSession)

@@ -43,7 +43,7 @@ ODD_ROWS = [
     (None, prose(1, 60)),
     (None, prose(4, 20)),
     (None, None),
-    (-5, "\ufeffÉcole  naïve\u00a0\u2003 東京\x1c \r\n\n 🙂\x00 it's <|endoftext|> 12 e\u0301 ΣΑΣ!!\x0b"),
+    (-5, "\ufeffÉté  naïf\xa0\u2003 東\x1c \r\n\n 🙂\x00 it's <|endoftext|> 12 e\u0301 ΣΑΣ!!\v"),
     (2**62, "  " + prose(2, 40).replace(" ", "\n\t") + "\r\n"),
     (9, "z" * 20_000),
     (10, prose(5, 40_000) + " " + prose(2, 40)),

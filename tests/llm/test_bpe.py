@@ -14,7 +14,8 @@ from swathmart.llm.tokens import Encoder, as_bytes, tokenizer_file
 from swathmart.sources.tables import small_frame
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
-PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,!<|>_1aZé東🙂\u0301ΣİßÀÿ×", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,!<|>_1aZé東🙂\u0301ΣİßÀÿ×"]
+PARTS += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=2), max_size=30).map("".join)
 
 
@@ -47,7 +48,8 @@ def test_seams_are_repaired_wherever_a_text_is_cut(splicer, text, cuts):
     data = text.encode()
     bounds = sorted({0, len(data), *(len(text[:cut].encode()) for cut in cuts)})
     chunks = [(start, stop, splicer.encode(data[start:stop])) for start, stop in pairwise(bounds)]
-    assert splicer.assemble(data, chunks) == splicer.assemble(data, chunks[1::2]) == splicer.encode(data)
+    for known in (chunks, chunks[1::2]):
+        assert splicer.assemble(data, known) == splicer.encode(data)
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():

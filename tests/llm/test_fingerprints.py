@@ -34,7 +34,8 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_index(spark):
         "nothing": lambda n: (f"a{n} b{n}", f"c{n}"),
     }
     pairs = [make(n) for make in kinds.values() for n in range(100)]
-    printed = fingerprints(corpus(spark, [(n, text) for n, pair in enumerate(pairs) for text in pair]))
+    rows = [(n, text) for n, pair in enumerate(pairs) for text in pair]
+    printed = fingerprints(corpus(spark, rows))
     alike = likeness(F.min("fingerprint"), F.max("fingerprint"))
     found = dict(printed.groupBy("doc_id").agg(alike).collect())
     for first, kind in zip(range(0, len(pairs), 100), kinds, strict=True):

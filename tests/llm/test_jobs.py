@@ -32,6 +32,10 @@ def documents(data_dir) -> list[tuple]:
     return rows_in(data_dir, "documents", "doc_id", "text")
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def ids_by_document(documents, name: str) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return {n: tokenizer.encode(text, add_special_tokens=False).ids for n, text in documents}
@@ -47,7 +51,8 @@ def test_held_out_labels_are_predicted(spark, data_dir, documents):
     assert {n: row.held_out for n, row in scores.items()} == {
         n: crc32(str(n).encode()) % 3 == 1 for n, _ in documents
     }
-    labels = [row for row in rows_in(data_dir, "labels", "doc_id", "quality") if scores[row[0]].held_out]
+    labels = rows_in(data_dir, "labels", "doc_id", "quality")
+    labels = [(n, label) for n, label in labels if scores[n].held_out]
     for wanted in (0, 1):
         hits = [scores[n].predicted == label for n, label in labels if label == wanted]
         assert sum(hits) >= 0.95 * len(hits) > 0
@@ -63,14 +68,15 @@ def test_archived_pages_have_their_payloads(spark, data_dir):
 def test_tokens_are_those_of_the_library(spark, data_dir, documents):
     ids = ids_by_document(documents, "byte_bpe_50k.json")
     expected = Counter(
-        (n, len(ids[n]), *(sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids[n])), text)))
+        (n, len(ids[n]), digest(",".join(map(str, ids[n]))), digest(text))
         for n, text in documents
     )
     assert counted(jobs.token_round_trips(spark, data_dir)) == expected
 
 
 def test_near_copies_match_brute_force(spark, data_dir, documents):
-    assert counted(jobs.near_copies(spark, data_dir)) == test_near_dedup.brute_force(documents, 3, 85)
+    expected = test_near_dedup.brute_force(documents, 3, 85)
+    assert counted(jobs.near_copies(spark, data_dir)) == expected
 
 
 def test_the_layout_holds_all_tokens_in_few_sequences(spark, data_dir, documents):

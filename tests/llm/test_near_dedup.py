@@ -42,7 +42,8 @@ def brute_force(rows, words: int, percent: int) -> Counter:
 
 def test_groups_match_brute_force(spark):
     rows = ODD_ROWS + FAMILIES + AT_THE_THRESHOLD
-    assert counted(near_groups(corpus(spark, rows), Similarity(3, 0.85))) == brute_force(rows, 3, 85)
+    found = near_groups(corpus(spark, rows), Similarity(3, 0.85))
+    assert counted(found) == brute_force(rows, 3, 85)
 
 
 def test_the_tiles_alone_find_every_link(salting_spark, monkeypatch):

@@ -31,7 +31,10 @@ def planned_sequences(histogram, capacity, groups=256, small_share=0.25) -> int:
     pieces = [(line, nth) for line in plan for nth in range(line.rows)]
     ranks = sorted((line.kind, line.first_rank + nth) for line, nth in pieces)
     assert ranks == sorted((n, rank) for n, count in histogram.items() for rank in range(count))
-    places = ((p.first_sequence + n // p.each, p.offset + n % p.each * p.kind, p.kind) for p, n in pieces)
+    places = (
+        (p.first_sequence + nth // p.each, p.offset + nth % p.each * p.kind, p.kind)
+        for p, nth in pieces
+    )
     return sequences_used(places, capacity)
 
 
@@ -49,7 +52,7 @@ def test_configurations_beat_best_fit_where_it_is_at_its_worst():
 
 def test_the_solver_finds_the_fewest_bins():
     found = cover(np.array([7, 5, 3]), np.array([100, 200, 100]), 10)
-    assert sorted((tuple(items), bins) for items, bins in found) == [((0, 2, 0), 100), ((1, 0, 1), 100)]
+    assert {tuple(items): bins for items, bins in found} == {(0, 2, 0): 100, (1, 0, 1): 100}
 
 
 def test_natural_lengths_are_packed_close_to_the_lower_bound():
@@ -59,7 +62,8 @@ def test_natural_lengths_are_packed_close_to_the_lower_bound():
 
 
 def test_packed_sequences_hold_exactly_the_documents_ids(spark):
-    rows, file = ODD_ROWS + [(n, prose(n, n)) for n in range(20, 90)], tokenizer_file("word_bpe_49k.json")
+    rows = ODD_ROWS + [(n, prose(n, n)) for n in range(20, 90)]
+    file = tokenizer_file("word_bpe_49k.json")
     library, expected = Tokenizer.from_file(file), Counter()
     for doc_id, text in rows:
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
@@ -67,7 +71,8 @@ def test_packed_sequences_hold_exactly_the_documents_ids(spark):
             expected[doc_id, start // 256, start, as_bytes(*ids[start : start + 256])] += 1
 
     packed = pack(cut_pieces(corpus(spark, rows), file, 256, end_id=1), 256)
-    pieces, joined = packed.collect(), dict(join_sequences(packed).select("sequence_id", "ids").collect())
+    pieces = packed.collect()
+    joined = dict(join_sequences(packed).select("sequence_id", "ids").collect())
     assert sequences_used(((p.sequence_id, p.offset, p.length) for p in pieces), 256) == len(joined)
     held = (bytes(joined[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)]) for p in pieces)
     assert Counter((*p[:3], ids) for p, ids in zip(pieces, held, strict=True)) == expected
@@ -87,4 +92,5 @@ def test_a_piece_that_fits_nowhere_is_an_error(spark, length):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert pack(cut_pieces(corpus(spark, []), tokenizer_file("word_bpe_49k.json"), 8, 1), 8).isEmpty()
+    pieces = cut_pieces(corpus(spark, []), tokenizer_file("word_bpe_49k.json"), 8, end_id=1)
+    assert pack(pieces, 8).isEmpty()

@@ -12,9 +12,9 @@ from tests.llm.corpora import ODD_ROWS, assert_carried, corpus, counted, prose
 
 def junk(seed: int) -> str:
     """Deliberately corrupted prose: shouted, stuttered or cut up like a menu."""
-    words = prose(seed, 30).split()
-    spoilt = ([f"{w.upper()}!!" for w in words], [f"{w} {w} {w} {w}" for w in words], [f"{w} |" for w in words])
-    return " ".join(spoilt[seed % 3])
+    text, form = prose(seed, 30), ("{0}!!", "{0} {0} {0} {0}", "{0} |")[seed % 3]
+    words = (text if seed % 3 else text.upper()).split()
+    return " ".join(map(form.format, words))
 
 
 def example(n: int) -> str:
@@ -74,7 +74,8 @@ def test_too_few_labels_give_a_constant_model(spark, marks, predicted):
 
 
 def test_odd_rows_can_be_learned_from(spark):
-    fitted = quality.fit(corpus(spark, ODD_ROWS), labels(spark, [(n, int(n > 3)) for n in range(13)]))
+    marks = labels(spark, [(n, int(n > 3)) for n in range(13)])
+    fitted = quality.fit(corpus(spark, ODD_ROWS), marks)
     empty, worded = fitted.scores(pa.array(["", "one"]))
     assert worded > max(empty, 0.5)
 

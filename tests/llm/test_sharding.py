@@ -25,7 +25,8 @@ def test_counts_are_at_most_one_apart_even_with_a_hot_key(salting_spark):
 
 
 def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark):
-    rows = assign_shards(spark.range(2000).withColumn("at", F.xxhash64("id")), "id", 5, slack=0.02).collect()
+    keys = spark.range(2000).withColumn("at", F.xxhash64("id"))
+    rows = assign_shards(keys, "id", 5, slack=0.02).collect()
     loads, points = loads_of(rows), ring(5, 128)
     assert max(loads.values()) == 408
     for row in rows:
@@ -36,13 +37,15 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark):
 
 
 def test_one_more_shard_moves_few_rows(spark):
-    before, after = (dict(assign_shards(spark.range(5000), "id", n).drop("slot").collect()) for n in (8, 9))
+    sharded = (assign_shards(spark.range(5000), "id", shards) for shards in (8, 9))
+    before, after = (dict(rows.drop("slot").collect()) for rows in sharded)
     assert sum(before[n] != after[n] for n in before) < 0.2 * len(before)
 
 
 def test_copies_stay_together_whatever_the_order_of_rows(spark):
     rows = [(n, f"copy {n % 40}" if n < 160 else str(n)) for n in range(4000)]
-    first, second = (assign_shards(corpus(spark, r), "text", 4, virtual_nodes=16) for r in (rows, rows[::-1]))
+    orders = (corpus(spark, ordered) for ordered in (rows, rows[::-1]))
+    first, second = (assign_shards(docs, "text", 4, virtual_nodes=16) for docs in orders)
     assert counted(first) == counted(second)
     shards = defaultdict(set)
     for row in first.collect():

@@ -20,7 +20,8 @@ def brute_force(rows, window) -> Counter:
         first.update(dict.fromkeys(windows(text), doc_id))
     expected = Counter()
     for doc_id, text in rows:
-        starts = [at for at, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        judged = [] if doc_id is None else windows(text)
+        starts = [at for at, words in enumerate(judged) if first[words] < doc_id]
         cut = {start + step for start in starts for step in range(window)}
         kept = tuple(word for at, word in enumerate(words_of(text)) if at not in cut)
         expected[doc_id, len(kept) + len(cut), len(cut), kept] += 1
@@ -28,7 +29,8 @@ def brute_force(rows, window) -> Counter:
 
 
 def outcome(frame) -> Counter:
-    return Counter((r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in frame.collect())
+    rows = frame.collect()
+    return Counter((r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in rows)
 
 
 @pytest.mark.parametrize(("window", "first_length", "passes"), [(13, 4, 2), (8, 1, 1), (3, 4, 3)])

@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, counted, prose
 # Made-up pages. One address and one payload try to pass for parts of a record.
 PAGES = ODD_ROWS + [(100 + n, prose(n % 3 and n, 80)) for n in range(200)]
 PAGES += [(99, "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n")]
-URL = "CASE pmod(doc_id, 3) WHEN 0 THEN 'http://a.example/%20' WHEN 1 THEN ' é%41\r\nPage-ID: 0' END"
+URL = "elt(int(pmod(doc_id, 3)) + 1, 'http://a.example/%20', ' é%41\r\nPage-ID: 0', NULL)"
 
 
 def pages(spark, rows):
@@ -49,7 +49,7 @@ def test_bundles_are_plain_zstandard_to_other_tools(archive):
     contents = [reader(path.read_bytes(), read_across_frames=True).read() for path in bundles]
     assert len(bundles) > 8
     assert all(content.startswith(b"WARC/1.1\r\n") for content in contents)
-    assert sum(content.count(b"\r\nWARC-Record-ID: <urn:uuid:") for content in contents) == len(PAGES)
+    assert b"".join(contents).count(b"\r\nWARC-Record-ID: <urn:uuid:") == len(PAGES)
 
 
 def test_a_record_is_read_without_the_frames_before_it(spark, archive, tmp_path):
