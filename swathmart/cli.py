@@ -1,6 +1,6 @@
 """The command line: load a warehouse, query it, and run the ready-made and streaming jobs.
 
-Rows are printed as JSON lines, or with `--output` written as Parquet.
+The first rows are printed as JSON lines. With `--output`, all are written as Parquet.
 """
 
 import argparse
@@ -12,6 +12,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.logger import PySparkLogger
@@ -22,7 +23,7 @@ from swathmart.plans import archive, load
 from swathmart.plans.dashboard import Dashboard
 from swathmart.plans.lease import AlreadyRunning
 from swathmart.plans.load import LoadFailed, LoadOptions, Mode, Warehouse
-from swathmart.plans.sql_gateway import Answer
+from swathmart.plans.sql_gateway import TIMEOUT_SECONDS, Answer
 from swathmart.plans.views import VIEWS, refresh_views
 from swathmart.queries.registry import JOBS
 from swathmart.session import get_session
@@ -47,14 +48,15 @@ def _load_options(args: Namespace, mode: Mode = Mode.FULL) -> LoadOptions:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> Dashboard:
-    return Dashboard(Warehouse(spark, args.target), getattr(args, "timeout", None))
+    return Dashboard(Warehouse(spark, args.target), getattr(args, "timeout", TIMEOUT_SECONDS))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Stage the sources, publish the fact and refresh its rollups."""
     jdbc = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    database = partial(JdbcSource, split_by=dict(args.split_by))
     sources = {
-        name: JdbcSource(at, jdbc.get(name, {})) if at.startswith("jdbc:") else FolderSource(at)
+        name: database(at, jdbc.get(name, {})) if at.startswith("jdbc:") else FolderSource(at)
         for name, at in args.source
     }
     report = load.run_load(Warehouse(spark, args.target), sources, _load_options(args, args.mode))
@@ -170,6 +172,7 @@ def _parser() -> ArgumentParser:
         if on_target:
             command.add_argument("target", help="the folder of the warehouse or stream")
         command.add_argument("--output", help="a new folder to write the rows to")
+        command.add_argument("--limit", type=int, default=1000, help="the most rows to print")
         command.add_argument(
             "--conf", type=_assignment, action="append", default=[], help="a Spark setting"
         )
@@ -184,6 +187,13 @@ def _parser() -> ArgumentParser:
         help="NAME=FOLDER or NAME=JDBC_URL; its tables are staged as <table>_<NAME>",
     )
     loading.add_argument("--jdbc-options", type=Path, help="a JSON file of options per source")
+    loading.add_argument(
+        "--split-by",
+        type=_assignment,
+        action="append",
+        default=[],
+        help="TABLE=COLUMN, to read a database table without an integer key in parallel",
+    )
     loading.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.MERGE)
     backfilling.add_argument("since", type=date.fromisoformat)
     backfilling.add_argument("before", type=date.fromisoformat)
@@ -209,7 +219,7 @@ def _parser() -> ArgumentParser:
     asking.add_argument("question")
     asking.add_argument("--model", required=True, help="MODULE:FUNCTION, from prompt to reply")
     for command in (running, asking):
-        command.add_argument("--timeout", type=float, metavar="SECONDS")
+        command.add_argument("--timeout", type=float, default=TIMEOUT_SECONDS, metavar="SECONDS")
 
     jobs = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
     listing = {"epilog": "\n".join(["jobs:", *jobs])}
@@ -241,6 +251,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if rows is not None and args.output:
         rows.write.parquet(args.output)
     elif rows is not None:
-        for row in json_lines(rows).toLocalIterator():
+        lines = json_lines(rows).take(args.limit + 1)
+        for row in lines[: args.limit]:
             print(row.json_line)
+        if len(lines) > args.limit:
+            log.warning("there are more than %d rows; --output writes them all", args.limit)
     return 0

@@ -33,13 +33,16 @@ _COLUMNS_SQL = (
 class JdbcSource:
     """All tables of the database that `url` names.
 
-    A table with an integer primary key is read in `connections` key ranges at once. `options` are
-    passed to Spark's JDBC reader; they hold the credentials and are kept out of the object's text.
+    A table with an integer primary key is read in `connections` key ranges at once. For any other,
+    `split_by` may name a column of any type, by whose checksum the table is read in that many
+    parts. `options` are passed to Spark's JDBC reader; they hold the credentials and are kept out
+    of the object's text.
     """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    split_by: Mapping[str, str] = field(default_factory=dict)
 
     def table_names(self, spark: SparkSession) -> list[str]:
         return sorted(table.name for table in self._query(spark, _TABLES_SQL).collect())
@@ -47,8 +50,13 @@ class JdbcSource:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         described = self._query(spark, _COLUMNS_SQL)
         columns = described.where(described["owner"] == name).collect()
-        reader = self._reader(spark).options(**self._key_ranges(spark, name, columns))
-        table = reader.option("dbtable", quoted(name)).load()
+        if name in self.split_by:
+            part = f"COALESCE(CRC32({quoted(self.split_by[name])}), 0) % {self.connections}"
+            parts = [f"{part} = {number}" for number in range(self.connections)]
+            table = self._reader(spark).jdbc(self.url, quoted(name), predicates=parts)
+        else:
+            reader = self._reader(spark).options(**self._key_ranges(spark, name, columns))
+            table = reader.option("dbtable", quoted(name)).load()
         return cast_to_declared(table, {column.name: column.declared for column in columns})
 
     def _key_ranges(self, spark: SparkSession, table: str, columns: list[Row]) -> dict[str, str]:

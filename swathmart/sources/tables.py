@@ -47,11 +47,15 @@ class FolderSource:
     `only` picks the source's tables where it shares the folder with others. `paths` names tables
     that lie elsewhere or under another name. A `TYPES_FILE` in the folder may give the types that
     the database declared, as `{"table": {"column": "int(11)"}}`.
+
+    `options` go to Spark's readers. A CSV file is read by one task, since a value may hold a line
+    break; where none does, `{"multiLine": "false"}` lets large files be split.
     """
 
     folder: str
     only: Sequence[str] | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def table_names(self, spark: SparkSession) -> list[str]:
         entries = (entry.rpartition(".") for entry in Files(spark, self.folder).names(self.folder))
@@ -67,7 +71,7 @@ class FolderSource:
         files, types_path = Files(spark, self.folder), f"{self.folder}/{TYPES_FILE}"
         path = self.paths.get(name) or self._locate(files, name)
         kind = path.rpartition(".")[2]
-        table = spark.read.load(path, kind, **_FORMATS[kind])
+        table = spark.read.load(path, kind, **{**_FORMATS[kind], **self.options})
         declared = json.loads(files.read_text(types_path)) if files.exists(types_path) else {}
         return cast_to_declared(table, declared[name]) if name in declared else table
 
