@@ -38,9 +38,13 @@ class RunLog:
             return entries
         return self._spark.read.schema(_SCHEMA).parquet(self._history).union(entries)
 
+    def is_empty(self) -> bool:
+        """Whether nothing was logged or adopted yet."""
+        return not (self._files.names(self._entries) or self._files.exists(self._history))
+
     def adopt(self, history: DataFrame) -> None:
         """Begin an empty log with the entries of another, so that loads go on from its mark."""
-        if self._files.names(self._entries) or self._files.exists(self._history):
+        if not self.is_empty():
             raise ValueError("only an empty log can adopt a history")
         history.to(StructType.fromDDL(_SCHEMA)).write.parquet(self._history)
 

@@ -13,6 +13,8 @@ from swathmart.plans.views import Dump
 from swathmart.queries.inputs import CATALOGUE, PREVIOUS_CATALOGUE, mart_at, source_fact, tables
 from swathmart.sources.tables import read_table
 
+_PARTIAL_CACHE = f"{CACHE_TABLE}_partial"
+
 
 def _refresh(spark: SparkSession, data_dir: str, view: str, target: str | None) -> DataFrame:
     return mart_at(spark, target).replace(view, views.VIEWS[view](source_fact(spark, data_dir)))
@@ -27,12 +29,18 @@ def rc_cache_build(spark: SparkSession, data_dir: str, target: str | None = None
 def rc_cache_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the previous dump's cache, advance it to the current dump, and show both counts."""
+    """Advance the stored cache to the current dump, and show each cell before and after.
+
+    A target without a cache first gets the previous dump's. A cache that a load counted from its
+    fact is refused, and left as it is.
+    """
     store, scenes = mart_at(spark, target), read_table(spark, data_dir, "scene")
     previous, current = (
         Dump(name, read_table(spark, data_dir, name)) for name in (PREVIOUS_CATALOGUE, CATALOGUE)
     )
-    old = views.rebuild_cache(store, previous, scenes).withColumnRenamed("count", "old_count")
+    if CACHE_TABLE not in store.live():
+        views.rebuild_cache(store, previous, scenes)
+    old = store.read(CACHE_TABLE).withColumnRenamed("count", "old_count")
     new = views.advance_cache(store, previous, current, scenes)
     cells = old.unionByName(new.withColumnRenamed("count", "new_count"), allowMissingColumns=True)
     return cells.groupBy(*rollups.CACHE_KEY).agg(
@@ -49,7 +57,7 @@ def rc_stats(
 ) -> DataFrame:
     """Cache some period types, then serve the volume chart from the cache or else the fact."""
     fact = source_fact(spark, data_dir)
-    cache = mart_at(spark, target).replace(CACHE_TABLE, rollups.rc_cache(fact, cached))
+    cache = mart_at(spark, target).replace(_PARTIAL_CACHE, rollups.rc_cache(fact, cached))
     chart = rollups.VolumeChart(fact, cache)
     answers = (chart.answer(name).select(F.lit(name).alias("requested"), "*") for name in requested)
     return reduce(DataFrame.unionByName, answers)

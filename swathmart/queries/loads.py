@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swathmart.functions.expressions import named
 from swathmart.functions.text import has_status
 from swathmart.functions.times import day_of, month_label, timestamp
-from swathmart.model import COMPLETED, START, START_YEAR
+from swathmart.model import COMPLETED, FACT_TABLE, START, START_YEAR
 from swathmart.operators import runs
 from swathmart.operators.fact import SourceFact, starts_within
 from swathmart.plans import archive, fact_table
@@ -55,6 +55,12 @@ def _publish(mart: Store, fact: SourceFact) -> None:
         fact_table.write_fact(draft, fact)
 
 
+def _seed(mart: Store, fact: SourceFact) -> None:
+    """Publish a fact to merge into, unless there is one."""
+    if FACT_TABLE not in mart.live():
+        _publish(mart, fact)
+
+
 def _live_rows(mart: Store) -> DataFrame:
     return fact_table.stored_fact(mart.live()).rows()
 
@@ -108,12 +114,17 @@ def etl_full_run(spark: SparkSession, data_dir: str, target: str | None = None)
 def fact_incremental_merge(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Publish the previous dump's fact, then merge in the current dump from the logged mark."""
+    """Merge the current dump into the live fact, from the logged mark on.
+
+    A target without a fact first gets the previous dump's, and one without a log the folder's.
+    """
     warehouse = inputs.warehouse_at(spark, target)
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
-    _publish(warehouse.mart, SourceFact.of(previous, scenes))
-    warehouse.log.adopt(read_table(spark, data_dir, "etl_runs"))
-    transform(warehouse, FactInputs(current, scenes), _fact_only(Mode.MERGE))
+    with warehouse.exclusive():
+        _seed(warehouse.mart, SourceFact.of(previous, scenes))
+        if warehouse.log.is_empty():
+            warehouse.log.adopt(read_table(spark, data_dir, "etl_runs"))
+        transform(warehouse, FactInputs(current, scenes), _fact_only(Mode.MERGE))
     return _live_rows(warehouse.mart)
 
 
@@ -122,19 +133,25 @@ def fact_window_replace(spark: SparkSession, data_dir: str, target: str | None =
     mart = mart_at(spark, target)
     mark = runs.next_watermark(read_table(spark, data_dir, "etl_runs"))
     _publish(mart, SourceFact.of(*tables(spark, data_dir, CATALOGUE, "scene"), since=mark))
-    mart.retire(keep=1)
-    log.info("retired, and left for the storage to clean up: %s", mart.obsolete_folders(keep=1))
+    obsolete = mart.retire(keep=1)
+    log.info("retired, and left for the storage to clean up: %s", obsolete)
     days = _live_rows(mart).groupBy(day_of(START).alias("start_day"))
     audit_rows = F.count_if(F.col("product_name").isNull()).alias("audit_rows")
     return days.agg(*_size(), audit_rows, timestamp(mark).alias("mark"))
 
 
 def fact_modified_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the fact as of the previous dump, then merge in whatever has changed since."""
+    """Merge whatever has changed since the last such merge into the live fact.
+
+    A target without a fact first gets the one as of the previous dump.
+    """
     mart = mart_at(spark, target)
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
-    scenes_then = scenes.where(F.col("parsed_at") < timestamp(fact_table.modified_mark(previous)))
-    for dump in ((previous, scenes_then), (current, scenes)):
+    dumps = [(current, scenes)]
+    if FACT_TABLE not in mart.live():
+        had_arrived = F.col("parsed_at") < timestamp(fact_table.modified_mark(previous))
+        dumps.insert(0, (previous, scenes.where(had_arrived)))
+    for dump in dumps:
         with mart.publish() as draft:
             fact_table.merge_modified(draft, SourceFact.of(*dump), *dump)
     return _live_rows(mart)
@@ -147,10 +164,13 @@ def fact_backfill(
     before: date = date(2026, 2, 1),
     target: str | None = None,
 ) -> DataFrame:
-    """Publish the previous dump's fact, reload one span from the current dump, count by month."""
+    """Reload one span of the live fact from the current dump, and count all of it by month.
+
+    A target without a fact first gets the previous dump's.
+    """
     mart = mart_at(spark, target)
     previous, current, scenes = tables(spark, data_dir, PREVIOUS_CATALOGUE, CATALOGUE, "scene")
-    _publish(mart, SourceFact.of(previous, scenes))
+    _seed(mart, SourceFact.of(previous, scenes))
     with mart.publish() as draft:
         fact_table.reload_span(draft, SourceFact.of(current, scenes), since, before)
     months = _live_rows(mart).groupBy(month_label(START).alias("month"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swathmart.models import error_groups, failures, run_times, volumes
 from swathmart.operators import downlinks, processing, products
 from swathmart.queries.inputs import CATALOGUE, folder_at, tables
+from swathmart.sources.files import run_folder
 from swathmart.sources.tables import read_table
 
 MISSION_START = date(2024, 7, 1)
@@ -71,7 +72,8 @@ def product_failure_model(
     target: str | None = None,
 ) -> DataFrame:
     """Learn which scenes fail their base product, and score the scenes from `cutoff` on."""
-    return failures.backtest(read_table(spark, data_dir, "scene"), cutoff, folder_at(spark, target))
+    scenes = read_table(spark, data_dir, "scene")
+    return failures.backtest(scenes, cutoff, run_folder(folder_at(spark, target)))
 
 
 def run_time_model(
@@ -82,7 +84,7 @@ def run_time_model(
 ) -> DataFrame:
     """Learn how long work orders take, and predict the orders from `cutoff` on."""
     runs = read_table(spark, data_dir, "product_run")
-    return run_times.backtest(runs, cutoff, folder_at(spark, target))
+    return run_times.backtest(runs, cutoff, run_folder(folder_at(spark, target)))
 
 
 def volume_forecast(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swathmart.functions.times import iso_text, utc_now
-from swathmart.sources.files import Files
+from swathmart.sources.files import Files, run_folder
 
 # The lines of the summary export: each metric's caption and its summary column.
 SUMMARY_METRICS = {
@@ -58,7 +58,8 @@ def json_lines(rows: DataFrame) -> DataFrame:
 
 
 def export_json_lines(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a new folder of UTF-8 JSON lines. Returns the lines read back, with their values."""
+    """Write UTF-8 JSON lines to a new subfolder. Returns them as read back, with their values."""
+    folder = run_folder(folder)
     json_lines(rows).write.text(folder)
     lines = rows.sparkSession.read.text(folder).toDF("json_line")
     values = F.from_json("json_line", _json_object(rows).schema["row"].dataType)
@@ -66,13 +67,13 @@ def export_json_lines(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def export_summary_csv(summary: DataFrame, folder: str, day: date | None = None) -> str:
-    """Write the one-row summary to a new file `analytics-<day>.csv` and return its path."""
+    """Write the one-row summary as `analytics-<day>.csv` in a new subfolder; return its path."""
     counts = summary.first()
     text = io.StringIO()
     writer = csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\n")
     writer.writerow(("Metric", "Value"))
     writer.writerows((caption, counts[name] or 0) for caption, name in SUMMARY_METRICS.items())
-    path = f"{folder}/analytics-{day or utc_now().date()}.csv"
+    path = f"{run_folder(folder)}/analytics-{day or utc_now().date()}.csv"
     Files(summary.sparkSession, folder).create_text(path, text.getvalue())
     return path
 

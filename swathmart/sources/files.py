@@ -4,6 +4,13 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from swathmart.functions.times import utc_now
+
+
+def run_folder(parent: str) -> str:
+    """A new name below `parent` for one run's output. Those of later runs sort higher."""
+    return f"{parent}/run-{utc_now():%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
 
 class Files:
     """The Hadoop file system that holds `location`."""

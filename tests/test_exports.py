@@ -3,8 +3,6 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
-import pytest
-
 from swathmart.operators.summaries import summary_counts
 from swathmart.queries import dashboard
 from swathmart.sources import exports
@@ -50,5 +48,5 @@ def test_the_summary_file_is_named_after_its_day_and_never_overwritten(spark, tm
 
     assert path.name == "analytics-2026-07-01.csv"
     assert path.read_text().splitlines()[:2] == ['"Metric","Value"', '"L0 Completed Count","8"']
-    with pytest.raises(FileExistsError):
-        exports.export_summary_csv(summary, str(tmp_path), date(2026, 7, 1))
+    again = Path(exports.export_summary_csv(summary, str(tmp_path), date(2026, 7, 1)))
+    assert sorted(tmp_path.glob(f"*/{path.name}")) == [path, again]

@@ -27,7 +27,8 @@ LATER_ORDERS = """
 
 
 def reported(folder: Path) -> dict:
-    return json.loads((folder / "quality.json").read_text())
+    (report,) = folder.glob("run-*/quality.json")
+    return json.loads(report.read_text())
 
 
 def test_the_failure_model_beats_the_base_rate_on_later_scenes(spark, samples, tmp_path):
