@@ -45,7 +45,8 @@ def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     salts = salt_counts(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
     for end in ("a", "b"):
         ends = edges.withColumn("node", F.col(end))
-        named = join_with_salts(ends, names.toDF("node", f"new_{end}"), ["node"], "inner", ["a", "b"], salts)
+        new_names = names.toDF("node", f"new_{end}")
+        named = join_with_salts(ends, new_names, ["node"], "inner", ["a", "b"], salts)
         edges = named.drop("node")
     return edges.selectExpr("new_a AS a", "new_b AS b")
 
@@ -60,7 +61,7 @@ def _simple_edges(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
-    """Per `node`, the `name` of the lowest among itself and its neighbours; by hash, given a seed."""
+    """Per `node`, the `name` of the lowest of itself and its neighbours; by hash, given a seed."""
     rank = F.isnull if seed is None else partial(F.xxhash64, F.lit(seed))
     ranked = (F.struct(rank(end).alias("rank"), F.col(end).alias("name")) for end in ("a", "b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("low"))

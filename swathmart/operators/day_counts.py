@@ -31,7 +31,7 @@ def rows_per_day(counts: DataFrame) -> dict[date, int]:
 
 
 def matches_per_day(fact: Fact, counts: DataFrame, search: Mapping[str, Any]) -> dict[date, int]:
-    """The rows per day that a parsed search finds. The fact is read only where `counts` can't tell."""
+    """The rows per day that a parsed search finds. The fact is read where `counts` can't tell."""
     if any(FILTERS[name].column not in (START, *_COUNTED_BY) for name in search):
         return narrowed(fact, search).rows_per_day()
     first_day = {}

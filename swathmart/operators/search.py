@@ -106,7 +106,7 @@ OBSERVATION_FILTERS = {
     "cmd_start": Filter(START, _read_start, _start_bound, ge, trimmed=False),
     "cmd_end": Filter(END, lambda text: text.replace("T", " "), _end_bound, le, trimmed=False),
     "rc_id": Filter("ssar_config_id", str, F.col, eq),
-    "l0_status": Filter("l0_status", str.lower, F.lower, lambda had, wanted: F.lower(had) == wanted),
+    "l0_status": Filter("l0_status", str.lower, F.lower, lambda had, asked: F.lower(had) == asked),
     "ob_id": Filter("observation_id", _read_pattern, _pattern, F.like),
     "session_id": Filter("sess_id", _read_session, _session_pattern, F.like),
 }

@@ -39,7 +39,8 @@ class Dashboard:
     ) -> paging.Page:
         """One page of matching rows, with the total rows and pages."""
         search = parse_search(filters)
-        return paging.numbered_page(narrowed(self.fact, search), page, size, self._matches(**search))
+        found = narrowed(self.fact, search)
+        return paging.numbered_page(found, page, size, self._matches(**search))
 
     def search_after(
         self, cursor: paging.Cursor, filters: Filters | None = None, size: int = PAGE_SIZE

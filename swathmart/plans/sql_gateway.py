@@ -156,7 +156,7 @@ class SqlGateway:
     def _check_joins(self, plan: JavaObject) -> None:
         if plan.nodeName() == "Join":
             planning = self._session._jvm.org.apache.spark.sql.catalyst.planning
-            has_key = any(getattr(planning, test).unapply(plan).isDefined() for test in _KEYED_JOINS)
+            has_key = any(getattr(planning, t).unapply(plan).isDefined() for t in _KEYED_JOINS)
             bounds = (side.maxRows() for side in (plan.left(), plan.right()))
             if not (has_key or any(rows.isDefined() and rows.get() <= 1 for rows in bounds)):
                 raise _NotAllowed("a join needs an equality, unless one side is a single row")

@@ -84,7 +84,7 @@ class Scratch:
         return table
 
     def result(self, rows: DataFrame, label: str) -> DataFrame:
-        """Like `table`, for a table that outlives the block and lasts until the application ends."""
+        """Like `table`, for one that outlives the block and lasts until the application ends."""
         table = self.table(rows, label)
         del self._folders[table]
         return table

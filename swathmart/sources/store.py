@@ -150,7 +150,8 @@ class Draft(Version):
         table, prefix = self._table(name), f"data/{name}/{_WRITE_COLUMN}="
         taken = {prefix + unquote(path).rpartition(prefix)[2] for path in paths}
         broken_up = {path.rpartition("/")[0] for path in taken}.intersection(table.folders)
-        parts = [f for f in table.folders if f not in broken_up] + self._subfolders(sorted(broken_up))
+        parts = [folder for folder in table.folders if folder not in broken_up]
+        parts += self._subfolders(sorted(broken_up))
         self.tables[name] = table._replace(folders=[part for part in parts if part not in taken])
         self.taken_out |= taken
         return self._read(name, table._replace(folders=sorted(taken)))

@@ -30,7 +30,8 @@ def start(
     def append(draft: Draft, scenes: DataFrame) -> None:
         if (due := take_due_parts(draft, FACT_TABLE)) is not None:
             order = [START, "observation_id", "scene_id"]
-            fact_table.append_rows(draft, due.repartitionByRange(*order).sortWithinPartitions(*order))
+            merged = due.repartitionByRange(*order).sortWithinPartitions(*order)
+            fact_table.append_rows(draft, merged)
         fact = SourceFact.of(observations, scenes).without_sceneless()
         fact_table.append_rows(draft, fact.clustered_rows("scene_id"))
 

@@ -67,7 +67,8 @@ def start(
             rows = batch.where(F.isnotnull(time)).select(*feed.columns)
             return table.add(draft, rows.withColumn("month", month_number(time))).drop("month")
 
-        started, arrived = store(_OBSERVATIONS, dated, START), store(_ARRIVALS, arrivals, "parsed_at")
+        started = store(_OBSERVATIONS, dated, START)
+        arrived = store(_ARRIVALS, arrivals, "parsed_at")
         after_start = F.col(START), F.col(START) + interval(deadline)
         met = _within_reach(draft.read(_ARRIVALS.name), "parsed_at", started, *after_start)
         found = in_time(started, met)

@@ -58,7 +58,8 @@ def test_one_touched_observation_costs_one_file_and_one_day(spark, tmp_path, mon
 
     monkeypatch.setitem(fact_table.PARQUET_OPTIONS, "maxRecordsPerFile", "1")
     store, recounted = Store(spark, str(tmp_path)), []
-    old = [observation(f"{m}{d}", f"2024-0{m}-0{d}", modified_date="2024-09-01") for m in "12" for d in "12"]
+    days = ("2024-01-01", "2024-01-02", "2024-02-01", "2024-02-02")
+    old = [observation(day, day, modified_date="2024-09-01") for day in days]
     newest = observation("newest")
     _, before = merge([*old, newest])
     monkeypatch.setattr(fact_table, "count_days", spying)
@@ -69,7 +70,8 @@ def test_one_touched_observation_costs_one_file_and_one_day(spark, tmp_path, mon
     assert "= 202401" in str(recounted)
     assert_same_rows(fact_table.stored_fact(store.live()).rows(), current.rows())
     assert_same_rows(fact_table.stored_days(store.live()), count_days(current))
-    assert_same_rows(*(c.drop("updated_at") for c in (store.read(CACHE_TABLE), rollups.rc_cache(current))))
+    caches = store.read(CACHE_TABLE), rollups.rc_cache(current)
+    assert_same_rows(*(cache.drop("updated_at") for cache in caches))
 
 
 def test_archiving_survives_a_stop_and_changes_nothing_twice(spark, mart, cold, monkeypatch):

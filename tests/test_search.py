@@ -72,7 +72,8 @@ def test_one_search_is_read_as_a_table_of_them_is(spark):
     texts += [" 2025-01-31", "+7", "-0", "2147483648", "1_0", "٣", " ", " Ä* ", "SSID_1\\"]
     texts += ["ssid_ssid_", "a\\\\", "\\\\\\", "\\a\\_\\*%", "\\\n"]
     requests = small_frame(spark, [[text] for text in texts], "text string")
-    for row in with_parsed_search(requests.withColumns(dict.fromkeys(FILTERS, requests.text))).collect():
+    requests = requests.withColumns(dict.fromkeys(FILTERS, requests.text))
+    for row in with_parsed_search(requests).collect():
         for name in FILTERS:
             if name in row.invalid:
                 with pytest.raises(InvalidSearch):

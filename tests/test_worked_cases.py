@@ -41,7 +41,8 @@ def test_an_attempt_that_ends_does_not_overlap_one_that_starts(run):
 
 
 def test_overlapping_plan_files_share_observations_and_the_newest_wins(run):
-    spans = {1: ("2025-01-01", "2025-01-04"), 2: ("2025-01-03", "2025-01-06"), 3: (None, "2025-02-01")}
+    spans = {1: ("2025-01-01", "2025-01-04"), 2: ("2025-01-03", "2025-01-06")}
+    spans[3] = (None, "2025-02-01")
     names = ("id", "valid_from_ref_datetime", "valid_until_ref_datetime", "processed_at")
     files = [dict(zip(names, (n, *span, "2025-01-01"), strict=True)) for n, span in spans.items()]
     planned = [observation(day, ref_start_datetime=f"2025-01-0{day}") for day in "1346"]
@@ -50,7 +51,8 @@ def test_overlapping_plan_files_share_observations_and_the_newest_wins(run):
 
 
 def test_the_latest_plan_version_is_compared_with_the_catalogue(run):
-    start, names = "2025-03-01 10:00:00", ("introduced_in", "cmd_ssar_start_datetime", "ssar_config_id")
+    start = "2025-03-01 10:00:00"
+    names = ("introduced_in", "cmd_ssar_start_datetime", "ssar_config_id")
     versions = [("a", "v1", start, "9"), ("a", "v2", start, "131"), ("b", "v1", start, " 131")]
     versions += [("d", "v1", "0000-00-00", None)]
     plan = [dict(zip(("refobs_id", *names), row, strict=True)) for row in versions]
