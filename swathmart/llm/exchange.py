@@ -35,8 +35,8 @@ class Exchange:
 
     @classmethod
     def sized_for(cls, spark: SparkSession, rows: float) -> Self:
-        """With enough buckets for each to fit a worker's memory, and for each core to get one."""
-        buckets = max(math.ceil(rows / BUCKET_ROWS), spark.sparkContext.defaultParallelism)
+        """With enough buckets for each to fit a worker's memory, and for each core to get some."""
+        buckets = max(math.ceil(rows / BUCKET_ROWS), 4 * spark.sparkContext.defaultParallelism)
         hops = max(math.ceil(math.log(buckets, FAN_OUT)), 1)
         fan_out = math.ceil(buckets ** (1 / hops))
         return cls(buckets, tuple(fan_out**hop for hop in reversed(range(hops))))

@@ -48,6 +48,18 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     same answer, and different texts under one doc_id are judged each on its own. A row without a
     doc_id is kept only if its whole component has none. Other columns are ignored.
     """
+    return _judged(docs, similarity).drop("digest")
+
+
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that `near_groups` keeps, with all their columns. Repeated ones become one."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    keys = (F.struct(doc_id, digest.alias("digest")) for digest in (text_digest(), F.col("digest")))
+    return keep_documents(docs, _judged(docs, similarity).where("kept"), *keys)
+
+
+def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of `near_groups`, each with its text's `digest`."""
     texts = ids_and_texts(docs).withColumn("digest", text_digest())
     with Scratch(docs.sparkSession) as scratch:
         sketch = partial(_sketches, shingle_words=similarity.shingle_words)
@@ -70,13 +82,7 @@ def near_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
         component_id = F.coalesce("component_id", "doc_id")
         kept = F.col("doc_id").eqNullSafe(component_id)
         columns = ["doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept")]
-        return scratch.result(rows.select(*columns), "near-groups")
-
-
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that `near_groups` keeps, with all their columns, one row per doc_id."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"))
-    return keep_documents(docs, near_groups(docs, similarity).where("kept"), key, key)
+        return scratch.result(rows.select(*columns, "digest"), "near-groups")
 
 
 def _sketches(batches: Batches, shingle_words: int) -> Batches:

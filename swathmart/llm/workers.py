@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -22,22 +23,27 @@ Batches = Iterable[pa.RecordBatch]
 BLOCK_BYTES = 2 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def supply_workers(spark: SparkSession) -> None:
     """Send the library to the application's workers once, so that it needn't be installed there."""
     package = Path(__file__).parents[1]
-    # A library that is itself an archive came with `--py-files`, and the workers have it.
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        # A library that is itself an archive came with `--py-files`, and the workers have it.
+        if spark.sparkContext not in _supplied and package.is_dir():
+            path = f"{scratch_folder(spark, 'code')}/{package.name}-workers.zip"
+            Files(spark, path).create(path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{package.name}-workers.zip"
-    Files(spark, path).create(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
