@@ -24,6 +24,7 @@ from swathmart.llm.exchange import PACKS, Exchange
 from swathmart.llm.shared_keys import LEAD, OWNER, PLACE
 from swathmart.llm.words import Words
 from swathmart.llm.workers import Batches, map_batches, supply_workers, text_blocks
+from swathmart.operators.joins import lookup_join
 from swathmart.sources.scratch import Scratch
 
 _SPANS = "array<struct<start: long, stop: long>>"
@@ -74,8 +75,8 @@ def remove_repeats(
         .withField("n_removed", n_removed)
         .withField("removed_spans", removed)
     )
-    joined = rows.join(spans, ["doc_id", "tag"], "left").withColumn("cut", cut)
-    return joined.select(row.alias("row")).select("row.*")
+    joined = lookup_join(rows, spans, ["doc_id", "tag"], "left", spread_by=["row.text"])
+    return joined.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
 def _repeated_spans(
