@@ -9,6 +9,7 @@ from swathmart.model import CACHE_TABLE, FACT_TABLE
 from swathmart.plans.load import LoadOptions, Warehouse, run_load
 from swathmart.queries import aggregates, loads
 from swathmart.queries.registry import JOBS
+from swathmart.sources.exports import json_lines
 from swathmart.sources.store import Retired
 from swathmart.sources.tables import FolderSource
 from tests.support.compare import assert_same_rows, rows_of
@@ -24,7 +25,7 @@ def live_data(warehouse: Warehouse) -> dict:
         for name in version.tables:
             table = version.read(name)
             sketches = [column for column, kind in table.dtypes if kind == "binary"]
-            found[name] = table.drop("updated_at", "computed_at", *sketches).toArrow()
+            found[name] = json_lines(table.drop("updated_at", "computed_at", *sketches)).toArrow()
     return found
 
 
