@@ -10,9 +10,12 @@ Jaccard similarity, the sum of the lower weights over the sum of the higher ones
 nothing but its word and t, so a hash of the winning bid names the sample.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swathmart.functions.expressions import named
 from swathmart.llm.corpus import whole_row, whole_text
 
 SAMPLES = 64
@@ -20,13 +23,17 @@ SAMPLES = 64
 # Hexadecimal digits per sample.
 _DIGITS = 8
 
+# Samples are aggregated in lanes of this many. Every bid costs an update of its whole lane, and
+# every lane a shuffled row.
+_LANE = 8
+
 # The winning bid is exponential at the rate of the text's total weight, so it exceeds this many
 # times its mean less often than two 32-bit samples collide. Words sure to bid more are spared the
 # logarithms.
 _HOPELESS_BID = 24
 
 
-def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
+def fingerprints(docs: DataFrame, samples: int = SAMPLES, within: Sequence[str] = ()) -> DataFrame:
     """Every row, with its `text` replaced by a `fingerprint` of `samples` hexadecimal samples.
 
     Texts with the same words equally often have the same fingerprint. So have all texts without
@@ -34,15 +41,27 @@ def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     but for one that is itself named `fingerprint`.
 
     A text's words are reduced to its samples in the task that reads it; only those are shuffled.
+    If `docs` is partitioned by the columns that `within` names, nothing is.
     """
-    bids = _bids(_weighted_terms(docs), samples)
-    lowest = (F.expr(f"min(IF(sample = {n}, bid, NULL)) AS bid{n}") for n in range(samples))
-    won = bids.groupBy("row", "bag").agg(F.sum(F.expr("int(weight = 0)")).alias("marks"), *lowest)
-    hashes = (f"hash(bid{n}) & {16**_DIGITS - 1}" for n in range(samples))
-    digits = (f"lpad(hex({hashed}), {_DIGITS}, '0')" for hashed in hashes)
-    named = won.selectExpr("row", "marks", f"concat({', '.join(digits)}) AS fingerprint")
-    copies = named.selectExpr("*", f"explode_outer(sequence(1, marks div {samples}))")
-    return copies.select("row.*", "fingerprint")
+    keys = {f"within{n}": F.col(name).alias(f"within{n}") for n, name in enumerate(within)}
+    text_key = [*keys, "text_hash", "row_hash"]
+    lowest = [f"min(IF(sample % {_LANE} = {n}, bid, NULL))" for n in range(_LANE)]
+    digits = (f"lpad(hex(hash({bid}) & {16**_DIGITS - 1}), {_DIGITS}, '0')" for bid in lowest)
+    lanes = (
+        _bids(_weighted_terms(docs, *keys.values()), samples)
+        .groupBy(*text_key, "row", *named(lane=f"sample div {_LANE}"))
+        .agg(*named(rows="count(*)", digits=f"concat({', '.join(digits)})"))
+    )
+    joined = lanes.groupBy(*text_key).agg(
+        *named(
+            row="any_value(row, true)",
+            copies="sum(rows) FILTER (WHERE row IS NOT NULL)",
+            lanes="sort_array(collect_list(struct(lane, digits)) FILTER (WHERE row IS NULL))",
+        )
+    )
+    fingerprint = F.rpad(F.array_join("lanes.digits", ""), samples * _DIGITS, "0")
+    copies = joined.selectExpr("*", "explode_outer(sequence(1, copies))")
+    return copies.select("row.*", fingerprint.alias("fingerprint"))
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -53,27 +72,31 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
     return F.aggregate(equal, F.lit(0), lambda total, one: total + one) / F.size(own)
 
 
-def _weighted_terms(docs: DataFrame) -> DataFrame:
-    """Each row's words as `term` and `weight`, after one term without weight that marks the row."""
+def _weighted_terms(docs: DataFrame, *keys: Column) -> DataFrame:
+    """Each row's words as `term` and `weight`, after a mark without weight that holds the `row`."""
     words = F.array_remove(F.split(whole_text(), r"\s"), "")
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
-    rows = docs.select(whole_row(docs, "text", "fingerprint"), hashes.alias("hashes"))
+    rows = docs.select(*keys, whole_row(docs, "text", "fingerprint"), hashes.alias("hashes"))
     is_border = "i -> i = 0 OR NOT get(hashes, i) <=> hashes[i - 1]"
     rows = rows.selectExpr(
-        "*", "xxhash64(hashes) AS bag", f"filter(sequence(0, size(hashes)), {is_border}) AS borders"
+        "*",
+        "xxhash64(hashes) AS text_hash",
+        "xxhash64(row, string(row)) AS row_hash",
+        f"filter(sequence(0, size(hashes)), {is_border}) AS borders",
     )
     # A plain explode would make Spark infer a filter that splits the text again for every word.
-    return rows.selectExpr("*", "posexplode_outer(borders) AS (run, stop)").selectExpr(
-        "row",
-        "bag",
-        "size(hashes) AS total_weight",
-        "coalesce(get(hashes, stop - 1), 0) AS term",
-        "coalesce(stop - get(borders, run - 1), 0) AS weight",
-    )
+    runs = rows.selectExpr("*", "posexplode_outer(borders) AS (run, stop)")
+    terms = {
+        "row": "IF(run = 0, row, NULL)",
+        "total_weight": "size(hashes)",
+        "term": "coalesce(get(hashes, stop - 1), 0)",
+        "weight": "coalesce(stop - get(borders, run - 1), 0)",
+    }
+    return runs.withColumns({name: F.expr(sql) for name, sql in terms.items()})
 
 
 def _bids(terms: DataFrame, samples: int) -> DataFrame:
-    """Per term and `sample`, the `bid` if it may win. Each mark passes, without a bid."""
+    """Per term and `sample`, the `bid` if it may win. Each mark passes once, without a bid."""
     draws = ", ".join(f"xxhash64(term ^ {sample})" for sample in range(samples))
     u1, u2, u3, u4, b = (
         f"(((draw >>> {shift}) & {2**bits - 1}) + 0.5D) * {2**-bits}D"
@@ -86,9 +109,7 @@ def _bids(terms: DataFrame, samples: int) -> DataFrame:
     )
     # Here r = -ln(x) and c = -ln(y). Then c >= 2(1 - y) / (1 + y), and the bid is at least c x / w;
     # for w = 1 it is at least c x / (1 - b + b x).
-    hopeful = drawn.where(
-        "weight = 0 OR 2 * (1 - y) * x < hopeless * (1 + y) * IF(weight = 1, 1 - b * (1 - x), 1)"
-    )
+    may_win = "2 * (1 - y) * x < hopeless * (1 + y) * IF(weight = 1, 1 - b * (1 - x), 1)"
+    hopeful = drawn.where(f"IF(weight = 0, sample = 0, {may_win})").selectExpr("*", "-ln(x) AS r")
     t = "IF(weight = 1, 0, floor(ln(weight) / r + b))"
-    bid = f"IF(weight > 0, -ln(y) * exp(r * (b - {t} - 1)), NULL) AS bid"
-    return hopeful.selectExpr("*", "-ln(x) AS r").selectExpr("row", "bag", "weight", "sample", bid)
+    return hopeful.selectExpr("*", f"IF(weight > 0, -ln(y) * exp(r * (b - {t} - 1)), NULL) AS bid")
