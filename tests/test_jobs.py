@@ -1,6 +1,8 @@
-"""Every job whose result can be stated in SQL, held to that statement on three sets of tables."""
+"""Every job's columns, and where SQL can state them its rows, on three sets of tables."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +18,7 @@ PARTLY_STATED = {
     "mv_summary_counts": ("overall_summary", ["computed_at"]),
 }
 STATED = {name: (name, []) for name in JOBS if name in statement_names()} | PARTLY_STATED
+COLUMNS = tomllib.loads(Path(__file__).with_name("job_columns.toml").read_text())
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -30,11 +33,11 @@ def runs(request, spark, samples, awkward_dir, empty_dir):
     session = shuffling_session(spark) if request.param == "awkward" else spark
     tests = request.session.items
     cases = (test.callspec.params for test in tests if test.module is request.module)
-    selected = [case["name"] for case in cases if case["runs"] == request.param]
+    selected = dict.fromkeys(case["name"] for case in cases if case["runs"] == request.param)
 
     def run(name):
         result = JOBS[name](session, data_dir)
-        return result.toArrow(), plan_of(result)
+        return result.toArrow(), plan_of(result), result.dtypes
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.param == "awkward":
@@ -47,9 +50,15 @@ def runs(request, spark, samples, awkward_dir, empty_dir):
 def test_job_gives_what_its_statement_says(runs, name):
     data_dir, results = runs
     stated, left_out = STATED[name]
-    found, plan = results[name].result()
+    found, plan, _ = results[name].result()
 
     assert_same_rows(found.drop_columns(left_out), run_sql(statement(stated), data_dir))
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_has_its_columns(runs, name):
+    *_, columns = runs[1][name].result()
+    assert ", ".join(map(" ".join, columns)) == " ".join(COLUMNS[name].split())

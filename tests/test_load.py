@@ -171,7 +171,7 @@ def test_a_failing_view_stops_neither_the_load_nor_the_other_views(warehouse, du
     report = run_load(warehouse, dumps[0], LoadOptions(views=views, with_cache=False))
 
     assert list(report.failed_views) == ["broken"]
-    assert set(warehouse.mart.live().tables) == {FACT_TABLE, "fine"}
+    assert set(warehouse.mart.live().tables) == {FACT_TABLE, DAYS_TABLE, "fine"}
 
 
 def test_a_backfill_reloads_its_span_from_staging_with_sessions(warehouse, dumps):

@@ -1,6 +1,9 @@
+from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from swathmart.operators.staging import spark_type
 from swathmart.plans import raw_load
@@ -112,6 +115,10 @@ class FakeDatabase:
     def options(self, **options):
         return FakeDatabase(self._spark, self._options | options, self.table_reads)
 
+    def jdbc(self, url, table, predicates):
+        self.table_reads.append(predicates)
+        return reduce(DataFrame.union, map(self._spark.table(table).where, predicates))
+
     def load(self):
         if "dbtable" in self._options:
             self.table_reads.append(self._options)
@@ -142,3 +149,16 @@ def test_a_database_table_is_read_in_key_ranges_with_its_declared_types(spark):
     ranges = {"partitionColumn": "`id`", "lowerBound": "3", "upperBound": "9", "numPartitions": "4"}
     assert ranges.items() <= database.table_reads[0].items()
     assert "made-up" not in repr(source)
+
+    by_checksum = replace(source, split_by={"strip": "seen"}).read(database, "strip")
+    assert rows_of(by_checksum) == rows_of(table)
+    assert len(database.table_reads[1]) == 4
+
+
+def test_a_csv_file_without_line_breaks_in_values_can_be_split(spark, tmp_path):
+    (tmp_path / "counts.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(1000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    table = FolderSource(str(tmp_path), options={"multiLine": "false"}).read(session, "counts")
+    assert table.count() == 1000
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 1
