@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swathmart.llm.corpus import ids_and_texts, keep_documents, whole_text
-from swathmart.llm.workers import Batches, map_batches, text_blocks
+from swathmart.llm.workers import Batches, map_batches
 from swathmart.sources.scratch import Scratch
 
 SALTS = 256
 
-_LOCAL_BLOCK_BYTES = 16 << 20
-
 
 def exact_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`.
@@ -71,10 +69,10 @@ def _digest() -> Column:
 
 
 def _combine_locally(batches: Batches, salts: int) -> Batches:
-    """Each block's distinct texts with the ids that have them, under the salt of the task."""
+    """Each batch's distinct texts with the ids that have them, under the salt of the task."""
     salt = TaskContext.get().partitionId() % salts
-    for block in text_blocks(batches, _LOCAL_BLOCK_BYTES):
-        groups = pa.table(block).group_by("text", use_threads=False).aggregate([("doc_id", "list")])
+    for batch in batches:
+        groups = pa.table(batch).group_by("text", use_threads=False).aggregate([("doc_id", "list")])
         columns = {
             "text": groups["text"],
             "members": groups["doc_id_list"],

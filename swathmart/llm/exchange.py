@@ -22,7 +22,7 @@ from swathmart.llm.workers import map_groups
 
 PACKS = "bucket long, width long, rows binary"
 
-BUCKET_ROWS = 750_000
+BUCKET_ROWS = 500_000
 FAN_OUT = 512
 
 

@@ -65,7 +65,9 @@ def remove_repeats(
     spans = _repeated_spans(texts.select("*", tag), size / _BYTES_PER_WORD, window, length, passes)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tag, whole_row(docs))
-    cut = F.arrow_udf(_cut_texts, "n_words long, text string")("row.text", "spans")
+    # The mark only keeps Spark from cutting each text a second time for a later filter.
+    cutter = F.arrow_udf(_cut_texts, "n_words long, text string").asNondeterministic()
+    cut = cutter("row.text", "spans")
     removed = F.coalesce("spans", F.array().cast(_SPANS))
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     row = (

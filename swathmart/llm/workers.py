@@ -22,12 +22,20 @@ Batches = Iterable[pa.RecordBatch]
 # Array code needs some thirty times a block's text as working memory.
 BLOCK_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Send the library to the application's workers once, so that it needn't be installed there."""
+    """Send the library to the application's workers once, and see that they get small batches.
+
+    Spark's default batch of 64 MB is held several times over outside the executor's heap. Results
+    are lazy, so the lower limit stays in the session; one that the session has chosen is kept.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
     package = Path(__file__).parents[1]
     with _supplying:
         # A library that is itself an archive came with `--py-files`, and the workers have it.
@@ -49,7 +57,12 @@ def _zipped(package: Path) -> bytes:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`function` applied to the Arrow batches of each partition."""
     supply_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
