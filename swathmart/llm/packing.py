@@ -11,7 +11,7 @@ from swathmart.llm.allotment import follow_plan
 from swathmart.llm.corpus import ids_and_texts, whole_row
 from swathmart.llm.packing_plan import Placement, plan_packing
 from swathmart.llm.tokens import ID_BYTES, as_bytes, encoder_of, share_tokenizer
-from swathmart.llm.workers import Batches, map_batches, text_blocks
+from swathmart.llm.workers import BLOCK_BYTES, Batches, map_batches, text_blocks
 from swathmart.operators.ordered import running_sum
 from swathmart.sources.scratch import Scratch
 
@@ -82,10 +82,10 @@ def join_sequences(packed: DataFrame) -> DataFrame:
 def _pieces(batches: Batches, definition: Broadcast, capacity: int, end: bytes) -> Batches:
     encoder = encoder_of(definition.value)
     piece_bytes = capacity * ID_BYTES
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, 2 * BLOCK_BYTES):
         found = []
-        for row, text in enumerate(block["text"].to_pylist()):
-            ids = encoder.encode(text) + end
+        for row, text_ids in enumerate(encoder.encode_all(block["text"])):
+            ids = text_ids + end
             for piece, start in enumerate(range(0, len(ids), piece_bytes)):
                 found.append((row, piece, ids[start : start + piece_bytes]))
         rows, numbers, ids = zip(*found, strict=True)

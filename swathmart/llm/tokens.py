@@ -23,9 +23,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
+_pack_id = struct.Struct("<I").pack
 
-# About 60 MB in each worker.
-CACHED_WORDS = 400_000
+# About 45 MB in each worker. Common words come first, so a full cache just stays as it is until so
+# many words have missed it that the texts may have changed.
+CACHED_WORDS = 300_000
+_MISSES_PER_REFILL = 16 * CACHED_WORDS
 _LONGEST_CACHED_WORD = 32
 
 # Up to the next space or line feed that follows something other than white space.
@@ -60,7 +63,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 def as_bytes(*ids: int) -> bytes:
     """Token ids in their stored form."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return b"".join(map(_pack_id, ids))
 
 
 class Encoder(dict[str, bytes]):
@@ -77,16 +80,23 @@ class Encoder(dict[str, bytes]):
         marks = re.escape("".join(set(string.punctuation) - set(reserved)))
         self._plain_word = re.compile(rf"(\n?)( ?[{_LETTERS}]+)([{marks}]*)").fullmatch
         self._merge = self.tokenizer.model.tokenize
+        self._misses = count()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if self.is_byte_level:
-            words = _SPACED_WORD.findall(text)
-        elif self.is_word_level:
-            words = text.replace("\n", " ").split(" ")
-        else:
+        if not (self.is_byte_level or self.is_word_level):
             return self._encode_anew(text)
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text)))
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Where white space is dropped, only distinct words reach Python."""
+        if not self.is_word_level:
+            return list(map(self.encode, texts.to_pylist()))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included."""
@@ -119,12 +129,12 @@ class Encoder(dict[str, bytes]):
         elif plain[2] != word:
             ids = self[plain[1]] + self[plain[2]] + self[plain[3]]
         else:
-            letters = (word.lower() if self.is_word_level else word).encode()
+            letters = (word.lstrip().lower() if self.is_word_level else word).encode()
             spelled, _ = codecs.charmap_decode(letters, "strict", _byte_characters())
-            ids = as_bytes(*[token.id for token in self._merge(spelled)])
-        if len(self) >= CACHED_WORDS:
+            ids = b"".join([_pack_id(token.id) for token in self._merge(spelled)])
+        if next(self._misses) % _MISSES_PER_REFILL == 0:
             self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
+        if len(self) < CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids
 

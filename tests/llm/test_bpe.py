@@ -40,6 +40,7 @@ def test_cached_words_give_the_ids_of_the_library(encoder, text):
     assert encoder.is_byte_level or encoder.is_word_level
     expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert encoder.encode(text) == as_bytes(*expected)
+    assert encoder.encode_all(pa.array(["skipped", text, ""])[1:]) == [as_bytes(*expected), b""]
 
 
 @settings(max_examples=500, deadline=None, database=None)
