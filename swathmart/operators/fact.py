@@ -42,6 +42,9 @@ from swathmart.sources import schemas
 # An observation without scenes is one audit row, which is one unit that has not succeeded.
 SCENELESS_TOTALS = {"fact_rows": 1, "units": 1, "succeeded_units": 0}
 
+# The most and the fewest fact rows that one task writes. In between, each core gets one task.
+_ROWS_PER_TASK = (8_000_000, 20_000)
+
 _ORDER_COLUMNS = [product_column(product, "workorder_id") for product in PRODUCTS]
 _STATUS_COLUMNS = [status_column(product) for product in PRODUCTS]
 
@@ -282,8 +285,10 @@ class SourceFact(Fact):
         The tasks are cut by `rows_per_day`, which the caller may know already, so the join isn't
         run a second time to sample it. Rows are shuffled and sorted while a scene is still one.
         """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        task = _task_of_scene(self.rows_per_day() if per_day is None else per_day, tasks)
+        per_day = self.rows_per_day() if per_day is None else per_day
+        fewest, most = (sum(per_day.values()) // rows + 1 for rows in _ROWS_PER_TASK)
+        tasks = min(max(fewest, self.spark.sparkContext.defaultParallelism), most)
+        task = _task_of_scene(per_day, tasks)
         dealt = self._join_many(self.scenes, ["scene_id"]).repartitionById(tasks, task)
         ordered = dealt.sortWithinPartitions(START, "observation_id")
         return unpivot_products(_spelled_out(ordered), *carried)

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from swathmart.operators import joins, rollups
+from swathmart.operators import fact, joins, rollups
 from swathmart.queries import maps, production
 from swathmart.queries.inputs import source_fact
 from tests.support.compare import plan_of
@@ -38,7 +38,8 @@ def test_statuses_are_added_up_before_products_become_rows(spark, awkward_dir):
     assert found.index("HashAggregate") < found.index("Generate")
 
 
-def test_the_fact_is_dealt_evenly_without_sampling_its_join(spark):
+def test_the_fact_is_dealt_evenly_without_sampling_its_join(spark, monkeypatch):
+    monkeypatch.setattr(fact, "_ROWS_PER_TASK", (800, 800))
     observations = [observation(str(day), f"2025-01-{day}") for day in range(10, 30)]
     scenes = [scene(str(day)) for day in range(10, 30) for _ in range(400 if day == 15 else 20)]
     rows = fact_of(spark, observations, scenes).clustered_rows()
