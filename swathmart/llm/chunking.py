@@ -7,6 +7,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from swathmart.functions.text import WHITE_SPACE
 from swathmart.llm.arrays import flat_bytes, mix
 from swathmart.llm.tokens import ID_BYTES, Encoder, encoder_of
 
@@ -14,10 +15,11 @@ from swathmart.llm.tokens import ID_BYTES, Encoder, encoder_of
 _WINDOW = 16
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 
-# A byte-level tokenizer always ends a token between a visible ASCII character and a space or line
-# feed, and what lies beyond such an anchor has no say in the tokens on this side of it.
-_NEXT_ANCHOR = re.compile(rb"[!-~](?=[ \n])")
-_LAST_ANCHOR = re.compile(rb".*[!-~](?=[ \n])", re.DOTALL)
+# A byte-level tokenizer always begins a token at a space or line feed that doesn't follow white
+# space, and what lies beyond such an anchor has no say in the tokens on this side of it.
+_ANCHOR = rb".(?=[ \n])" + b"".join(b"(?<!%s)" % space.encode() for space in WHITE_SPACE)
+_NEXT_ANCHOR = re.compile(_ANCHOR, re.DOTALL)
+_LAST_ANCHOR = re.compile(b".*" + _ANCHOR, re.DOTALL)
 
 
 def chunk_bounds(texts: pa.Array, mean_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,6 +63,9 @@ class Splicer:
         """The ids of `text`, given (start, stop, ids) of some of its chunks in order."""
         ids, done = bytearray(), 0
         for start, stop, chunk_ids in known:
+            # Nothing of a chunk without an anchor would outlast the repair of its seams.
+            if not _NEXT_ANCHOR.search(text, start, stop):
+                continue
             if done < start:
                 self._append(ids, self.encode(text[done:start]), text, done, start)
             self._append(ids, chunk_ids, text, start, stop)

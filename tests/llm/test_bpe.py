@@ -53,6 +53,17 @@ def test_seams_are_repaired_wherever_a_text_is_cut(splicer, text, cuts):
         assert splicer.assemble(data, known) == splicer.encode(data)
 
 
+@pytest.mark.parametrize(("space", "share"), [(" ", 0.2), ("", 1)])
+def test_repairs_are_local_or_the_text_is_encoded_once(splicer, monkeypatch, space, share):
+    text = prose(1, 5000).replace(" ", f"я{space}")
+    data, encode, redone = text.encode(), splicer.encode, []
+    bounds = zip(*chunk_bounds(pa.array([text]), 512)[1:], strict=True)
+    chunks = [(start, stop, encode(data[start:stop])) for start, stop in bounds]
+    monkeypatch.setattr(splicer, "encode", lambda part: redone.append(len(part)) or encode(part))
+    assert splicer.assemble(data, chunks) == encode(data)
+    assert sum(redone) <= share * len(data)
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     texts = [prose(1, 3000), f"{prose(2, 77)} {prose(1, 3000)}"]
     chunks = [set(), set()]
