@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from swathmart.llm.allotment import constant, follow_plan
 from swathmart.llm.corpus import whole_row
-from swathmart.operators.joins import salted_join
+from swathmart.operators.joins import lookup_join
 from swathmart.operators.ordered import running_sum, split_into_ranges
 from swathmart.sources.scratch import Scratch
 
@@ -59,13 +59,13 @@ def assign_shards(
     if min(shards, virtual_nodes) < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     positions, owners = zip(*ring(shards, virtual_nodes), strict=True)
-    order = ["arc", F.desc("count"), "position", "draw"]
+    order = ["arc", F.desc_nulls_last("count"), "position", "draw"]
     with Scratch(rows.sparkSession) as scratch:
         placed = rows.select(F.xxhash64(key).alias("position"), whole_row(rows, "shard", "slot"))
         draw = F.xxhash64(F.col("row").cast("string"))
         placed = scratch.table(placed.withColumns({"arc": _arc(positions), "draw": draw}), "ring")
-        sizes = placed.groupBy("position").count()
-        sized = salted_join(placed, sizes, ["position"], spread_by=["draw"])
+        groups = scratch.table(placed.groupBy("position").count().where("count > 1"), "groups")
+        sized = lookup_join(placed, groups, ["position"], "left", spread_by=["draw"])
         ranged = split_into_ranges(sized, order).withColumnRenamed("arc", "kind")
 
     loads = dict(ranged.groupBy("kind").count().collect())
